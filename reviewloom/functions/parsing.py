@@ -33,6 +33,16 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
 
 
+def parse_votes(helpfulness: Column) -> tuple[Column, Column]:
+    """The helpful votes and all votes in a text such as ``2/3``; none if it makes no sense."""
+    helpful, cast = (
+        F.nullif(F.regexp_extract(helpfulness, r"\A([0-9]{1,9})/([0-9]{1,9})\z", part), F.lit(""))
+        for part in (1, 2)
+    )
+    sound = helpful.cast("int") <= cast.cast("int")
+    return tuple(F.when(sound, votes.cast("int")).otherwise(0) for votes in (helpful, cast))
+
+
 def coerce_number(value: Column) -> Column:
     """Read a column of any type as a double, with null for NaN and for unreadable text."""
     return F.nanvl(value.try_cast("double"), F.lit(None))
@@ -48,6 +58,11 @@ def normalize_title(title: Column) -> Column:
     return F.btrim(F.coalesce(title, F.lit("")), F.lit(WHITE_SPACE))
 
 
+def fold_key(key: Column) -> Column:
+    """A key without its case and outer white space, which typing tends to get wrong."""
+    return F.lower(F.btrim(key, F.lit(WHITE_SPACE)))
+
+
 def computed_once(*columns: Column) -> Column:
     """Select named ``columns`` so that later filters reuse their values.
 

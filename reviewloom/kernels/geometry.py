@@ -1,4 +1,6 @@
-"""Per-vector measurements that decide where a search has to look."""
+"""Measurements of dense vectors."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,13 @@ from reviewloom.kernels.arrays import to_lists, to_matrix
 DISTANCE_SLACK = 1e-4
 
 
+def gram_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The Gram matrix of a partition's vectors, as an ``index`` and a ``value`` per element."""
+    matrices = (to_matrix(batch[0]) for batch in batches)
+    gram = np.ravel(sum((matrix.T @ matrix for matrix in matrices), start=0.0))
+    yield pa.record_batch({"index": np.arange(len(gram)), "value": gram})
+
+
 def transformed_norms(vectors: pa.Array, transform: np.ndarray) -> pa.Array:
     """The length of each vector after multiplying it by ``transform``."""
     return pa.array(np.linalg.norm(to_matrix(vectors) @ transform, axis=1))

@@ -1,271 +1,86 @@
-"""The least-squares step of the factor model for one block of users or products.
+"""The least-squares step of the factor model.
 
 With the other side's vectors ``y`` held fixed, the best vector for a key with ``n`` reviews of
-confidence ``c`` solves ``(G + sum(c y y') + regularisation * n * I) x = sum((1 + c) y)``, where
-``G`` is the Gram matrix of all fixed vectors (Hu, Koren and Volinsky, 2008).
+confidence ``c`` solves ``(G + sum(c y y') + regularisation * n * I) x = b``, where ``G`` is the Gram
+matrix of all fixed vectors and ``b = sum((1 + c) y)`` (Hu, Koren and Volinsky, 2008). The key's
+share of the objective is then ``sum(1 + c + regularisation * |y|^2) - b . x``.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-
-from reviewloom.kernels.arrays import (
-    encode,
-    flat_values,
-    from_matrix,
-    lookup,
-    partial_table,
-    to_lists,
-    to_matrix,
-)
-
-# The reviews of a block in one row: per key its counts, per review its partner and confidence
-# (grouped by key), and which keys each block of the other side needs (grouped by that block).
-BLOCK_SCHEMA = pa.schema(
-    {
-        "block": pa.int32(),
-        "keys": pa.list_(pa.string()),
-        "counts": pa.list_(pa.int32()),
-        "split_totals": pa.list_(pa.int64()),
-        "partners": pa.list_(pa.string()),
-        "review_partner": pa.list_(pa.int32()),
-        "review_confidence": pa.list_(pa.float64()),
-        "route_block": pa.list_(pa.int32()),
-        "route_key": pa.list_(pa.int32()),
-    }
-)
-
-# Vectors for one block, as 32-bit floats end to end, or a share of their Gram matrix for all
-# blocks. Vectors that come with ``counts`` are results that the block only passes on.
-MESSAGE_SCHEMA = pa.schema(
-    {
-        "block": pa.int32(),
-        "keys": pa.list_(pa.string()),
-        "vectors": pa.binary(),
-        "counts": pa.list_(pa.int32()),
-        "gram": pa.list_(pa.float64()),
-    }
-)
-
-# A key's vector, the blocks that need it and its share of the objective. If its reviews are split
-# over blocks, this block's share of its ``equations`` takes the place of the vector.
-SOLVED_SCHEMA = pa.schema(
-    {
-        "passed_on": pa.bool_(),
-        "key": pa.string(),
-        "review_count": pa.int64(),
-        "factors": pa.list_(pa.float32()),
-        "needed_by": pa.list_(pa.int32()),
-        "loss": pa.float64(),
-        "equations": pa.list_(pa.float64()),
-    }
-)
-
-# The vectors of a small, isolated group of users and products shrink with every iteration. Below
-# this length they become zero, before their squares underflow in single precision.
-VANISHING_LENGTH = 1e-15
-
-
-def pack_block(reviews: pa.Table) -> pa.Table:
-    """Index a block's reviews once, so that no iteration has to handle them row by row."""
-    reviews = reviews.sort_by([("key", "ascending"), ("partner", "ascending")])
-    owner, keys = encode(reviews["key"])
-    partner, partners = encode(reviews["partner"])
-    split_totals = np.zeros(len(keys), np.int64)
-    split_totals[owner] = reviews["split_total"].to_numpy()
-    routes = np.unique(reviews["partner_block"].to_numpy().astype(np.int64) * len(keys) + owner)
-    per_key = [keys, np.bincount(owner), split_totals]
-    per_review = [partner, reviews["confidence"].to_numpy()]
-    lists = [*per_key, partners, *per_review, *np.divmod(routes, len(keys))]
-    row = [reviews["block"][:1], *(to_lists(values, [len(values)]) for values in lists)]
-    return pa.table(row, schema=BLOCK_SCHEMA)
-
 
-def send_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of ``key``, ``factors`` and ``needed_by`` into messages."""
-    for batch in batches:
-        route_block = pc.list_flatten(batch["needed_by"]).to_numpy()
-        by_block = np.argsort(route_block, kind="stable")
-        route_key = pc.list_parent_indices(batch["needed_by"]).to_numpy()[by_block]
-        vectors = to_matrix(batch["factors"]).astype(np.float32)
-        yield from _messages(batch["key"], vectors, route_block[by_block], route_key).to_batches()
+from reviewloom.kernels.arrays import encode, from_matrix, lookup, to_matrix
 
 
-def solve_and_send(
-    packed: pa.Table, messages: pa.Table, regularisation: float, keep: bool
+def solve_block(
+    reviews: pa.Table, fixed: pa.Table, gram: np.ndarray, regularisation: float
 ) -> pa.Table:
-    """Refit a block without split keys and return its messages for the next step.
-
-    With ``keep``, that step passes the vectors on, so that one job yields both sides of the model.
-    """
-    if not packed.num_rows:
-        return MESSAGE_SCHEMA.empty_table()
-    block = _Block(packed, messages, regularisation)
-    vectors = block.solve()
-    sent = [_messages(block.keys, vectors, block.route_block, block.route_key)]
-    if keep:
-        results = {name: packed[name] for name in ("block", "keys", "counts")}
-        sent.append(partial_table(MESSAGE_SCHEMA, vectors=[vectors.tobytes()], **results))
-    return pa.concat_tables(sent).combine_chunks()
-
-
-def solve_block(packed: pa.Table, messages: pa.Table, regularisation: float) -> pa.Table:
-    """Refit a block and return one row per key."""
-    is_result = messages["counts"].is_valid()
-    rows = [SOLVED_SCHEMA.empty_table()]
-    if pc.any(is_result).as_py():
-        results = messages.filter(is_result)
-        keys, vectors = _unpack(results)
-        rows.append(
-            partial_table(
-                SOLVED_SCHEMA,
-                passed_on=np.ones(len(keys), bool),
-                key=keys,
-                review_count=pc.list_flatten(results["counts"]),
-                factors=from_matrix(vectors),
-            )
-        )
-    if packed.num_rows:
-        rows.append(_Block(packed, messages.filter(pc.invert(is_result)), regularisation).rows())
-    return pa.concat_tables(rows).combine_chunks()
-
-
-def solve_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Solve the added-up ``equations`` of split keys; ``gain`` is what that takes off the loss."""
-    for batch in batches:
-        sums = to_matrix(batch["equations"])
-        equations = sums.reshape(len(sums), int(np.sqrt(sums.shape[1])), -1)
-        solved = np.linalg.solve(equations[:, :, :-1], equations[:, :, -1:])[:, :, 0]
-        gain = (solved * equations[:, :, -1]).sum(axis=1)
-        factors = from_matrix(solved.astype(np.float32))
-        yield pa.record_batch({"key": batch["key"], "factors": factors, "gain": gain})
-
-
-def gram_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The flattened Gram matrix of each batch of ``factors``."""
-    for batch in batches:
-        yield pa.record_batch({"gram": _flat_gram(to_matrix(batch["factors"]))})
-
-
-class _Block:
-    """A packed block together with the fixed vectors that it has received."""
-
-    def __init__(self, packed: pa.Table, messages: pa.Table, regularisation: float):
-        def numbers(name: str) -> np.ndarray:
-            return pc.list_flatten(packed[name]).to_numpy()
-
-        self.regularisation = regularisation
-        self.keys = pc.list_flatten(packed["keys"]).combine_chunks()
-        self.counts = numbers("counts")
-        self.starts = np.cumsum(self.counts) - self.counts
-        self.split_totals = numbers("split_totals")
-        self.confidence = numbers("review_confidence")
-        self.route_block, self.route_key = numbers("route_block"), numbers("route_key")
-
-        senders, fixed = _unpack(messages)
-        self.fixed = fixed.astype(np.float64)
-        positions = lookup(pc.list_flatten(packed["partners"]), senders)
-        self.partner = positions[numbers("review_partner")]
-        self.factors = fixed.shape[1]
-        shares = flat_values(messages["gram"]).reshape(-1, self.factors, self.factors)
-        # Sorting makes the sum independent of the order in which the shares arrived.
-        self.gram = np.sort(shares, axis=0).sum(axis=0)
-
-    def solve(self) -> np.ndarray:
-        """The best vector of every key whose reviews all lie in this block; zeros for the rest."""
-        eigenvalues, basis = np.linalg.eigh(self.gram)
-        rotated = self.fixed @ basis
-        solved = np.zeros((len(self.keys), self.factors))
-        for keys, rows in self._equal_counts(self.split_totals == 0):
-            ridge = eigenvalues + self.regularisation * rows.shape[1]
-            confidence = self.confidence[rows, None]
-            solved[keys] = _solve_diagonal(rotated[self.partner[rows]], confidence, ridge)
-        solved[np.linalg.norm(solved, axis=1) < VANISHING_LENGTH] = 0
-        return (solved @ basis.T).astype(np.float32)
-
-    def rows(self) -> pa.Table:
-        """The solution as one row per key."""
-        vectors = self.solve()
-        by_key = np.argsort(self.route_key, kind="stable")
-        equations = [None] * len(self.keys)
-        for key in np.flatnonzero(self.split_totals):
-            equations[key] = self._equation_share(key)
-        return partial_table(
-            SOLVED_SCHEMA,
-            passed_on=np.zeros(len(self.keys), bool),
-            key=self.keys,
-            review_count=self.counts,
-            factors=from_matrix(vectors),
-            needed_by=to_lists(self.route_block[by_key], np.bincount(self.route_key)),
-            loss=self._losses(vectors.astype(np.float64)),
-            equations=equations,
-        )
-
-    def _equal_counts(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of the chosen keys with equally many reviews, and the rows of those reviews."""
-        for count in np.unique(self.counts[chosen]):
-            keys = np.flatnonzero(chosen & (self.counts == count))
-            yield keys, self.starts[keys, None] + np.arange(count)
+    """The vector of every key of ``reviews``, given the ``fixed`` vectors of their partners."""
+    owner, keys = encode(reviews["key"])
+    counts, by_key = np.bincount(owner), np.argsort(owner, kind="stable")
+    starts = np.cumsum(counts) - counts
+    partner, confidences = lookup(reviews["partner"], fixed["key"]), reviews["confidence"].to_numpy()
+    eigenvalues, basis = np.linalg.eigh(gram)
+    rotated = to_matrix(fixed["factors"]) @ basis
+
+    solved = np.zeros((len(keys), len(gram)))
+    losses = np.bincount(owner, 1 + confidences + regularisation * (rotated**2).sum(1)[partner])
+    for count in np.unique(counts):
+        batch = np.flatnonzero(counts == count)
+        rows = by_key[starts[batch, None] + np.arange(count)]
+        vectors, confidence = rotated[partner[rows]], confidences[rows, None]
+        solution = _solve_diagonal(vectors, confidence, eigenvalues + regularisation * count)
+        solved[batch] = solution[:, :, 0]
+        losses[batch] -= ((1 + confidence) * (vectors @ solution)).sum(axis=(1, 2))
+
+    blocks = reviews.group_by("key", use_threads=False).aggregate([("partner_block", "distinct")])
+    return pa.table(
+        {
+            "key": keys,
+            "review_count": counts,
+            "factors": from_matrix((solved @ basis.T).astype(np.float32)),
+            "loss": losses,
+            "needed_by": blocks["partner_block_distinct"].take(lookup(keys, blocks["key"])),
+        }
+    )
 
-    def _losses(self, vectors: np.ndarray) -> np.ndarray:
-        """Each key's share of the objective, including its reviews' part of the other penalty."""
-        partner_squares = (self.fixed**2).sum(axis=1)
-        losses = (vectors @ self.gram * vectors).sum(axis=1)
-        losses += self.regularisation * self.counts * (vectors**2).sum(axis=1)
-        for keys, rows in self._equal_counts(self.counts > 0):
-            partners = self.partner[rows]
-            scores = np.einsum("krf,kf->kr", self.fixed[partners], vectors[keys])
-            reviewed = (1 + self.confidence[rows]) * (1 - scores) ** 2 - scores**2
-            losses[keys] += (reviewed + self.regularisation * partner_squares[partners]).sum(axis=1)
-        return losses
 
-    def _equation_share(self, key: int) -> np.ndarray:
-        """This block's part of a split key's ``[A | b]``. The parts of all blocks add up."""
-        count = self.counts[key]
-        rows = slice(self.starts[key], self.starts[key] + count)
-        fixed, confidence = self.fixed[self.partner[rows]], self.confidence[rows, None]
-        constant = self.gram / self.split_totals[key] + self.regularisation * np.eye(self.factors)
-        system = count * constant + fixed.T @ (fixed * confidence)
-        return np.hstack([system, fixed.T @ (1 + confidence)]).ravel()
+def equation_sums(piece: pa.Table, regularisation: float) -> pa.Table:
+    """What some of one key's reviews, each with its partner's vector, add to its equations."""
+    vectors, confidence = to_matrix(piece["factors"]), piece["confidence"].to_numpy()
+    constant = (1 + confidence).sum() + regularisation * (vectors**2).sum()
+    outer = vectors.T @ (vectors * confidence[:, None])
+    sums = np.concatenate([[len(vectors), constant], (1 + confidence) @ vectors, outer.ravel()])
+    return pa.table({"key": piece["key"][:1], "sums": from_matrix(sums[None])})
+
+
+def solve_sums(summed: pa.RecordBatch, gram: np.ndarray, regularisation: float) -> pa.RecordBatch:
+    """The vector of every key from the total of its ``equation_sums``."""
+    size = len(gram)
+    counts, constants, targets, outer = np.split(to_matrix(summed["sums"]), [1, 2, 2 + size], 1)
+    ridge = regularisation * counts[:, :, None] * np.eye(size)
+    solved = np.linalg.solve(gram + outer.reshape(ridge.shape) + ridge, targets[:, :, None])[..., 0]
+    return pa.record_batch(
+        {
+            "key": summed["key"],
+            "review_count": counts[:, 0].astype(np.int64),
+            "factors": from_matrix(solved.astype(np.float32)),
+            "loss": constants[:, 0] - (solved * targets).sum(axis=1),
+        }
+    )
 
 
-def _solve_diagonal(fixed: np.ndarray, confidence: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+def _solve_diagonal(vectors: np.ndarray, confidence: np.ndarray, ridge: np.ndarray) -> np.ndarray:
     """Solve for keys with equally many reviews, in a basis where ``G`` is diagonal.
 
     Most keys have far fewer reviews than factors. The Woodbury identity then gives the same
     vector from a system with one unknown per review.
     """
-    _, reviews, factors = fixed.shape
-    transposed = fixed.transpose(0, 2, 1)
+    _, reviews, factors = vectors.shape
+    transposed = vectors.transpose(0, 2, 1)
     if reviews < factors:
         scaled = transposed / ridge[:, None]
-        system = fixed @ scaled + np.eye(reviews) / confidence
-        return (scaled @ np.linalg.solve(system, 1 + 1 / confidence))[:, :, 0]
-    system = transposed @ (fixed * confidence) + np.diag(ridge)
-    return np.linalg.solve(system, transposed @ (1 + confidence))[:, :, 0]
-
-
-def _messages(
-    keys: pa.Array, vectors: np.ndarray, route_block: np.ndarray, route_key: np.ndarray
-) -> pa.Table:
-    blocks, starts, sizes = np.unique(route_block, return_index=True, return_counts=True)
-    addressed = partial_table(
-        MESSAGE_SCHEMA,
-        block=blocks,
-        keys=to_lists(keys.take(route_key), sizes),
-        vectors=[vectors[needed].tobytes() for needed in np.split(route_key, starts)[1:]],
-    )
-    gram = partial_table(MESSAGE_SCHEMA, gram=_flat_gram(vectors.astype(np.float64)))
-    return pa.concat_tables([addressed, gram]).combine_chunks()
-
-
-def _unpack(messages: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray]:
-    keys = pc.list_flatten(messages["keys"])
-    payload = b"".join(messages["vectors"].drop_null().to_pylist())
-    return keys, np.frombuffer(payload, np.float32).reshape(len(keys), -1)
-
-
-def _flat_gram(vectors: np.ndarray) -> pa.ListArray:
-    return from_matrix((vectors.T @ vectors).reshape(1, -1))
+        system = vectors @ scaled + np.eye(reviews) / confidence
+        return scaled @ np.linalg.solve(system, 1 + 1 / confidence)
+    system = transposed @ (vectors * confidence) + np.diag(ridge)
+    return np.linalg.solve(system, transposed @ (1 + confidence))

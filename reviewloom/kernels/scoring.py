@@ -41,8 +41,8 @@ def best_dense(tile: pa.Table, decimals: int) -> pa.Table:
     return pa.concat_tables(matches).combine_chunks()
 
 
-def best_sparse(tile: pa.Table, decimals: int, min_shared: int = 1) -> pa.Table:
-    """Match sparse vectors. Those that share fewer than ``min_shared`` terms score 0."""
+def best_sparse(tile: pa.Table, decimals: int, min_shared: int | None = None) -> pa.Table:
+    """Match sparse vectors. Those that share fewer than ``min_shared`` terms never match."""
     queries, items, excluded = _split(tile)
     if not queries.num_rows or not items.num_rows:
         return MATCH_SCHEMA.empty_table()
@@ -78,7 +78,7 @@ def _dense_scores(queries: pa.Table, items: pa.Table) -> ScoreRows:
     return lambda start, stop: left[start:stop] @ right
 
 
-def _sparse_scores(queries: pa.Table, items: pa.Table, min_shared: int) -> ScoreRows:
+def _sparse_scores(queries: pa.Table, items: pa.Table, min_shared: int | None) -> ScoreRows:
     item_terms, vocabulary = encode(pc.list_flatten(items["terms"]))
     by_term = np.argsort(item_terms, kind="stable")
     holders = pc.list_parent_indices(items["terms"]).to_numpy()[by_term]
@@ -92,14 +92,14 @@ def _sparse_scores(queries: pa.Table, items: pa.Table, min_shared: int) -> Score
 
     def score_rows(start: int, stop: int) -> np.ndarray:
         scores = np.zeros((stop - start, items.num_rows))
-        shared = np.zeros(scores.shape, np.int32) if min_shared > 1 else None
+        shared = np.zeros(scores.shape, np.int32) if min_shared else None
         batch = slice(*np.searchsorted(owners, [start, stop]))
         for owner, term, weight in zip(*(column[batch].tolist() for column in entries)):
             postings = slice(term_starts[term], term_starts[term + 1])
             np.add.at(scores[owner - start], holders[postings], weight * held_weights[postings])
             if shared is not None:
                 shared[owner - start, holders[postings]] += 1
-        return scores if shared is None else scores * (shared >= min_shared)
+        return scores if shared is None else np.where(shared >= min_shared, scores, -np.inf)
 
     return score_rows
 

@@ -14,6 +14,7 @@ from reviewloom.functions.parsing import (
     normalize_title,
     parse_number,
 )
+from reviewloom.operators.joins import matching
 from reviewloom.sources.scratch import materialize
 
 PAIR = ["product_id", "user_id"]
@@ -40,6 +41,11 @@ def has_valid_price() -> Column:
     return F.col("price") > 0
 
 
+def confidence() -> Column:
+    """The parsed score as the strength of a liking, from 0.2 to 1."""
+    return (F.col("score") / MAX_SCORE).alias("confidence")
+
+
 def lacks_key() -> Column:
     """Whether the product or the user is null or a token for "no value"."""
     return is_missing_key(F.col("product_id")) | is_missing_key(F.col("user_id"))
@@ -74,7 +80,7 @@ def prepare_reviews(raw: DataFrame, order: str = "seq") -> DataFrame:
 
 def new_reviews(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The prepared reviews of a raw feed, by ``feed_seq``, less the pairs already stored."""
-    return prepare_reviews(feed, "feed_seq").join(stored, PAIR, "left_anti")
+    return prepare_reviews(feed, "feed_seq").join(matching(stored, feed, PAIR), PAIR, "left_anti")
 
 
 def review_verdicts(raw: DataFrame) -> DataFrame:

@@ -8,14 +8,13 @@ length score their Pearson correlation, or null, which ranks last, if either is
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.functions.buckets import every_bucket
 from reviewloom.functions.parsing import computed_once
 from reviewloom.functions.vectors import fingerprint, norm, pearson, total
 from reviewloom.operators import lists
 from reviewloom.operators.cleaning import PAIR
 from reviewloom.operators.ids import ENTITY, KINDS, by_entity, of_kind
 from reviewloom.operators.joins import salted_join
-from reviewloom.operators.numbering import number_rows, number_within
+from reviewloom.operators.numbering import join_first, number_rows, number_within
 from reviewloom.operators.search import cosine
 from reviewloom.operators.statistics import entity_activity
 from reviewloom.session import side_by_side
@@ -24,9 +23,6 @@ from reviewloom.sources.scratch import materialize
 # Longer sequences are never gathered into one row; they are joined by position instead.
 MAX_GATHERED_LENGTH = 500
 
-# "The first so many products" is joined in runs of this many, so that no task gets all of them.
-PLACES_PER_RUN = 256
-
 _SCORED = ["user_id", "product_id", "recommendation_score"]
 
 
@@ -134,7 +130,7 @@ def _fillers(users: DataFrame, products: DataFrame) -> DataFrame:
     The pool depends on the user's length only. It is drawn from the lowest keys of the catalogue,
     as many as the depth plus the number of products of that length.
     """
-    by_key = number_rows(products, ["product_id"], "place").withColumnsRenamed(
+    by_key = number_rows(products, ["product_id"], "position", start=1).withColumnsRenamed(
         {"length": "product_length", "varies": "product_varies"}
     )
     lengths = users.groupBy("length").agg(F.max("depth").alias("deepest"))
@@ -145,19 +141,12 @@ def _fillers(users: DataFrame, products: DataFrame) -> DataFrame:
         .when(F.col("product_varies"), "varying")
         .otherwise("constant")
     )
-    pool = (
-        lengths.withColumn("run", every_bucket(F.ceil(reach / PLACES_PER_RUN)))
-        .join(by_key.withColumn("run", F.floor(F.col("place") / PLACES_PER_RUN)), "run")
-        .where(F.col("place") < reach)
-        .select("length", "deepest", shape.alias("shape"), "product_id")
-    )
+    pool = join_first(lengths, reach, by_key, [])
+    pool = pool.select("length", "deepest", shape.alias("shape"), "product_id")
     pool = number_within(pool, ["length", "shape"], ["product_id"], "position")
-    pool = pool.where("position <= deepest")
-    pool = pool.withColumn("run", F.floor((F.col("position") - 1) / PLACES_PER_RUN))
     return (
-        users.withColumn("run", every_bucket(F.ceil(F.col("depth") / PLACES_PER_RUN)))
-        .join(pool, ["length", "run"])
-        .where("position <= depth AND NOT (varies AND shape = 'varying')")
+        join_first(users, F.col("depth"), pool.where("position <= deepest"), ["length"])
+        .where("NOT (varies AND shape = 'varying')")
         .withColumn("recommendation_score", F.when(F.col("shape") == "other_length", 0.0))
         .select(_SCORED)
     )

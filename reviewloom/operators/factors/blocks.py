@@ -1,161 +1,135 @@
-"""Lay the reviews out in blocks, and refit one side of the model against the other.
+"""Refit the users of the factor model against its products, or the products against its users.
 
-Each review lies in a block of its user and in a block of its product. A refit is one shuffle: every
-fixed vector goes once to each block that needs it, and each block solves for its own keys. A key
-with more reviews than a block should hold is split over several blocks, which each return a share
-of its equations; the shares are then added up and solved.
+Keys are hashed into blocks of bounded size. A refit sends each fixed vector once to every block
+that needs it, and each block solves for its own keys. A hot key belongs to no block: its reviews
+are cut into pieces, whose shares of its equations are added up and then solved.
 """
 
 import math
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from reviewloom.functions.buckets import hash_bucket
 from reviewloom.kernels import least_squares
-from reviewloom.operators.cleaning import MAX_SCORE, PAIR
-from reviewloom.operators.ids import KINDS, of_kind
+from reviewloom.operators.cleaning import PAIR, confidence
+from reviewloom.operators.factors.model import FactorSettings
+from reviewloom.operators.ids import KINDS, OTHER_KIND, of_kind
 from reviewloom.operators.matrices import gram_matrix, sum_arrays
 from reviewloom.operators.statistics import entity_activity
-from reviewloom.session import side_by_side
-from reviewloom.sources.scratch import checkpoint, materialize
+from reviewloom.sources.scratch import materialize
 
 MAX_REVIEWS_PER_BLOCK = 250_000
 MIN_REVIEWS_PER_BLOCK = 10_000
-MAX_REVIEWS_PER_PIECE = 125_000
 
-# Up to this many blocks, each sends its share of the Gram matrix straight to all the others, so
-# that several iterations run as one job. Beyond it the shares are added up between the steps.
-MAX_CHAINED_BLOCKS = 128
+# A key with more reviews than this is hot.
+MAX_REVIEWS_PER_KEY = 125_000
 
-_OTHER = {"user": "product", "product": "user"}
-_MESSAGES = from_arrow_schema(least_squares.MESSAGE_SCHEMA)
-_SOLVED = from_arrow_schema(least_squares.SOLVED_SCHEMA)
-_STATE = ["key", "review_count", "factors", "needed_by", "loss"]
+_SOLVED = "key string, review_count bigint, factors array<float>, loss double"
 
 
 class ReviewBlocks:
-    """Stored reviews, packed for refitting the given ``kinds``.
+    """Stored reviews, grouped for refitting and cached that way inside a ``with`` block.
 
     Vectors go in and out as rows of ``key``, ``factors`` and ``needed_by``, the blocks of the other
     side that hold the key's reviews. Refitted rows also have ``review_count`` and ``loss``, which
     adds up to the objective.
     """
 
-    def __init__(self, reviews: DataFrame, kinds: tuple[str, ...] = KINDS):
-        spark, total = reviews.sparkSession, reviews.count()
-        self.count = max(
-            math.ceil(total / MAX_REVIEWS_PER_BLOCK),
-            min(total // MIN_REVIEWS_PER_BLOCK + 1, spark.sparkContext.defaultParallelism),
+    def __init__(self, reviews: DataFrame):
+        total, cores = reviews.count(), reviews.sparkSession.sparkContext.defaultParallelism
+        self._count = max(
+            math.ceil(total / MAX_REVIEWS_PER_BLOCK), min(total // MIN_REVIEWS_PER_BLOCK + 1, cores)
         )
-        hot = _hot_keys(reviews) if total > MAX_REVIEWS_PER_PIECE else {}
-        self._split_kinds = set(hot)
-        self._reviews = reviews.select(*PAIR, (F.col("score") / MAX_SCORE).alias("confidence"))
+        self._hot = _hot_keys(reviews) if total > MAX_REVIEWS_PER_KEY else {}
+        self._reviews = reviews.select(*PAIR, confidence())
         for kind in KINDS:
-            self._place(kind, hot.get(kind))
-        packed = side_by_side(spark, *(partial(self._pack, kind) for kind in kinds))
-        self._packed = dict(zip(kinds, packed, strict=True))
+            self._place(kind)
+        self._cached: dict[str, DataFrame] = {}
+
+    def __enter__(self) -> "ReviewBlocks":
+        return self
+
+    def __exit__(self, *_) -> None:
+        for blocks in self._cached.values():
+            blocks.unpersist()
 
     def routes(self, kind: str) -> DataFrame:
         """``key`` and ``needed_by`` for every user or every product of the reviews."""
-        needed_by = F.collect_set(f"{_OTHER[kind]}_block").alias("needed_by")
-        return self._reviews.groupBy(F.col(f"{kind}_id").alias("key")).agg(needed_by)
-
-    def refit(self, kind: str, fixed: DataFrame, regularisation: float) -> DataFrame:
-        """The best vectors of one side, given all vectors of the other."""
-        solve = partial(least_squares.solve_block, regularisation=regularisation)
-        solved = self._step(kind, self._send(fixed), solve, _SOLVED)
-        return _join_pieces(solved) if kind in self._split_kinds else solved.select(_STATE)
-
-    def iterate(self, users: DataFrame, regularisation: float, iterations: int) -> DataFrame:
-        """Refit the products and then the users, repeatedly; return both sides with a ``kind``."""
-        if self._split_kinds or self.count > MAX_CHAINED_BLOCKS:
-            for _ in range(iterations):
-                products = materialize(self.refit("product", users, regularisation), "products")
-                users = materialize(self.refit("user", products, regularisation), "users")
-            users = users.withColumn("kind", F.lit("user"))
-            return users.union(products.withColumn("kind", F.lit("product")))
-
-        messages = self._send(users)
-        sides = (["product", "user"] * iterations)[:-1]
-        for step, kind in enumerate(sides, start=1):
-            keep = step == len(sides)
-            solve = partial(least_squares.solve_and_send, regularisation=regularisation, keep=keep)
-            messages = self._step(kind, messages, solve, _MESSAGES)
-        solve = partial(least_squares.solve_block, regularisation=regularisation)
-        side = F.when(F.col("passed_on"), "product").otherwise("user")
-        return self._step("user", messages, solve, _SOLVED).select(*_STATE, side.alias("kind"))
-
-    def _place(self, kind: str, hot: DataFrame | None) -> None:
-        """Add the block of each review on one side, and its key's total if the key is split."""
-        key, total = f"{kind}_id", f"{kind}_total"
-        if hot is None:
-            reviews, piece = self._reviews.withColumn(total, F.lit(0)), F.lit(0)
+        return self._side(kind).groupBy("key").agg(F.collect_set("partner_block").alias("needed_by"))
+
+    def refit(self, kind: str, fixed: DataFrame, settings: FactorSettings) -> DataFrame:
+        """The best vectors of one side, given all the stored vectors of the other."""
+        gram = gram_matrix(fixed, "factors", settings.factors)
+        solved = self._refit_blocks(kind, fixed, gram, settings.regularisation)
+        if kind in self._hot:
+            return solved.union(self._refit_hot_keys(kind, fixed, gram, settings.regularisation))
+        return solved
+
+    def _place(self, kind: str) -> None:
+        """Give each review the ``block`` of its key, or else a ``piece`` of its hot key."""
+        key = f"{kind}_id"
+        if kind in self._hot:
+            marked = self._reviews.join(self._hot[kind], key, "left")
         else:
-            reviews = self._reviews.join(hot.toDF(key, total), key, "left").fillna({total: 0})
-            piece = hash_bucket(F.floor(F.col(total) / MAX_REVIEWS_PER_PIECE) + 1, *PAIR)
-        block = (hash_bucket(self.count, key) + piece) % self.count
-        self._reviews = reviews.withColumn(f"{kind}_block", block)
-
-    def _pack(self, kind: str) -> GroupedData:
-        reviews = self._reviews.select(
-            F.col(f"{kind}_block").alias("block"),
-            F.col(f"{kind}_id").alias("key"),
-            F.col(f"{kind}_total").alias("split_total"),
-            F.col(f"{_OTHER[kind]}_id").alias("partner"),
-            F.col(f"{_OTHER[kind]}_block").alias("partner_block"),
+            marked = self._reviews.withColumn("pieces", F.lit(None).cast("bigint"))
+        place = {
+            f"{kind}_block": F.when(F.col("pieces").isNull(), hash_bucket(self._count, key)),
+            f"{kind}_piece": hash_bucket(F.col("pieces"), *PAIR),
+        }
+        self._reviews = marked.withColumns(place).drop("pieces")
+
+    def _side(self, kind: str) -> DataFrame:
+        return self._reviews.selectExpr(
+            f"{kind}_block AS block",
+            f"{kind}_piece AS piece",
+            f"{kind}_id AS key",
+            f"{OTHER_KIND[kind]}_id AS partner",
+            f"{OTHER_KIND[kind]}_block AS partner_block",
             "confidence",
         )
-        schema = from_arrow_schema(least_squares.BLOCK_SCHEMA)
-        packed = self._by_block(reviews).applyInArrow(least_squares.pack_block, schema)
-        return self._by_block(checkpoint(packed))
-
-    def _by_block(self, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(self.count, "block").groupBy("block")
-
-    def _send(self, vectors: DataFrame) -> DataFrame:
-        rows = vectors.select("key", "factors", "needed_by")
-        messages = rows.mapInArrow(least_squares.send_vectors, _MESSAGES)
-        if self.count <= MAX_CHAINED_BLOCKS:
-            return messages
-        gram = gram_matrix(vectors, "factors")
-        return messages.where("gram IS NULL").unionByName(gram, allowMissingColumns=True)
-
-    def _step(
-        self, kind: str, messages: DataFrame, solve: Callable, schema: StructType
+
+    def _refit_blocks(
+        self, kind: str, fixed: DataFrame, gram: np.ndarray, regularisation: float
     ) -> DataFrame:
-        def refit_block(packed: pa.Table, received: pa.Table) -> pa.Table:
-            return solve(packed, received)
+        def solve(reviews: pa.Table, vectors: pa.Table) -> pa.Table:
+            if not reviews.num_rows:
+                return pa.table({})
+            return least_squares.solve_block(reviews, vectors, gram, regularisation)
+
+        if kind not in self._cached:
+            blocked = self._side(kind).where("block IS NOT NULL").drop("piece")
+            self._cached[kind] = self._by_block(blocked).sortWithinPartitions("block").persist()
+        needed = self._by_block(fixed.selectExpr("explode(needed_by) AS block", "key", "factors"))
+        groups = self._cached[kind].groupBy("block").cogroup(needed.groupBy("block"))
+        return groups.applyInArrow(solve, f"{_SOLVED}, needed_by array<int>")
+
+    def _refit_hot_keys(
+        self, kind: str, fixed: DataFrame, gram: np.ndarray, regularisation: float
+    ) -> DataFrame:
+        def add_up(piece: pa.Table) -> pa.Table:
+            return least_squares.equation_sums(piece, regularisation)
+
+        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (least_squares.solve_sums(batch, gram, regularisation) for batch in batches)
+
+        partners = fixed.selectExpr("key AS partner", "factors")
+        pieces = self._side(kind).where("block IS NULL").join(partners, "partner")
+        shares = pieces.groupBy("key", "piece").applyInArrow(add_up, "key string, sums array<double>")
+        solved = sum_arrays(shares, ["key"], "sums").mapInArrow(solve, _SOLVED)
+        return solved.withColumn("needed_by", F.sequence(F.lit(0), F.lit(self._count - 1)))
 
-        blocks = f"explode(if(block IS NULL, sequence(0, {self.count - 1}), array(block)))"
-        delivered = self._by_block(messages.withColumn("block", F.expr(blocks)))
-        return self._packed[kind].cogroup(delivered).applyInArrow(refit_block, schema)
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._count, "block")
 
 
 def _hot_keys(reviews: DataFrame) -> dict[str, DataFrame]:
-    """For each kind that has any, the keys that need splitting and their review counts."""
-    hot = entity_activity(reviews).where(F.col("review_count") > MAX_REVIEWS_PER_PIECE)
+    """For each kind that has any, the hot keys and how many ``pieces`` each is cut into."""
+    pieces = F.ceil(F.col("review_count") / MAX_REVIEWS_PER_KEY)
+    hot = entity_activity(reviews).withColumn("pieces", pieces).where("pieces > 1")
+    hot = materialize(hot.drop("review_count"), "hot-keys")
     (kinds,) = hot.agg(F.collect_set("kind")).first()
-    return {kind: materialize(of_kind(hot, kind), "hot-keys") for kind in kinds}
-
-
-def _join_pieces(solved: DataFrame) -> DataFrame:
-    """Replace the pieces of each split key by one solved row."""
-    solved = materialize(solved, "pieces")
-    pieces = solved.where("equations IS NOT NULL")
-    totals = pieces.groupBy("key").agg(
-        F.sum("review_count").alias("review_count"), F.sum("loss").alias("loss")
-    )
-    routes = pieces.select("key", F.explode("needed_by").alias("block"))
-    routes = routes.groupBy("key").agg(F.collect_set("block").alias("needed_by"))
-    vectors = sum_arrays(pieces, ["key"], "equations").mapInArrow(
-        least_squares.solve_equations, "key string, factors array<float>, gain double"
-    )
-    joined = vectors.join(totals, "key").join(routes, "key")
-    joined = joined.withColumn("loss", F.col("loss") - F.col("gain"))
-    return solved.where("equations IS NULL").select(_STATE).union(joined.select(_STATE))
+    return {kind: of_kind(hot, kind) for kind in kinds}

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.parsing import computed_once
-from reviewloom.functions.vectors import norm
+from reviewloom.functions.vectors import dot, norm, rounded_score
 from reviewloom.operators import lists
+from reviewloom.operators.cleaning import PAIR
 from reviewloom.operators.factors.model import FactorModel
+from reviewloom.operators.joins import matching
 from reviewloom.operators.search import cosine, inner_product
 from reviewloom.sources.scratch import materialize
 
+AUDIENCE_SIZE = 10
+
 
 def for_users(model: FactorModel, reviews: DataFrame, users: DataFrame) -> DataFrame:
     """The best ``n`` unreviewed products for each ``user_id`` of ``users`` that the model knows."""
@@ -31,13 +35,41 @@ def for_everyone(
     return lists.user_lists(inner_product.best_matches(queries, _items(model), seen, exact_share))
 
 
+def audiences(
+    model: FactorModel, reviews: DataFrame, products: DataFrame, n: int = AUDIENCE_SIZE
+) -> DataFrame:
+    """For each known ``product_id``, the ``n`` users it suits best who have not reviewed it yet."""
+    asked = matching(model.side("product"), products, ["product_id"]).toDF("query", "weights")
+    queries = materialize(asked.withColumn("depth", F.lit(n)), "product-vectors")
+    seen = matching(reviews, products, ["product_id"]).select(PAIR).toDF("query", "item")
+    matches = inner_product.best_matches(queries, model.side("user").toDF("item", "weights"), seen)
+    return matches.selectExpr(
+        "query AS product_id", "rank", "item AS user_id", "score AS recommendation_score"
+    )
+
+
+def explain(model: FactorModel, reviews: DataFrame, user_lists: DataFrame) -> DataFrame:
+    """Give each listed product a reason: the most similar product that its user has reviewed."""
+    directions = _directions(model).withColumnRenamed("item", "product_id")
+    listed = materialize(user_lists.join(directions, "product_id"), "listed-products")
+    reviewed = matching(reviews, listed, ["user_id"]).join(directions, "product_id")
+    reviewed = reviewed.selectExpr("user_id", "product_id AS reason", "score", "weights AS theirs")
+    similarity = F.zeroifnull(rounded_score(dot("weights", "theirs")))
+    nearest = F.min(F.struct((0 - similarity).alias("distance"), "reason", "score"))
+    return (
+        listed.join(reviewed, "user_id")
+        .groupBy(*lists.USER_LIST)
+        .agg(
+            nearest["reason"].alias("reviewed_product_id"),
+            nearest["score"].alias("reviewed_score"),
+            (0 - nearest["distance"]).alias("similarity_score"),
+        )
+    )
+
+
 def similar_products(model: FactorModel, n: int = lists.LIST_LENGTH) -> DataFrame:
     """Every product's ``n`` nearest others by cosine, which is 0 if either vector is all zero."""
-    products = _items(model).select("*", computed_once(norm("weights").alias("length")))
-    length = F.col("length")
-    direction = F.when(length > 0, F.transform("weights", lambda weight: weight / length))
-    products = materialize(products.select("item", direction.alias("weights")), "directions")
-
+    products = _directions(model)
     has_direction = F.col("weights").isNotNull()
     queries = products.select(F.col("item").alias("query"), F.lit(n + 1).alias("depth"), "weights")
     return lists.neighbour_lists(
@@ -49,3 +81,11 @@ def similar_products(model: FactorModel, n: int = lists.LIST_LENGTH) -> DataFram
 
 def _items(model: FactorModel) -> DataFrame:
     return model.side("product").toDF("item", "weights")
+
+
+def _directions(model: FactorModel) -> DataFrame:
+    """The product vectors scaled to length 1; null for one that is all zero."""
+    products = _items(model).select("*", computed_once(norm("weights").alias("length")))
+    length = F.col("length")
+    direction = F.when(length > 0, F.transform("weights", lambda weight: weight / length))
+    return materialize(products.select("item", direction.alias("weights")), "directions")

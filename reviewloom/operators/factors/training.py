@@ -5,11 +5,12 @@ import math
 from collections.abc import Iterator
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.functions.vectors import dot
-from reviewloom.operators.cleaning import MAX_SCORE, PAIR
+from reviewloom.operators.cleaning import PAIR, confidence
+from reviewloom.operators.factors import blocks
 from reviewloom.operators.factors.blocks import ReviewBlocks
 from reviewloom.operators.factors.model import (
     DEFAULT_SETTINGS,
@@ -18,39 +19,77 @@ from reviewloom.operators.factors.model import (
     FactorModel,
     FactorSettings,
 )
-from reviewloom.operators.ids import KINDS
-from reviewloom.operators.matrices import gram_matrix
-from reviewloom.sources.scratch import materialize
+from reviewloom.operators.ids import ENTITY, KINDS, OTHER_KIND, encode_ids, of_kind
+from reviewloom.operators.numbering import number_rows
+from reviewloom.operators.statistics import entity_activity
+from reviewloom.sources.scratch import LoopState, enable_checkpoints, materialize
 from reviewloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# The vectors are written to shared storage this often, which bounds what a lost executor costs.
-ITERATIONS_PER_CHECKPOINT = 5
-
+# MLlib's result depends on its number of blocks, which therefore follows from the data alone. Each
+# of its tasks keeps a buffer for every pair of blocks, so there cannot be very many.
+MLLIB_REVIEWS_PER_BLOCK = 500_000
+MIN_MLLIB_BLOCKS = 8
+MAX_MLLIB_BLOCKS = 1_000
 
-def fit(
-    reviews: DataFrame,
-    settings: FactorSettings = DEFAULT_SETTINGS,
-    start: FactorModel | None = None,
-) -> FactorModel:
-    """Train on stored, prepared reviews, from scratch or onwards from the model ``start``."""
-    return fit_blocks(ReviewBlocks(reviews), settings, start)[0]
+ITERATIONS_PER_CHECKPOINT = 5
 
 
-def fit_blocks(
-    blocks: ReviewBlocks, settings: FactorSettings, start: FactorModel | None = None
-) -> tuple[FactorModel, float]:
-    """Train on reviews that are already laid out; return the model and its objective."""
-    users = _starting_users(blocks, settings, start)
-    for done in range(0, settings.iterations, ITERATIONS_PER_CHECKPOINT):
-        iterations = min(ITERATIONS_PER_CHECKPOINT, settings.iterations - done)
-        state = materialize(blocks.iterate(users, settings.regularisation, iterations), "vectors")
-        users = state.where("kind = 'user'")
-    loss = _loss(users)
-    log.info("Trained a model with %s to a loss of %.6g", settings, loss)
-    vectors = state.withColumnRenamed("key", "entity_id").select(VECTOR_COLUMNS)
-    return FactorModel(vectors, settings), loss
+class Trainer:
+    """Trains models from scratch on stored, prepared reviews, which it numbers only once."""
+
+    def __init__(self, reviews: DataFrame):
+        self._reviews = reviews
+        self._keys = number_rows(entity_activity(reviews), ENTITY, "idx")
+        sizes = self._keys.agg(F.sum("review_count") / 2, F.max("review_count")).first()
+        total, self._busiest = (size or 0 for size in sizes)
+        self._blocks = max(math.ceil(total / MLLIB_REVIEWS_PER_BLOCK), MIN_MLLIB_BLOCKS)
+
+    def fit(self, settings: FactorSettings) -> FactorModel:
+        """A model with a vector for every user and product; none of either without reviews."""
+        if not self._busiest:
+            vectors = self._keys.withColumn("factors", F.array().cast("array<float>"))
+            return FactorModel(vectors.select(VECTOR_COLUMNS), settings)
+        if self._busiest > blocks.MAX_REVIEWS_PER_KEY or self._blocks > MAX_MLLIB_BLOCKS:
+            log.info("Training in blocks; the busiest key has %d reviews", self._busiest)
+            return _fit_in_blocks(self._reviews, settings, start=None)
+        return self._fit_with_mllib(settings)
+
+    def _fit_with_mllib(self, settings: FactorSettings) -> FactorModel:
+        enable_checkpoints(self._reviews.sparkSession)
+        als = ALS(
+            implicitPrefs=True,
+            alpha=1.0,
+            rank=settings.factors,
+            regParam=settings.regularisation,
+            maxIter=settings.iterations,
+            seed=settings.seed,
+            numUserBlocks=self._blocks,
+            numItemBlocks=self._blocks,
+            checkpointInterval=ITERATIONS_PER_CHECKPOINT,
+            userCol="user_idx",
+            itemCol="product_idx",
+            ratingCol="confidence",
+        )
+        mappings = [
+            of_kind(self._keys, kind).withColumn(f"{kind}_idx", F.col("idx").cast("int"))
+            for kind in KINDS
+        ]
+        fitted = als.fit(encode_ids(self._reviews.select(*PAIR, confidence()), *mappings))
+        factors = fitted.userFactors.union(fitted.itemFactors).toDF("idx", "factors")
+        vectors = factors.join(self._keys, "idx").select(VECTOR_COLUMNS)
+        return FactorModel(materialize(vectors, "vectors"), settings)
+
+
+def fit(reviews: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
+    """Train from scratch on stored, prepared reviews."""
+    return Trainer(reviews).fit(settings)
+
+
+def fit_onwards(start: FactorModel, reviews: DataFrame, settings: FactorSettings) -> FactorModel:
+    """Continue training ``start`` on stored reviews, whose new users and products join in."""
+    return fit(reviews, settings) if reviews.isEmpty() else _fit_in_blocks(reviews, settings, start)
 
 
 def fit_stepwise(
@@ -70,78 +109,63 @@ def fit_stepwise(
     if len(losses) == settings.iterations:
         return
 
-    blocks = ReviewBlocks(reviews)
-    if losses:
-        users = _with_routes(blocks, FactorModel.load(store))
-    else:
-        users = _starting_users(blocks, settings, None)
-    while len(losses) < settings.iterations:
-        state = blocks.iterate(users, settings.regularisation, 1)
-        with store.next_version(**run) as draft:
-            saved = draft.replace(VECTORS_TABLE, state.withColumnRenamed("key", "entity_id"))
-            users = saved.where("kind = 'user'").withColumnRenamed("entity_id", "key")
-            losses = draft.properties["losses"] = [*losses, _loss(users)]
-        log.info("Iteration %d reached a loss of %.6g", len(losses), losses[-1])
-        yield losses[-1]
-
-
-def fold_in(model: FactorModel, reviews: DataFrame) -> DataFrame:
-    """The best vectors for the users of stored ``reviews`` of the model's products, which stay."""
-    blocks = ReviewBlocks(reviews, kinds=("user",))
-    products = model.side("product").toDF("key", "factors")
-    fixed = products.join(blocks.routes("product"), "key", "left")
-    users = blocks.refit("user", fixed, model.settings.regularisation)
-    named = users.withColumns({"kind": F.lit("user"), "entity_id": F.col("key")})
-    return named.select(VECTOR_COLUMNS)
-
-
-def zero_loss() -> Column:
-    """Aggregate over reviews: the objective of all-zero vectors."""
-    return F.sum(1 + F.col("score") / MAX_SCORE).alias("zero_loss")
-
-
-def training_loss(model: FactorModel, reviews: DataFrame) -> DataFrame:
-    """One row with the objective and its terms, recomputed from the vectors; none without reviews.
-
-    The squared scores of all pairs add up to the inner product of the two Gram matrices, so the
-    unreviewed pairs never have to be listed.
+    with ReviewBlocks(reviews) as grouped:
+        users = _starting_users(grouped, settings, FactorModel.load(store) if losses else None)
+        latest_products = LoopState("products")
+        while len(losses) < settings.iterations:
+            products = latest_products.advance(grouped.refit("product", users, settings))
+            users = grouped.refit("user", products, settings)
+            with store.next_version(**run) as draft:
+                vectors = _named(users, "user").union(_named(products, "product"))
+                saved = draft.replace(VECTORS_TABLE, vectors)
+                users = saved.where("kind = 'user'").withColumnRenamed("entity_id", "key")
+                losses = draft.properties["losses"] = [*losses, users.agg(F.sum("loss")).first()[0]]
+            log.info("Iteration %d reached a loss of %.6g", len(losses), losses[-1])
+            yield losses[-1]
+
+
+def fold_in(model: FactorModel, reviews: DataFrame, kind: str = "user") -> DataFrame:
+    """The best vectors for the users or the products of stored reviews, the other side held fixed.
+
+    The model has to know the other key of every review.
     """
-    scored = reviews.join(model.side("user"), "user_id").join(model.side("product"), "product_id")
-    scored = scored.select("score", dot("user_factors", "product_factors").alias("fitted"))
-    weight, fitted = 1 + F.col("score") / MAX_SCORE, F.col("fitted")
-    grams = [gram_matrix(model.side(kind), f"{kind}_factors").first()["gram"] for kind in KINDS]
-    all_squares = math.fsum(user * product for user, product in zip(*grams, strict=True))
-    (lengths,) = model.vectors.agg(F.sum(F.col("review_count") * dot("factors", "factors"))).first()
-    totals = scored.agg(
-        F.count("*").alias("review_count"),
-        zero_loss(),
-        F.sum(weight * (1 - fitted) * (1 - fitted)).alias("reviewed_loss"),
-        F.greatest(all_squares - F.sum(fitted * fitted), F.lit(0.0)).alias("unreviewed_loss"),
-        F.lit(model.settings.regularisation * (lengths or 0.0)).alias("penalty"),
-    )
-    loss = F.expr("reviewed_loss + unreviewed_loss + penalty")
-    return totals.where("review_count > 0").withColumn("loss", loss)
+    if reviews.isEmpty():
+        return model.vectors.limit(0)
+    other = OTHER_KIND[kind]
+    with ReviewBlocks(reviews) as grouped:
+        fixed = model.side(other).toDF("key", "factors").join(grouped.routes(other), "key", "left")
+        refitted = _named(grouped.refit(kind, fixed, model.settings), kind)
+        return materialize(refitted.select(VECTOR_COLUMNS), "folded-in")
+
+
+def _fit_in_blocks(
+    reviews: DataFrame, settings: FactorSettings, start: FactorModel | None
+) -> FactorModel:
+    latest_products, latest_users = LoopState("products"), LoopState("users")
+    with ReviewBlocks(reviews) as grouped:
+        users = _starting_users(grouped, settings, start)
+        for _ in range(settings.iterations):
+            products = latest_products.advance(grouped.refit("product", users, settings))
+            users = latest_users.advance(grouped.refit("user", products, settings))
+    vectors = _named(users, "user").union(_named(products, "product"))
+    return FactorModel(vectors.select(VECTOR_COLUMNS), settings)
 
 
 def _starting_users(
-    blocks: ReviewBlocks, settings: FactorSettings, start: FactorModel | None
+    grouped: ReviewBlocks, settings: FactorSettings, start: FactorModel | None
 ) -> DataFrame:
-    """The users' vectors in ``start``; small pseudo-random ones where it has none or only zeros."""
+    """The users' vectors in ``start``, and small pseudo-random ones for all others."""
     scale = 0.1 * 2.0**-63 / math.sqrt(settings.factors)
-    drawn = F.transform(
+    factors = F.transform(
         F.sequence(F.lit(1), F.lit(settings.factors)),
         lambda index: (F.xxhash64(F.lit(settings.seed), "key", index) * scale).cast("float"),
     )
-    if start is None:
-        return blocks.routes("user").withColumn("factors", drawn)
-    trained = F.exists("factors", lambda value: value != 0)
-    factors = F.when(trained, F.col("factors")).otherwise(drawn)
-    return _with_routes(blocks, start).withColumn("factors", factors)
-
-
-def _with_routes(blocks: ReviewBlocks, model: FactorModel) -> DataFrame:
-    return blocks.routes("user").join(model.side("user").toDF("key", "factors"), "key", "left")
+    users = grouped.routes("user")
+    if start is not None:
+        users = users.join(start.side("user").toDF("key", "factors"), "key", "left")
+        factors = F.coalesce("factors", factors)
+    return materialize(users.withColumn("factors", factors), "starting-users")
 
 
-def _loss(users: DataFrame) -> float:
-    return users.agg(F.sum("loss")).first()[0] or 0.0
+def _named(refitted: DataFrame, kind: str) -> DataFrame:
+    return refitted.withColumn("kind", F.lit(kind)).withColumnRenamed("key", "entity_id")

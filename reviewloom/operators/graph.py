@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from reviewloom.kernels.components import label_components
 from reviewloom.operators.cleaning import PAIR
-from reviewloom.operators.ids import ENTITY, KINDS, of_kind
+from reviewloom.operators.ids import ENTITY, KINDS, OTHER_KIND, of_kind
 from reviewloom.operators.statistics import entity_activity
-from reviewloom.sources.scratch import materialize
+from reviewloom.sources.scratch import LoopState, materialize
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     lower. That removes a constant share of the nodes however long the chains are (Bögeholz, Brand
     and Todor, 2020), and a hub only ever meets its neighbours in a partial aggregation.
     """
-    merges = []
-    edges = _distinct_edges(edges)
+    merges, latest_edges, latest_labels = [], LoopState("edges"), LoopState("labels")
+    edges = latest_edges.advance(_distinct_edges(edges))
     while (edge_count := edges.count()) > MAX_LEFTOVER_EDGES:
         log.info("Contracting a graph of %d edges", edge_count)
         ends = edges.union(edges.select("b", "a")).toDF("node", "neighbour")
@@ -39,14 +39,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = materialize(ends.groupBy("node").agg(lowest.alias("target")), "merges")
         merges.append(merged)
         moved = edges.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
-        edges = _distinct_edges(moved.select("new_a", "new_b").toDF("a", "b"))
+        edges = latest_edges.advance(_distinct_edges(moved.select("new_a", "new_b").toDF("a", "b")))
 
     labels = edges.groupBy().applyInArrow(label_components, "node string, label string")
-    labels = materialize(labels, "labels")
+    labels = latest_labels.advance(labels)
     for merged in reversed(merges):
         found = merged.join(labels.toDF("target", "label"), "target", "left")
         labels = found.select("node", F.coalesce("label", "target").alias("label"))
-        labels = materialize(labels, "labels")
+        labels = latest_labels.advance(labels)
     return labels
 
 
@@ -79,19 +79,19 @@ def dense_core(reviews: DataFrame, min_reviews: int = CORE_MIN_REVIEWS) -> DataF
     Thin users and products are removed until none is left. The reviews are never rewritten: a pass
     looks up those of the keys just removed and lowers the counts of their partners.
     """
-    is_thin = F.col("review_count") < min_reviews
-    counts = materialize(entity_activity(reviews), "review-counts")
+    is_thin, latest_counts = F.col("review_count") < min_reviews, LoopState("review-counts")
+    counts = latest_counts.advance(entity_activity(reviews))
     while not (thin := counts.where(is_thin)).isEmpty():
         from_users, from_products = (
             reviews.join(of_kind(thin, kind), f"{kind}_id", "left_semi").select(
                 F.lit(partner).alias("kind"), F.col(f"{partner}_id").alias("entity_id")
             )
-            for kind, partner in (KINDS, KINDS[::-1])
+            for kind, partner in OTHER_KIND.items()
         )
         lost = from_users.union(from_products).groupBy(*ENTITY).count()
         lowered = (F.col("review_count") - F.zeroifnull("count")).alias("review_count")
         remaining = counts.where(~is_thin).join(lost, ENTITY, "left").select(*ENTITY, lowered)
-        counts = materialize(remaining, "review-counts")
+        counts = latest_counts.advance(remaining)
 
     for kind in KINDS:
         survivors = of_kind(counts, kind).withColumnRenamed("review_count", f"{kind}_reviews")
@@ -101,4 +101,4 @@ def dense_core(reviews: DataFrame, min_reviews: int = CORE_MIN_REVIEWS) -> DataF
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-    return materialize(ordered.where("a != b").distinct(), "edges")
+    return ordered.where("a != b").distinct()

@@ -5,11 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.operators.cleaning import MAX_SCORE
+from reviewloom.operators.cleaning import confidence
+from reviewloom.operators.joins import matching
 from reviewloom.operators.numbering import number_rows
 from reviewloom.session import side_by_side
 
 KINDS = ("user", "product")
+OTHER_KIND = {"user": "product", "product": "user"}
 ENTITY = ["kind", "entity_id"]
 
 
@@ -40,7 +42,9 @@ def id_mappings(reviews: DataFrame) -> list[DataFrame]:
 
 def additional_ids(mapping: DataFrame, arrivals: DataFrame, kind: str) -> DataFrame:
     """Mapping rows for the keys of ``arrivals`` that have none, continuing the numbering."""
-    unmapped = arrivals.join(mapping, f"{kind}_id", "left_anti")
+    key = f"{kind}_id"
+    firsts = arrivals.groupBy(key).agg(F.min("seq").alias("seq"))
+    unmapped = firsts.join(matching(mapping, arrivals, [key]), key, "left_anti")
     return id_mapping(unmapped, kind, start=mapping.count())
 
 
@@ -68,5 +72,5 @@ def check_decodable(encoded: DataFrame, mapping: DataFrame, kind: str) -> None:
 
 def interaction_matrix(reviews: DataFrame) -> DataFrame:
     """The sparse user-by-product matrix, with the score as a confidence from 0.2 to 1."""
-    confidence = (F.col("score") / MAX_SCORE).alias("confidence")
-    return encode_ids(reviews, *id_mappings(reviews)).select("user_idx", "product_idx", confidence)
+    encoded = encode_ids(reviews, *id_mappings(reviews))
+    return encoded.select("user_idx", "product_idx", confidence())

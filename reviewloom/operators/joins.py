@@ -1,4 +1,6 @@
-"""A many-to-many join whose work is spread evenly over tasks."""
+"""Joins that stay cheap and even when keys are hot or one side dwarfs the other."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,18 @@ from reviewloom.sources.scratch import materialize
 
 ROWS_PER_PIECE = 500
 
+# There are never more busy keys than this, so a row can hold a value for each of them.
+MAX_BUSY_KEYS = 1_000
+
+
+def busy_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The most frequent values of ``key``, as far as they have more rows than fit in a piece.
+
+    Callers deal with these without pairing up their rows, and with all others by ``salted_join``.
+    """
+    counts = rows.groupBy(key).count().where(F.col("count") > ROWS_PER_PIECE)
+    return materialize(counts.orderBy(F.desc("count"), key).limit(MAX_BUSY_KEYS).select(key), "busy")
+
 
 def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner join on ``key``, cutting both sides of a large group into pieces that meet separately.
@@ -37,5 +51,14 @@ def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
             .repartition(task_count(rows.sparkSession), *keys)
         )
 
-    joined = salted(left, "left", "right").join(salted(right, "right", "left"), keys)
+    joined = salted(left, "left", "right").join(salted(right, "right", "left").hint("merge"), keys)
     return joined.drop("left_salt", "right_salt")
+
+
+def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose ``keys`` occur in a batch.
+
+    An outer or anti join from the batch would shuffle the whole table. This way round, Spark
+    broadcasts a batch that it finds small enough, and the table is only scanned.
+    """
+    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")

@@ -1,11 +1,12 @@
-"""Sums of vectors and matrices that are held as flat arrays."""
+"""Sums over vectors that are held as arrays."""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.kernels.least_squares import gram_shares
+from reviewloom.kernels.geometry import gram_share
 
 
 def sum_arrays(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -16,7 +17,10 @@ def sum_arrays(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return totals.groupBy(*keys).agg(in_order["value"].alias(name))
 
 
-def gram_matrix(vectors: DataFrame, name: str) -> DataFrame:
-    """One row with ``gram``: the flattened sum of each vector's outer product with itself."""
-    factors = vectors.select(F.col(name).alias("factors"))
-    return sum_arrays(factors.mapInArrow(gram_shares, "gram array<double>"), [], "gram")
+def gram_matrix(vectors: DataFrame, name: str, size: int) -> np.ndarray:
+    """The ``size`` by ``size`` sum of each vector's outer product with itself."""
+    shares = vectors.select(name).mapInArrow(gram_share, "index bigint, value double")
+    totals = shares.groupBy("index").sum("value").toArrow()
+    gram = np.zeros((size, size))
+    gram.flat[totals[0].to_numpy()] = totals[1].to_numpy()
+    return gram

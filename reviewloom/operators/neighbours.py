@@ -1,26 +1,38 @@
-"""Neighbourhood methods: users who rate alike, and products that the same users like."""
+"""Users who rate the same products alike, and what such neighbours have liked."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.functions.vectors import pearson, rounded_score
+from reviewloom.functions.vectors import fingerprint, rounded_score
 from reviewloom.operators import lists
-from reviewloom.operators.cleaning import MAX_SCORE, PAIR
-from reviewloom.operators.joins import salted_join
-from reviewloom.operators.numbering import top_per_group
+from reviewloom.operators.cleaning import MAX_SCORE, PAIR, confidence
+from reviewloom.operators.joins import busy_keys, salted_join
+from reviewloom.operators.numbering import join_first, number_within, top_per_group
 from reviewloom.operators.search import sparse
-from reviewloom.session import side_by_side, task_count
+from reviewloom.session import side_by_side
 from reviewloom.sources.scratch import materialize
 
 NEIGHBOURS_PER_USER = 10
 MIN_SHARED_PRODUCTS = 3
-MIN_SHARED_USERS = 2
-
-# The products of a user with more reviews than this are never paired with each other.
-MAX_PAIRED_REVIEWS = 500
+SUPPORT_DECIMALS = 6
 
 _USERS = ["user_id", "neighbour_id"]
 
+# What a correlation needs to know of two users' shared products: how each figure is combined over
+# them, and its value for a single one.
+_MOMENTS = {
+    "shared_products": ("sum", "1"),
+    "x": ("sum", "score"),
+    "y": ("sum", "neighbour_score"),
+    "xx": ("sum", "score * score"),
+    "yy": ("sum", "neighbour_score * neighbour_score"),
+    "xy": ("sum", "score * neighbour_score"),
+    "min_x": ("min", "score"),
+    "max_x": ("max", "score"),
+    "min_y": ("min", "neighbour_score"),
+    "max_y": ("max", "neighbour_score"),
+}
+
 
 def similar_users(
     reviews: DataFrame,
@@ -30,36 +42,28 @@ def similar_users(
 ) -> DataFrame:
     """For each of the ``users``, the ``n`` others whose scores correlate best on shared products.
 
-    Users who share ``min_shared`` products also share one that is not among the ``min_shared - 1``
-    most popular of either. Those are held back while pairs are found, and only looked up for them,
-    so a bestseller does not pair up all who have reviewed it.
+    Users meet over ordinary products, and the bestsellers they share are looked up afterwards.
+    Those who share nothing but bestsellers are found through ``_bestseller_twins``, so a bestseller
+    never pairs up all who have reviewed it.
     """
-    reviews = reviews.select(*PAIR, "score")
-    popularity = materialize(reviews.groupBy("product_id").count(), "popularity")
-    ranked = reviews.join(popularity, "product_id")
-    held = top_per_group(ranked, ["user_id"], [F.desc("count"), "product_id"], min_shared - 1)
-    held = materialize(held.select(reviews.columns), "held-back")
-    rest = materialize(reviews.join(held, PAIR, "left_anti"), "open-reviews")
-
-    def theirs(rows: DataFrame) -> DataFrame:
-        return rows.withColumnsRenamed({"user_id": "neighbour_id", "score": "neighbour_score"})
-
-    columns = [*_USERS, "score", "neighbour_score"]
-    asking = rest.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    met = salted_join(asking, theirs(rest), "product_id").where("user_id != neighbour_id")
-    met = materialize(met.select(columns), "met-users")
-    pairs = met.select(_USERS).distinct()
-    own_held = pairs.join(held, "user_id").join(theirs(reviews), ["neighbour_id", "product_id"])
-    their_held = pairs.join(theirs(held), "neighbour_id").join(rest, PAIR)
+    users, bestsellers = users.select("user_id").distinct(), busy_keys(reviews, "product_id")
+    reviews = _of_comparable_users(reviews, users, bestsellers, min_shared)
+    popular, ordinary = reviews.where("is_bestseller"), reviews.where("NOT is_bestseller")
+
+    met = _meetings(ordinary.where("asks"), ordinary).where("user_id != neighbour_id")
+    possible = F.least("bestsellers", "neighbour_bestsellers").alias("possible")
+    met = _combine(_moments(met, possible), "possible")
+    met = met.where(F.col("shared_products") + F.col("possible") >= min_shared).drop("possible")
+    met = materialize(met, "met-users")
+
+    twins = _bestseller_twins(popular.where(F.col("bestsellers") >= min_shared), met, n, min_shared)
+    pairs = met.select(_USERS).union(twins).distinct()
+    looked_up = pairs.join(popular, "user_id").join(_theirs(popular), ["neighbour_id", "product_id"])
     scored = (
-        met.union(own_held.select(columns))
-        .union(their_held.select(columns))
-        .groupBy(*_USERS)
-        .agg(
-            F.count("*").alias("shared_products"),
-            pearson("score", "neighbour_score").alias("correlation"),
-        )
-        .where((F.col("shared_products") >= min_shared) & (F.col("correlation") > 0))
+        _combine(met.union(_moments(looked_up)))
+        .where(F.col("shared_products") >= min_shared)
+        .withColumn("correlation", _correlation())
+        .where("correlation > 0")
     )
     order = [F.desc("correlation"), F.desc("shared_products"), "neighbour_id"]
     best = top_per_group(scored, ["user_id"], order, n)
@@ -69,88 +73,130 @@ def similar_users(
 def recommend_from_neighbours(
     reviews: DataFrame, neighbours: DataFrame, n: int = lists.LIST_LENGTH
 ) -> DataFrame:
-    """Each user's best ``n`` unreviewed products, by their neighbours' correlation times score."""
+    """Each user's best ``n`` unreviewed products, by their neighbours' correlation times score.
+
+    An ordinary neighbour offers all their products. A very active one is the neighbour of many, so
+    their scores are only looked up, and of the products that no ordinary neighbour offers, a
+    search supplies the best ``n``.
+    """
     liked = reviews.select(F.col("user_id").alias("neighbour_id"), "product_id", "score")
-    neighbours = materialize(neighbours.select(*_USERS, "correlation"), "neighbours")
-    support = F.round(F.sum(F.col("correlation") * F.col("score") / MAX_SCORE), 6)
+    neighbours, active = side_by_side(
+        reviews.sparkSession,
+        lambda: materialize(neighbours.select(*_USERS, "correlation"), "neighbours"),
+        lambda: busy_keys(liked, "neighbour_id"),
+    )
+    active_neighbours, active_likes, other_neighbours, other_likes = (
+        rows.join(active, "neighbour_id", how)
+        for how in ("left_semi", "left_anti")
+        for rows in (neighbours, liked)
+    )
+    support = (F.col("correlation") * F.col("score") / MAX_SCORE).alias("support")
+    offered = salted_join(other_neighbours, other_likes, "neighbour_id").select(*PAIR, support)
+    found = _best_of_active(active_neighbours, active_likes, reviews, n)
     candidates = (
-        salted_join(neighbours, liked, "neighbour_id")
+        offered.unionByName(found, allowMissingColumns=True)
+        .groupBy(*PAIR)
+        .agg(F.count("support").alias("offers"), F.sum("support").alias("offered"))
+    )
+    total = F.zeroifnull(F.max("offered")) + F.zeroifnull(F.sum(support))
+    scored = (
+        lists.exclude_seen(candidates, reviews)
+        .join(active_neighbours, "user_id", "left")
+        .join(active_likes, ["neighbour_id", "product_id"], "left")
         .groupBy(*PAIR)
-        .agg(F.count("*").alias("neighbours"), support.alias("recommendation_score"))
+        .agg(
+            (F.max("offers") + F.count(support)).alias("neighbours"),
+            F.round(total, SUPPORT_DECIMALS).alias("recommendation_score"),
+        )
     )
-    best = lists.best_per_user(lists.exclude_seen(candidates, reviews), n)
+    best = lists.best_per_user(scored, n)
     return best.select("user_id", "rank", "product_id", "neighbours", "recommendation_score")
 
 
-def co_reviewed(
-    reviews: DataFrame, n: int = lists.LIST_LENGTH, min_shared: int = MIN_SHARED_USERS
+def _of_comparable_users(
+    reviews: DataFrame, users: DataFrame, bestsellers: DataFrame, min_shared: int
 ) -> DataFrame:
-    """Each product's ``n`` others with the highest cosine between their users' scores.
+    """The reviews of the users who have enough of them, not all with one score, to correlate.
 
-    Ordinary users pair up their few products. What very active users add to a pair is looked up
-    afterwards, and pairs that only they link come from a pruned top-``n`` search.
+    Each says whether it ``is_bestseller``, how many ``bestsellers`` its user has reviewed, and
+    whether that user ``asks`` for neighbours.
     """
-    lengths = reviews.groupBy("product_id").agg(F.expr("sqrt(sum(score * score)) AS length"))
-    active = reviews.groupBy("user_id").count().where(F.col("count") > MAX_PAIRED_REVIEWS)
-    lengths, active = side_by_side(
-        reviews.sparkSession,
-        lambda: materialize(lengths, "lengths"),
-        lambda: materialize(active, "active-users"),
+    marked = reviews.join(bestsellers.withColumn("is_bestseller", F.lit(True)), "product_id", "left")
+    varies = F.min("score") < F.max("score")
+    comparable = marked.groupBy("user_id").agg(
+        F.count("is_bestseller").alias("bestsellers"),
+        ((F.count("*") >= min_shared) & varies).alias("comparable"),
     )
-    weighted = reviews.join(lengths, "product_id").select(
-        "user_id", "product_id", "length", F.expr("score / length AS weight")
+    kept = (
+        marked.join(comparable.where("comparable"), "user_id")
+        .join(users.withColumn("asks", F.lit(True)), "user_id", "left")
+        .select(*PAIR, "score", "is_bestseller", "bestsellers", "asks")
     )
-    heavy = materialize(weighted.join(active, "user_id", "left_semi"), "active-reviews")
-    ordinary = weighted.join(active, "user_id", "left_anti")
-    ordinary = ordinary.repartition(task_count(reviews.sparkSession), "user_id")
-
-    # A pair is held once, the product with the shorter vector first, which keeps lookups few.
-    met = _side(ordinary, "a").join(_side(ordinary, "b"), "user_id")
-    met = met.where("length_a < length_b OR (length_a = length_b AND a < b)")
-    met = met.selectExpr("a", "b", "1 AS users", "weight_a * weight_b AS overlap")
-    if active.count() >= min_shared:
-        linked = _best_through(heavy, lengths, n, min_shared)
-        met = met.union(linked.select("a", "b", F.lit(0), F.lit(0.0)))
-
-    added = F.col("weight_a") * F.col("weight_b")
-    related = (
-        met.groupBy("a", "b")
-        .agg(F.sum("users").alias("users"), F.sum("overlap").alias("overlap"))
-        .join(_side(heavy, "a"), "a", "left")
-        .join(_side(heavy, "b"), ["b", "user_id"], "left")
-        .groupBy("a", "b")
-        .agg(
-            (F.max("users") + F.count(added)).alias("shared_users"),
-            (F.max("overlap") + F.zeroifnull(F.sum(added))).alias("cosine"),
-        )
-        .where(F.col("shared_users") >= min_shared)
-        .select(
-            F.expr("stack(2, a, b, b, a) AS (product_id, related_product_id)"),
-            "shared_users",
-            rounded_score(F.col("cosine")).alias("cosine"),
-        )
-    )
-    best = top_per_group(related, ["product_id"], [F.desc("cosine"), "related_product_id"], n)
-    return best.select("product_id", "rank", "related_product_id", "shared_users", "cosine")
+    return materialize(kept.fillna(False), "comparable-reviews")
+
 
+def _bestseller_twins(popular: DataFrame, met: DataFrame, n: int, min_shared: int) -> DataFrame:
+    """The pairs that can reach a list on their shared bestsellers alone.
 
-def _side(weighted: DataFrame, name: str) -> DataFrame:
-    return weighted.toDF("user_id", name, f"length_{name}", f"weight_{name}")
+    Twins are users who gave the same bestsellers the same scores. They tie as neighbours, except
+    for those who have also ``met`` the user elsewhere, so only the lowest few keys count.
+    """
+    scores = F.sort_array(F.collect_list(F.struct("product_id", "score")))
+    twins = popular.groupBy("user_id").agg(fingerprint(scores).alias("pattern"))
+    twins = number_within(twins, ["pattern"], ["user_id"], "position")
+    firsts = popular.join(twins.where("position = 1"), "user_id", "left_semi")
+    twins = twins.withColumnRenamed("user_id", "neighbour_id")
+
+    alike = _combine(_moments(_meetings(popular.where("asks"), firsts)))
+    alike = alike.where((F.col("shared_products") >= min_shared) & (_correlation() > 0))
+    elsewhere = met.join(twins, "neighbour_id").groupBy("user_id", "pattern").count()
+    wanted = alike.join(twins, "neighbour_id").select("user_id", "pattern")
+    wanted = wanted.join(elsewhere, ["user_id", "pattern"], "left")
+    # One more, since the user may be among the twins.
+    pairs = join_first(wanted, n + 1 + F.zeroifnull("count"), twins, ["pattern"])
+    return pairs.where("user_id != neighbour_id").select(_USERS)
+
+
+def _best_of_active(neighbours: DataFrame, liked: DataFrame, reviews: DataFrame, n: int) -> DataFrame:
+    """Each user's best ``n`` unreviewed products by their very active neighbours alone."""
+    queries = sparse.gather(neighbours.select(*_USERS, "correlation"), "query")
+    items = sparse.gather(liked.select("product_id", "neighbour_id", confidence()), "item")
+    queries, items = side_by_side(
+        reviews.sparkSession,
+        lambda: materialize(queries.withColumn("depth", F.lit(n)), "neighbour-queries"),
+        lambda: materialize(items, "liked-items"),
+    )
+    seen = lists.seen_pairs(reviews).join(queries, "query", "left_semi")
+    matches = sparse.best_matches(queries, items, seen, min_shared=1, decimals=SUPPORT_DECIMALS)
+    return lists.user_lists(matches).select(PAIR)
 
 
-def _best_through(heavy: DataFrame, lengths: DataFrame, n: int, min_shared: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that are among a product's best ``n`` by very active users alone."""
-    entries = F.sort_array(F.collect_list(F.struct("user_id", "weight")))
-    items = (
-        heavy.groupBy(F.col("product_id").alias("item"))
-        .agg(entries["user_id"].alias("terms"), entries["weight"].alias("weights"))
-        .where(F.size("terms") >= min_shared)
+def _theirs(reviews: DataFrame) -> DataFrame:
+    return reviews.selectExpr(
+        "product_id",
+        "user_id AS neighbour_id",
+        "score AS neighbour_score",
+        "bestsellers AS neighbour_bestsellers",
     )
-    items = materialize(items, "active-vectors")
-    queries = items.withColumnRenamed("item", "query").withColumn("depth", F.lit(n + 1))
-    matches = sparse.best_matches(queries, items, min_shared=min_shared).where("query != item")
-    ends = []
-    for end in ("query", "item"):
-        matches = matches.join(lengths.toDF(end, f"{end}_length"), end)
-        ends.append(F.struct(F.col(f"{end}_length").alias("length"), F.col(end).alias("key")))
-    return matches.select(F.least(*ends)["key"].alias("a"), F.greatest(*ends)["key"].alias("b"))
+
+
+def _meetings(asking: DataFrame, others: DataFrame) -> DataFrame:
+    return salted_join(asking.select(*PAIR, "score", "bestsellers"), _theirs(others), "product_id")
+
+
+def _moments(meetings: DataFrame, *kept: Column) -> DataFrame:
+    values = [F.expr(value).alias(name) for name, (_, value) in _MOMENTS.items()]
+    return meetings.select(*_USERS, *kept, *values)
+
+
+def _combine(moments: DataFrame, *kept: str) -> DataFrame:
+    totals = [F.expr(f"{combine}({name})").alias(name) for name, (combine, _) in _MOMENTS.items()]
+    return moments.groupBy(*_USERS, *kept).agg(*totals)
+
+
+def _correlation() -> Column:
+    """The rounded Pearson correlation from combined moments; null if either side is constant."""
+    covariance = F.expr("shared_products * xy - x * y")
+    variances = F.expr("(shared_products * xx - x * x) * (shared_products * yy - y * y)")
+    correlation = rounded_score(F.try_divide(covariance, F.sqrt(variances)))
+    return F.when(F.expr("min_x < max_x AND min_y < max_y"), correlation)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewloom.functions.buckets import element_of
+from reviewloom.functions.buckets import element_of, every_bucket
 from reviewloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -13,6 +13,9 @@ Order = Sequence[Column | str]
 # The longest leaderboard that is merged from each partition's best rows in a single task.
 MAX_MERGED_ROWS = 10_000
 
+# "The first so many rows of a group" is joined in runs of this many, so no task gets all of them.
+ROWS_PER_RUN = 64
+
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
     """Add ``name``: consecutive numbers from ``start`` in ``order``, which must have no ties.
@@ -67,3 +70,13 @@ def join_leading(rows: DataFrame, n: Column, ranked: DataFrame) -> DataFrame:
     """Pair each row with the first ``n`` rows of ``ranked``, by an equi-join on ``rank``."""
     wanted = rows.where(n >= 1).withColumn("rank", F.explode(F.sequence(F.lit(1), n.cast("int"))))
     return wanted.join(ranked, "rank")
+
+
+def join_first(rows: DataFrame, n: Column, numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair each row with the ``numbered`` rows of its ``keys`` at ``position`` 1 to ``n >= 1``.
+
+    Unlike in ``join_leading``, ``n`` may be as large as the data.
+    """
+    wanted = rows.withColumn("_run", every_bucket(F.ceil(n / ROWS_PER_RUN)))
+    offered = numbered.withColumn("_run", F.floor((F.col("position") - 1) / ROWS_PER_RUN))
+    return wanted.join(offered, [*keys, "_run"]).where(F.col("position") <= n).drop("_run")

@@ -5,12 +5,13 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.functions.parsing import is_missing_key
+from reviewloom.functions.parsing import fold_key, is_missing_key
 from reviewloom.operators.catalogue import PRODUCT_DETAILS, top_rated
 from reviewloom.operators.cleaning import is_valid, parse_numbers
 from reviewloom.operators.ids import by_entity
 from reviewloom.operators.lists import LIST_LENGTH
 from reviewloom.operators.numbering import join_leading, number_within, top_per_group
+from reviewloom.operators.statistics import entity_activity
 from reviewloom.sources.scratch import materialize
 
 BACKFILL_SCORE = 0.5
@@ -136,6 +137,24 @@ def route_requests(requests: DataFrame, raw: DataFrame) -> DataFrame:
     return routed.select(*columns, route.alias("route"))
 
 
+def suggest_keys(requests: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For stacked requests that miss a known key only by case or padding, the ``suggested_key``.
+
+    Among several such keys, the one with the most reviews is taken to be meant.
+    """
+    known = materialize(entity_activity(reviews), "activity")
+    likeliest = known.groupBy("kind", fold_key(F.col("entity_id")).alias("folded")).agg(
+        F.min_by("entity_id", F.struct(-F.col("review_count"), "entity_id")).alias("suggested_key"),
+        F.max("review_count").alias("review_count"),
+    )
+    key = ["kind", "request_key"]
+    missed = requests.select(key).distinct().join(known.toDF(*key, "_"), key, "left_anti")
+    missed = missed.withColumn("folded", fold_key(F.col("request_key")))
+    meant = materialize(missed.join(likeliest, ["kind", "folded"]), "suggestions")
+    columns = ["kind", "request_id", "request_key", "suggested_key", "review_count"]
+    return requests.select(columns[:3]).distinct().join(meant, key).select(columns)
+
+
 def user_history(reviews: DataFrame, requests: DataFrame) -> DataFrame:
     """The prepared reviews of every user who asks, with their ``position`` in order of ``seq``."""
     theirs = reviews.join(requests.select("user_id").distinct(), "user_id", "left_semi")

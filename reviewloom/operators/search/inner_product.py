@@ -78,8 +78,8 @@ def best_matches(
 
 def _gram_roots(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """``G^(1/2)`` and ``G^(-1/2)``, up to a rotation, for a slightly regularised ``G``."""
-    flat = np.array(gram_matrix(items, "weights").first()["gram"])
-    eigenvalues, basis = np.linalg.eigh(flat.reshape(math.isqrt(len(flat)), -1))
+    gram = gram_matrix(items, "weights", len(items.first()["weights"]))
+    eigenvalues, basis = np.linalg.eigh(gram)
     scale = np.sqrt(np.abs(eigenvalues) + 1e-9 * eigenvalues.max() + 1e-100)
     return basis * scale, basis / scale
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.functions.buckets import hash_bucket
-from reviewloom.functions.vectors import BOUND_SLACK, SCORE_DECIMALS, fingerprint
+from reviewloom.functions.vectors import SCORE_DECIMALS, fingerprint
 from reviewloom.operators.numbering import number_rows, number_within, top_per_group
 from reviewloom.operators.search import tiles
 from reviewloom.sources.scratch import materialize
@@ -29,16 +29,22 @@ ITEMS_PER_PIECE = 1_024
 NEIGHBOURHOOD_SIZE = 4_096
 STRONGEST_HOLDERS = 16
 
-_ABOVE_ZERO = 0.5 * 10**-SCORE_DECIMALS
 _BOUNDED = ("weight", "rest_norm", "rest_sum", "tail")
 
 
 def best_matches(
-    queries: DataFrame, items: DataFrame, excluded: DataFrame | None = None, min_shared: int = 1
+    queries: DataFrame,
+    items: DataFrame,
+    excluded: DataFrame | None = None,
+    min_shared: int | None = None,
+    decimals: int = SCORE_DECIMALS,
 ) -> DataFrame:
-    """Each query's best items with a score above 0, leaving out the ``excluded`` pairs."""
-    scorer = partial(tiles.SPARSE, min_shared=min_shared)
-    queries = queries.withColumn("floor", F.lit(_ABOVE_ZERO))
+    """Each query's best items, leaving out the ``excluded`` pairs.
+
+    A match needs a rounded score above 0, or, if that is given, ``min_shared`` terms in common.
+    """
+    scorer, step = partial(tiles.SPARSE, min_shared=min_shared, decimals=decimals), 10**-decimals
+    queries = queries.withColumn("floor", F.lit(0.0 if min_shared else step / 2))
     query_count, deepest = queries.agg(F.count("*"), F.zeroifnull(F.max("depth"))).first()
     (term_count,) = items.agg(F.zeroifnull(F.sum(F.size("terms")))).first()
     if term_count <= MAX_UNSHARDED_TERMS:
@@ -63,7 +69,9 @@ def best_matches(
     first = materialize(tiles.merge_matches(first), "first-matches")
     queries = tiles.raise_floors(queries, first)
 
-    visits, homes = _pieces_in_reach(probes, queries, bands), homes.where("piece > 0")
+    # A score just below a floor may round up to it and win the tie.
+    floors = queries.select("query", (F.col("floor") - step).alias("floor"))
+    visits, homes = _pieces_in_reach(probes, floors, bands), homes.where("piece > 0")
     if excluded is not None:
         spare_visits, spare_homes = _spare_copies(copies, deepest, excluded)
         visits, homes = visits.unionByName(spare_visits), homes.unionByName(spare_homes)
@@ -87,13 +95,20 @@ def approximate_neighbours(items: DataFrame, depth: int) -> DataFrame:
     guests = listed.select("term", "shard").distinct().join(strongest, "term")
 
     queries = items.withColumnRenamed("item", "query").withColumns(
-        {"depth": F.lit(depth), "floor": F.lit(_ABOVE_ZERO)}
+        {"depth": F.lit(depth), "floor": F.lit(10**-SCORE_DECIMALS / 2)}
     )
     visits = listed.withColumnRenamed("item", "query")
     homes = listed.select("item", "shard").union(guests.select("item", "shard"))
     return tiles.merge_matches(tiles.search_shards(queries, visits, items, homes, tiles.SPARSE))
 
 
+def gather(weighted_terms: DataFrame, key: str) -> DataFrame:
+    """Sparse vectors from rows of a key, a term and a weight. The caller bounds a key's rows."""
+    in_order = F.sort_array(F.collect_list(F.struct("term", "weight")))
+    rows = weighted_terms.toDF(key, "term", "weight").groupBy(key)
+    return rows.agg(in_order["term"].alias("terms"), in_order["weight"].alias("weights"))
+
+
 def entries(vectors: DataFrame, key: str) -> DataFrame:
     """Sparse vectors as one row per ``term`` and ``weight``."""
     return vectors.select(key, F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight"))
@@ -144,16 +159,16 @@ def _cut_into_pieces(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return homes, bands
 
 
-def _pieces_in_reach(probes: DataFrame, queries: DataFrame, bands: DataFrame) -> DataFrame:
+def _pieces_in_reach(probes: DataFrame, floors: DataFrame, bands: DataFrame) -> DataFrame:
     """The pieces after the first in which an item could still reach a query's floor."""
     from_rest = F.expr("least(rest_norm * max_rest_norm, rest_peak * max_rest_sum)")
     bound = F.least(F.expr("weight * max_weight") + from_rest, F.expr("tail * max_tail"))
     first = F.greatest(_piece(F.col("start")), F.lit(1))
     last = _piece(F.col("start") + F.col("holders") - 1)
     return (
-        probes.join(queries.select("query", "floor"), "query")
+        probes.join(floors, "query")
         .join(bands.where(last > 0), "term")
-        .where(bound + BOUND_SLACK >= F.col("floor"))
+        .where(bound >= F.col("floor"))
         .select("query", "term", F.explode(F.sequence(first, last)).alias("piece"))
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.vectors import rounded_score
 from reviewloom.operators import lists
-from reviewloom.operators.cleaning import MAX_SCORE, PAIR
+from reviewloom.operators.cleaning import PAIR, confidence
 from reviewloom.operators.search import sparse
 from reviewloom.operators.titles import TitleIndex, title_vectors
 from reviewloom.sources.scratch import materialize
@@ -57,7 +57,7 @@ def recommend_by_profile(
     """
     reviews = reviews.join(users.select("user_id").distinct(), "user_id", "left_semi")
     postings = sparse.entries(index.vectors, "product_id")
-    liking = F.sum(F.col("score") / MAX_SCORE * F.col("weight")).alias("liking")
+    liking = F.sum(confidence() * F.col("weight")).alias("liking")
     profiles = reviews.join(postings, "product_id").groupBy("user_id", "term").agg(liking)
     profiles = materialize(profiles, "profiles")
     sizes = profiles.groupBy("user_id").agg(
@@ -67,13 +67,8 @@ def recommend_by_profile(
     sizes = materialize(sizes, "profile-sizes")
     profiles = profiles.join(sizes, "user_id").withColumn("liking", F.expr("liking / length"))
 
-    entries = F.sort_array(F.collect_list(F.struct("term", "liking")))
-    queries = (
-        profiles.where("NOT wide")
-        .groupBy(F.col("user_id").alias("query"))
-        .agg(entries["term"].alias("terms"), entries["liking"].alias("weights"))
-        .withColumn("depth", F.lit(n))
-    )
+    narrow = profiles.where("NOT wide").select("user_id", "term", "liking")
+    queries = sparse.gather(narrow, "query").withColumn("depth", F.lit(n))
     seen = lists.seen_pairs(reviews.join(sizes.where("NOT wide"), "user_id", "left_semi"))
     matches = sparse.best_matches(materialize(queries, "profile-queries"), index.items, seen)
 

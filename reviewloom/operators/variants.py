@@ -1,9 +1,16 @@
-"""Products with nearly the same title, such as one article in several colours."""
+"""Products with nearly the same title, such as one article in several colours.
+
+Two vectors with a high cosine share a term so early, from rare to common, that their two tails
+still multiply to that cosine. That leaves about the rarest one or two terms of each title to join
+on. Titles with the same vector are compared as one.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewloom.functions.parsing import computed_once
 from reviewloom.functions.vectors import BOUND_SLACK, fingerprint, rounded_score, sparse_dot
+from reviewloom.operators import lists
 from reviewloom.operators.graph import connected_components
 from reviewloom.operators.joins import salted_join
 from reviewloom.operators.search import sparse
@@ -12,12 +19,16 @@ from reviewloom.sources.scratch import materialize
 
 CLOSE_COSINE = 0.9
 
+# More vectors than this with one early term are a crowd, which is first compared with one of them.
+CROWD_SIZE = 100
+
 
 def close_pairs(index: TitleIndex, threshold: float = CLOSE_COSINE) -> DataFrame:
     """All pairs of products with a title cosine of at least ``threshold``."""
     members, vectors = _distinct_vectors(index)
-    twins = vectors.where("copies > 1").select("vector_id", "vector_id", F.lit(1.0))
-    links = _close_vectors(vectors, threshold).union(twins)
+    early = _early_terms(vectors, threshold)
+    close = _verify(_meetings(early, early, threshold), vectors, threshold)
+    links = close.union(vectors.where("copies > 1").select("vector_id", "vector_id", F.lit(1.0)))
     members = members.join(index.products.select("product_id", "title"), "product_id")
     members = materialize(members.select("vector_id", "product_id", "title"), "members")
     linked = materialize(links.join(members.toDF("a", "one", "one_title"), "a"), "linked-products")
@@ -33,27 +44,62 @@ def close_pairs(index: TitleIndex, threshold: float = CLOSE_COSINE) -> DataFrame
 def variant_groups(
     index: TitleIndex, products: DataFrame, threshold: float = CLOSE_COSINE
 ) -> DataFrame:
-    """Group the catalogue by chains of close titles, and pool each group's ratings.
+    """Group the catalogue by chains of close titles, and pool each group's ratings."""
+    families = _families(index, products, threshold)
+    reviews = F.sum("review_count")
+    groups = families.groupBy("family").agg(
+        F.min("product_id").alias("group_id"),
+        F.count("*").alias("group_size"),
+        reviews.alias("group_reviews"),
+        (F.sum(F.col("avg_score") * F.col("review_count")) / reviews).alias("group_avg_score"),
+    )
+    grouped = families.select("product_id", "family").join(materialize(groups, "groups"), "family")
+    return grouped.drop("family")
+
+
+def similar_without_variants(
+    index: TitleIndex, products: DataFrame, n: int = lists.LIST_LENGTH
+) -> DataFrame:
+    """For every product, up to ``n`` other groups of variants that share a term with it.
 
-    Chains are followed between distinct vectors, so copies of a title are never paired up.
+    A group is shown, and scored, as its most reviewed product.
     """
+    families = _families(index, products, CLOSE_COSINE)
+    best_known = F.min_by("product_id", F.struct(-F.col("review_count"), "product_id"))
+    shown = materialize(families.groupBy("family").agg(best_known.alias("item")), "shown-variants")
+    items = materialize(index.items.join(shown, "item", "left_semi"), "shown-vectors")
+    own = families.join(shown, "family").selectExpr("product_id AS query", "item")
+    queries = index.items.withColumnRenamed("item", "query").withColumn("depth", F.lit(n))
+    return lists.product_lists(sparse.best_matches(queries, items, excluded=own))
+
+
+def _families(index: TitleIndex, products: DataFrame, threshold: float) -> DataFrame:
+    """Each product's ratings and a ``family`` that it has in common with its variants."""
     members, vectors = _distinct_vectors(index)
-    labels = connected_components(_close_vectors(vectors, threshold)).toDF("vector_id", "label")
+    labels = connected_components(_spanning_links(vectors, threshold)).toDF("vector_id", "label")
     # A product without terms has no vector and forms a family of its own.
     alone = F.when(F.col("vector_id").isNull(), F.col("product_id"))
     family = F.struct(F.coalesce("label", "vector_id").alias("vector"), alone.alias("product"))
     products = products.join(members, "product_id", "left").join(labels, "vector_id", "left")
     products = products.select("product_id", "review_count", "avg_score", family.alias("family"))
-    products = materialize(products, "families")
-    reviews = F.sum("review_count")
-    groups = products.groupBy("family").agg(
-        F.min("product_id").alias("group_id"),
-        F.count("*").alias("group_size"),
-        reviews.alias("group_reviews"),
-        (F.sum(F.col("avg_score") * F.col("review_count")) / reviews).alias("group_avg_score"),
-    )
-    grouped = products.select("product_id", "family").join(materialize(groups, "groups"), "family")
-    return grouped.drop("family")
+    return materialize(products, "families")
+
+
+def _spanning_links(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Enough close pairs ``a``, ``b`` to form the same groups as all of them would.
+
+    The members of a crowd that are close to its first are linked through it and need not meet, so
+    a large group of near copies costs one comparison each.
+    """
+    early = _early_terms(vectors, threshold)
+    crowds = early.groupBy("term").agg(F.min("vector_id").alias("a"), F.count("*").alias("size"))
+    crowds = materialize(crowds.where(F.col("size") > CROWD_SIZE), "crowds")
+    if crowds.isEmpty():
+        return _verify(_meetings(early, early, threshold), vectors, threshold)
+    spokes = early.join(crowds, "term").selectExpr("a", "vector_id AS b", "term")
+    spokes = materialize(_verify(spokes, vectors, threshold), "spokes")
+    loose = early.join(spokes.withColumnRenamed("b", "vector_id"), ["term", "vector_id"], "left_anti")
+    return _verify(_meetings(loose, early, threshold), vectors, threshold).union(spokes.drop("term"))
 
 
 def _distinct_vectors(index: TitleIndex) -> tuple[DataFrame, DataFrame]:
@@ -63,28 +109,31 @@ def _distinct_vectors(index: TitleIndex) -> tuple[DataFrame, DataFrame]:
     return keyed.select("product_id", "vector_id"), materialize(vectors, "distinct-vectors")
 
 
-def _close_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a < b`` of distinct vectors whose ``similarity_score`` reaches ``threshold``.
-
-    Such a pair shares a term so early, from rare to common, that the two tails still multiply to
-    the threshold. That leaves about the rarest one or two terms of each title to join on.
-    """
-    needed = threshold - BOUND_SLACK
+def _early_terms(vectors: DataFrame, threshold: float) -> DataFrame:
     terms = sparse.ordered_terms(vectors, "vector_id", sparse.term_frequencies(vectors))
-    early = terms.where(F.col("tail") >= needed).select("term", "vector_id", "weight", "rest_norm")
-    early = materialize(early, "early-terms")
+    early = terms.where(F.col("tail") + BOUND_SLACK >= threshold)
+    return materialize(early.select("term", "vector_id", "weight", "rest_norm"), "early-terms")
+
+
+def _meetings(some: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``a < b`` of vectors that share an early term and might reach ``threshold``."""
     met = salted_join(
-        early.toDF("term", "a", "weight_a", "rest_a"),
-        early.toDF("term", "b", "weight_b", "rest_b"),
+        some.toDF("term", "a", "weight_a", "rest_a"),
+        others.toDF("term", "b", "weight_b", "rest_b"),
         "term",
     )
-    bound = F.expr("weight_a * weight_b + rest_a * rest_b")
-    candidates = met.where("a < b").where(bound >= needed).select("a", "b").distinct()
+    bound = F.expr("weight_a * weight_b + rest_a * rest_b") + BOUND_SLACK
+    hopeful = met.where("a != b").where(bound >= threshold)
+    return hopeful.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _verify(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` of vectors ``a`` and ``b`` whose ``similarity_score`` reaches ``threshold``."""
     weights = vectors.select("vector_id", F.map_from_arrays("terms", "weights"))
+    score = rounded_score(sparse_dot("vector_a", "vector_b")).alias("similarity_score")
     return (
-        candidates.join(weights.toDF("a", "vector_a"), "a")
+        pairs.join(weights.toDF("a", "vector_a"), "a")
         .join(weights.toDF("b", "vector_b"), "b")
-        .withColumn("similarity_score", rounded_score(sparse_dot("vector_a", "vector_b")))
+        .select(*pairs.columns, computed_once(score))
         .where(F.col("similarity_score") >= threshold)
-        .select("a", "b", "similarity_score")
     )

@@ -5,7 +5,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewloom.operators import correlation, evaluation, graph, neighbours, title_search
+from reviewloom.operators import (
+    co_reviews,
+    correlation,
+    evaluation,
+    graph,
+    neighbours,
+    title_search,
+)
 from reviewloom.operators.lists import LIST_LENGTH
 from reviewloom.operators.numbering import join_leading
 from reviewloom.plans import inputs
@@ -28,7 +35,7 @@ def neighbour_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every product, the five most often reviewed and liked by the same users."""
-    return neighbours.co_reviewed(inputs.recommender(spark, data_dir).ratings)
+    return co_reviews.co_reviewed(inputs.recommender(spark, data_dir).ratings)
 
 
 def review_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:

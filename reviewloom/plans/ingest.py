@@ -1,6 +1,7 @@
 """Jobs that start from review CSV files, or from their lines."""
 
 import logging
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +68,7 @@ def summarise_export(spark: SparkSession, export_path: str) -> DataFrame:
 
 
 def load_store(
-    store: Store, csv_path: str, parts: tuple[str, ...] = ("products", "ids"), **options
+    store: Store, csv_path: str, parts: Collection[str] = ("products", "ids"), **options
 ) -> None:
     """Load CSV files into a store: the prepared reviews in file order, and the given parts."""
     with logged_failure(f"Loading {csv_path} into {store.location}"):
@@ -91,9 +92,13 @@ def answer_from_files(
 ) -> DataFrame:
     """Load CSV files once, answer both kinds of request, and publish the two sets of answers."""
     recommender = Recommender.from_csv(store.spark, csv_path, **options)
+    log.info("Loaded %d products from %s", recommender.products.count(), csv_path)
     with store.next_version() as draft:
-        to_users = draft.replace("user_answers", recommender.answer_users(user_requests))
-        similar = draft.replace("product_answers", recommender.answer_products(product_requests))
+        to_users, similar = side_by_side(
+            store.spark,
+            lambda: draft.replace("user_answers", recommender.answer_users(user_requests)),
+            lambda: draft.replace("product_answers", recommender.answer_products(product_requests)),
+        )
 
     def stacked(answers: DataFrame, kind: str, key: str, score: str) -> DataFrame:
         listed = ["product_id", "title", "price", F.col(score).alias("score"), "source"]

@@ -17,11 +17,14 @@ def key_sql(column: str) -> str:
     return f"CASE WHEN {column} NOT IN {MISSING_KEY_TOKENS} THEN {column} END"
 
 
-STRIPPED_TITLE_SQL = (
-    r"regexp_replace(coalesce(title, ''), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')"
-)
+def stripped_sql(text: str) -> str:
+    """A text without its outer white space."""
+    return rf"regexp_replace({text}, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')"
+
 
-IS_VALID_SQL = "product_id IS NOT NULL AND user_id IS NOT NULL AND score BETWEEN 1 AND 5 AND price > 0"
+IS_VALID_SQL = (
+    "product_id IS NOT NULL AND user_id IS NOT NULL AND score BETWEEN 1 AND 5 AND price > 0"
+)
 
 
 def parsed_sql(table: str) -> str:
@@ -29,7 +32,7 @@ def parsed_sql(table: str) -> str:
     return f"""
         SELECT * REPLACE (
             {key_sql("product_id")} AS product_id, {key_sql("user_id")} AS user_id,
-            {STRIPPED_TITLE_SQL} AS title,
+            coalesce({stripped_sql("title")}, '') AS title,
             {number_sql("price")} AS price, {number_sql("score")} AS score)
         FROM {table}"""
 

@@ -5,13 +5,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewloom.operators import catalogue, prices, sketches, statistics
+from reviewloom.operators import catalogue, cleaning, prices, ratings, sketches, statistics
 from reviewloom.operators.numbering import number_rows
 from reviewloom.plans import inputs
 from reviewloom.recommender import Recommender
 from reviewloom.session import side_by_side
 from reviewloom.sources.scratch import materialize
 from reviewloom.sources.store import Store
+from reviewloom.sources.tables import read_table
 
 # The tables of the report, and the column that names a row of each.
 REPORT_ITEMS = {
@@ -46,8 +47,8 @@ def read_report(store: Store) -> DataFrame:
     """A published report as one table: ``section, item, measure, value, title``."""
     tables = {section: store.read(section) for section in REPORT_ITEMS}
     tables["dataset_summary"] = tables["dataset_summary"].withColumn("scope", F.lit("all"))
-    ratings = tables["rating_distribution"]
-    tables["rating_distribution"] = number_rows(ratings, ["score"], "position", start=1)
+    scores = tables["rating_distribution"]
+    tables["rating_distribution"] = number_rows(scores, ["score"], "position", start=1)
 
     def stacked(section: str) -> DataFrame:
         table, item = tables[section], REPORT_ITEMS[section]
@@ -126,6 +127,18 @@ def monthly_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.monthly_statistics(inputs.prepared_reviews(spark, data_dir))
 
 
+def trusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's rating, weighted by helpful votes and cautious where reviews are few."""
+    return ratings.trusted_ratings(inputs.prepared_reviews(spark, data_dir))
+
+
+def rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the feed rates each known product better or worse than its history, beyond chance."""
+    reviews = inputs.recommender(spark, data_dir).ratings
+    arrivals = cleaning.new_reviews(read_table(spark, data_dir, "review_feed"), reviews)
+    return ratings.rating_shifts(reviews, arrivals)
+
+
 def approx_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the numbers of reviews, users and products, without removing repeats."""
     return sketches.approx_summary(inputs.valid_reviews(spark, data_dir))

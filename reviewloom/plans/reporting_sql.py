@@ -1,6 +1,11 @@
 """What the exact jobs in ``reporting`` return, stated as plain DuckDB SQL."""
 
-from reviewloom.plans.preparation_sql import IS_VALID_SQL, WITH_CATALOGUE, parsed_sql
+from reviewloom.plans.preparation_sql import (
+    IS_VALID_SQL,
+    NEW_REVIEWS_SQL,
+    WITH_CATALOGUE,
+    parsed_sql,
+)
 
 TOP_RATED_RANK_SQL = (
     "row_number() OVER (ORDER BY round(avg_score, 9) DESC, review_count DESC, product_id)::INT"
@@ -82,6 +87,32 @@ MONTHLY_STATISTICS_SQL = f"""{WITH_CATALOGUE}
            avg(score) AS avg_score, avg(price) AS avg_price
     FROM prepared GROUP BY ALL"""
 
+TRUSTED_RATINGS_SQL = f"""{WITH_CATALOGUE},
+    weighted AS (
+        SELECT *, try_cast(split_part(helpfulness, '/', 1) AS DOUBLE) AS helpful,
+               try_cast(split_part(helpfulness, '/', 2) AS DOUBLE) AS votes,
+               regexp_full_match(helpfulness, '[0-9]{{1,9}}/[0-9]{{1,9}}') AS readable,
+               if(readable AND helpful <= votes, 2 * (helpful + 1) / (votes + 2), 1) AS weight
+        FROM prepared)
+    SELECT product_id, count(*) AS review_count, avg(score) AS avg_score,
+           sum(weight) AS review_weight,
+           (sum(weight * score) + 5 * (SELECT sum(weight * score) / sum(weight) FROM weighted))
+               / (sum(weight) + 5) AS trusted_score
+    FROM weighted GROUP BY product_id"""
+
+RATING_SHIFTS_SQL = f"""{WITH_CATALOGUE},
+    arrivals AS (
+        SELECT product_id, count(*) AS new_reviews, avg(score) AS new_avg_score
+        FROM ({NEW_REVIEWS_SQL}) GROUP BY product_id)
+    SELECT product_id, review_count AS old_reviews, avg_score AS old_avg_score,
+           new_reviews, new_avg_score,
+           round((new_avg_score - avg_score) / sqrt(1 / review_count + 1 / new_reviews) / spread, 9)
+               AS z_score,
+           CASE WHEN z_score >= 3 THEN 'better' WHEN z_score <= -3 THEN 'worse'
+                ELSE 'steady' END AS shift
+    FROM products JOIN arrivals USING (product_id),
+         (SELECT nullif(stddev_pop(score), 0) AS spread FROM prepared)"""
+
 
 def _section_sql(name: str, rows: str, item: str, measures: str, title: str = "NULL") -> str:
     return f"""

@@ -1,6 +1,6 @@
 """What the model-free jobs in ``serving`` return, stated as plain DuckDB SQL."""
 
-from reviewloom.plans.preparation_sql import WITH_CATALOGUE, key_sql
+from reviewloom.plans.preparation_sql import WITH_CATALOGUE, key_sql, stripped_sql
 from reviewloom.plans.reporting_sql import TOP_RATED_RANK_SQL
 from reviewloom.plans.similarity_sql import with_title_index
 
@@ -100,6 +100,17 @@ REQUEST_ROUTES_SQL = WITH_CATALOGUE + " UNION ALL ".join(
     for kind in ("user", "product")
 )
 
+SUGGESTED_KEYS_SQL = WITH_CATALOGUE + " UNION ALL ".join(
+    f"""
+    SELECT '{kind}' AS kind, request_id, {kind}_id AS request_key,
+           first(known ORDER BY reviews DESC, known) AS suggested_key, max(reviews) AS review_count
+    FROM {kind}_requests ANTI JOIN prepared USING ({kind}_id)
+    JOIN (SELECT {kind}_id AS known, count(*) AS reviews FROM prepared GROUP BY ALL)
+      ON lower({stripped_sql(f"{kind}_id")}) = lower({stripped_sql("known")})
+    GROUP BY ALL"""
+    for kind in ("user", "product")
+)
+
 _WITH_CANDIDATES = f"""{WITH_CATALOGUE},
     usable AS (
         SELECT user_id, product_id, max(candidate_score) AS recommendation_score

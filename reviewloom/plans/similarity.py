@@ -63,6 +63,12 @@ def product_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.variant_groups(products=history.products, index=history.index)
 
 
+def distinct_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's five closest titles, without its own variants or two of any other product."""
+    history = inputs.title_recommender(spark, data_dir)
+    return variants.similar_without_variants(products=history.products, index=history.index)
+
+
 def title_recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user who asks, the unreviewed products whose titles resemble what they liked."""
     history = inputs.title_recommender(spark, data_dir)

@@ -105,6 +105,17 @@ VARIANT_GROUPS_SQL = f"""
     FROM products JOIN ({_GROUP_LABELS}) ON node = product_id
     WINDOW family AS (PARTITION BY label)"""
 
+SIMILAR_WITHOUT_VARIANTS_SQL = f"""{with_title_index()},
+    grouped AS ({VARIANT_GROUPS_SQL}),
+    shown AS (
+        SELECT group_id, first(product_id ORDER BY review_count DESC, product_id) AS product_id
+        FROM grouped JOIN products USING (product_id) GROUP BY group_id)
+    SELECT query_product_id, row_number() OVER (
+               PARTITION BY query_product_id ORDER BY cosine DESC, shown.product_id)::INT AS rank,
+           shown.product_id, cosine AS similarity_score
+    FROM cosines JOIN shown USING (product_id) JOIN grouped own ON own.product_id = query_product_id
+    WHERE own.group_id <> shown.group_id AND cosine > 0 QUALIFY rank <= 5"""
+
 
 def profile_lists_sql(users: str) -> str:
     """The five best products by title profile for each ``user_id`` of a table."""

@@ -1,6 +1,7 @@
 """One object that holds the prepared reviews and answers requests from them."""
 
 import logging
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,8 +76,8 @@ class Recommender:
     @cached_property
     def index(self) -> TitleIndex:
         """The TF-IDF vectors of the titles."""
-        given = self._stop_words
-        return TitleIndex.fit(self.titles, english_stop_words(self.spark) if given is None else given)
+        words = english_stop_words(self.spark) if self._stop_words is None else self._stop_words
+        return TitleIndex.fit(self.titles, words)
 
     @cached_property
     def model(self) -> FactorModel | None:
@@ -94,11 +95,11 @@ class Recommender:
         ``source`` tells where a row comes from: ``als`` for the model, ``backfill`` where a user
         has too few unreviewed products left, and ``top_rated`` for an unknown user.
         """
-        asked = Requests(requests, "user", self.products)
-        if self.model is None:
+        model, asked = self._beside_training(lambda: Requests(requests, "user", self.products))
+        if model is None:
             return self._answer_by_correlation(asked)
-        lists = materialize(recommend.for_users(self.model, self.ratings, asked.wanted), "lists")
-        known = self.model.side("user")
+        lists = materialize(recommend.for_users(model, self.ratings, asked.wanted), "lists")
+        known = model.side("user")
         return asked.deliver(asked.backfilled(lists, "als", known), asked.fallbacks(known))
 
     def answer_users_without_model(self, requests: DataFrame) -> DataFrame:
@@ -116,15 +117,22 @@ class Recommender:
         lists = title_search.similar_to(self.index, asked.wanted, asked.longest)
         return asked.deliver(asked.from_lists(lists, "title"), asked.fallbacks(self.products))
 
+    def shortlists(self, users: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+        """For each known ``user_id``, the best ``n`` products by the model and by their titles."""
+
+        def by_title() -> DataFrame:
+            found = title_search.recommend_by_profile(self.index, self.ratings, users, n)
+            return materialize(found, "title-lists")
+
+        model, title_lists = self._beside_training(by_title)
+        if model is None:
+            raise RuntimeError("These lists need the factor model, but training it failed.")
+        wanted = users.select("user_id").distinct().withColumn("n", F.lit(n))
+        return materialize(recommend.for_users(model, self.ratings, wanted), "lists"), title_lists
+
     def blended(self, users: DataFrame, blend: hybrid.Blend = hybrid.DEFAULT_BLEND) -> DataFrame:
         """One list for each known ``user_id``, blended from the model, the titles and ratings."""
-        products = self.products
-        if self.model is None:
-            raise RuntimeError("A blend needs the factor model, but training it failed.")
-        wanted = users.select("user_id").distinct().withColumn("n", F.lit(blend.depth))
-        by_model = recommend.for_users(self.model, self.ratings, wanted)
-        by_title = title_search.recommend_by_profile(self.index, self.ratings, users, blend.depth)
-        return hybrid.blend_lists(by_model, by_title, products, blend)
+        return hybrid.blend_lists(*self.shortlists(users, blend.depth), self.products, blend)
 
     def for_user(self, user_id: object, n: int = LIST_LENGTH) -> DataFrame:
         """The list for a single user, best first."""
@@ -138,6 +146,12 @@ class Recommender:
         """The list that unknown users and products get."""
         return catalogue.top_rated(self.products, n)
 
+    def _beside_training[T](self, step: Callable[[], T]) -> tuple[FactorModel | None, T]:
+        """The model, and the result of a step that runs while it is being trained."""
+        # Both need the ratings, and would otherwise each compute them.
+        _ = self.ratings
+        return tuple(side_by_side(self.spark, lambda: self.model, step))
+
     def _answer_by_correlation(self, asked: Requests) -> DataFrame:
         lists = correlation.recommend(self.ratings, asked.wanted, asked.longest)
         lists = materialize(lists, "lists")

@@ -23,6 +23,9 @@ def session_builder(app_name: str = "reviewloom") -> SparkSession.Builder:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording the call site of every column expression slows down the building of plans.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Loops and streams run the same plans again and again, and can share their compiled code.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
     )
 
 

@@ -61,9 +61,13 @@ class TemporaryFolder:
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
+
     def __enter__(self) -> "TemporaryFolder":
         return self
 
     def __exit__(self, *_) -> None:
-        self._file_system.delete(self._path, True)
-        self._file_system.cancelDeleteOnExit(self._path)
+        self.remove()

@@ -28,16 +28,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib use the shared folder too, even if it was named after the session had started."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that lasts until the end of the enclosing scope, or else of the application."""
-    folder = _scoped_folder.get()
-    if folder is None:
-        root = checkpoint_root(spark)
-        run = (spark.sparkContext.applicationId, root)
-        if run not in _run_folders:
-            _run_folders[run] = TemporaryFolder(spark, root, "reviewloom")
-        folder = _run_folders[run]
-    return f"{folder.location}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_current_folder(spark).location}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
@@ -57,15 +57,37 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the table outlives any executor and cuts the lineage. Later steps also get
     column pruning and its true size, from which Spark chooses between broadcast and shuffle.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_and_reopen(rows, scratch_path(rows.sparkSession, label))
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for rows too wide for a columnar file: keep them as they are."""
-    context = rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_root(rows.sparkSession))
-    return rows.checkpoint()
+def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet folder and return a scan of it."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class LoopState:
+    """The table that a loop carries from pass to pass. Only its latest state takes up space."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state. The previous one cannot be read afterwards."""
+        spark, previous = rows.sparkSession, self._folder
+        self._folder = TemporaryFolder(spark, _current_folder(spark).location, self._label)
+        stored = write_and_reopen(rows, f"{self._folder.location}/rows")
+        if previous:
+            previous.remove()
+        return stored
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    if scoped := _scoped_folder.get():
+        return scoped
+    root = checkpoint_root(spark)
+    run = (spark.sparkContext.applicationId, root)
+    if run not in _run_folders:
+        _run_folders[run] = TemporaryFolder(spark, root, "reviewloom")
+    return _run_folders[run]

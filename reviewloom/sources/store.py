@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewloom.sources import filesystem
+from reviewloom.sources.scratch import write_and_reopen
 
 # Upserts are written beside a table and merged on reading; after this many it is rewritten.
 MAX_PENDING_UPSERTS = 16
@@ -125,9 +126,7 @@ class Draft(Store):
 
     def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
         folder = f"{name}/v{self.version}-{uuid.uuid4().hex[:12]}"
-        (path,) = self._paths([folder])
-        rows.write.parquet(path)
-        return folder, self.spark.read.schema(rows.schema).parquet(path)
+        return folder, write_and_reopen(rows, f"{self.location}/{folder}")
 
 
 def _schema(table: dict) -> StructType:

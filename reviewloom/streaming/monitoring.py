@@ -8,6 +8,7 @@ from reviewloom.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, unix_
 from reviewloom.operators import cleaning, statistics
 from reviewloom.operators.cleaning import PAIR
 from reviewloom.operators.ids import ENTITY, by_entity, of_kind
+from reviewloom.operators.joins import matching
 from reviewloom.operators.numbering import number_rows
 from reviewloom.operators.requests import stack_requests
 from reviewloom.plans import inputs
@@ -144,18 +145,18 @@ def _update_statistics(draft: Draft, valid: DataFrame) -> None:
     ratings = ratings.groupBy("score").agg(F.sum("review_count").alias("review_count"))
     draft.replace("ratings", ratings.where("review_count > 0"))
 
-    added = statistics.entity_activity(changes.where("replaced_score IS NULL"))
-    added = materialize(added, "added-activity")
-    unseen = added.join(draft.read("activity"), ENTITY, "left_anti") if "activity" in draft else added
-    growth = of_kind(added, "user").select("review_count", F.lit(0), F.lit(0)).union(
-        unseen.selectExpr("0", "bigint(kind = 'user')", "bigint(kind = 'product')")
+    new_pairs = changes.where("replaced_score IS NULL")
+    added = materialize(statistics.entity_activity(new_pairs), "added-activity")
+    grown = draft.upsert("activity", _plus_stored(draft, "activity", added, ENTITY), ENTITY)
+    # A key is new if this batch has brought all of its reviews.
+    new_keys = grown.join(added, added.columns, "left_semi")
+    growth = new_pairs.selectExpr("1L AS reviews", "0L AS users", "0L AS products").union(
+        new_keys.selectExpr("0L", "bigint(kind = 'user')", "bigint(kind = 'product')")
     )
-    growth = _with_stored(draft, "totals", growth.toDF("reviews", "users", "products"))
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in growth.columns]
-    draft.replace("totals", growth.agg(*sums))
+    draft.replace("totals", _with_stored(draft, "totals", growth).agg(*sums))
 
     # Counts only grow, so the leaders are among the previous leaders and the users just counted.
-    grown = draft.upsert("activity", _plus_stored(draft, "activity", added, ENTITY), ENTITY)
     contenders = _with_stored(draft, "active_users", of_kind(grown, "user"))
     latest = contenders.groupBy("user_id").agg(F.max("review_count").alias("review_count"))
     draft.replace("active_users", statistics.most_active(latest))
@@ -170,6 +171,6 @@ def _plus_stored(store: Store, table: str, counts: DataFrame, keys: list[str]) -
     """``counts``, raised by what a table holds for the same keys, if it exists yet."""
     if table not in store:
         return counts
-    stored = store.read(table).join(counts, keys, "left_semi").select(counts.columns)
+    stored = matching(store.read(table), counts, keys).select(counts.columns)
     sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
     return counts.union(stored).groupBy(*keys).agg(*sums)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewloom.operators import catalogue, cleaning
 from reviewloom.operators.cleaning import PAIR
+from reviewloom.operators.joins import matching
 from reviewloom.operators.statistics import LEADERBOARD_ROWS
 from reviewloom.plans import inputs
 from reviewloom.plans.updates import history_store
@@ -74,7 +75,7 @@ def earlier_than_counted(store: Store, table: str, firsts: DataFrame, order: str
 
     That score is null for a pair that the table lacks.
     """
-    counted = store.read(table) if table in store else firsts.limit(0)
+    counted = matching(store.read(table), firsts, PAIR) if table in store else firsts.limit(0)
     counted = counted.select(*PAIR, order, "score").toDF(*PAIR, "replaced", "replaced_score")
     is_earlier = F.col("replaced").isNull() | (F.col(order) < F.col("replaced"))
     return firsts.join(counted, PAIR, "left").where(is_earlier).drop("replaced")
@@ -100,17 +101,17 @@ def stream_product_stats(
 
 def _update_product_stats(draft: Draft, valid: DataFrame) -> None:
     firsts = cleaning.first_per_pair(valid, "feed_seq")
-    firsts = firsts.join(draft.read("reviews"), PAIR, "left_anti")
+    firsts = firsts.join(matching(draft.read("reviews"), valid, PAIR), PAIR, "left_anti")
     changes = earlier_than_counted(draft, "feed_reviews", firsts, "feed_seq")
     changes = draft.upsert("feed_reviews", changes.drop("replaced_score"), PAIR)
 
     # The products concerned are recounted, as subtracting a replaced price would lose precision.
-    touched = changes.select("product_id").distinct()
-    counted = draft.read("feed_reviews").join(touched, "product_id", "left_semi")
+    counted = matching(draft.read("feed_reviews"), changes, ["product_id"])
     from_feed = catalogue.product_stats(counted, catalogue.product_titles(counted, "feed_seq"))
     history = draft.read("products")
     if "live_products" not in draft:
         draft.replace("live_products", history)
-    draft.upsert("live_products", catalogue.add_to_stats(history, from_feed), ["product_id"])
+    recounted = catalogue.add_to_stats(matching(history, changes, ["product_id"]), from_feed)
+    draft.upsert("live_products", recounted, ["product_id"])
     leaders = catalogue.top_rated(draft.read("live_products"), LEADERBOARD_ROWS)
     draft.replace("top_products", leaders)

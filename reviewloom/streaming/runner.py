@@ -1,6 +1,6 @@
 """Run a stream so that each of its batches becomes exactly one version of a store."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 def paced(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
     """Look for input at an ``interval`` such as "1 minute"; without one, stop once it is read."""
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 def publish_batches(
@@ -56,6 +58,17 @@ def finished(query: StreamingQuery, store: Store) -> Store:
     return Store(store.spark, store.location)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for streams to end. If one fails, stop the others and pass its error on."""
+    try:
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Start streams with RocksDB state, unless the session has chosen a provider.
