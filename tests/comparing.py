@@ -1,10 +1,11 @@
 """Compare results as bags of rows, allowing for floating-point noise."""
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom.sources.tables import SCHEMAS
 
@@ -44,6 +45,15 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(result, expected)
 
 
+def assert_job_matches_sql(spark: SparkSession, job: Callable, sql: str, data_dir: str) -> None:
+    """Assert that a job over a folder of input tables returns what a DuckDB statement does."""
+    try:
+        assert_matches_sql(job(spark, data_dir), sql, data_dir)
+    except Exception as error:
+        error.add_note(f"The tables were those in {data_dir}.")
+        raise
+
+
 def _same(got, wanted, tolerance: float) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
