@@ -20,7 +20,7 @@ from reviewloom.plans import (
     updates,
 )
 from reviewloom.session import session_builder
-from reviewloom.sources.store import Store
+from reviewloom.sources.store import MissingTableError, Store
 from reviewloom.sources.tables import read_table, stream_table
 from reviewloom.streaming import answering, monitoring, reviews
 from reviewloom.streaming.runner import await_all
@@ -157,7 +157,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reviewloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-    options.pop("command")(spark, **options)
+    try:
+        options.pop("command")(spark, **options)
+    except MissingTableError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _parameters(function: Callable) -> list[str]:

@@ -76,6 +76,7 @@ def load_store(
         prepared = cleaning.first_per_pair(valid.select(*review_csv.FIELDS, "seq"))
         timed = prepared.withColumn("review_time", parse_integer(F.col("raw_time")))
         review_store.build(store, timed, parts, **options)
+    log.info("Loaded %s as version %d of %s", csv_path, store.version, store.location)
 
 
 def loaded_reviews(store: Store) -> DataFrame:

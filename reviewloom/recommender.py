@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,5 +159,6 @@ class Recommender:
         return asked.deliver(asked.from_lists(lists, "correlation"), asked.fallbacks(lists))
 
     def _request(self, key_name: str, key: object, n: int) -> DataFrame:
-        request = self.spark.range(1, numPartitions=1).select("id", F.lit(key), F.lit(n))
-        return request.toDF("request_id", key_name, "n_results")
+        keys = pa.array([None if key is None else str(key)], pa.string())
+        request = pa.table({"request_id": [0], key_name: keys, "n_results": [n]})
+        return self.spark.createDataFrame(request)

@@ -41,8 +41,10 @@ FIELDS = list(FILE_COLUMNS.values())
 PLACE_BITS = 42
 MAX_FILES = 2 ** (63 - PLACE_BITS) - 1
 
-# A line that ends just after a field's opening quote. The parser would take that quote as text.
-_CUT_AT_OPENING_QUOTE = r'\A((?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+,)*+)"\z'
+_FIELD_AND_COMMA = r'(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+,)'
+
+# Spark's CSV parser fails the job on a line with more fields than this.
+_MAX_PARSED_FIELDS = 20_480
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -142,11 +144,22 @@ def read_lenient(
 def _records(lines: DataFrame, header: Column, fields: Sequence[str]) -> DataFrame:
     """Add ``record``: the text ``fields``, and ``_unfit`` if the line has more or fewer."""
     text = F.col("line_text")
-    without_quote = F.regexp_replace(text, _CUT_AT_OPENING_QUOTE, "$1")
     record = F.from_csv(
-        F.when(text.endswith('"'), without_quote).otherwise(text),
+        _parseable(text, len(fields)),
         ", ".join(f"{name} string" for name in (*fields, "_unfit")),
         {"escape": '"', "columnNameOfCorruptRecord": "_unfit"},
     )
     is_record = (F.trim(text) != "") & (text != header)
     return lines.where(is_record).select("*", computed_once(record.alias("record")))
+
+
+def _parseable(line: Column, width: int) -> Column:
+    """Rewrite the two sorts of line that the parser gets wrong, keeping their ``width`` fields.
+
+    A vast surplus of fields becomes a single one. A quote that opens a field at the very end of
+    the line is closed, or it would be taken as text.
+    """
+    without_surplus = F.regexp_replace(line, rf"(?s)\A({_FIELD_AND_COMMA}{{{width}}}).*", "$1")
+    line = F.when(F.octet_length(line) >= _MAX_PARSED_FIELDS, without_surplus).otherwise(line)
+    closed = F.regexp_replace(line, rf'\A{_FIELD_AND_COMMA}*+"\z', '$0"')
+    return F.when(line.endswith('"'), closed).otherwise(line)

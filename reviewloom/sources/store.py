@@ -23,6 +23,10 @@ MAX_PENDING_UPSERTS = 16
 _UPSERT_NUMBER = "upsert_number"
 
 
+class MissingTableError(LookupError):
+    """A store's version lacks the table that was asked for."""
+
+
 class Store:
     """The tables at ``location`` as of one version, by default the latest."""
 
@@ -44,7 +48,7 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         if name not in self:
-            raise KeyError(f"No table {name!r} has been published at {self.location}.")
+            raise MissingTableError(f"No table {name!r} has been published at {self.location}.")
         table = self.tables[name]
         rows = self.spark.read.schema(_schema(table)).parquet(*self._paths(table["folders"]))
         if not table["upserts"]:

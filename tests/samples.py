@@ -23,6 +23,8 @@ _TYPES = {
     "array<double>": pa.list_(pa.float64()),
 }
 
+START = datetime(2024, 1, 1)
+
 # Small enough to check by hand: product, title, price, user and score.
 KITCHEN = [
     ("p1", "Red Mug", 10, "u1", 1),
@@ -49,7 +51,6 @@ _ODD_PRICES = [None, "unknown", "0.00", "$1,299.50", "12,50", "9.99 - 9.99", "-3
 _ODD_SCORES = [None, "n/a", "6.0", "0", "4/5", "4.0 stars", "4.5", "4.1", "٣", "5."]
 _ODD_VOTES = [None, "", "5/2", "1 of 2", "3/3", "0/9", "99999999999/99999999999"]
 _ODD_TIMES = [None, 0, -1, 1_700_000_000_000, 4_102_444_800, 2**63 - 1]
-_START = datetime(2024, 1, 1)
 
 
 def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
@@ -77,7 +78,9 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         part = table / f"part-{len(list(table.iterdir()))}.parquet"
-        pq.write_table(arrow_table(rows, SCHEMAS[name]), part)
+        # A running stream must not see the file before it is complete.
+        pq.write_table(arrow_table(rows, SCHEMAS[name]), table / ".incoming")
+        (table / ".incoming").rename(part)
     return str(folder)
 
 
@@ -132,7 +135,7 @@ def _review(draw: random.Random, titles: dict, products: int, users: int) -> tup
 
 
 def _message(draw: random.Random, number: int, review: tuple) -> tuple:
-    received = _START + timedelta(minutes=17 * number, microseconds=draw.choice([0, 1, 999_999]))
+    received = START + timedelta(minutes=17 * number, microseconds=draw.choice([0, 1, 999_999]))
     delay = draw.choice([0, 60, 86_399, 86_400, 86_401, 9_000_000, -1])
     written = int(received.replace(tzinfo=UTC, microsecond=0).timestamp()) - delay
     return (2 * number, received, *review[:-1], _mostly(draw, written, _ODD_TIMES))
@@ -156,7 +159,7 @@ def _requests(draw: random.Random, keys: list[str], hot: str) -> list[tuple]:
     asked = [*keys, *_ODD_KEYS, *[hot] * 30, hot.upper(), f" {keys[5]}\xa0"]
     lengths = [None, None, None, 1, 3, 12, 0, -2, 90, 2**31 - 1]
     rows = [
-        (number, _START + timedelta(minutes=13 * number), key, draw.choice(lengths))
+        (number, START + timedelta(minutes=13 * number), key, draw.choice(lengths))
         for number, key in enumerate(_shuffled(draw, asked))
     ]
     return _shuffled(draw, rows + draw.sample(rows, 15))
