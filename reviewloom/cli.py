@@ -102,7 +102,9 @@ def serve(
     await_all([*streams, answering.serve_products(products, store, f"{output}/products", interval)])
 
 
-def run(spark: SparkSession, job: str, data_dir: str, store: str | None, result: str | None) -> None:
+def run(
+    spark: SparkSession, job: str, data_dir: str, store: str | None, result: str | None
+) -> None:
     """Run one job over a folder of input tables, and show or write what it returns."""
     function = table_jobs()[job]
     if store and "output" not in _parameters(function):
@@ -120,13 +122,16 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, **options: dict) -> argparse.ArgumentParser:
-        own = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        own = commands.add_parser(command.__name__, help=purpose, description=purpose)
         own.set_defaults(command=command)
         for name in _parameters(command)[1:]:
             if name in options:
                 own.add_argument(f"--{name.replace('_', '-')}", **options[name])
+            elif name == "job":
+                own.add_argument(name, metavar=name, choices=table_jobs())
             else:
-                own.add_argument(name, metavar=name, choices=table_jobs() if name == "job" else None)
+                own.add_argument(name)
         return own
 
     add(export)

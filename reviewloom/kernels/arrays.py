@@ -37,8 +37,6 @@ def lookup(keys: pa.ChunkedArray, known: pa.Array | pa.ChunkedArray) -> np.ndarr
     return pc.index_in(keys, value_set=known).fill_null(-1).to_numpy().astype(np.int64)
 
 
-def partial_table(schema: pa.Schema, **columns) -> pa.Table:
-    """A table of the given columns, with nulls in the other columns of ``schema``."""
-    length = len(next(iter(columns.values())))
-    filled = [columns.get(field.name, pa.nulls(length, field.type)) for field in schema]
-    return pa.table(filled, schema=schema)
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integer ranges with the given starts and lengths, end to end."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)

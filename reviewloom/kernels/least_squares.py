@@ -1,9 +1,9 @@
 """The least-squares step of the factor model.
 
 With the other side's vectors ``y`` held fixed, the best vector for a key with ``n`` reviews of
-confidence ``c`` solves ``(G + sum(c y y') + regularisation * n * I) x = b``, where ``G`` is the Gram
-matrix of all fixed vectors and ``b = sum((1 + c) y)`` (Hu, Koren and Volinsky, 2008). The key's
-share of the objective is then ``sum(1 + c + regularisation * |y|^2) - b . x``.
+confidence ``c`` solves ``(G + sum(c y y') + regularisation * n * I) x = b``, where ``G`` is the
+Gram matrix of all fixed vectors and ``b = sum((1 + c) y)`` (Hu, Koren and Volinsky, 2008). The
+key's share of the objective is then ``sum(1 + c + regularisation * |y|^2) - b . x``.
 """
 
 import numpy as np
@@ -19,7 +19,8 @@ def solve_block(
     owner, keys = encode(reviews["key"])
     counts, by_key = np.bincount(owner), np.argsort(owner, kind="stable")
     starts = np.cumsum(counts) - counts
-    partner, confidences = lookup(reviews["partner"], fixed["key"]), reviews["confidence"].to_numpy()
+    partner = lookup(reviews["partner"], fixed["key"])
+    confidences = reviews["confidence"].to_numpy()
     eigenvalues, basis = np.linalg.eigh(gram)
     rotated = to_matrix(fixed["factors"]) @ basis
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reviewloom.kernels.arrays import encode, flat_values, lookup, to_matrix
+from reviewloom.kernels.arrays import encode, flat_values, lookup, ranges, to_matrix
 
 MATCH_SCHEMA = pa.schema(
     {
@@ -26,6 +26,9 @@ MATCH_SCHEMA = pa.schema(
 # Scores held in memory at a time.
 SCORES_PER_BATCH = 1 << 20
 
+# Terms with no more holders than this are scored all at once, the others one by one.
+RARE_TERM_HOLDERS = 256
+
 ScoreRows = Callable[[int, int], np.ndarray]
 
 
@@ -83,23 +86,34 @@ def _sparse_scores(queries: pa.Table, items: pa.Table, min_shared: int | None) -
     by_term = np.argsort(item_terms, kind="stable")
     holders = pc.list_parent_indices(items["terms"]).to_numpy()[by_term]
     held_weights = flat_values(items["weights"])[by_term]
-    term_starts = np.concatenate([[0], np.cumsum(np.bincount(item_terms))]).tolist()
+    term_starts = np.concatenate([[0], np.cumsum(np.bincount(item_terms))])
 
     terms = lookup(pc.list_flatten(queries["terms"]), vocabulary)
     known = terms >= 0
     owners = pc.list_parent_indices(queries["terms"]).to_numpy()[known]
-    entries = owners, terms[known], flat_values(queries["weights"])[known]
+    weights = flat_values(queries["weights"])[known]
+    firsts, counts = term_starts[terms[known]], np.diff(term_starts)[terms[known]]
 
-    def score_rows(start: int, stop: int) -> np.ndarray:
+    def dot_products(start: int, stop: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         scores = np.zeros((stop - start, items.num_rows))
-        shared = np.zeros(scores.shape, np.int32) if min_shared else None
-        batch = slice(*np.searchsorted(owners, [start, stop]))
-        for owner, term, weight in zip(*(column[batch].tolist() for column in entries)):
-            postings = slice(term_starts[term], term_starts[term + 1])
-            np.add.at(scores[owner - start], holders[postings], weight * held_weights[postings])
-            if shared is not None:
-                shared[owner - start, holders[postings]] += 1
-        return scores if shared is None else np.where(shared >= min_shared, scores, -np.inf)
+        entries = np.arange(*np.searchsorted(owners, [start, stop]))
+        is_rare = counts[entries] <= RARE_TERM_HOLDERS
+        for entry in entries[~is_rare]:
+            held = slice(firsts[entry], firsts[entry] + counts[entry])
+            np.add.at(scores[owners[entry] - start], holders[held], left[entry] * right[held])
+        rare = entries[is_rare]
+        entry, held = np.repeat(rare, counts[rare]), ranges(firsts[rare], counts[rare])
+        cells = (owners[entry] - start) * items.num_rows + holders[held]
+        np.add.at(scores.ravel(), cells, left[entry] * right[held])
+        return scores
+
+    signs = np.sign(weights), np.sign(held_weights)
+
+    def score_rows(start: int, stop: int) -> np.ndarray:
+        scores = dot_products(start, stop, weights, held_weights)
+        if min_shared:
+            scores[dot_products(start, stop, *signs) < min_shared] = -np.inf
+        return scores
 
     return score_rows
 
@@ -127,6 +141,6 @@ def _best(
         rows, places = np.nonzero(keep)
         found.append((rows + start, places + 1, columns[keep], values[keep]))
 
-    rows, ranks, columns, values = map(np.concatenate, zip(*found))
+    rows, ranks, columns, values = map(np.concatenate, zip(*found, strict=True))
     keys = queries["query"].take(rows), items["item"].take(columns)
     return pa.table([keys[0], depths[rows], ranks, keys[1], values], schema=MATCH_SCHEMA)

@@ -13,7 +13,7 @@ from reviewloom.functions.vectors import fingerprint, norm, pearson, total
 from reviewloom.operators import lists
 from reviewloom.operators.cleaning import PAIR
 from reviewloom.operators.ids import ENTITY, KINDS, by_entity, of_kind
-from reviewloom.operators.joins import salted_join
+from reviewloom.operators.joins import matching, packed_key, salted_join
 from reviewloom.operators.numbering import join_first, number_rows, number_within
 from reviewloom.operators.search import cosine
 from reviewloom.operators.statistics import entity_activity
@@ -68,8 +68,7 @@ def recommend(reviews: DataFrame, users: DataFrame, longest: int) -> DataFrame:
 
 def _correlate(reviews: DataFrame, pairs: DataFrame) -> DataFrame:
     """Score stored pairs whose sequences are equally long, however long that is."""
-    involved = by_entity(pairs).distinct()
-    scores = by_entity(reviews, "seq", "score").join(involved, ENTITY, "left_semi")
+    scores = matching(by_entity(reviews, "seq", "score"), by_entity(pairs), ENTITY)
     scores = number_within(scores, ENTITY, ["seq"], "position").drop("seq")
     product_scores = of_kind(scores, "product").withColumnRenamed("score", "product_score")
     return (
@@ -115,13 +114,13 @@ def _unit_sequences(reviews: DataFrame, owners: DataFrame) -> DataFrame:
     """Each owner's scores in order, centred and scaled to length 1, and their id as ``query``."""
     in_order = F.sort_array(F.collect_list(F.struct("seq", "score")))["score"]
     scores = by_entity(reviews, "seq", "score").join(owners, ENTITY)
-    rows = scores.groupBy(*ENTITY, "depth").agg(in_order.alias("scores"))
+    rows = scores.groupBy(packed_key(ENTITY), "depth").agg(in_order.alias("scores"))
     rows = rows.select("*", computed_once((total("scores") / F.size("scores")).alias("mean")))
     centred = F.transform("scores", lambda score: score - F.col("mean"))
     rows = rows.select("*", computed_once(norm(centred).alias("spread")))
     weights = F.transform(centred, lambda value: value / F.col("spread")).alias("weights")
     query = fingerprint("scores").alias("query")
-    return materialize(rows.select(*ENTITY, "depth", query, weights), "sequences")
+    return materialize(rows.select("packed.*", "depth", query, weights), "sequences")
 
 
 def _fillers(users: DataFrame, products: DataFrame) -> DataFrame:

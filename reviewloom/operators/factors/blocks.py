@@ -59,7 +59,8 @@ class ReviewBlocks:
 
     def routes(self, kind: str) -> DataFrame:
         """``key`` and ``needed_by`` for every user or every product of the reviews."""
-        return self._side(kind).groupBy("key").agg(F.collect_set("partner_block").alias("needed_by"))
+        needed_by = F.collect_set("partner_block").alias("needed_by")
+        return self._side(kind).groupBy("key").agg(needed_by)
 
     def refit(self, kind: str, fixed: DataFrame, settings: FactorSettings) -> DataFrame:
         """The best vectors of one side, given all the stored vectors of the other."""
@@ -117,8 +118,9 @@ class ReviewBlocks:
             return (least_squares.solve_sums(batch, gram, regularisation) for batch in batches)
 
         partners = fixed.selectExpr("key AS partner", "factors")
-        pieces = self._side(kind).where("block IS NULL").join(partners, "partner")
-        shares = pieces.groupBy("key", "piece").applyInArrow(add_up, "key string, sums array<double>")
+        reviews = self._side(kind).where("block IS NULL")
+        pieces = reviews.join(partners, "partner").groupBy("key", "piece")
+        shares = pieces.applyInArrow(add_up, "key string, sums array<double>")
         solved = sum_arrays(shares, ["key"], "sums").mapInArrow(solve, _SOLVED)
         return solved.withColumn("needed_by", F.sequence(F.lit(0), F.lit(self._count - 1)))
 

@@ -8,7 +8,7 @@ from reviewloom.functions.vectors import dot, norm, rounded_score
 from reviewloom.operators import lists
 from reviewloom.operators.cleaning import PAIR
 from reviewloom.operators.factors.model import FactorModel
-from reviewloom.operators.joins import matching
+from reviewloom.operators.joins import matching, salted_join
 from reviewloom.operators.search import cosine, inner_product
 from reviewloom.sources.scratch import materialize
 
@@ -19,7 +19,7 @@ def for_users(model: FactorModel, reviews: DataFrame, users: DataFrame) -> DataF
     """The best ``n`` unreviewed products for each ``user_id`` of ``users`` that the model knows."""
     asking = users.join(model.side("user"), "user_id").select("user_id", "n", "user_factors")
     queries = materialize(asking.toDF("query", "depth", "weights"), "user-vectors")
-    seen = lists.seen_pairs(reviews.join(users, "user_id", "left_semi"))
+    seen = lists.seen_pairs(matching(reviews, users, ["user_id"]))
     return lists.user_lists(inner_product.best_matches(queries, _items(model), seen))
 
 
@@ -50,14 +50,16 @@ def audiences(
 
 def explain(model: FactorModel, reviews: DataFrame, user_lists: DataFrame) -> DataFrame:
     """Give each listed product a reason: the most similar product that its user has reviewed."""
-    directions = _directions(model).withColumnRenamed("item", "product_id")
-    listed = materialize(user_lists.join(directions, "product_id"), "listed-products")
-    reviewed = matching(reviews, listed, ["user_id"]).join(directions, "product_id")
-    reviewed = reviewed.selectExpr("user_id", "product_id AS reason", "score", "weights AS theirs")
+    directions = _directions(model)
+    listed = user_lists.join(directions.toDF("product_id", "weights"), "product_id")
+    listed = materialize(listed, "lists")
+    reviewed = matching(reviews, listed, ["user_id"]).select("user_id", "product_id", "score")
+    reviewed = reviewed.join(directions.toDF("product_id", "theirs"), "product_id")
+    reviewed = reviewed.withColumnRenamed("product_id", "reason")
     similarity = F.zeroifnull(rounded_score(dot("weights", "theirs")))
     nearest = F.min(F.struct((0 - similarity).alias("distance"), "reason", "score"))
     return (
-        listed.join(reviewed, "user_id")
+        salted_join(listed, reviewed, "user_id")
         .groupBy(*lists.USER_LIST)
         .agg(
             nearest["reason"].alias("reviewed_product_id"),

@@ -1,21 +1,13 @@
 """The reviews as a graph that links users and products."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.kernels.components import label_components
 from reviewloom.operators.cleaning import PAIR
 from reviewloom.operators.ids import ENTITY, KINDS, OTHER_KIND, of_kind
 from reviewloom.operators.statistics import entity_activity
 from reviewloom.sources.scratch import LoopState, materialize
 
-log = logging.getLogger(__name__)
-
-# Once contraction has left no more edges than this, a single task finishes them.
-MAX_LEFTOVER_EDGES = 100_000
-
 CORE_MIN_REVIEWS = 5
 
 
@@ -26,27 +18,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     lower. That removes a constant share of the nodes however long the chains are (Bögeholz, Brand
     and Todor, 2020), and a hub only ever meets its neighbours in a partial aggregation.
     """
-    merges, latest_edges, latest_labels = [], LoopState("edges"), LoopState("labels")
+    merges, latest_edges = [], LoopState("edges")
     edges = latest_edges.advance(_distinct_edges(edges))
-    while (edge_count := edges.count()) > MAX_LEFTOVER_EDGES:
-        log.info("Contracting a graph of %d edges", edge_count)
-        ends = edges.union(edges.select("b", "a")).toDF("node", "neighbour")
-        own, other = (
-            F.struct(F.xxhash64(F.lit(len(merges)), name).alias("hash"), F.col(name).alias("key"))
-            for name in ends.columns
-        )
-        lowest = F.min(F.least(own, other))["key"]
-        merged = materialize(ends.groupBy("node").agg(lowest.alias("target")), "merges")
+    while not merges or not edges.isEmpty():
+        merged = materialize(_merge_targets(edges, seed=len(merges)), "merges")
         merges.append(merged)
         moved = edges.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
         edges = latest_edges.advance(_distinct_edges(moved.select("new_a", "new_b").toDF("a", "b")))
 
-    labels = edges.groupBy().applyInArrow(label_components, "node string, label string")
-    labels = latest_labels.advance(labels)
+    labels = merges.pop().toDF("node", "label")
     for merged in reversed(merges):
         found = merged.join(labels.toDF("target", "label"), "target", "left")
         labels = found.select("node", F.coalesce("label", "target").alias("label"))
-        labels = latest_labels.advance(labels)
     return labels
 
 
@@ -99,6 +82,13 @@ def dense_core(reviews: DataFrame, min_reviews: int = CORE_MIN_REVIEWS) -> DataF
     return reviews.select(*PAIR, "score", "user_reviews", "product_reviews")
 
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``target`` with the lowest hash among itself and its neighbours."""
+    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("key")) for end in ("a", "b")]
+    choices = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("end"))
+    return choices.groupBy("node").agg(F.min("end")["key"].alias("target"))
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
     return ordered.where("a != b").distinct()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.buckets import every_bucket, hash_bucket
@@ -21,7 +21,8 @@ def busy_keys(rows: DataFrame, key: str) -> DataFrame:
     Callers deal with these without pairing up their rows, and with all others by ``salted_join``.
     """
     counts = rows.groupBy(key).count().where(F.col("count") > ROWS_PER_PIECE)
-    return materialize(counts.orderBy(F.desc("count"), key).limit(MAX_BUSY_KEYS).select(key), "busy")
+    busiest = counts.orderBy(F.desc("count"), key).limit(MAX_BUSY_KEYS)
+    return materialize(busiest.select(key), "busy-keys")
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -51,14 +52,25 @@ def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
             .repartition(task_count(rows.sparkSession), *keys)
         )
 
+    # Spark's size estimates know nothing of the copies, so they must not lead to a broadcast.
     joined = salted(left, "left", "right").join(salted(right, "right", "left").hint("merge"), keys)
     return joined.drop("left_salt", "right_salt")
 
 
-def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose ``keys`` occur in a batch.
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``wanted``. Either side may have a hot key.
 
-    An outer or anti join from the batch would shuffle the whole table. This way round, Spark
-    broadcasts a batch that it finds small enough, and the table is only scanned.
+    If Spark finds the wanted keys few enough to broadcast, ``rows`` are only scanned. Narrowing a
+    large table like this spares it the shuffle of an outer or anti join from a small batch.
     """
-    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    distinct = wanted.select(packed_key(keys)).distinct().select("packed.*")
+    return rows.join(distinct, list(keys), "left_semi")
+
+
+def packed_key(keys: Sequence[str]) -> Column:
+    """The ``keys`` as one struct, ``packed``, to group by next to a join on the same keys.
+
+    The grouping then has its own shuffle. Adaptive execution cannot split a hot key in a join that
+    shares its partitioning with an aggregation.
+    """
+    return F.struct(*keys).alias("packed")

@@ -46,8 +46,7 @@ def similar_users(
     Those who share nothing but bestsellers are found through ``_bestseller_twins``, so a bestseller
     never pairs up all who have reviewed it.
     """
-    users, bestsellers = users.select("user_id").distinct(), busy_keys(reviews, "product_id")
-    reviews = _of_comparable_users(reviews, users, bestsellers, min_shared)
+    reviews = _of_comparable_users(reviews, users, busy_keys(reviews, "product_id"), min_shared)
     popular, ordinary = reviews.where("is_bestseller"), reviews.where("NOT is_bestseller")
 
     met = _meetings(ordinary.where("asks"), ordinary).where("user_id != neighbour_id")
@@ -58,7 +57,8 @@ def similar_users(
 
     twins = _bestseller_twins(popular.where(F.col("bestsellers") >= min_shared), met, n, min_shared)
     pairs = met.select(_USERS).union(twins).distinct()
-    looked_up = pairs.join(popular, "user_id").join(_theirs(popular), ["neighbour_id", "product_id"])
+    own_bestsellers = pairs.join(popular, "user_id")
+    looked_up = own_bestsellers.join(_theirs(popular), ["neighbour_id", "product_id"])
     scored = (
         _combine(met.union(_moments(looked_up)))
         .where(F.col("shared_products") >= min_shared)
@@ -121,17 +121,16 @@ def _of_comparable_users(
     Each says whether it ``is_bestseller``, how many ``bestsellers`` its user has reviewed, and
     whether that user ``asks`` for neighbours.
     """
-    marked = reviews.join(bestsellers.withColumn("is_bestseller", F.lit(True)), "product_id", "left")
+    flagged = bestsellers.withColumn("is_bestseller", F.lit(True))
+    marked = reviews.select(*PAIR, "score").join(flagged, "product_id", "left")
     varies = F.min("score") < F.max("score")
-    comparable = marked.groupBy("user_id").agg(
+    habits = marked.groupBy("user_id").agg(
         F.count("is_bestseller").alias("bestsellers"),
         ((F.count("*") >= min_shared) & varies).alias("comparable"),
     )
-    kept = (
-        marked.join(comparable.where("comparable"), "user_id")
-        .join(users.withColumn("asks", F.lit(True)), "user_id", "left")
-        .select(*PAIR, "score", "is_bestseller", "bestsellers", "asks")
-    )
+    asking = users.select("user_id").distinct().withColumn("asks", F.lit(True))
+    comparable = habits.where("comparable").drop("comparable").join(asking, "user_id", "left")
+    kept = marked.join(materialize(comparable, "comparable-users"), "user_id")
     return materialize(kept.fillna(False), "comparable-reviews")
 
 
@@ -157,7 +156,9 @@ def _bestseller_twins(popular: DataFrame, met: DataFrame, n: int, min_shared: in
     return pairs.where("user_id != neighbour_id").select(_USERS)
 
 
-def _best_of_active(neighbours: DataFrame, liked: DataFrame, reviews: DataFrame, n: int) -> DataFrame:
+def _best_of_active(
+    neighbours: DataFrame, liked: DataFrame, reviews: DataFrame, n: int
+) -> DataFrame:
     """Each user's best ``n`` unreviewed products by their very active neighbours alone."""
     queries = sparse.gather(neighbours.select(*_USERS, "correlation"), "query")
     items = sparse.gather(liked.select("product_id", "neighbour_id", confidence()), "item")

@@ -20,7 +20,8 @@ def trusted_ratings(reviews: DataFrame, prior_reviews: float = PRIOR_REVIEWS) ->
     it pile up. Every product also starts with ``prior_reviews`` reviews at the overall mean.
     """
     helpful, votes = parse_votes(F.col("helpfulness"))
-    weighted = reviews.select("*", computed_once((2.0 * (helpful + 1) / (votes + 2)).alias("weight")))
+    weight = 2.0 * (helpful + 1) / (votes + 2)
+    weighted = reviews.select("*", computed_once(weight.alias("weight")))
     sums = weighted.groupBy("product_id").agg(
         F.count("*").alias("review_count"),
         F.avg("score").alias("avg_score"),

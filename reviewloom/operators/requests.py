@@ -9,6 +9,7 @@ from reviewloom.functions.parsing import fold_key, is_missing_key
 from reviewloom.operators.catalogue import PRODUCT_DETAILS, top_rated
 from reviewloom.operators.cleaning import is_valid, parse_numbers
 from reviewloom.operators.ids import by_entity
+from reviewloom.operators.joins import matching
 from reviewloom.operators.lists import LIST_LENGTH
 from reviewloom.operators.numbering import join_leading, number_within, top_per_group
 from reviewloom.operators.statistics import entity_activity
@@ -157,7 +158,7 @@ def suggest_keys(requests: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def user_history(reviews: DataFrame, requests: DataFrame) -> DataFrame:
     """The prepared reviews of every user who asks, with their ``position`` in order of ``seq``."""
-    theirs = reviews.join(requests.select("user_id").distinct(), "user_id", "left_semi")
+    theirs = matching(reviews, requests, ["user_id"])
     details = ["title", "price", "score"]
     theirs = theirs.select("user_id", "product_id", "seq", *details)
     numbered = number_within(theirs, ["user_id"], ["seq"], "position")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.buckets import hash_bucket
 from reviewloom.functions.vectors import SCORE_DECIMALS, fingerprint
-from reviewloom.operators.numbering import number_rows, number_within, top_per_group
+from reviewloom.operators.numbering import number_within
 from reviewloom.operators.search import tiles
 from reviewloom.sources.scratch import materialize
 
@@ -25,10 +25,6 @@ MAX_UNSHARDED_TERMS = 1_500_000
 BANDS = 16
 ITEMS_PER_PIECE = 1_024
 
-# The approximate search compares runs of this many items, plus each term's strongest holders.
-NEIGHBOURHOOD_SIZE = 4_096
-STRONGEST_HOLDERS = 16
-
 _BOUNDED = ("weight", "rest_norm", "rest_sum", "tail")
 
 
@@ -78,30 +74,6 @@ def best_matches(
     return tiles.merge_matches(first, search(queries, visits, homes))
 
 
-def approximate_neighbours(items: DataFrame, depth: int) -> DataFrame:
-    """Most of each item's best matches among all items, itself included, with true scores.
-
-    Every item is listed under each of its terms and sorted by that term and the two that follow
-    it. It is compared with the items near it in this list, so the work grows linearly, and the
-    matches that can be missed are mainly those that share nothing but very common terms.
-    """
-    postings = entries(items, "item").join(term_frequencies(items).where("frequency > 1"), "term")
-    rare_first = Window.partitionBy("item").orderBy("frequency", "term")
-    following = {f"next_{step}": F.lead("term", step).over(rare_first) for step in (1, 2)}
-    listed = number_rows(postings.withColumns(following), ["term", *following, "item"], "place")
-    listed = listed.withColumn("shard", F.floor(F.col("place") / NEIGHBOURHOOD_SIZE))
-    holders = listed.select("term", "item", "weight")
-    strongest = top_per_group(holders, ["term"], [F.desc("weight"), "item"], STRONGEST_HOLDERS)
-    guests = listed.select("term", "shard").distinct().join(strongest, "term")
-
-    queries = items.withColumnRenamed("item", "query").withColumns(
-        {"depth": F.lit(depth), "floor": F.lit(10**-SCORE_DECIMALS / 2)}
-    )
-    visits = listed.withColumnRenamed("item", "query")
-    homes = listed.select("item", "shard").union(guests.select("item", "shard"))
-    return tiles.merge_matches(tiles.search_shards(queries, visits, items, homes, tiles.SPARSE))
-
-
 def gather(weighted_terms: DataFrame, key: str) -> DataFrame:
     """Sparse vectors from rows of a key, a term and a weight. The caller bounds a key's rows."""
     in_order = F.sort_array(F.collect_list(F.struct("term", "weight")))

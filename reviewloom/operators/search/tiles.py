@@ -70,9 +70,13 @@ def search_shards(
     ]
     if excluded is not None:
         parts.append(excluded.join(homes, "item").join(visits, ["query", "shard", "slices"]))
-    rows = _stack(parts).drop("slices")
-    tiles = rows.repartition(task_count(rows.sparkSession), "shard", "slice")
-    return _score(tiles.groupBy("shard", "slice"), scorer)
+    return search_tiles([part.drop("slices") for part in parts], ["shard", "slice"], scorer)
+
+
+def search_tiles(parts: Sequence[DataFrame], keys: Sequence[str], scorer: Scorer) -> DataFrame:
+    """Match the queries and items among ``parts`` that agree in ``keys``, a bounded number each."""
+    rows = _stack(parts)
+    return _score(rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys), scorer)
 
 
 def merge_matches(*matches: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reviewloom.functions.vectors import rounded_score
 from reviewloom.operators import lists
 from reviewloom.operators.cleaning import PAIR, confidence
-from reviewloom.operators.search import sparse
+from reviewloom.operators.joins import matching
+from reviewloom.operators.search import approximate, sparse
 from reviewloom.operators.titles import TitleIndex, title_vectors
 from reviewloom.sources.scratch import materialize
 
@@ -37,7 +38,7 @@ def similar_to_all(index: TitleIndex, n: int = lists.LIST_LENGTH) -> DataFrame:
 
 def approximately_similar(index: TitleIndex, n: int = lists.LIST_LENGTH) -> DataFrame:
     """Nearly the same lists as ``similar_to_all`` at linear cost, without the zero scores."""
-    return lists.neighbour_lists(sparse.approximate_neighbours(index.items, n + 1))
+    return lists.neighbour_lists(approximate.neighbours(index.items, n + 1))
 
 
 def similar_to_new(index: TitleIndex, titles: DataFrame, n: int = lists.LIST_LENGTH) -> DataFrame:
@@ -55,10 +56,10 @@ def recommend_by_profile(
 
     A user's profile is the sum of the title vectors of their products, weighted by their scores.
     """
-    reviews = reviews.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    theirs = matching(reviews, users, ["user_id"])
     postings = sparse.entries(index.vectors, "product_id")
     liking = F.sum(confidence() * F.col("weight")).alias("liking")
-    profiles = reviews.join(postings, "product_id").groupBy("user_id", "term").agg(liking)
+    profiles = theirs.join(postings, "product_id").groupBy("user_id", "term").agg(liking)
     profiles = materialize(profiles, "profiles")
     sizes = profiles.groupBy("user_id").agg(
         (F.count("*") > MAX_PROFILE_TERMS).alias("wide"),
@@ -74,5 +75,5 @@ def recommend_by_profile(
 
     score = rounded_score(F.sum(F.col("liking") * F.col("weight"))).alias("recommendation_score")
     joined = profiles.where("wide").join(postings, "term").groupBy(*PAIR).agg(score)
-    unseen = lists.exclude_seen(joined.where("recommendation_score > 0"), reviews)
+    unseen = lists.exclude_seen(joined.where("recommendation_score > 0"), theirs)
     return lists.user_lists(matches).union(lists.best_per_user(unseen, n).select(lists.USER_LIST))

@@ -98,8 +98,10 @@ def _spanning_links(vectors: DataFrame, threshold: float) -> DataFrame:
         return _verify(_meetings(early, early, threshold), vectors, threshold)
     spokes = early.join(crowds, "term").selectExpr("a", "vector_id AS b", "term")
     spokes = materialize(_verify(spokes, vectors, threshold), "spokes")
-    loose = early.join(spokes.withColumnRenamed("b", "vector_id"), ["term", "vector_id"], "left_anti")
-    return _verify(_meetings(loose, early, threshold), vectors, threshold).union(spokes.drop("term"))
+    linked = spokes.withColumnRenamed("b", "vector_id")
+    loose = early.join(linked, ["term", "vector_id"], "left_anti")
+    further = _verify(_meetings(loose, early, threshold), vectors, threshold)
+    return further.union(spokes.drop("term"))
 
 
 def _distinct_vectors(index: TitleIndex) -> tuple[DataFrame, DataFrame]:

@@ -81,9 +81,11 @@ def load_store(
 
 def loaded_reviews(store: Store) -> DataFrame:
     """The stored reviews with their integer ids and their product's count and mean score."""
-    encoded = ids.encode_ids(*map(store.read, ("reviews", "user_ids", "product_ids")))
     figures = ["review_count", "avg_score"]
-    return encoded.join(store.read("products").select("product_id", *figures), "product_id").select(
+    products = store.read("products").join(store.read("product_ids"), "product_id")
+    products = materialize(products.select("product_id", "product_idx", *figures), "products")
+    encoded = store.read("reviews").join(store.read("user_ids"), "user_id")
+    return encoded.join(products, "product_id").select(
         *cleaning.PAIR, "product_idx", "user_idx", "title", "price", "score", *figures
     )
 
@@ -93,7 +95,6 @@ def answer_from_files(
 ) -> DataFrame:
     """Load CSV files once, answer both kinds of request, and publish the two sets of answers."""
     recommender = Recommender.from_csv(store.spark, csv_path, **options)
-    log.info("Loaded %d products from %s", recommender.products.count(), csv_path)
     with store.next_version() as draft:
         to_users, similar = side_by_side(
             store.spark,

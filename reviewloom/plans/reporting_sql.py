@@ -58,9 +58,8 @@ MOST_ACTIVE_USERS_SQL = f"""
 
 PRICE_VS_RATING_SQL = f"""{WITH_CATALOGUE}
     SELECT product_id, price, avg_score, review_count,
-           20 + coalesce(180 * (review_count - min(review_count) OVER ())
-                / nullif(max(review_count) OVER () - min(review_count) OVER (), 0), 0) AS marker_size
-    FROM products"""
+           20 + coalesce(180 * (review_count - fewest) / nullif(most - fewest, 0), 0) AS marker_size
+    FROM products, (SELECT min(review_count) AS fewest, max(review_count) AS most FROM products)"""
 
 PRICE_RATING_GRID_SQL = f"""{_WITH_BINS}
     SELECT greatest(least(floor((round(price, 9) - lo) / (hi - lo) * 30), 29), 0)::INT AS price_bin,
@@ -122,12 +121,13 @@ def _section_sql(name: str, rows: str, item: str, measures: str, title: str = "N
 
 
 _SCORE_POSITION = "row_number() OVER (ORDER BY score)"
+_COUNTS = "review_count, user_count, product_count"
 _FIGURES = "price, review_count, avg_score"
 
 STATISTICS_REPORT_SQL = " UNION ALL ".join(
     _section_sql(*section)
     for section in [
-        ("dataset_summary", DATASET_SUMMARY_SQL, "'all'", "review_count, user_count, product_count"),
+        ("dataset_summary", DATASET_SUMMARY_SQL, "'all'", _COUNTS),
         ("rating_distribution", RATING_DISTRIBUTION_SQL, _SCORE_POSITION, "score, review_count"),
         ("price_histogram", PRICE_HISTOGRAM_SQL, "bin", "lower_edge, upper_edge, review_count"),
         ("price_density", PRICE_DENSITY_SQL, "point", "price, density, curve"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom.operators import catalogue, cleaning, title_search, titles, variants
 from reviewloom.plans import inputs
+from reviewloom.session import side_by_side
 from reviewloom.sources.scratch import materialize
 from reviewloom.sources.tables import read_table
 
@@ -59,21 +60,25 @@ def close_title_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's group of variants, with the group's pooled ratings."""
-    history = inputs.title_recommender(spark, data_dir)
-    return variants.variant_groups(products=history.products, index=history.index)
+    return variants.variant_groups(*_index_and_products(spark, data_dir))
 
 
 def distinct_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's five closest titles, without its own variants or two of any other product."""
-    history = inputs.title_recommender(spark, data_dir)
-    return variants.similar_without_variants(products=history.products, index=history.index)
+    return variants.similar_without_variants(*_index_and_products(spark, data_dir))
 
 
 def title_recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user who asks, the unreviewed products whose titles resemble what they liked."""
     history = inputs.title_recommender(spark, data_dir)
+    index, reviews = side_by_side(spark, lambda: history.index, lambda: history.ratings)
     users = read_table(spark, data_dir, "user_requests")
-    return title_search.recommend_by_profile(history.index, history.ratings, users)
+    return title_search.recommend_by_profile(index, reviews, users)
+
+
+def _index_and_products(spark: SparkSession, data_dir: str) -> list:
+    history = inputs.title_recommender(spark, data_dir)
+    return side_by_side(spark, lambda: history.index, lambda: history.products)
 
 
 def _titles_and_vocabulary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -79,7 +79,8 @@ SIMILAR_TO_NEW_PRODUCTS_SQL = f"""{_WITH_NEW_VECTORS},
                round(sum(a.weight * b.weight), 9) AS similarity_score
         FROM new_vectors a JOIN vectors b USING (term) GROUP BY ALL HAVING similarity_score > 0)
     SELECT query_product_id, row_number() OVER (
-               PARTITION BY query_product_id ORDER BY similarity_score DESC, product_id)::INT AS rank,
+               PARTITION BY query_product_id
+               ORDER BY similarity_score DESC, product_id)::INT AS rank,
            product_id, similarity_score
     FROM scored QUALIFY rank <= 5"""
 
@@ -131,7 +132,8 @@ def profile_lists_sql(users: str) -> str:
             SELECT user_id, product_id, round(sum(share * weight), 9) AS recommendation_score
             FROM profiles JOIN vectors USING (term) GROUP BY ALL HAVING recommendation_score > 0)
         SELECT user_id, row_number() OVER (
-                   PARTITION BY user_id ORDER BY recommendation_score DESC, product_id)::INT AS rank,
+                   PARTITION BY user_id
+                   ORDER BY recommendation_score DESC, product_id)::INT AS rank,
                product_id, recommendation_score
         FROM scored ANTI JOIN theirs USING (user_id, product_id) QUALIFY rank <= 5"""
 

@@ -32,7 +32,8 @@ EXTENDED_IDS_SQL = " UNION ALL ".join(
 )
 
 REFRESHED_VOCABULARY_SQL = f"""
-    SELECT term, coalesce(earlier.product_count, 0) AS previous_count, later.product_count, later.idf
+    SELECT term, coalesce(earlier.product_count, 0) AS previous_count,
+           later.product_count, later.idf
     FROM ({with_title_index(MERGED_PRODUCTS_SQL)} FROM vocabulary) later
     LEFT JOIN ({TITLE_VOCABULARY_SQL}) earlier USING (term)"""
 

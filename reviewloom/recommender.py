@@ -1,8 +1,6 @@
 """One object that holds the prepared reviews and answers requests from them."""
 
 import logging
-from collections.abc import Callable
-from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +12,7 @@ from reviewloom.operators.factors.model import DEFAULT_SETTINGS, FactorModel, Fa
 from reviewloom.operators.lists import LIST_LENGTH
 from reviewloom.operators.requests import Requests
 from reviewloom.operators.titles import TitleIndex, english_stop_words
-from reviewloom.session import logged_failure, side_by_side
+from reviewloom.session import logged_failure, shared_property, side_by_side
 from reviewloom.sources.review_csv import read_lenient
 from reviewloom.sources.scratch import materialize
 
@@ -58,29 +56,29 @@ class Recommender:
     def _from_valid(cls, valid: DataFrame, options: dict) -> "Recommender":
         return cls(cleaning.first_per_pair(valid), catalogue.product_titles(valid), **options)
 
-    @cached_property
+    @shared_property
     def ratings(self) -> DataFrame:
         """The prepared reviews without their text."""
         return materialize(self._reviews.select(RATING_COLUMNS), "ratings")
 
-    @cached_property
+    @shared_property
     def titles(self) -> DataFrame:
         """Each product's title."""
         return materialize(self._titles, "titles")
 
-    @cached_property
+    @shared_property
     def products(self) -> DataFrame:
         """Each product's title, mean price, review count and mean score."""
         ratings, titles = side_by_side(self.spark, lambda: self.ratings, lambda: self.titles)
         return materialize(catalogue.product_stats(ratings, titles), "products")
 
-    @cached_property
+    @shared_property
     def index(self) -> TitleIndex:
         """The TF-IDF vectors of the titles."""
         words = english_stop_words(self.spark) if self._stop_words is None else self._stop_words
         return TitleIndex.fit(self.titles, words)
 
-    @cached_property
+    @shared_property
     def model(self) -> FactorModel | None:
         """The factor model, or ``None`` if training it failed."""
         ratings = self.ratings
@@ -96,7 +94,9 @@ class Recommender:
         ``source`` tells where a row comes from: ``als`` for the model, ``backfill`` where a user
         has too few unreviewed products left, and ``top_rated`` for an unknown user.
         """
-        model, asked = self._beside_training(lambda: Requests(requests, "user", self.products))
+        model, asked = side_by_side(
+            self.spark, lambda: self.model, lambda: Requests(requests, "user", self.products)
+        )
         if model is None:
             return self._answer_by_correlation(asked)
         lists = materialize(recommend.for_users(model, self.ratings, asked.wanted), "lists")
@@ -112,10 +112,12 @@ class Recommender:
 
         ``source`` is ``title``, or ``top_rated`` for an unknown product or if no title has a term.
         """
-        asked = Requests(requests, "product", self.products)
-        if self.index.vocabulary.isEmpty():
+        index, asked = side_by_side(
+            self.spark, lambda: self.index, lambda: Requests(requests, "product", self.products)
+        )
+        if index.vocabulary.isEmpty():
             return asked.deliver(asked.fallbacks(self.products.limit(0)))
-        lists = title_search.similar_to(self.index, asked.wanted, asked.longest)
+        lists = title_search.similar_to(index, asked.wanted, asked.longest)
         return asked.deliver(asked.from_lists(lists, "title"), asked.fallbacks(self.products))
 
     def shortlists(self, users: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
@@ -125,7 +127,7 @@ class Recommender:
             found = title_search.recommend_by_profile(self.index, self.ratings, users, n)
             return materialize(found, "title-lists")
 
-        model, title_lists = self._beside_training(by_title)
+        model, title_lists = side_by_side(self.spark, lambda: self.model, by_title)
         if model is None:
             raise RuntimeError("These lists need the factor model, but training it failed.")
         wanted = users.select("user_id").distinct().withColumn("n", F.lit(n))
@@ -147,12 +149,6 @@ class Recommender:
         """The list that unknown users and products get."""
         return catalogue.top_rated(self.products, n)
 
-    def _beside_training[T](self, step: Callable[[], T]) -> tuple[FactorModel | None, T]:
-        """The model, and the result of a step that runs while it is being trained."""
-        # Both need the ratings, and would otherwise each compute them.
-        _ = self.ratings
-        return tuple(side_by_side(self.spark, lambda: self.model, step))
-
     def _answer_by_correlation(self, asked: Requests) -> DataFrame:
         lists = correlation.recommend(self.ratings, asked.wanted, asked.longest)
         lists = materialize(lists, "lists")

@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import cached_property
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -46,6 +48,16 @@ def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     return [future.result() for future in futures]
 
 
+class shared_property(cached_property):
+    """A ``cached_property`` that is computed once even if steps side by side both ask for it."""
+
+    def __get__(self, instance, owner=None):
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", Lock()):
+            return super().__get__(instance, owner)
+
+
 @contextmanager
 def logged_failure(job: str) -> Iterator[None]:
     """Log which job an error ended, and pass the error on to the caller."""

@@ -59,11 +59,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, batch_bytes: int) -> DataFrame:
     """The ``line_text`` of the files that land under a folder, as a stream."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     return reader.text(path, recursiveFileLookup=True).withColumnRenamed("value", "line_text")
 
 

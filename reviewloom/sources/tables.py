@@ -21,6 +21,9 @@ SCHEMAS = {
     "stop_words": "word string",
 }
 
+# A stream works off a backlog of files in batches of about this size, so a stop loses no more.
+MAX_BATCH_BYTES = 256 * 2**30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema."""
@@ -28,12 +31,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Read an input table as a stream of the Parquet files that land in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     if filesystem.is_file(spark, f"{data_dir}/{name}.parquet"):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

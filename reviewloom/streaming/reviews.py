@@ -16,7 +16,7 @@ from reviewloom.plans import inputs
 from reviewloom.plans.updates import history_store
 from reviewloom.sources import review_csv
 from reviewloom.sources.store import Draft, Store
-from reviewloom.sources.tables import stream_table
+from reviewloom.sources.tables import MAX_BATCH_BYTES, stream_table
 from reviewloom.streaming.runner import finished, paced, publish_batches
 
 CLEANED_SCHEMA = (
@@ -29,10 +29,10 @@ def clean_files(
     input_path: str,
     output_path: str,
     interval: str | None = None,
-    files_per_batch: int | None = None,
+    batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
     """Append the rows that the export would keep of every CSV file that lands in a folder."""
-    lines = review_csv.stream_lines(spark, input_path, files_per_batch)
+    lines = review_csv.stream_lines(spark, input_path, batch_bytes)
     kept = cleaning.exportable_reviews(review_csv.parse_by_position(lines))
     writer = kept.writeStream.option("checkpointLocation", f"{output_path}/streams/clean_files")
     return paced(writer, interval).start(f"{output_path}/reviews", format="parquet")

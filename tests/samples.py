@@ -45,7 +45,7 @@ KITCHEN = [
 
 _WORDS = "red blue steel oak mug pan lamp desk café набор 12 xl tea_pot large small set".split()
 _LONG_TITLE = " ".join(f"word{number}" for number in range(700))
-_ODD_KEYS = [None, "", "NA", "null", " p1", "P1", "U1 ", "007", "ü", "\U0001f600", "～"]
+_ODD_KEYS = [None, "", "NA", "null", " p1", "P1", "U1 ", "007", "ü", "\U0001f600", "\uff5e"]
 _ODD_TITLES = [None, "", "\t Padded Mug\xa0", "the", "a - b", '12" Pan, "Deep"', "back\\slash"]
 _ODD_PRICES = [None, "unknown", "0.00", "$1,299.50", "12,50", "9.99 - 9.99", "-3", ".", "9" * 400]
 _ODD_SCORES = [None, "n/a", "6.0", "0", "4/5", "4.0 stars", "4.5", "4.1", "٣", "5."]

@@ -15,7 +15,7 @@ from tests.samples import frame
 def skewed(spark):
     """3,000 values, of which every third has the key ``hot``."""
     key = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 500).cast("string"))
-    return materialize(spark.range(3_000).select(key.alias("key"), F.col("id").alias("value")), "rows")
+    return materialize(spark.range(3_000).select(key, "id").toDF("key", "value"), "rows")
 
 
 def test_rows_are_numbered_across_ranges(spark, skewed):
@@ -26,7 +26,7 @@ def test_rows_are_numbered_across_ranges(spark, skewed):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(numbered.inputFiles()) > 1
-    assert rows_of(numbered, "value", "number") == [(value, 3_009 - value) for value in range(3_000)]
+    assert rows_of(numbered, "number", "value") == list(enumerate(range(2_999, -1, -1), start=10))
     hot = rows_of(within.where("key = 'hot'"), "position", "value")
     assert hot == list(enumerate(range(0, 3_000, 3), start=1))
 
@@ -60,14 +60,14 @@ def test_a_small_batch_does_not_shuffle_the_table(skewed, capsys):
     assert "BroadcastHashJoin" in capsys.readouterr().out
 
 
-@pytest.mark.usefixtures("any_limits")
 def test_long_chains_and_a_hub_are_components(spark):
     nodes = [f"n{number}" for number in random.Random(3).sample(range(300), 300)]
     first, second, spokes = nodes[:150], nodes[150:200], nodes[200:]
     edges = [*zip(first, first[1:]), *zip(second, second[1:]), *((spokes[0], n) for n in spokes)]
     labels = graph.connected_components(frame(spark, edges, "a string, b string"))
     found = labels.groupBy("label").agg(F.collect_set("node")).collect()
-    assert {frozenset(members) for _, members in found} == set(map(frozenset, (first, second, spokes)))
+    expected = {frozenset(first), frozenset(second), frozenset(spokes)}
+    assert {frozenset(members) for _, members in found} == expected
 
 
 def test_removals_from_the_dense_core_cascade(spark):

@@ -9,7 +9,10 @@ from tests.samples import KITCHEN
 
 @pytest.mark.usefixtures("spark")
 def test_a_loaded_store_answers_and_reports(tmp_path, capsys):
-    lines = [f"{key},{title or ''},{price},{user},,{score}," for key, title, price, user, score in KITCHEN]
+    lines = [
+        f"{product},{title or ''},{price},{user},,{score},"
+        for product, title, price, user, score in KITCHEN
+    ]
     (tmp_path / "reviews.csv").write_text("\n".join([HEADER, *lines]))
     (tmp_path / "stop.txt").write_text("the\nblue\n")
     csv_path, stop_words, store = (str(tmp_path / n) for n in ("reviews.csv", "stop.txt", "store"))

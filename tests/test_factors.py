@@ -39,9 +39,10 @@ def test_training_reaches_the_loss_of_an_independent_fit(model, dense):
 def test_a_rerun_and_a_saved_copy_give_the_same_scores(spark, model, reviews, dense, store):
     training.fit(reviews.repartition(3)).save(store)
     again = FactorModel.load(Store(spark, store.location))
-    scores = [users @ products.T for users, products in (dense.matrices(m.vectors) for m in (model, again))]
+    users, products = dense.matrices(model.vectors)
+    users_again, products_again = dense.matrices(again.vectors)
     assert again.settings == DEFAULT_SETTINGS
-    np.testing.assert_allclose(*scores, atol=1e-4)
+    np.testing.assert_allclose(users_again @ products_again.T, users @ products.T, atol=1e-4)
 
 
 def test_the_reported_loss_covers_every_pair(model, reviews, dense):
@@ -49,7 +50,8 @@ def test_the_reported_loss_covers_every_pair(model, reviews, dense):
     (terms,) = loss.training_loss(model, reviews).collect()
     assert terms.review_count == dense.reviewed.sum()
     assert terms.zero_loss == pytest.approx(dense.zero_loss)
-    assert terms.unreviewed_loss == pytest.approx(((users @ products.T)[~dense.reviewed] ** 2).sum())
+    unreviewed_scores = (users @ products.T)[~dense.reviewed]
+    assert terms.unreviewed_loss == pytest.approx((unreviewed_scores**2).sum())
     assert terms.loss == pytest.approx(dense.loss(users, products, model.settings.regularisation))
 
 

@@ -56,14 +56,14 @@ def test_only_exact_tokens_are_missing_keys(spark):
 
 
 def test_titles_lose_outer_white_space_only(spark):
-    cases = {None: "", "\t a  b\xa0\n": "a  b", "　": "", "​mug": "​mug"}
+    cases = {None: "", "\t a  b\xa0\n": "a  b", "\u3000": "", "\u200bmug": "\u200bmug"}
     assert evaluate(spark, parsing.normalize_title, cases) == cases
 
 
 def test_words_are_runs_of_letters_numbers_and_underscores(spark):
     cases = {
         "The T-Shirt, XL shirt": ["the", "shirt", "xl", "shirt"],
-        "CAFÉ cafés Набор": ["café", "cafe", "набор"],
+        "CAFÉ cafe\u0301s Набор": ["café", "cafe", "набор"],
         "men's tea_pot 2 12½": ["men", "tea_pot", "12½"],
         "": [],
     }

@@ -47,7 +47,9 @@ def test_the_model_recovers_two_tastes(spark):
     def product(user: int, step: int) -> str:
         return f"p{user // 20}{(user + step) % 10}"
 
-    liked = [(product(user, step), "t", 1, f"u{user}", 5) for user in range(40) for step in range(7)]
+    liked = [
+        (product(user, step), "Mug", 1, f"u{user}", 5) for user in range(40) for step in range(7)
+    ]
     asked = user_requests(spark, [(user, f"u{user}", 3) for user in range(40)])
     answers = recommender_of(spark, liked).answer_users(asked)
     held_out = [(user, product(user, step)) for user in range(40) for step in (7, 8, 9)]

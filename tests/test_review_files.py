@@ -54,7 +54,8 @@ def tiny_splits(spark):
 
 def test_any_cut_of_a_line_splits_as_in_the_standard_library(spark):
     draw = random.Random(7)
-    fields = ["", "a", " a ", "#", "\\", 'a"', ' "a', '""', '""""', '"a,b"', '"a""b"', '" "', '"\\"']
+    fields = ["", "a", " a ", "#", "\\", 'a"', ' "a']
+    fields += ['""', '""""', '"a,b"', '"a""b"', '" "', '"\\"']
     whole = [",".join(draw.choices(fields, k=draw.randint(6, 8))) for _ in range(300)]
     texts = {line[:end] for line in whole for end in range(len(line) + 1) if line[:end].strip(" ")}
     lines = frame(spark, [(text,) for text in texts], "line_text string")
@@ -80,7 +81,7 @@ def test_malformed_lines_do_not_depend_on_the_columns_used(spark, dirty_files):
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
-    write_csv(tmp_path / "a.csv", ["p1,Mug,2,u1,0/0,5,100"], header=f"﻿{HEADER}")
+    write_csv(tmp_path / "a.csv", ["p1,Mug,2,u1,0/0,5,100"], header=f"\ufeff{HEADER}")
     write_csv(tmp_path / "b.csv", ["4,u2,nice,p2,3,Pan"], "score,userId,text,productId,price,title")
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(f"{HEADER}\r\nNA,,,u3\r\n".encode()))
     records = review_csv.read_lenient(spark, str(tmp_path)).orderBy("seq")
@@ -100,7 +101,7 @@ def test_records_keep_file_order_however_the_files_are_split(spark, tmp_path):
     assert [record.price for record in records.collect()] == list(range(250))
 
 
-def test_an_export_replaces_the_last_one_and_decodes_to_the_kept_lines(spark, dirty_files, tmp_path):
+def test_an_export_replaces_the_last_and_decodes_to_its_lines(spark, dirty_files, tmp_path):
     output = str(tmp_path / "export")
     ingest.export_reviews(spark, write_csv(tmp_path / "old" / "a.csv", ["p9,t,1,u9,,1,1"]), output)
     decoded = ingest.decoded_reviews(ingest.export_reviews(spark, dirty_files, output))
@@ -115,9 +116,8 @@ def test_an_export_replaces_the_last_one_and_decodes_to_the_kept_lines(spark, di
             ("p4", "NA", 4, 1, 3.0, "Pan\\", 7.0, 108),
         ],
     )
-    headers = {
-        part.parent.name: part.read_text().splitlines()[0] for part in tmp_path.glob("export*/*.csv")
-    }
+    parts = tmp_path.glob("export*/*.csv")
+    headers = {part.parent.name: part.read_text().splitlines()[0] for part in parts}
     assert headers == {
         "export": "productId,userId,score,title,price,timestamp",
         "export_user_mapping": "userId,userNumericId",

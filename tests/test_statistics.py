@@ -63,7 +63,7 @@ def test_counting_reviews_reads_no_titles_and_filters_keys_in_the_scan(spark, sm
     assert "IsNotNull(user_id)" in next(line for line in plan if line.startswith("PushedFilters"))
 
 
-def test_the_catalogue_is_aggregated_before_the_shuffle_and_without_python(spark, small_dir, capsys):
+def test_the_catalogue_is_pre_aggregated_in_the_jvm(spark, small_dir, capsys):
     preparation.product_stats(spark, small_dir).explain()
     plan = capsys.readouterr().out
     assert "partial_min_by" in plan and "Python" not in plan and "Window" not in plan

@@ -65,7 +65,7 @@ def test_files_are_cleaned_once_each_across_a_restart(spark, tmp_path):
             # The second and third lines are damaged on purpose.
             lines = [f"{product},Mug,2,NA,,5,1", f"{product},Mug,2,u,,9,1", f"{product},Mug"]
             (inbox / f"{product}.csv").write_text("\n".join([HEADER, *lines]))
-        reviews.clean_files(spark, str(inbox), str(output), files_per_batch=1).awaitTermination()
+        reviews.clean_files(spark, str(inbox), str(output), batch_bytes=1).awaitTermination()
 
     deliver("p1", "p2")
     lose_commit(output, batch=1)
