@@ -44,18 +44,23 @@ class ReviewBlocks:
         self._count = max(
             math.ceil(total / MAX_REVIEWS_PER_BLOCK), min(total // MIN_REVIEWS_PER_BLOCK + 1, cores)
         )
-        self._hot = _hot_keys(reviews) if total > MAX_REVIEWS_PER_KEY else {}
+        hot = _hot_keys(reviews) if total > MAX_REVIEWS_PER_KEY else {}
         self._reviews = reviews.select(*PAIR, confidence())
         for kind in KINDS:
-            self._place(kind)
-        self._cached: dict[str, DataFrame] = {}
+            self._place(kind, hot.get(kind))
+        self._split = {kind: self._side(kind).where("block IS NULL") for kind in hot}
+        self._blocked = {
+            kind: self._by_block(self._side(kind).where("block IS NOT NULL")) for kind in KINDS
+        }
 
     def __enter__(self) -> "ReviewBlocks":
+        for reviews in (*self._blocked.values(), *self._split.values()):
+            reviews.persist()
         return self
 
     def __exit__(self, *_) -> None:
-        for blocks in self._cached.values():
-            blocks.unpersist()
+        for reviews in (*self._blocked.values(), *self._split.values()):
+            reviews.unpersist()
 
     def routes(self, kind: str) -> DataFrame:
         """``key`` and ``needed_by`` for every user or every product of the reviews."""
@@ -66,17 +71,17 @@ class ReviewBlocks:
         """The best vectors of one side, given all the stored vectors of the other."""
         gram = gram_matrix(fixed, "factors", settings.factors)
         solved = self._refit_blocks(kind, fixed, gram, settings.regularisation)
-        if kind in self._hot:
+        if kind in self._split:
             return solved.union(self._refit_hot_keys(kind, fixed, gram, settings.regularisation))
         return solved
 
-    def _place(self, kind: str) -> None:
+    def _place(self, kind: str, hot: DataFrame | None) -> None:
         """Give each review the ``block`` of its key, or else a ``piece`` of its hot key."""
         key = f"{kind}_id"
-        if kind in self._hot:
-            marked = self._reviews.join(self._hot[kind], key, "left")
-        else:
+        if hot is None:
             marked = self._reviews.withColumn("pieces", F.lit(None).cast("bigint"))
+        else:
+            marked = self._reviews.join(hot, key, "left")
         place = {
             f"{kind}_block": F.when(F.col("pieces").isNull(), hash_bucket(self._count, key)),
             f"{kind}_piece": hash_bucket(F.col("pieces"), *PAIR),
@@ -101,11 +106,8 @@ class ReviewBlocks:
                 return pa.table({})
             return least_squares.solve_block(reviews, vectors, gram, regularisation)
 
-        if kind not in self._cached:
-            blocked = self._side(kind).where("block IS NOT NULL").drop("piece")
-            self._cached[kind] = self._by_block(blocked).sortWithinPartitions("block").persist()
         needed = self._by_block(fixed.selectExpr("explode(needed_by) AS block", "key", "factors"))
-        groups = self._cached[kind].groupBy("block").cogroup(needed.groupBy("block"))
+        groups = self._blocked[kind].groupBy("block").cogroup(needed.groupBy("block"))
         return groups.applyInArrow(solve, f"{_SOLVED}, needed_by array<int>")
 
     def _refit_hot_keys(
@@ -118,14 +120,13 @@ class ReviewBlocks:
             return (least_squares.solve_sums(batch, gram, regularisation) for batch in batches)
 
         partners = fixed.selectExpr("key AS partner", "factors")
-        reviews = self._side(kind).where("block IS NULL")
-        pieces = reviews.join(partners, "partner").groupBy("key", "piece")
+        pieces = self._split[kind].join(partners, "partner").groupBy("key", "piece")
         shares = pieces.applyInArrow(add_up, "key string, sums array<double>")
         solved = sum_arrays(shares, ["key"], "sums").mapInArrow(solve, _SOLVED)
         return solved.withColumn("needed_by", F.sequence(F.lit(0), F.lit(self._count - 1)))
 
     def _by_block(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self._count, "block")
+        return rows.repartitionById(self._count, "block").sortWithinPartitions("block")
 
 
 def _hot_keys(reviews: DataFrame) -> dict[str, DataFrame]:

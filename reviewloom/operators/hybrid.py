@@ -6,6 +6,7 @@ by rank (reciprocal rank fusion; Cormack, Clarke and Büttcher, 2009).
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,46 +14,58 @@ from pyspark.sql import functions as F
 from reviewloom.functions.vectors import rounded_score
 from reviewloom.operators import lists
 from reviewloom.operators.cleaning import MAX_SCORE, PAIR
+from reviewloom.operators.numbering import join_leading, leading_rows
+from reviewloom.operators.ratings import PRIOR_REVIEWS, smoothed_mean
 
 
 @dataclass(frozen=True)
 class Blend:
     """How the signals are weighed.
 
-    A product earns ``weight / (rank_offset + rank)`` from each list of length ``depth`` that holds
-    it. The sum is multiplied by its rating as a share of five stars, after ``prior_reviews``
-    average reviews have been added so that a single score cannot make or break it.
+    A product earns ``weight / (rank_offset + rank)`` from each list that holds it: the model's and
+    the titles', both ``depth`` long, and that of the best-rated products, which mainly serves users
+    who have no other. The sum is multiplied by the product's smoothed rating over five stars.
     """
 
     model_weight: float = 1.0
     title_weight: float = 0.8
+    rating_weight: float = 0.1
     rank_offset: int = 5
     depth: int = 20
-    prior_reviews: int = 5
+    prior_reviews: float = PRIOR_REVIEWS
 
 
 DEFAULT_BLEND = Blend()
 
 
 def blend_lists(
+    users: DataFrame,
     model_lists: DataFrame,
     title_lists: DataFrame,
     products: DataFrame,
     blend: Blend = DEFAULT_BLEND,
     n: int = lists.LIST_LENGTH,
 ) -> DataFrame:
-    """Each user's best ``n`` products of both lists, with the ranks and rating behind the score."""
-    count, points = F.col("review_count"), F.col("avg_score") * F.col("review_count")
-    mean = products.agg(F.sum(points) / F.sum(count)).first()[0] or 0.0
-    rating = (points + blend.prior_reviews * mean) / (count + blend.prior_reviews)
-    rated = products.select("product_id", "review_count", rating.alias("smoothed_rating"))
-
-    by_model = model_lists.select(*PAIR, F.col("rank").alias("model_rank"))
-    by_title = title_lists.select(*PAIR, F.col("rank").alias("title_rank"))
-    from_model = F.zeroifnull(blend.model_weight / (blend.rank_offset + F.col("model_rank")))
-    from_title = F.zeroifnull(blend.title_weight / (blend.rank_offset + F.col("title_rank")))
-    score = rounded_score((from_model + from_title) * F.col("smoothed_rating") / MAX_SCORE)
-    scored = by_model.join(by_title, PAIR, "full").join(rated, "product_id")
-    best = lists.best_per_user(scored.withColumn("recommendation_score", score), n)
-    evidence = ["model_rank", "title_rank", "smoothed_rating", "review_count"]
-    return best.select(*lists.USER_LIST, *evidence)
+    """The best ``n`` products for each of the ``users``, with the ranks and rating behind them."""
+    rating = smoothed_mean(products, "avg_score", "review_count", blend.prior_reviews)
+    rated = products.select("product_id", rating.alias("smoothed_rating"), "review_count")
+    order = [rounded_score(F.col("smoothed_rating")).desc(), "product_id"]
+    everyone = users.select("user_id").dropna().distinct()
+    rating_lists = join_leading(everyone, F.lit(n), leading_rows(rated, order, n))
+
+    signals = {
+        "model_rank": (model_lists, blend.model_weight),
+        "title_rank": (title_lists, blend.title_weight),
+        "rating_rank": (rating_lists, blend.rating_weight),
+    }
+    votes = [
+        listed.select(*PAIR, "rank", F.lit(signal).alias("signal"), F.lit(weight).alias("weight"))
+        for signal, (listed, weight) in signals.items()
+    ]
+    ranks = [F.min(F.when(F.col("signal") == name, F.col("rank"))).alias(name) for name in signals]
+    points = F.sum(F.col("weight") / (blend.rank_offset + F.col("rank"))).alias("points")
+    fused = reduce(DataFrame.union, votes).groupBy(*PAIR).agg(points, *ranks)
+    score = rounded_score(F.col("points") * F.col("smoothed_rating") / MAX_SCORE)
+    scored = fused.join(rated, "product_id").withColumn("recommendation_score", score)
+    best = lists.best_per_user(scored, n)
+    return best.select(*lists.USER_LIST, *signals, "smoothed_rating", "review_count")

@@ -1,6 +1,6 @@
 """How far a product's mean score can be trusted, and whether it is changing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.parsing import computed_once, parse_votes
@@ -13,6 +13,13 @@ PRIOR_REVIEWS = 5
 SHIFT_THRESHOLD = 3.0
 
 
+def smoothed_mean(products: DataFrame, mean: str, weight: str, prior_reviews: float) -> Column:
+    """A stored product's ``mean`` after adding ``prior_reviews`` reviews at the overall mean."""
+    points = F.col(mean) * F.col(weight)
+    overall = products.agg(F.sum(points) / F.sum(weight)).first()[0] or 0.0
+    return (points + prior_reviews * overall) / (F.col(weight) + prior_reviews)
+
+
 def trusted_ratings(reviews: DataFrame, prior_reviews: float = PRIOR_REVIEWS) -> DataFrame:
     """Each product's plain ``avg_score`` and a ``trusted_score`` that one review cannot decide.
 
@@ -26,12 +33,11 @@ def trusted_ratings(reviews: DataFrame, prior_reviews: float = PRIOR_REVIEWS) ->
         F.count("*").alias("review_count"),
         F.avg("score").alias("avg_score"),
         F.sum("weight").alias("review_weight"),
-        F.sum(F.col("weight") * F.col("score")).alias("points"),
+        F.expr("sum(weight * score) / sum(weight) AS trusted_score"),
     )
     sums = materialize(sums, "rating-sums")
-    mean = sums.agg(F.sum("points") / F.sum("review_weight")).first()[0] or 0.0
-    trusted = (F.col("points") + prior_reviews * mean) / (F.col("review_weight") + prior_reviews)
-    return sums.withColumn("trusted_score", trusted).drop("points")
+    smoothed = smoothed_mean(sums, "trusted_score", "review_weight", prior_reviews)
+    return sums.withColumn("trusted_score", smoothed)
 
 
 def rating_shifts(

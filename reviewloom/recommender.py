@@ -134,8 +134,8 @@ class Recommender:
         return materialize(recommend.for_users(model, self.ratings, wanted), "lists"), title_lists
 
     def blended(self, users: DataFrame, blend: hybrid.Blend = hybrid.DEFAULT_BLEND) -> DataFrame:
-        """One list for each known ``user_id``, blended from the model, the titles and ratings."""
-        return hybrid.blend_lists(*self.shortlists(users, blend.depth), self.products, blend)
+        """One list for each ``user_id``, blended from the model, the titles and the ratings."""
+        return hybrid.blend_lists(users, *self.shortlists(users, blend.depth), self.products, blend)
 
     def for_user(self, user_id: object, n: int = LIST_LENGTH) -> DataFrame:
         """The list for a single user, best first."""

@@ -41,6 +41,9 @@ FIELDS = list(FILE_COLUMNS.values())
 PLACE_BITS = 42
 MAX_FILES = 2 ** (63 - PLACE_BITS) - 1
 
+# Sending out the names and headers of this many files is far cheaper than shuffling their lines.
+MAX_BROADCAST_FILES = 1_000_000
+
 _FIELD_AND_COMMA = r'(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+,)'
 
 # Spark's CSV parser fails the job on a line with more fields than this.
@@ -105,8 +108,10 @@ def parse_by_header(
     Short lines are padded with nulls and surplus fields are ignored. Keys among ``missing_keys``
     become null, titles are stripped, and prices and scores are parsed. The rest stays text.
     """
-    headers = [row.header for row in files.select("header").distinct().collect()]
-    layouts = {header: next(csv.reader([header])) for header in sorted(headers or [HEADER])}
+    file_counts = dict(files.groupBy("header").count().collect())
+    layouts = {header: next(csv.reader([header])) for header in sorted(file_counts or [HEADER])}
+    if sum(file_counts.values()) <= MAX_BROADCAST_FILES:
+        files = F.broadcast(files)
 
     def field(name: str) -> Column:
         choices = [
@@ -129,11 +134,11 @@ def read_lenient(
 ) -> DataFrame:
     """Every record, however damaged, with a ``seq`` that orders them by file path and line."""
     lines = read_lines(spark, path)
-    if len(lines.inputFiles()) > MAX_FILES:
-        raise ValueError(f"{path} holds more than {MAX_FILES} files; load it in parts.")
     plain_path = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
     number = F.row_number().over(Window.orderBy(plain_path)).cast("bigint")
-    files = file_headers(lines).withColumn("file_seq", F.shiftleft(number, PLACE_BITS))
+    too_many = F.raise_error(f"{path} holds more than {MAX_FILES} files; load it in parts.")
+    file_seq = F.when(number <= MAX_FILES, F.shiftleft(number, PLACE_BITS)).otherwise(too_many)
+    files = file_headers(lines).withColumn("file_seq", file_seq)
     records = parse_by_header(lines, materialize(files, "files"), missing_keys)
     ordered = records.withColumn("seq", F.col("file_seq") + F.col("line_seq"))
     return ordered.drop(*lines.columns, *files.columns)

@@ -99,7 +99,15 @@ def test_a_blend_favours_agreement_and_good_ratings(spark, kitchen):
     schema = "user_id string, rank int, product_id string"
     by_model = frame(spark, [("u", 1, "p1"), ("u", 2, "p5"), ("u", 3, "p4")], schema)
     by_title = frame(spark, [("u", 1, "p3"), ("u", 2, "p4")], schema)
-    blend = hybrid.Blend(title_weight=1.0, rank_offset=1, prior_reviews=0)
-    blended = hybrid.blend_lists(by_model, by_title, kitchen.products, blend, n=3)
-    expected = [(1, "p3", 1 / 2), (2, "p4", (1 / 4 + 1 / 3) * 3 / 5), (3, "p5", 1 / 3 * 4 / 5)]
-    assert_rows(blended.select(USER_ANSWER[:3]), expected)
+    users = frame(spark, [("u",), ("u",), ("newcomer",), (None,)], "user_id string")
+    blend = hybrid.Blend(title_weight=1.0, rating_weight=0.1, rank_offset=1, prior_reviews=0)
+    blended = hybrid.blend_lists(users, by_model, by_title, kitchen.products, blend, n=2)
+    assert_rows(
+        blended.select("user_id", *USER_ANSWER[:3]),
+        [
+            ("u", 1, "p3", 1 / 2 + 0.1 / 2),
+            ("u", 2, "p4", (1 / 4 + 1 / 3) * 3 / 5),
+            ("newcomer", 1, "p3", 0.1 / 2),
+            ("newcomer", 2, "p5", 0.1 / 3 * 4 / 5),
+        ],
+    )

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import random
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -126,6 +127,14 @@ def test_an_export_replaces_the_last_and_decodes_to_its_lines(spark, dirty_files
     assert ("p1", 2, 1, 3.0, 11.0) in rows_of(ingest.summarise_export(spark, output))
 
 
+def test_any_text_survives_an_export(spark, tmp_path):
+    texts = {"".join(parts) for parts in product(["", *'",\\ \t#é'], repeat=3)}
+    quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
+    path = write_csv(tmp_path / "in" / "a.csv", [f"{text},{text},1,{text},,1," for text in quoted])
+    decoded = ingest.decoded_reviews(ingest.export_reviews(spark, path, str(tmp_path / "export")))
+    assert_rows(decoded.select("product_id", "title", "user_id"), [(t, t, t) for t in texts if t])
+
+
 def test_an_id_with_two_keys_is_reported(spark, dirty_files, tmp_path):
     ingest.export_reviews(spark, dirty_files, str(tmp_path / "export"))
     write_csv(tmp_path / "export_user_mapping" / "stray.csv", ["u9,0"], "userId,userNumericId")
