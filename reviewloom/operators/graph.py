@@ -15,13 +15,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` linked by an edge ``a``, ``b`` a ``label``: one node of its component.
 
     Each pass merges every node into the neighbour with the lowest hash, or leaves it if its own is
-    lower. That removes a constant share of the nodes however long the chains are (Bögeholz, Brand
-    and Todor, 2020), and a hub only ever meets its neighbours in a partial aggregation.
+    lower. In that random order even a long chain takes only logarithmically many passes, and a hub
+    only ever meets its neighbours in a partial aggregation.
     """
     merges, latest_edges = [], LoopState("edges")
     edges = latest_edges.advance(_distinct_edges(edges))
     while not merges or not edges.isEmpty():
-        merged = materialize(_merge_targets(edges, seed=len(merges)), "merges")
+        merged = materialize(_merge_targets(edges), "merges")
         merges.append(merged)
         moved = edges.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
         edges = latest_edges.advance(_distinct_edges(moved.select("new_a", "new_b").toDF("a", "b")))
@@ -82,9 +82,9 @@ def dense_core(reviews: DataFrame, min_reviews: int = CORE_MIN_REVIEWS) -> DataF
     return reviews.select(*PAIR, "score", "user_reviews", "product_reviews")
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame) -> DataFrame:
     """For each ``node``, the ``target`` with the lowest hash among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("key")) for end in ("a", "b")]
+    ends = [F.struct(F.xxhash64(end), F.col(end).alias("key")) for end in ("a", "b")]
     choices = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("end"))
     return choices.groupBy("node").agg(F.min("end")["key"].alias("target"))
 

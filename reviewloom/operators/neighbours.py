@@ -98,7 +98,8 @@ def recommend_from_neighbours(
         .groupBy(*PAIR)
         .agg(F.count("support").alias("offers"), F.sum("support").alias("offered"))
     )
-    total = F.zeroifnull(F.max("offered")) + F.zeroifnull(F.sum(support))
+    # Sums of rounded correlations can lie exactly halfway, so floating-point noise goes first.
+    total = F.round(F.zeroifnull(F.max("offered")) + F.zeroifnull(F.sum(support)), 12)
     scored = (
         lists.exclude_seen(candidates, reviews)
         .join(active_neighbours, "user_id", "left")

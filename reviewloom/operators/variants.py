@@ -20,7 +20,7 @@ from reviewloom.sources.scratch import materialize
 CLOSE_COSINE = 0.9
 
 # More vectors than this with one early term are a crowd, which is first compared with one of them.
-CROWD_SIZE = 100
+CROWD_SIZE = 500
 
 
 def close_pairs(index: TitleIndex, threshold: float = CLOSE_COSINE) -> DataFrame:

@@ -22,7 +22,8 @@ SIMILAR_USERS_SQL = f"""{WITH_CATALOGUE},
 NEIGHBOUR_RECOMMENDATIONS_SQL = f"""{WITH_CATALOGUE},
     scored AS (
         SELECT alike.user_id, product_id, count(*) AS neighbours,
-               round(sum(correlation * score / 5), 6) AS recommendation_score
+               round(sum(correlation * score / 5)::DECIMAL(18, 12), 6)::DOUBLE
+                   AS recommendation_score
         FROM ({SIMILAR_USERS_SQL}) alike JOIN prepared ON prepared.user_id = neighbour_id
         GROUP BY ALL)
     SELECT user_id, {USER_RANK_SQL} AS rank, product_id, neighbours, recommendation_score
