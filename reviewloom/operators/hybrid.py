@@ -23,8 +23,8 @@ class Blend:
     """How the signals are weighed.
 
     A product earns ``weight / (rank_offset + rank)`` from each list that holds it: the model's and
-    the titles', both ``depth`` long, and that of the best-rated products, which mainly serves users
-    who have no other. The sum is multiplied by the product's smoothed rating over five stars.
+    the titles', both ``depth`` long, or that of the best-rated products for a user to whom the
+    model offers nothing. The sum is multiplied by the product's smoothed rating over five stars.
     """
 
     model_weight: float = 1.0
@@ -50,8 +50,8 @@ def blend_lists(
     rating = smoothed_mean(products, "avg_score", "review_count", blend.prior_reviews)
     rated = products.select("product_id", rating.alias("smoothed_rating"), "review_count")
     order = [rounded_score(F.col("smoothed_rating")).desc(), "product_id"]
-    everyone = users.select("user_id").dropna().distinct()
-    rating_lists = join_leading(everyone, F.lit(n), leading_rows(rated, order, n))
+    unserved = users.select("user_id").dropna().distinct().join(model_lists, "user_id", "left_anti")
+    rating_lists = join_leading(unserved, F.lit(n), leading_rows(rated, order, n))
 
     signals = {
         "model_rank": (model_lists, blend.model_weight),

@@ -63,8 +63,12 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     If Spark finds the wanted keys few enough to broadcast, ``rows`` are only scanned. Narrowing a
     large table like this spares it the shuffle of an outer or anti join from a small batch.
     """
-    distinct = wanted.select(packed_key(keys)).distinct().select("packed.*")
-    return rows.join(distinct, list(keys), "left_semi")
+    return rows.join(distinct_keys(wanted, keys), list(keys), "left_semi")
+
+
+def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct ``keys``, for use just before or after a join on them; see ``packed_key``."""
+    return rows.select(packed_key(keys)).distinct().select("packed.*")
 
 
 def packed_key(keys: Sequence[str]) -> Column:

@@ -9,7 +9,7 @@ from reviewloom.functions.parsing import fold_key, is_missing_key
 from reviewloom.operators.catalogue import PRODUCT_DETAILS, top_rated
 from reviewloom.operators.cleaning import is_valid, parse_numbers
 from reviewloom.operators.ids import by_entity
-from reviewloom.operators.joins import matching
+from reviewloom.operators.joins import distinct_keys, matching
 from reviewloom.operators.lists import LIST_LENGTH
 from reviewloom.operators.numbering import join_leading, number_within, top_per_group
 from reviewloom.operators.statistics import entity_activity
@@ -110,7 +110,9 @@ class Requests:
         return top_rated(self.products, self.longest).select("rank", "product_id")
 
     def _keys(self, rows: DataFrame) -> DataFrame:
-        return rows.select(F.col(self.key).alias("key")).distinct()
+        """The requested keys that occur in ``rows``, which may be far more than the requests."""
+        keys = rows.select(F.col(self.key).alias("key"))
+        return distinct_keys(keys.join(self.questions, "key", "left_semi"), ["key"])
 
 
 def stack_requests(user_requests: DataFrame, product_requests: DataFrame) -> DataFrame:

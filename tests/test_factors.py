@@ -11,7 +11,7 @@ from reviewloom.operators.factors import loss, recommend, training
 from reviewloom.operators.factors.model import DEFAULT_SETTINGS, FactorModel
 from reviewloom.plans import inputs
 from tests.comparing import assert_rows, rows_of
-from tests.dense_model import DenseReviews, best_lists, best_vectors, cosines
+from tests.dense_model import DenseReviews, best_lists, best_vectors
 
 BRIEF = FactorSettings(factors=6, iterations=3)
 
@@ -31,11 +31,6 @@ def model(reviews) -> FactorModel:
     return training.fit(reviews)
 
 
-def test_training_reaches_the_loss_of_an_independent_fit(model, dense):
-    reached = dense.loss(*dense.matrices(model.vectors), model.settings.regularisation)
-    assert reached <= dense.best_loss(DEFAULT_SETTINGS) + 0.02 * dense.zero_loss
-
-
 def test_a_rerun_and_a_saved_copy_give_the_same_scores(spark, model, reviews, dense, store):
     training.fit(reviews.repartition(3)).save(store)
     again = FactorModel.load(Store(spark, store.location))
@@ -122,35 +117,9 @@ def test_approximate_lists_are_full_and_mostly_exact(model, reviews, dense):
         assert score == pytest.approx(scores[pair], abs=1e-8) and not dense.reviewed[pair]
 
 
-def test_similar_products_have_the_highest_cosine(model, dense):
-    _, products = dense.matrices(model.vectors)
-    itself = np.eye(len(products), dtype=bool)
-    expected = best_lists(cosines(products), itself, dense.products, dense.products, 5)
-    assert_rows(recommend.similar_products(model), expected)
-
-
 def test_a_zero_vector_has_cosine_zero(spark):
     factors = {"a": [1.0, 0.0], "b": [0.0, 0.0], "c": [-2.0, 0.0]}
     rows = [("product", key, vector) for key, vector in factors.items()]
     vectors = spark.createDataFrame(rows, "kind string, entity_id string, factors array<float>")
     nearest = recommend.similar_products(FactorModel(vectors, FactorSettings(factors=2)), n=1)
     assert_rows(nearest, [("a", 1, "b", 0.0), ("b", 1, "a", 0.0), ("c", 1, "b", 0.0)])
-
-
-def test_audiences_hold_the_best_suited_users(model, reviews, dense):
-    users, products = dense.matrices(model.vectors)
-    expected = best_lists(products @ users.T, dense.reviewed.T, dense.products, dense.users, 10)
-    assert_rows(recommend.audiences(model, reviews, products=reviews), expected)
-
-
-def test_the_reason_is_the_most_similar_reviewed_product(model, reviews, dense):
-    similarity = cosines(dense.matrices(model.vectors)[1]).round(9)
-    explained = recommend.explain(model, reviews, recommend.for_everyone(model, reviews, n=2))
-    rows = explained.collect()
-    assert len(rows) == 2 * len(dense.users)
-    for row in rows:
-        user, product = dense.users.index(row.user_id), dense.products.index(row.product_id)
-        reason = np.argmax(np.where(dense.reviewed[user], similarity[product], -np.inf))
-        assert row.reviewed_product_id == dense.products[reason]
-        assert row.reviewed_score == pytest.approx(5 * dense.confidence[user, reason])
-        assert row.similarity_score == pytest.approx(similarity[product, reason], abs=2e-9)

@@ -105,7 +105,7 @@ def test_a_blend_favours_agreement_and_good_ratings(spark, kitchen):
     assert_rows(
         blended.select("user_id", *USER_ANSWER[:3]),
         [
-            ("u", 1, "p3", 1 / 2 + 0.1 / 2),
+            ("u", 1, "p3", 1 / 2),
             ("u", 2, "p4", (1 / 4 + 1 / 3) * 3 / 5),
             ("newcomer", 1, "p3", 0.1 / 2),
             ("newcomer", 2, "p5", 0.1 / 3 * 4 / 5),

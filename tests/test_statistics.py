@@ -12,17 +12,25 @@ from tests.comparing import assert_rows, rows_of, run_sql
 from tests.samples import frame
 
 
-def test_estimated_counts_are_within_five_percent(spark, medium_dir, empty_dir):
-    (exact,) = run_sql(DATASET_SUMMARY_SQL, medium_dir)[1]
-    valid_rows, *estimates = reporting.approx_dataset_summary(spark, medium_dir).first()
-    assert valid_rows == inputs.valid_reviews(spark, medium_dir).count()
+@pytest.fixture(params=["medium_dir", "odd_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_estimated_counts_are_within_five_percent(spark, data_dir):
+    (exact,) = run_sql(DATASET_SUMMARY_SQL, data_dir)[1]
+    valid_rows, *estimates = reporting.approx_dataset_summary(spark, data_dir).first()
+    assert valid_rows == inputs.valid_reviews(spark, data_dir).count()
     assert estimates == pytest.approx(exact, rel=0.05)
+
+
+def test_without_reviews_every_estimate_is_zero(spark, empty_dir):
     assert reporting.approx_dataset_summary(spark, empty_dir).collect() == [(0, 0, 0, 0)]
 
 
-def test_estimated_percentiles_are_within_a_thousandth_in_rank(spark, medium_dir):
-    reviews = inputs.prepared_reviews(spark, medium_dir).select("score", "price").toPandas()
-    rows = reporting.approx_price_quantiles(spark, medium_dir).collect()
+def test_estimated_percentiles_are_within_a_thousandth_in_rank(spark, data_dir):
+    reviews = inputs.prepared_reviews(spark, data_dir).select("score", "price").toPandas()
+    rows = reporting.approx_price_quantiles(spark, data_dir).collect()
     assert len(rows) == 6 * len(sketches.PERCENTILES)
     for stars, pct, count, price in rows:
         prices = reviews.price[np.floor(reviews.score) == stars] if stars else reviews.price
@@ -31,14 +39,14 @@ def test_estimated_percentiles_are_within_a_thousandth_in_rank(spark, medium_dir
         assert (prices <= price).sum() >= (pct / 100 - 0.001) * count - 1
 
 
-@pytest.mark.usefixtures("any_limits")
-def test_approximate_title_lists_hold_nine_in_ten_true_neighbours(spark, medium_dir):
-    pairs = run_sql(f"{with_title_index()} FROM cosines", medium_dir)[1]
+@pytest.mark.usefixtures("tight_limits")
+def test_approximate_title_lists_hold_nine_in_ten_true_neighbours(spark, data_dir):
+    pairs = run_sql(f"{with_title_index()} FROM cosines", data_dir)[1]
     cosines = {(query, product): cosine for query, product, cosine in pairs if query != product}
-    exact = run_sql(SIMILAR_CATALOGUE_SQL, medium_dir)[1]
+    exact = run_sql(SIMILAR_CATALOGUE_SQL, data_dir)[1]
     last_scores = {query: score for query, rank, _, score in exact if rank == 5}
 
-    found = rows_of(similarity.approx_similar_products(spark, medium_dir))
+    found = rows_of(similarity.approx_similar_products(spark, data_dir))
     assert all(abs(score - cosines[query, product]) < 2e-9 for query, _, product, score in found)
     good = sum(score >= last_scores[query] for query, _, _, score in found)
     assert good >= 0.9 * sum(score > 0 for *_, score in exact)

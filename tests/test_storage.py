@@ -98,3 +98,13 @@ def test_a_feed_that_is_stopped_and_repeated_counts_once(spark, odd_dir, tmp_pat
         assert_matches_sql(job(spark, odd_dir, store.location), sql, odd_dir)
     vocabularies = (Store(spark, store.location, version).read("vocabulary") for version in (2, 5))
     assert len({tuple(rows_of(vocabulary)) for vocabulary in vocabularies}) == 1
+
+
+def test_refreshed_lists_are_stored_and_a_rerun_changes_none(spark, odd_dir, store):
+    changed = updates.refresh_similar_products(spark, odd_dir, store.location)
+    assert updates.refresh_similar_products(spark, odd_dir, store.location).isEmpty()
+    old, new = (
+        dict(Store(spark, store.location, version).read("similar_lists").collect())
+        for version in (1, 3)
+    )
+    assert new == old | dict(changed.select("product_id", "new_list").collect()) != old
