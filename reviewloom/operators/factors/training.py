@@ -27,10 +27,8 @@ from reviewloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# MLlib's result depends on its number of blocks, which therefore follows from the data alone. Each
-# of its tasks keeps a buffer for every pair of blocks, so there cannot be very many.
+# Each of MLlib's tasks keeps a buffer for every pair of blocks, so there cannot be very many.
 MLLIB_REVIEWS_PER_BLOCK = 500_000
-MIN_MLLIB_BLOCKS = 8
 MAX_MLLIB_BLOCKS = 1_000
 
 ITERATIONS_PER_CHECKPOINT = 5
@@ -44,7 +42,7 @@ class Trainer:
         self._keys = number_rows(entity_activity(reviews), ENTITY, "idx")
         sizes = self._keys.agg(F.sum("review_count") / 2, F.max("review_count")).first()
         total, self._busiest = (size or 0 for size in sizes)
-        self._blocks = max(math.ceil(total / MLLIB_REVIEWS_PER_BLOCK), MIN_MLLIB_BLOCKS)
+        self._blocks = _mllib_blocks(total)
 
     def fit(self, settings: FactorSettings) -> FactorModel:
         """A model with a vector for every user and product; none of either without reviews."""
@@ -138,6 +136,14 @@ def fold_in(model: FactorModel, reviews: DataFrame, kind: str = "user") -> DataF
         return materialize(refitted.select(VECTOR_COLUMNS), "folded-in")
 
 
+def _mllib_blocks(reviews: float) -> int:
+    """MLlib's result depends on its number of blocks, so that follows from the data, not the cores.
+
+    Small inputs are spread over up to eight blocks of a few thousand reviews.
+    """
+    return max(math.ceil(reviews / MLLIB_REVIEWS_PER_BLOCK), min(math.ceil(reviews / 5_000), 8))
+
+
 def _fit_in_blocks(
     reviews: DataFrame, settings: FactorSettings, start: FactorModel | None
 ) -> FactorModel:
