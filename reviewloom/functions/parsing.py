@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reviewloom.functions.text import lower_case
+
 # The spellings of "no value" that spreadsheets and dataframe tools leave in a key column.
 MISSING_KEY_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -60,7 +62,7 @@ def normalize_title(title: Column) -> Column:
 
 def fold_key(key: Column) -> Column:
     """A key without its case and outer white space, which typing tends to get wrong."""
-    return F.lower(F.btrim(key, F.lit(WHITE_SPACE)))
+    return lower_case(F.btrim(key, F.lit(WHITE_SPACE)))
 
 
 def computed_once(*columns: Column) -> Column:

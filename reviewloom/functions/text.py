@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 
+def lower_case(text: Column) -> Column:
+    """Lower-case by Unicode rules. Without the collation, the JVM's locale would have a say."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def words(title: Column) -> Column:
     """The lower-cased words of a title, in order and with repeats."""
-    return F.regexp_extract_all(F.lower(title), F.lit(WORD_PATTERN), 0)
+    return F.regexp_extract_all(lower_case(title), F.lit(WORD_PATTERN), 0)

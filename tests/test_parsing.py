@@ -70,6 +70,16 @@ def test_words_are_runs_of_letters_numbers_and_underscores(spark):
     assert evaluate(spark, text.words, cases) == cases
 
 
+def test_words_do_not_depend_on_the_locale(spark):
+    locales, cases = spark._jvm.java.util.Locale, {"IRON CAFÉ": ["iron", "café"]}
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        assert evaluate(spark, text.words, cases) == cases
+    finally:
+        locales.setDefault(usual)
+
+
 def test_months_are_in_utc(spark):
     cases = {1: "1970-01", 1_704_067_199: "2023-12", 1_704_067_200: "2024-01"}
     cases |= dict.fromkeys([None, 0, -1, times.END_OF_PLAUSIBLE_TIME, 2**63 - 1], "undated")
