@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewloom.kernels.components import label_nodes
 from reviewloom.operators.cleaning import PAIR
 from reviewloom.operators.ids import ENTITY, KINDS, OTHER_KIND, of_kind
 from reviewloom.operators.statistics import entity_activity
@@ -10,6 +11,9 @@ from reviewloom.sources.scratch import LoopState, materialize
 
 CORE_MIN_REVIEWS = 5
 
+# Contraction goes on until no more edges than this are left; one task then joins those up.
+MAX_RESIDUAL_EDGES = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` linked by an edge ``a``, ``b`` a ``label``: one node of its component.
@@ -20,13 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges, latest_edges = [], LoopState("edges")
     edges = latest_edges.advance(_distinct_edges(edges))
-    while not merges or not edges.isEmpty():
+    while not merges or latest_edges.count > MAX_RESIDUAL_EDGES:
         merged = materialize(_merge_targets(edges), "merges")
         merges.append(merged)
         moved = edges.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
         edges = latest_edges.advance(_distinct_edges(moved.select("new_a", "new_b").toDF("a", "b")))
 
-    labels = merges.pop().toDF("node", "label")
+    schema = edges.toDF("node", "label").schema
+    labels = edges.groupBy(F.lit(True)).applyInArrow(label_nodes, schema)
     for merged in reversed(merges):
         found = merged.join(labels.toDF("target", "label"), "target", "left")
         labels = found.select("node", F.coalesce("label", "target").alias("label"))

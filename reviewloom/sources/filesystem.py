@@ -1,6 +1,8 @@
 """The few file operations that readers and writers lack, on any Hadoop-compatible file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether a location is a single file."""
     file_system, path = _resolve(spark, location)
@@ -41,14 +49,24 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Make a small file appear with its whole content at once. Fails if it exists."""
+    with drafted(spark, location) as draft:
+        file_system, path = _resolve(spark, draft)
+        stream = file_system.create(path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+
+@contextmanager
+def drafted(spark: SparkSession, location: str) -> Iterator[str]:
+    """A temporary name to write to. It becomes ``location``, which must be new, on success."""
     file_system, path = _resolve(spark, location)
-    _, draft = _resolve(spark, f"{location}.{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if file_system.exists(path) or not file_system.rename(draft, path):
+    if file_system.exists(path):
+        raise FileExistsError(location)
+    draft = f"{location}.{uuid.uuid4().hex}.draft"
+    yield draft
+    if file_system.exists(path) or not file_system.rename(_resolve(spark, draft)[1], path):
         raise FileExistsError(location)
 
 

@@ -5,8 +5,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from reviewloom.sources.filesystem import TemporaryFolder
 
@@ -22,9 +24,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reviewloom-"))
+    own = TemporaryFolder(spark, Path(tempfile.gettempdir()).as_uri(), "reviewloom")
+    context.setCheckpointDir(own.location)
     return context.getCheckpointDir()
 
 
@@ -60,6 +63,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_and_reopen(rows, scratch_path(rows.sparkSession, label))
 
 
+def materialize_measured(rows: DataFrame, label: str, **figures: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, with the named aggregates of ``rows`` taken while they are written."""
+    observation = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return materialize(rows.observe(observation, *named), label), observation.get
+
+
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """``materialize``, with the number of rows, which costs no further job."""
+    stored, figures = materialize_measured(rows, label, count=F.count("*"))
+    return stored, figures["count"]
+
+
 def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet folder and return a scan of it."""
     rows.write.parquet(path)
@@ -72,12 +88,15 @@ class LoopState:
     def __init__(self, label: str):
         self._label = label
         self._folder: TemporaryFolder | None = None
+        self.count = 0
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        """Materialize the next state. The previous one cannot be read afterwards."""
-        spark, previous = rows.sparkSession, self._folder
+        """Materialize and ``count`` the next state. The previous one cannot be read afterwards."""
+        spark, previous, observation = rows.sparkSession, self._folder, Observation()
         self._folder = TemporaryFolder(spark, _current_folder(spark).location, self._label)
-        stored = write_and_reopen(rows, f"{self._folder.location}/rows")
+        counted = rows.observe(observation, F.count("*").alias("count"))
+        stored = write_and_reopen(counted, f"{self._folder.location}/rows")
+        self.count = observation.get["count"]
         if previous:
             previous.remove()
         return stored

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from reviewloom import Store, session_builder
-from reviewloom.operators import correlation, joins, numbering, title_search, variants
+from reviewloom.operators import correlation, graph, joins, numbering, title_search, variants
 from reviewloom.operators.factors import blocks
 from reviewloom.operators.search import approximate, cosine, inner_product, sparse, tiles
 from tests import samples
@@ -65,6 +65,7 @@ def tight_limits(monkeypatch):
         blocks: {"MAX_REVIEWS_PER_BLOCK": 150, "MAX_REVIEWS_PER_KEY": 20},
         correlation: {"MAX_GATHERED_LENGTH": 5},
         cosine: {"MAX_UNSHARDED_WEIGHTS": 0, "ITEMS_PER_PIVOT": 6},
+        graph: {"MAX_RESIDUAL_EDGES": 2},
         inner_product: {"MAX_UNSHARDED_ITEMS": 0, "SHORTLIST_SIZE": 8, "LOWEST_KEYS": 4},
         joins: {"ROWS_PER_PIECE": 7, "MAX_BUSY_KEYS": 4},
         numbering: {"MAX_MERGED_ROWS": 6, "ROWS_PER_RUN": 3},
