@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import batched, groupby
-from operator import itemgetter
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -26,6 +27,12 @@ MIN_TEMPLATE_PAGES = 3
 # A block's claim to be the article grows by this factor if it is marked as one or has the headline.
 MARKED_FACTOR = 4
 
+# A headline leads into a block if no more characters than this lie between them.
+MAX_LEAD_IN = 300
+
+# The block around the headline and the article's core is the article if the core is this much of it.
+MIN_CORE_SHARE = 0.6
+
 
 def shape_patterns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce pages to one pattern for each ``host`` and ``shape``."""
@@ -78,41 +85,66 @@ def read_article(page: str, wrapper: Pattern | None) -> str:
     pattern = pattern_of(parse(page), reading=True)
     if wrapper is not None:
         pattern = generalise(wrapper, pattern)
-    claims: list[tuple[float, int, Pattern]] = []
-    _survey(pattern, _varying_chars(pattern), claims)
-    article = max(claims, key=itemgetter(0, 1))[2]
-    runs = _article_runs(article, 2 * _varying_chars(article) > _chars(article))
+    blocks = _Survey(pattern).article()
+    varies = 2 * _prose(blocks[-1]) > sum(map(_mean_chars, _own_parts(blocks[-1])))
+    runs = (run for block in blocks for run in _article_runs(block, varies))
     return "\n".join(text for _, text in sorted(runs))
 
 
-def _survey(block: Pattern, total: float, claims: list) -> tuple[float, bool]:
-    """Add the claims of the containers in ``block`` that this page has.
-
-    A claim is the container's own prose on all pages of the site, with half of that one container
-    further down. Returns that prose, and whether the headline is in the block.
-    """
-    prose, has_headline, has_article = 0.0, block.tag == "h1", False
-    for child in block.children:
-        if child.chars:
-            prose += _weight(child)
-        elif not child.is_furniture or _frames_article(child, total):
-            own, own_headline = _survey(child, total, claims)
-            prose += own / 2 if child.tag in CONTAINERS else own
-            has_headline |= own_headline
-            has_article |= child.tag == "article" and not child.repeated
-    if block.runs is not None and (block.tag in CONTAINERS or block.tag == "body"):
-        marks = (has_headline and not has_article) + (block.tag == "article")
-        per_page = max(block.count / max(block.pages, 1), 1 + 2 * (block.repeated and not block.pages))
-        claims.append((prose * MARKED_FACTOR**marks / per_page**1.1, -len(claims), block))
-    return prose, has_headline
-
-
-def _frames_article(block: Pattern, total: float) -> bool:
-    """Whether a block that is marked as furniture, such as a form, in fact wraps the article."""
-    if block.tag not in ("form", "div", "section", "article", "main"):
-        return False
-    tags = {part.tag for part in block.walk()}
-    return "main" in tags or {"h1", "p"} <= tags and 2 * _varying_chars(block) > total
+class _Claim(NamedTuple):
+    strength: float
+    path: tuple[Pattern, ...]
+    headline: tuple[Pattern, ...]
+
+
+class _Survey:
+    """Weighs each container of a page by the prose that it holds on an average page of the site."""
+
+    def __init__(self, page: Pattern):
+        self._page, self._claims = page, []
+        self._headline, self._since_headline = (), 0.0
+        self._visit((page,))
+
+    def article(self) -> list[Pattern]:
+        """The strongest container, widened to the block that marks it or joined by its headline."""
+        _, path, headline = max(self._claims, key=attrgetter("strength"))
+        if marked := [block for block in path if block.tag == "article"]:
+            return marked[-1:]
+        if not headline or path[-1] in headline:
+            return [path[-1]]
+        around = [block for block in path if block in headline][-1]
+        if around is not self._page and _prose(path[-1]) >= MIN_CORE_SHARE * _prose(around):
+            return [around]
+        return [headline[-1], path[-1]]
+
+    def _visit(self, path: tuple[Pattern, ...]) -> float:
+        """The prose directly in a block, with part of that in its sections and repeated containers."""
+        block, prose = path[-1], 0.0
+        headline = self._headline if self._since_headline <= MAX_LEAD_IN else ()
+        for child in block.children:
+            if child.chars:
+                own = _weight(child) / max(child.pages, 1)
+                prose, self._since_headline = prose + own, self._since_headline + own
+            elif child.tag not in CONTAINERS:
+                prose += 0 if child.is_furniture else self._visit((*path, child))
+            elif child.runs is not None and (not child.is_furniture or self._frames_article(child)):
+                own = self._visit((*path, child))
+                prose += 0.6 * own if child.repeated or child.tag == "section" else 0
+        if block.tag == "h1" and _prose(block) >= 1:
+            self._headline, self._since_headline = path, 0.0
+        if block.tag in CONTAINERS or block is self._page:
+            headline = self._headline if block in self._headline else headline
+            marks = bool(headline) + any(own.tag in ("article", "main") for own in path)
+            strength = prose * MARKED_FACTOR**marks * (0.5 if block.repeated else 1)
+            self._claims.append(_Claim(strength, path, headline))
+        return prose
+
+    def _frames_article(self, block: Pattern) -> bool:
+        """Whether a block that is marked as furniture, such as a form, in fact wraps the article."""
+        if block.tag not in ("form", "div", "section", "article", "main"):
+            return False
+        tags = {part.tag for part in _own_parts(block)}
+        return "main" in tags or {"h1", "p"} <= tags and 2 * _prose(block) > _prose(self._page)
 
 
 def _article_runs(block: Pattern, varies: bool) -> Iterator[tuple[int, str]]:
@@ -142,9 +174,19 @@ def _weight(text: Pattern) -> float:
     return (text.chars - text.link_chars) * (0.001 if is_same else 1.0)
 
 
-def _varying_chars(block: Pattern) -> float:
-    return sum(_weight(part) for part in block.walk() if part.chars)
+def _mean_chars(part: Pattern) -> float:
+    return part.chars / max(part.pages, 1)
+
+
+def _prose(block: Pattern) -> float:
+    """The mean weight, over the site, of all the texts that this page has in a block."""
+    return sum(_weight(part) / max(part.pages, 1) for part in _own_parts(block) if part.chars)
 
 
-def _chars(block: Pattern) -> int:
-    return sum(part.chars for part in block.walk())
+def _own_parts(block: Pattern) -> Iterator[Pattern]:
+    """A block and all below it, as far as the page being read has them."""
+    pending = [block]
+    while pending:
+        if (part := pending.pop()).runs is not None:
+            yield part
+            pending += part.children
