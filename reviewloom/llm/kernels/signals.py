@@ -1,6 +1,7 @@
 """Surface statistics that tell prose from junk in any language."""
 
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ SENTENCE_ENDS = (".", "?", "!", '"', "”", "。")
 SHORT_WORD = 3
 LONG_WORD = 20
 
+# Repeats are counted within stretches of so many words, or every long text would seem repetitive.
+STRETCH_WORDS = 50
+
 SIGNALS = (
     "capital_share",
     "digit_share",
@@ -85,4 +89,5 @@ def _repetition(text: str) -> tuple[float, float, float]:
     length = sum(map(len, lines))
     unfinished = sum(len(line) for line in lines if not line.endswith(SENTENCE_ENDS))
     distinct = sum(map(len, set(lines)))
-    return 1 - len(set(words)) / len(words), 1 - distinct / length, unfinished / length
+    fresh_words = sum(map(len, map(set, batched(words, STRETCH_WORDS))))
+    return 1 - fresh_words / len(words), 1 - distinct / length, unfinished / length

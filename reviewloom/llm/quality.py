@@ -5,7 +5,6 @@ other documents under the same path, shrunk toward their host, which is shrunk t
 How strongly is estimated from the corpus: the more sites differ, the less they are shrunk.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,18 +89,19 @@ def score_quality(
     evidence counts once. ``quality`` combines that evidence with ``path_quality`` by Bayes' rule.
     Rows carry ``doc_id`` and the ``document_key``.
 
-    A text that is null or has no words has quality 0. A null host or path is a site like any other,
-    and null ids are passed on. A quality of exactly ``min_quality`` is kept. Each repeated row
-    counts and is returned. Other columns are ignored, and no rows give none.
+    A text that is null or has no words has quality 0, no ``text_quality`` and no say in its site. A
+    null host or path is a site like any other, and null ids are passed on. A quality of exactly
+    ``min_quality`` is kept. Each repeated row counts and is returned. Other columns are ignored,
+    and no rows give none.
     """
     site = F.struct(_as_text(host).alias("host"), _as_text(path).alias("path")).alias("site")
     signals = _with_signals(docs.select(document_key(), site, text_or_empty()))
     has_words = F.col("signals")[SIGNALS.index("brevity")] < 1
-    log_odds = F.when(has_words, model.log_odds(F.col("signals"))).otherwise(-math.inf)
+    log_odds = F.when(has_words, model.log_odds(F.col("signals")))
     scored = materialize(signals.select("key", "site", log_odds.alias("log_odds")), "text-scores")
     scored = scored.withColumn("text_quality", _logistic(F.col("log_odds")))
 
-    sites, mean, host_strength, path_strength = _site_statistics(scored)
+    sites, mean, host_strength, path_strength = _site_statistics(scored.dropna(subset="log_odds"))
 
     def posterior(prior: Column, strength: float, total: str, count: str) -> Column:
         others = F.col(total) - F.col("text_quality")
@@ -110,8 +110,8 @@ def score_quality(
     host_quality = posterior(F.lit(mean), host_strength, "host_total", "host_rows")
     path_quality = posterior(host_quality, path_strength, "total", "n_rows")
     evidence = F.col("log_odds") - _logit(F.lit(model.base_rate))
-    quality = F.round(_logistic(evidence + _logit(path_quality)), 9)
-    return sites.attach(scored).select(
+    quality = F.zeroifnull(F.round(_logistic(evidence + _logit(path_quality)), 9))
+    return sites.attach(scored, "left").select(
         "key.doc_id",
         F.round("text_quality", 9).alias("text_quality"),
         F.round(host_quality, 9).alias("host_quality"),
@@ -135,9 +135,8 @@ def _site_statistics(scored: DataFrame) -> tuple[Groups, float, float, float]:
     # Decimal sums do not depend on the order of the rows.
     exact_sum = F.sum(F.col("text_quality").cast("decimal(18, 12)"))
     paths = scored.groupBy("site").agg(F.count("*").alias("n_rows"), exact_sum.alias("total"))
-    paths, corpus = materialize_measured(
-        paths, "paths", mean=(F.sum("total").cast("double") / F.sum("n_rows")), paths=F.count("*")
-    )
+    overall = F.sum("total").cast("double") / F.sum("n_rows")
+    paths, corpus = materialize_measured(paths, "paths", mean=overall)
     hosts = paths.groupBy(F.struct("site.host").alias("host")).agg(
         F.count("*").alias("n_rows"),
         F.sum("n_rows").alias("host_rows"),
