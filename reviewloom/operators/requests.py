@@ -13,7 +13,7 @@ from reviewloom.operators.joins import distinct_keys, matching
 from reviewloom.operators.lists import LIST_LENGTH
 from reviewloom.operators.numbering import join_leading, number_within, top_per_group
 from reviewloom.operators.statistics import entity_activity
-from reviewloom.sources.scratch import materialize
+from reviewloom.sources.scratch import materialize, materialize_measured
 
 BACKFILL_SCORE = 0.5
 
@@ -44,8 +44,9 @@ class Requests:
             "request_id", F.col(self.key).cast("string").alias("key"), n.cast("int").alias("n")
         )
         self._calls = calls.where("n >= 1")
-        self.questions = materialize(self._calls.select("key", "n").distinct(), "questions")
-        self.longest: int = self.questions.agg(F.max("n")).first()[0] or 0
+        questions = self._calls.select("key", "n").distinct()
+        self.questions, figures = materialize_measured(questions, "questions", longest=F.max("n"))
+        self.longest: int = figures["longest"] or 0
 
     @property
     def wanted(self) -> DataFrame:

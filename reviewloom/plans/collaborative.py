@@ -22,30 +22,30 @@ from reviewloom.sources.tables import read_table
 
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user who asks, the ten users who rate the same products most alike."""
-    reviews = inputs.recommender(spark, data_dir).ratings
+    reviews = inputs.ratings(spark, data_dir)
     return neighbours.similar_users(reviews, read_table(spark, data_dir, "user_requests"))
 
 
 def neighbour_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user who asks, what their most similar users liked."""
-    reviews = inputs.recommender(spark, data_dir).ratings
+    reviews = inputs.ratings(spark, data_dir)
     similar = neighbours.similar_users(reviews, read_table(spark, data_dir, "user_requests"))
     return neighbours.recommend_from_neighbours(reviews, similar)
 
 
 def co_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every product, the five most often reviewed and liked by the same users."""
-    return co_reviews.co_reviewed(inputs.recommender(spark, data_dir).ratings)
+    return co_reviews.co_reviewed(inputs.ratings(spark, data_dir))
 
 
 def review_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The islands of users and products that no review links to each other."""
-    return graph.review_components(inputs.recommender(spark, data_dir).ratings)
+    return graph.review_components(inputs.ratings(spark, data_dir))
 
 
 def review_dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews among which every user and product has at least five."""
-    return graph.dense_core(inputs.recommender(spark, data_dir).ratings)
+    return graph.dense_core(inputs.ratings(spark, data_dir))
 
 
 def evaluate_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:

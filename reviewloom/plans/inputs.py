@@ -8,8 +8,8 @@ uses a scratch folder without it.
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom.operators import catalogue, cleaning
-from reviewloom.recommender import Recommender
-from reviewloom.sources.scratch import scratch_path
+from reviewloom.recommender import RATING_COLUMNS, Recommender
+from reviewloom.sources.scratch import materialize, scratch_path
 from reviewloom.sources.store import Store
 from reviewloom.sources.tables import read_table
 
@@ -24,6 +24,11 @@ def prepared_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.prepare_reviews(read_table(spark, data_dir, "reviews"))
 
 
+def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared reviews without their text, stored for jobs that read them again and again."""
+    return materialize(prepared_reviews(spark, data_dir).select(RATING_COLUMNS), "ratings")
+
+
 def products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue, as a plan for jobs that read it once."""
     valid = valid_reviews(spark, data_dir)

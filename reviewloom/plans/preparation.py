@@ -32,7 +32,7 @@ def product_id_mapping(spark: SparkSession, data_dir: str, output: str | None =
 
 def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews as a sparse matrix of confidences between numbered users and products."""
-    return ids.interaction_matrix(inputs.recommender(spark, data_dir).ratings)
+    return ids.interaction_matrix(inputs.ratings(spark, data_dir))
 
 
 def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:

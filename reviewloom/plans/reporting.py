@@ -112,7 +112,7 @@ def price_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_rating_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price-against-rating chart reduced to a grid."""
-    reviews = inputs.recommender(spark, data_dir).ratings
+    reviews = inputs.ratings(spark, data_dir)
     distribution = prices.PriceDistribution(reviews)
     return prices.price_rating_grid(catalogue.product_figures(reviews), distribution)
 
@@ -134,7 +134,7 @@ def trusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the feed rates each known product better or worse than its history, beyond chance."""
-    reviews = inputs.recommender(spark, data_dir).ratings
+    reviews = inputs.ratings(spark, data_dir)
     arrivals = cleaning.new_reviews(read_table(spark, data_dir, "review_feed"), reviews)
     return ratings.rating_shifts(reviews, arrivals)
 

@@ -43,8 +43,9 @@ def task_count(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     """Run independent steps that each start Spark jobs at the same time; return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        in_job_group = inheritable_thread_target(spark)
-        futures = [pool.submit(copy_context().run, in_job_group(step)) for step in steps]
+        # Each step gets its own copy of the caller's job group and other local properties.
+        inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+        futures = [pool.submit(copy_context().run, step) for step in inheriting]
     return [future.result() for future in futures]
 
 
