@@ -68,11 +68,16 @@ def summarise_export(spark: SparkSession, export_path: str) -> DataFrame:
 
 
 def load_store(
-    store: Store, csv_path: str, parts: Collection[str] = ("products", "ids"), **options
+    store: Store,
+    csv_path: str,
+    parts: Collection[str] = ("products", "ids"),
+    multi_line: bool = False,
+    **options,
 ) -> None:
     """Load CSV files into a store: the prepared reviews in file order, and the given parts."""
     with logged_failure(f"Loading {csv_path} into {store.location}"):
-        valid = review_csv.read_lenient(store.spark, csv_path).where(cleaning.is_valid())
+        records = review_csv.read_lenient(store.spark, csv_path, multi_line=multi_line)
+        valid = records.where(cleaning.is_valid())
         prepared = cleaning.first_per_pair(valid.select(*review_csv.FIELDS, "seq"))
         timed = prepared.withColumn("review_time", parse_integer(F.col("raw_time")))
         review_store.build(store, timed, parts, **options)
@@ -120,8 +125,11 @@ def quarantine(store: Store, lines: DataFrame) -> DataFrame:
 
 
 def reconcile(lines: DataFrame) -> DataFrame:
-    """For each file, count its records by whether the export and the store keep them."""
-    files = materialize(review_csv.file_headers(lines), "files")
+    """For each file, count its records by whether the export and the store keep them.
+
+    Lines that were delivered without any header are taken to have the usual columns.
+    """
+    files = materialize(review_csv.file_headers(lines).fillna(review_csv.HEADER, "header"), "files")
     strict = cleaning.export_verdicts(review_csv.parse_by_position(lines))
     judged = strict.select(*lines.columns, F.col("reason").isNull().alias("exported"))
     verdicts = review_csv.parse_by_header(judged, files).select(

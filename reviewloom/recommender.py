@@ -41,19 +41,21 @@ class Recommender:
 
     @classmethod
     def from_raw(cls, raw: DataFrame, **options) -> "Recommender":
-        """Start from a raw review table, whose ``seq`` decides which review is first."""
+        """Start from a raw review table, which is read right away; ``seq`` orders its reviews."""
         return cls._from_valid(cleaning.valid_reviews(raw), options)
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, path: str, **options) -> "Recommender":
+    def from_csv(
+        cls, spark: SparkSession, path: str, multi_line: bool = False, **options
+    ) -> "Recommender":
         """Start from a review CSV file or a folder of them, which is parsed right away."""
         with logged_failure(f"Loading reviews from {path}"):
-            valid = read_lenient(spark, path).where(cleaning.is_valid())
-            valid = materialize(valid.select(*RATING_COLUMNS, "title"), "valid-reviews")
-        return cls._from_valid(valid, options)
+            records = read_lenient(spark, path, multi_line=multi_line)
+            return cls._from_valid(records.where(cleaning.is_valid()), options)
 
     @classmethod
     def _from_valid(cls, valid: DataFrame, options: dict) -> "Recommender":
+        valid = materialize(valid.select(*RATING_COLUMNS, "title"), "valid-reviews")
         return cls(cleaning.first_per_pair(valid), catalogue.product_titles(valid), **options)
 
     @shared_property

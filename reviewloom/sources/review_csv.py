@@ -2,13 +2,14 @@
 
 Files are scanned as lines, one record each, and every line goes through Spark's CSV parser at full
 width. That keeps large files splittable and a bad line's text at hand, and whether a line counts as
-malformed cannot depend on the columns that a later step happens to select.
+malformed cannot depend on the columns that a later step happens to select. Records that span lines
+are an option of the lenient reader, at the price that one task reads each file.
 """
 
 import csv
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import itemgetter, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,8 +42,15 @@ FIELDS = list(FILE_COLUMNS.values())
 PLACE_BITS = 42
 MAX_FILES = 2 ** (63 - PLACE_BITS) - 1
 
-# Sending out the names and headers of this many files is far cheaper than shuffling their lines.
-MAX_BROADCAST_FILES = 1_000_000
+# Sending out this many bytes of file names and headers is far cheaper than shuffling the lines.
+MAX_BROADCAST_BYTES = 128 * 2**20
+
+# Further columns whose names clash with these, or with each other, get ``EXTRA_PREFIX``.
+_OWN_COLUMNS = (
+    *FIELDS, "seq", "review_time", "file_name", "file_seq", "line_seq", "line_text", "header",
+    "record", "exported", "_price", "_score", "",
+)
+EXTRA_PREFIX = "extra_"
 
 _FIELD_AND_COMMA = r'(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+,)'
 
@@ -50,16 +58,14 @@ _FIELD_AND_COMMA = r'(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+,)'
 _MAX_PARSED_FIELDS = 20_480
 
 
+class HeaderError(ValueError):
+    """A file does not begin with a header that names all the needed columns."""
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file or of all files under a folder: ``file_name, line_seq, line_text``."""
-    # A task reads no more than one split's worth of bytes, so its row counter never reaches the
-    # start of the file's next split. Their sum therefore rises through the file.
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    return spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        (F.col("_metadata.file_block_start") + row_in_task).alias("line_seq"),
-        F.col("value").alias("line_text"),
-    )
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return lines.select(*_place_in_files(), F.col("value").alias("line_text"))
 
 
 def stream_lines(spark: SparkSession, path: str, batch_bytes: int) -> DataFrame:
@@ -91,13 +97,18 @@ def read_strict(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's ``header``, its first line that names the needed columns, or the usual one."""
+    """Each file's ``header``: its first line that is not blank, or the usual one if it has none.
+
+    The header is null if that line names none of the needed columns.
+    """
     text = F.col("line_text")
-    names_all = reduce(and_, (text.rlike(f'(^|,)"?{name}"?(,|$)') for name in NEEDED_COLUMNS))
-    header = F.when(text.contains(NEEDED_COLUMNS[0]) & names_all, text).alias("header")
-    candidates = lines.groupBy("file_name", header).agg(F.min("line_seq").alias("line_seq"))
-    first = F.min_by("header", F.when(F.col("header").isNotNull(), F.col("line_seq")))
-    return candidates.groupBy("file_name").agg(F.coalesce(first, F.lit(HEADER)).alias("header"))
+    mentions = reduce(or_, map(text.contains, NEEDED_COLUMNS))
+    names_one = mentions & text.rlike(f'(^|,)"?({"|".join(NEEDED_COLUMNS)})"?(,|$)')
+    sorts = [(F.trim(text) == "").alias("blank"), F.when(names_one, text).alias("header")]
+    candidates = lines.groupBy("file_name", *sorts).agg(F.min("line_seq").alias("line_seq"))
+    first = F.min(F.struct("blank", "line_seq", "header"))
+    header = F.when(first["blank"], HEADER).otherwise(first["header"])
+    return candidates.groupBy("file_name").agg(header.alias("header"))
 
 
 def parse_by_header(
@@ -108,42 +119,98 @@ def parse_by_header(
     Short lines are padded with nulls and surplus fields are ignored. Keys among ``missing_keys``
     become null, titles are stripped, and prices and scores are parsed. The rest stays text.
     """
-    file_counts = dict(files.groupBy("header").count().collect())
-    layouts = {header: next(csv.reader([header])) for header in sorted(file_counts or [HEADER])}
-    if sum(file_counts.values()) <= MAX_BROADCAST_FILES:
-        files = F.broadcast(files)
-
-    def field(name: str) -> Column:
-        choices = [
-            F.when(F.col("header") == header, F.col(f"record.field_{names.index(name)}"))
-            for header, names in layouts.items()
-            if name in names
-        ]
-        return F.coalesce(*choices, F.lit(None).cast("string")).alias(FILE_COLUMNS.get(name, name))
-
-    named = dict.fromkeys([*FILE_COLUMNS, *(name for names in layouts.values() for name in names)])
-    positions = [f"field_{index}" for index in range(max(map(len, layouts.values())))]
-    lines = lines.join(files, "file_name")
-    records = _records(lines, F.col("header"), positions).select(*lines.columns, *map(field, named))
-    keys = {key: F.when(~is_missing_key(F.col(key), missing_keys), F.col(key)) for key in PAIR}
-    return parse_numbers(records).withColumns({**keys, "title": normalize_title(F.col("title"))})
+    layouts = _Layouts(files)
+    records = _records(layouts.attach(lines), F.col("header"), layouts.positions)
+    return layouts.bind(records, missing_keys)
 
 
 def read_lenient(
-    spark: SparkSession, path: str, missing_keys: Sequence[str] = MISSING_KEY_TOKENS
+    spark: SparkSession,
+    path: str,
+    missing_keys: Sequence[str] = MISSING_KEY_TOKENS,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Every record, however damaged, with a ``seq`` that orders them by file path and line."""
+    """Every record, however damaged, with a ``seq`` that orders them by file path and line.
+
+    Each file's columns are bound by its own header, and a ``HeaderError`` is raised if one lacks a
+    needed column. With ``multi_line``, a line break between quotes belongs to its field. A quote that
+    is never closed then takes in the following lines, and a large file is not split among tasks.
+    """
     lines = read_lines(spark, path)
     plain_path = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
     number = F.row_number().over(Window.orderBy(plain_path)).cast("bigint")
     too_many = F.raise_error(f"{path} holds more than {MAX_FILES} files; load it in parts.")
     file_seq = F.when(number <= MAX_FILES, F.shiftleft(number, PLACE_BITS)).otherwise(too_many)
-    files = file_headers(lines).withColumn("file_seq", file_seq)
-    records = parse_by_header(lines, materialize(files, "files"), missing_keys)
+    files = materialize(file_headers(lines).withColumn("file_seq", file_seq), "files")
+    if multi_line:
+        layouts = _Layouts(files)
+        records = layouts.bind(_multi_line_records(spark, path, layouts), missing_keys)
+    else:
+        records = parse_by_header(lines, files, missing_keys)
     ordered = records.withColumn("seq", F.col("file_seq") + F.col("line_seq"))
     return ordered.drop(*lines.columns, *files.columns)
 
 
+class _Layouts:
+    """The distinct headers of stored ``files``, checked, and how they bind fields to columns."""
+
+    def __init__(self, files: DataFrame):
+        found = files.groupBy("header").agg(F.count("*"), F.min("file_name")).collect()
+        self._names: dict[str, list[str]] = {}
+        for header, _, example in sorted(found, key=itemgetter(2)) or [(HEADER, 0, "")]:
+            self._names[header] = next(csv.reader([header or ""]))
+            if missing := [name for name in NEEDED_COLUMNS if name not in self._names[header]]:
+                raise HeaderError(f"The header of {example} lacks {', '.join(missing)}.")
+        size = sum(count * (len(header) + 2 * len(example)) for header, count, example in found)
+        self._files = F.broadcast(files) if size <= MAX_BROADCAST_BYTES else files
+        self.positions = [f"field_{index}" for index in range(max(map(len, self._names.values())))]
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._files, "file_name")
+
+    def bind(self, records: DataFrame, missing_keys: Sequence[str]) -> DataFrame:
+        """Turn each ``record`` into named columns by the ``header`` beside it."""
+        columns, taken = dict(FILE_COLUMNS), set(_OWN_COLUMNS)
+        for name in (name for names in self._names.values() for name in names):
+            if name not in columns:
+                columns[name] = name
+                while columns[name].lower() in taken:
+                    columns[name] = EXTRA_PREFIX + columns[name]
+                taken.add(columns[name].lower())
+        named = (self.field(name).alias(column) for name, column in columns.items())
+        keys = {key: F.when(~is_missing_key(F.col(key), missing_keys), F.col(key)) for key in PAIR}
+        parsed = parse_numbers(records.select("*", *named).drop("record"))
+        return parsed.withColumns({**keys, "title": normalize_title(F.col("title"))})
+
+    def field(self, name: str) -> Column:
+        choices = [
+            F.when(F.col("header") == header, F.col(f"record.field_{names.index(name)}"))
+            for header, names in self._names.items()
+            if name in names
+        ]
+        return F.coalesce(*choices, F.lit(None).cast("string"))
+
+
+def _place_in_files() -> list[Column]:
+    # A task reads no more than one split's worth of bytes, so its row counter never reaches the
+    # start of the file's next split. Their sum therefore rises through the file.
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    line_seq = F.col("_metadata.file_block_start") + row_in_task
+    return [F.col("_metadata.file_path").alias("file_name"), line_seq.alias("line_seq")]
+
+
+def _multi_line_records(spark: SparkSession, path: str, layouts: _Layouts) -> DataFrame:
+    """Each ``record`` that is neither blank nor a header, however many lines it spans."""
+    schema = ", ".join(f"{name} string" for name in layouts.positions)
+    fields = spark.read.csv(path, schema, escape='"', multiLine=True, recursiveFileLookup=True)
+    is_blank = (F.trim("field_0") == "") & F.coalesce(*layouts.positions[1:]).isNull()
+    records = fields.where(~is_blank.eqNullSafe(True)).select(
+        *_place_in_files(), F.struct(*layouts.positions).alias("record")
+    )
+    differs = (~layouts.field(name).eqNullSafe(name) for name in NEEDED_COLUMNS)
+    return layouts.attach(records).where(reduce(or_, differs))
+
+
 def _records(lines: DataFrame, header: Column, fields: Sequence[str]) -> DataFrame:
     """Add ``record``: the text ``fields``, and ``_unfit`` if the line has more or fewer."""
     text = F.col("line_text")

@@ -93,6 +93,43 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     ]
 
 
+@pytest.mark.usefixtures("tiny_splits")
+def test_only_the_first_line_that_is_not_blank_is_a_header(spark, tmp_path):
+    reordered = "userId,title,price,productId,helpfulness,score,timestamp"
+    lines = [HEADER, *["p,t,1,u,,1,1"] * 40, reordered, *["p,t,1,u,,1,1"] * 40]
+    records = review_csv.read_lenient(spark, write_csv(tmp_path / "a.csv", lines, header=" "))
+    assert rows_of(records, "product_id", "user_id") == [("p", "u")] * 80 + [("userId", "productId")]
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("header", ["productId,price,userId,score", "p,t,1,u,,1,1"])
+def test_a_header_without_a_needed_column_is_refused(spark, tmp_path, header, multi_line):
+    path = write_csv(tmp_path / "lacking.csv", ["p,1,u,1", HEADER], header)
+    with pytest.raises(review_csv.HeaderError, match="lacking.csv lacks.* title"):
+        review_csv.read_lenient(spark, path, multi_line=multi_line)
+
+
+def test_further_columns_with_clashing_names_are_renamed(spark, tmp_path):
+    header = f"{HEADER},user_id,Title,file_name,seq,a.b,A.b"
+    path = write_csv(tmp_path / "a.csv", ["p,t,1,u,,1,1,2,3,4,5,6,7"], header)
+    record = review_csv.read_lenient(spark, path).first().asDict()
+    names = ["extra_user_id", "extra_Title", "extra_file_name", "extra_seq", "a.b", "extra_A.b"]
+    assert [record[name] for name in ("user_id", "title", *names)] == list("ut234567")
+
+
+def test_a_quoted_line_break_belongs_to_its_field_if_asked(spark, tmp_path):
+    lines = ['p1,"Blue\n\n""Mug""",2,u1,,5,1', "", "  ", HEADER, "p2,Pan", ",,,,,,"]
+    write_csv(tmp_path / "a.csv", lines, header=f"\ufeff{HEADER}")
+    write_csv(tmp_path / "b.csv", ['4,u2,3," A,\nB ",p3,surplus'], "score,userId,price,title,productId")
+    records = review_csv.read_lenient(spark, str(tmp_path), multi_line=True).orderBy("seq")
+    assert records.select("product_id", "title", "user_id", "score").collect() == [
+        ("p1", 'Blue\n\n"Mug"', "u1", 5),
+        ("p2", "Pan", None, None),
+        (None, "", None, None),
+        ("p3", "A,\nB", "u2", 4),
+    ]
+
+
 @pytest.mark.usefixtures("tiny_splits")
 def test_records_keep_file_order_however_the_files_are_split(spark, tmp_path):
     names = sorted(["b.csv", "B.csv", "a b.csv", "a!.csv", "a+.csv"])
