@@ -11,6 +11,9 @@ from reviewloom.kernels.arrays import to_lists, to_matrix
 # Allowance for rounded scores and floating-point error in a distance bound.
 DISTANCE_SLACK = 1e-4
 
+# So many vectors are compared with all pivots at a time.
+VECTORS_PER_BATCH = 256
+
 
 def gram_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The Gram matrix of a partition's vectors, as an ``index`` and a ``value`` per element."""
@@ -34,8 +37,10 @@ def cells_in_reach(vectors: pa.Array, floors: pa.Array, pivots: dict[int, np.nda
     sizes = pc.list_value_length(vectors).to_numpy()
     radii = np.sqrt(2 - 2 * np.clip(floors.to_numpy(), -1, 1)) + DISTANCE_SLACK
     owners, cells, foreign = [], [], []
-    for size in np.unique(sizes):
-        rows = np.flatnonzero(sizes == size)
+    batches = sizes.astype(np.int64) * len(sizes) + np.arange(len(sizes)) // VECTORS_PER_BATCH
+    for batch in np.unique(batches):
+        rows = np.flatnonzero(batches == batch)
+        size = sizes[rows[0]]
         centres = pivots.get(size, np.zeros((1, size)))
         closeness = to_matrix(vectors.take(rows)) @ centres.T
         own = closeness.argmax(axis=1)

@@ -20,8 +20,9 @@ from reviewloom.operators.statistics import entity_activity
 from reviewloom.session import side_by_side
 from reviewloom.sources.scratch import materialize
 
-# Longer sequences are never gathered into one row; they are joined by position instead.
-MAX_GATHERED_LENGTH = 500
+# Longer sequences are never gathered into one row. It is rare for two of them to be equally long,
+# and those that are get joined by position.
+MAX_GATHERED_LENGTH = 20_000
 
 _SCORED = ["user_id", "product_id", "recommendation_score"]
 

@@ -11,6 +11,9 @@ from reviewloom.sources.scratch import LoopState, materialize
 
 CORE_MIN_REVIEWS = 5
 
+# The reviews of a dense core in the making are rewritten once only this share of their keys is left.
+REWRITE_SHARE = 0.75
+
 # Contraction goes on until no more edges than this are left; one task then joins those up.
 MAX_RESIDUAL_EDGES = 200_000
 
@@ -64,12 +67,18 @@ def review_components(reviews: DataFrame) -> DataFrame:
 def dense_core(reviews: DataFrame, min_reviews: int = CORE_MIN_REVIEWS) -> DataFrame:
     """The largest subset of stored reviews in which every user and product has ``min_reviews``.
 
-    Thin users and products are removed until none is left. The reviews are never rewritten: a pass
-    looks up those of the keys just removed and lowers the counts of their partners.
+    Thin users and products are removed until none is left. A pass looks up the reviews of the keys
+    just removed and lowers the counts of their partners. The reviews are rewritten without those of
+    the removed keys whenever that has become worth a pass over them.
     """
-    is_thin, latest_counts = F.col("review_count") < min_reviews, LoopState("review-counts")
+    is_thin = F.col("review_count") < min_reviews
+    latest_counts, latest_reviews = LoopState("review-counts"), LoopState("core-reviews")
     counts = latest_counts.advance(entity_activity(reviews))
+    keys_in_reviews = latest_counts.count
     while not (thin := counts.where(is_thin)).isEmpty():
+        if latest_counts.count < REWRITE_SHARE * keys_in_reviews:
+            reviews = latest_reviews.advance(_among(reviews, counts).select(*PAIR, "score"))
+            keys_in_reviews = latest_counts.count
         from_users, from_products = (
             reviews.join(of_kind(thin, kind), f"{kind}_id", "left_semi").select(
                 F.lit(partner).alias("kind"), F.col(f"{partner}_id").alias("entity_id")
@@ -80,7 +89,11 @@ def dense_core(reviews: DataFrame, min_reviews: int = CORE_MIN_REVIEWS) -> DataF
         lowered = (F.col("review_count") - F.zeroifnull("count")).alias("review_count")
         remaining = counts.where(~is_thin).join(lost, ENTITY, "left").select(*ENTITY, lowered)
         counts = latest_counts.advance(remaining)
+    return _among(reviews, counts)
+
 
+def _among(reviews: DataFrame, counts: DataFrame) -> DataFrame:
+    """The reviews whose user and product are both counted, with those counts."""
     for kind in KINDS:
         survivors = of_kind(counts, kind).withColumnRenamed("review_count", f"{kind}_reviews")
         reviews = reviews.join(survivors, f"{kind}_id")

@@ -11,18 +11,14 @@ from reviewloom.sources.scratch import materialize
 
 ROWS_PER_PIECE = 500
 
-# There are never more busy keys than this, so a row can hold a value for each of them.
-MAX_BUSY_KEYS = 1_000
-
 
 def busy_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The most frequent values of ``key``, as far as they have more rows than fit in a piece.
+    """Every value of ``key`` that has more rows than fit in a piece, with that ``degree``.
 
     Callers deal with these without pairing up their rows, and with all others by ``salted_join``.
     """
-    counts = rows.groupBy(key).count().where(F.col("count") > ROWS_PER_PIECE)
-    busiest = counts.orderBy(F.desc("count"), key).limit(MAX_BUSY_KEYS)
-    return materialize(busiest.select(key), "busy-keys")
+    degrees = rows.groupBy(key).agg(F.count("*").alias("degree"))
+    return materialize(degrees.where(F.col("degree") > ROWS_PER_PIECE), "busy-keys")
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

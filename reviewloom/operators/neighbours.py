@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.functions.vectors import fingerprint, rounded_score
+from reviewloom.functions.vectors import rounded_score
 from reviewloom.operators import lists
 from reviewloom.operators.cleaning import MAX_SCORE, PAIR, confidence
 from reviewloom.operators.joins import busy_keys, salted_join
@@ -47,7 +47,7 @@ def similar_users(
     never pairs up all who have reviewed it.
     """
     reviews = _of_comparable_users(reviews, users, busy_keys(reviews, "product_id"), min_shared)
-    popular, ordinary = reviews.where("is_bestseller"), reviews.where("NOT is_bestseller")
+    popular, ordinary = reviews.where("degree IS NOT NULL"), reviews.where("degree IS NULL")
 
     met = _meetings(ordinary.where("asks"), ordinary).where("user_id != neighbour_id")
     possible = F.least("bestsellers", "neighbour_bestsellers").alias("possible")
@@ -57,10 +57,8 @@ def similar_users(
 
     twins = _bestseller_twins(popular.where(F.col("bestsellers") >= min_shared), met, n, min_shared)
     pairs = met.select(_USERS).union(twins).distinct()
-    own_bestsellers = pairs.join(popular, "user_id")
-    looked_up = own_bestsellers.join(_theirs(popular), ["neighbour_id", "product_id"])
     scored = (
-        _combine(met.union(_moments(looked_up)))
+        _combine(met.union(_looked_up(pairs, popular)))
         .where(F.col("shared_products") >= min_shared)
         .withColumn("correlation", _correlation())
         .where("correlation > 0")
@@ -119,14 +117,13 @@ def _of_comparable_users(
 ) -> DataFrame:
     """The reviews of the users who have enough of them, not all with one score, to correlate.
 
-    Each says whether it ``is_bestseller``, how many ``bestsellers`` its user has reviewed, and
-    whether that user ``asks`` for neighbours.
+    Each has its product's ``degree`` if that is a bestseller, and says how many ``bestsellers`` its
+    user has reviewed and whether that user ``asks`` for neighbours.
     """
-    flagged = bestsellers.withColumn("is_bestseller", F.lit(True))
-    marked = reviews.select(*PAIR, "score").join(flagged, "product_id", "left")
+    marked = reviews.select(*PAIR, "score").join(bestsellers, "product_id", "left")
     varies = F.min("score") < F.max("score")
     habits = marked.groupBy("user_id").agg(
-        F.count("is_bestseller").alias("bestsellers"),
+        F.count("degree").alias("bestsellers"),
         ((F.count("*") >= min_shared) & varies).alias("comparable"),
     )
     asking = users.select("user_id").distinct().withColumn("asks", F.lit(True))
@@ -141,22 +138,43 @@ def _bestseller_twins(popular: DataFrame, met: DataFrame, n: int, min_shared: in
     Twins are users who gave the same bestsellers the same scores. They tie as neighbours, except
     for those who have also ``met`` the user elsewhere, so only the lowest few keys count.
     """
-    scores = F.sort_array(F.collect_list(F.struct("product_id", "score")))
-    twins = popular.groupBy("user_id").agg(fingerprint(scores).alias("pattern"))
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "product_id", "score")) for half in (0, 1))
+    twins = popular.groupBy("user_id").agg(F.concat_ws(" ", *halves).alias("pattern"))
     twins = number_within(twins, ["pattern"], ["user_id"], "position")
-    firsts = popular.join(twins.where("position = 1"), "user_id", "left_semi")
+    askers = twins.join(popular.where("asks"), "user_id", "left_semi")
+    alike = _alike_patterns(popular.join(twins.where("position = 1"), "user_id"), askers, min_shared)
     twins = twins.withColumnRenamed("user_id", "neighbour_id")
 
-    alike = _combine(_moments(_meetings(popular.where("asks"), firsts)))
-    alike = alike.where((F.col("shared_products") >= min_shared) & (_correlation() > 0))
     elsewhere = met.join(twins, "neighbour_id").groupBy("user_id", "pattern").count()
-    wanted = alike.join(twins, "neighbour_id").select("user_id", "pattern")
+    wanted = askers.selectExpr("user_id", "pattern AS own").join(alike.toDF("own", "pattern"), "own")
     wanted = wanted.join(elsewhere, ["user_id", "pattern"], "left")
     # One more, since the user may be among the twins.
     pairs = join_first(wanted, n + 1 + F.zeroifnull("count"), twins, ["pattern"])
     return pairs.where("user_id != neighbour_id").select(_USERS)
 
 
+def _alike_patterns(firsts: DataFrame, askers: DataFrame, min_shared: int) -> DataFrame:
+    """The patterns of the ``askers``, each with every pattern that it correlates with.
+
+    Two patterns with ``min_shared`` products in common still have one after each has left out its
+    ``min_shared - 1`` most reviewed. They meet on what is left, and the rest is looked up.
+    """
+    patterns = firsts.withColumn("user_id", F.col("pattern"))
+    most_reviewed = top_per_group(
+        patterns, ["user_id"], [F.desc("degree"), "product_id"], min_shared - 1
+    )
+    rarer = materialize(patterns.join(most_reviewed, PAIR, "left_anti"), "rarer-bestsellers")
+    pairs = _meetings(rarer.join(askers, "pattern", "left_semi"), rarer).select(_USERS).distinct()
+    alike = _combine(_looked_up(pairs, patterns))
+    return alike.where((F.col("shared_products") >= min_shared) & (_correlation() > 0)).select(_USERS)
+
+
+def _looked_up(pairs: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The moments of each product among ``reviews`` that both users of a pair have."""
+    own = pairs.join(reviews, "user_id")
+    return _moments(own.join(_theirs(reviews), ["neighbour_id", "product_id"]))
+
+
 def _best_of_active(
     neighbours: DataFrame, liked: DataFrame, reviews: DataFrame, n: int
 ) -> DataFrame:

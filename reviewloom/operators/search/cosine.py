@@ -17,12 +17,15 @@ from reviewloom.functions.buckets import every_bucket, hash_bucket
 from reviewloom.kernels.geometry import cells_in_reach
 from reviewloom.operators.numbering import top_per_group
 from reviewloom.operators.search import tiles
+from reviewloom.session import side_by_side
 from reviewloom.sources.scratch import materialize
 
 # Items with no more weights than this in total are searched as a single shard.
 MAX_UNSHARDED_WEIGHTS = 2_500_000
 ITEMS_PER_PIVOT = 2_048
-MAX_PIVOTS = 2_048
+
+# All pivots together hold about this many weights at most.
+MAX_PIVOT_WEIGHTS = 500_000
 
 _CELL = ["size", "cell"]
 
@@ -30,19 +33,23 @@ _CELL = ["size", "cell"]
 def best_matches(queries: DataFrame, items: DataFrame) -> DataFrame:
     """Each query's items with the highest cosine."""
     queries = queries.withColumn("floor", F.lit(-math.inf))
-    query_count, deepest = queries.agg(F.count("*"), F.zeroifnull(F.max("depth"))).first()
-    item_count, weight_count = items.agg(F.count("*"), F.sum(F.size("weights"))).first()
-    if not item_count or weight_count <= MAX_UNSHARDED_WEIGHTS:
-        return tiles.search_one_shard(queries, query_count, items, tiles.DENSE)
+    size = F.size("weights").alias("size")
+    (query_load, deepest), (weight_count,) = side_by_side(
+        queries.sparkSession,
+        queries.agg(F.zeroifnull(F.sum(tiles.load(size))), F.zeroifnull(F.max("depth"))).first,
+        items.agg(F.sum(size)).first,
+    )
+    if not weight_count or weight_count <= MAX_UNSHARDED_WEIGHTS:
+        return tiles.search_one_shard(queries, query_load, items, tiles.DENSE)
 
     # Of many items with the same vector, only the first few can reach a list.
     items = materialize(top_per_group(items, ["weights"], ["item"], deepest).drop("rank"), "items")
-    in_reach = _cell_finder(items, min(math.ceil(item_count / ITEMS_PER_PIVOT), MAX_PIVOTS))
-    size = F.size("weights").alias("size")
+    in_reach = _cell_finder(items, max(ITEMS_PER_PIVOT, weight_count // MAX_PIVOT_WEIGHTS))
     own_cell = in_reach("weights", F.lit(1.0))[0].alias("cell")
 
     members = materialize(items.select("item", size, own_cell), "cell-members")
-    piece_count = F.ceil(F.count("*") / tiles.ITEMS_PER_SHARD).alias("pieces")
+    load = tiles.load(F.col("size"))
+    piece_count = F.ceil(F.sum(load) / tiles.ITEMS_PER_SHARD).alias("pieces")
     cells, pieces = materialize(members.groupBy(*_CELL).agg(piece_count), "cells"), F.col("pieces")
 
     def sharded(rows: DataFrame, piece: Column) -> DataFrame:
@@ -51,23 +58,26 @@ def best_matches(queries: DataFrame, items: DataFrame) -> DataFrame:
 
     homes = sharded(members, hash_bucket(pieces, "item"))
     visited = sharded(queries.select("query", size, own_cell), hash_bucket(pieces, "query"))
-    visited = materialize(visited.select("query", "shard"), "first-visits")
-    first = tiles.search_shards(queries, visited, items, homes, tiles.DENSE)
+    visited = materialize(visited.select("query", "shard", "size"), "first-visits")
+    first = tiles.search_shards(queries, visited, items, homes, tiles.DENSE, query_load=load)
     first = materialize(first, "first-matches")
 
     queries = tiles.raise_floors(queries, first)
     nearby = queries.select("query", size, in_reach("weights", "floor").alias("cells"))
     visits = sharded(nearby.withColumn("cell", F.explode("cells")), every_bucket(pieces))
     visits = visits.join(visited, ["query", "shard"], "left_anti")
-    further = tiles.search_shards(queries, visits, items, homes, tiles.DENSE)
+    further = tiles.search_shards(queries, visits, items, homes, tiles.DENSE, query_load=load)
     return tiles.merge_matches(first, further)
 
 
-def _cell_finder(items: DataFrame, pivot_count: int) -> Callable[..., Column]:
-    """A function of ``weights`` and a floor that lists the cells in reach, the own one first."""
+def _cell_finder(items: DataFrame, items_per_pivot: int) -> Callable[..., Column]:
+    """A function of ``weights`` and a floor that lists the cells in reach, the own one first.
+
+    Vectors of every size give pivots at the same rate, so cells are equally large for all sizes.
+    """
     by_size = defaultdict(list)
-    for (weights,) in items.orderBy(F.xxhash64("item")).select("weights").take(pivot_count):
-        by_size[len(weights)].append(weights)
+    for pivot in sorted(items.where(hash_bucket(items_per_pivot, "item") == 0).collect()):
+        by_size[len(pivot.weights)].append(pivot.weights)
     pivots = {size: np.array(vectors) for size, vectors in by_size.items()}
 
     @F.arrow_udf("array<int>")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.buckets import hash_bucket
 from reviewloom.functions.vectors import SCORE_DECIMALS, fingerprint
-from reviewloom.operators.numbering import number_within
+from reviewloom.operators.numbering import number_within, top_per_group
 from reviewloom.operators.search import tiles
+from reviewloom.session import side_by_side
 from reviewloom.sources.scratch import materialize
 
 # Items with no more terms than this in total are searched as a single shard.
@@ -23,7 +24,10 @@ MAX_UNSHARDED_TERMS = 1_500_000
 
 # The holders of a term are ranked in this many bands and cut into pieces of about this size.
 BANDS = 16
-ITEMS_PER_PIECE = 1_024
+ITEMS_PER_PIECE = 256
+
+# A query learns its floor from the first pieces of so many of its strongest terms.
+FLOOR_TERMS = 3
 
 _BOUNDED = ("weight", "rest_norm", "rest_sum", "tail")
 
@@ -38,16 +42,21 @@ def best_matches(
     """Each query's best items, leaving out the ``excluded`` pairs.
 
     A match needs a rounded score above 0, or, if that is given, ``min_shared`` terms in common.
+    Queries may bring a higher ``floor`` of their own.
     """
     scorer, step = partial(tiles.SPARSE, min_shared=min_shared, decimals=decimals), 10**-decimals
-    queries = queries.withColumn("floor", F.lit(0.0 if min_shared else step / 2))
-    query_count, deepest = queries.agg(F.count("*"), F.zeroifnull(F.max("depth"))).first()
-    (term_count,) = items.agg(F.zeroifnull(F.sum(F.size("terms")))).first()
+    if "floor" not in queries.columns:
+        queries = queries.withColumn("floor", F.lit(0.0 if min_shared else step / 2))
+    (query_count, deepest), (term_count,) = side_by_side(
+        queries.sparkSession,
+        queries.agg(F.count("*"), F.zeroifnull(F.max("depth"))).first,
+        items.agg(F.zeroifnull(F.sum(F.size("terms")))).first,
+    )
     if term_count <= MAX_UNSHARDED_TERMS:
         return tiles.search_one_shard(queries, query_count, items, scorer, excluded)
 
-    shards = math.ceil(term_count / tiles.ITEMS_PER_SHARD)
-    shard = hash_bucket(shards, "term", F.col("piece").cast("bigint")).alias("shard")
+    shards = math.ceil(term_count / ITEMS_PER_PIECE)
+    shard = F.pmod(F.xxhash64("term", F.col("piece").cast("bigint")), F.lit(shards)).alias("shard")
 
     def search(asking: DataFrame, visits: DataFrame, homes: DataFrame) -> DataFrame:
         visits, homes = visits.select("query", shard), homes.select("item", shard)
@@ -61,13 +70,14 @@ def best_matches(
     homes, bands = _cut_into_pieces(ordered_terms(leading, "item", frequencies))
     probes = materialize(ordered_terms(queries, "query", frequencies), "probes")
 
-    first = search(queries, probes.withColumn("piece", F.lit(0)), homes.where("piece = 0"))
+    opening = _opening_visits(probes, queries, frequencies)
+    first = search(queries, opening, homes.where("piece = 0"))
     first = materialize(tiles.merge_matches(first), "first-matches")
     queries = tiles.raise_floors(queries, first)
 
     # A score just below a floor may round up to it and win the tie.
     floors = queries.select("query", (F.col("floor") - step).alias("floor"))
-    visits, homes = _pieces_in_reach(probes, floors, bands), homes.where("piece > 0")
+    visits = _pieces_in_reach(probes, floors, bands).join(opening, opening.columns, "left_anti")
     if excluded is not None:
         spare_visits, spare_homes = _spare_copies(copies, deepest, excluded)
         visits, homes = visits.unionByName(spare_visits), homes.unionByName(spare_homes)
@@ -131,15 +141,22 @@ def _cut_into_pieces(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return homes, bands
 
 
+def _opening_visits(probes: DataFrame, queries: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """The first pieces of each query's strongest terms, preferring those that can fill its list."""
+    terms = probes.join(frequencies, "term").join(queries.select("query", "depth"), "query")
+    order = [F.col("frequency") <= F.col("depth"), F.desc("weight"), "term"]
+    strongest = top_per_group(terms, ["query"], order, FLOOR_TERMS)
+    return materialize(strongest.select("query", "term", F.lit(0).alias("piece")), "first-visits")
+
+
 def _pieces_in_reach(probes: DataFrame, floors: DataFrame, bands: DataFrame) -> DataFrame:
-    """The pieces after the first in which an item could still reach a query's floor."""
+    """The pieces in which an item could still reach a query's floor."""
     from_rest = F.expr("least(rest_norm * max_rest_norm, rest_peak * max_rest_sum)")
     bound = F.least(F.expr("weight * max_weight") + from_rest, F.expr("tail * max_tail"))
-    first = F.greatest(_piece(F.col("start")), F.lit(1))
-    last = _piece(F.col("start") + F.col("holders") - 1)
+    first, last = _piece(F.col("start")), _piece(F.col("start") + F.col("holders") - 1)
     return (
         probes.join(floors, "query")
-        .join(bands.where(last > 0), "term")
+        .join(bands, "term")
         .where(bound >= F.col("floor"))
         .select("query", "term", F.explode(F.sequence(first, last)).alias("piece"))
     )

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,6 +25,14 @@ ITEMS_PER_SHARD = 8_192
 MAX_QUERIES_PER_TILE = 20_000
 MIN_QUERIES_PER_TILE = 500
 
+# Those limits are for vectors of up to this many weights.
+USUAL_WEIGHTS = 128
+
+
+def load(weights: Column) -> Column:
+    """As how many usual vectors one with so many ``weights`` counts in a tile."""
+    return F.ceil(weights / USUAL_WEIGHTS)
+
 
 def search_one_shard(
     queries: DataFrame,
@@ -53,14 +61,16 @@ def search_shards(
     homes: DataFrame,
     scorer: Scorer,
     excluded: DataFrame | None = None,
+    query_load: Column | int = 1,
 ) -> DataFrame:
     """Each query's best matches in every shard it visits; see ``merge_matches``.
 
     ``visits`` pairs a ``query`` and ``homes`` an ``item`` with a ``shard``. The visitors of a busy
     shard are cut into slices, and a shard that nobody visits is not shipped.
     """
-    visits = materialize(visits.select("query", "shard").distinct(), "visits")
-    slices = F.ceil(F.count("*") / MAX_QUERIES_PER_TILE).alias("slices")
+    visits = visits.select("query", "shard", F.lit(query_load).alias("load"))
+    visits = materialize(visits.distinct(), "visits")
+    slices = F.ceil(F.sum("load") / MAX_QUERIES_PER_TILE).alias("slices")
     shards = materialize(visits.groupBy("shard").agg(slices), "shards")
     visits = visits.join(shards, "shard").withColumn("slice", hash_bucket(F.col("slices"), "query"))
     homes = homes.select("item", "shard").join(shards, "shard").distinct()
@@ -70,7 +80,7 @@ def search_shards(
     ]
     if excluded is not None:
         parts.append(excluded.join(homes, "item").join(visits, ["query", "shard", "slices"]))
-    return search_tiles([part.drop("slices") for part in parts], ["shard", "slice"], scorer)
+    return search_tiles([part.drop("slices", "load") for part in parts], ["shard", "slice"], scorer)
 
 
 def search_tiles(parts: Sequence[DataFrame], keys: Sequence[str], scorer: Scorer) -> DataFrame:

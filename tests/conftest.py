@@ -7,7 +7,7 @@ import pytest
 from reviewloom import Store, session_builder
 from reviewloom.operators import correlation, graph, joins, numbering, title_search, variants
 from reviewloom.operators.factors import blocks
-from reviewloom.operators.search import approximate, cosine, inner_product, sparse, tiles
+from reviewloom.operators.search import cosine, inner_product, sparse, tiles
 from tests import samples
 
 
@@ -61,13 +61,12 @@ def store(spark, tmp_path) -> Store:
 def tight_limits(monkeypatch):
     """Lower every size limit, so that a few hundred rows take the paths meant for large data."""
     limits = {
-        approximate: {"RUN_LENGTH": 64},
         blocks: {"MAX_REVIEWS_PER_BLOCK": 150, "MAX_REVIEWS_PER_KEY": 20},
         correlation: {"MAX_GATHERED_LENGTH": 5},
         cosine: {"MAX_UNSHARDED_WEIGHTS": 0, "ITEMS_PER_PIVOT": 6},
         graph: {"MAX_RESIDUAL_EDGES": 2},
         inner_product: {"MAX_UNSHARDED_ITEMS": 0, "SHORTLIST_SIZE": 8, "LOWEST_KEYS": 4},
-        joins: {"ROWS_PER_PIECE": 7, "MAX_BUSY_KEYS": 4},
+        joins: {"ROWS_PER_PIECE": 7},
         numbering: {"MAX_MERGED_ROWS": 6, "ROWS_PER_RUN": 3},
         sparse: {"MAX_UNSHARDED_TERMS": 0, "ITEMS_PER_PIECE": 3},
         tiles: {"ITEMS_PER_SHARD": 8, "MAX_QUERIES_PER_TILE": 30},

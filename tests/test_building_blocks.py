@@ -1,11 +1,13 @@
 """Numbering, joins and graph loops on inputs with a hot key or long chains."""
 
 import random
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from reviewloom.operators import graph, joins, numbering
+from reviewloom.session import side_by_side
 from reviewloom.sources.scratch import materialize
 from tests.comparing import assert_rows, rows_of
 from tests.samples import frame
@@ -75,3 +77,21 @@ def test_removals_from_the_dense_core_cascade(spark):
     tail = [("p1", "u2", 4.0), ("p2", "u2", 4.0), ("p2", "u3", 4.0), ("p3", "u3", 4.0)]
     reviews = frame(spark, core + tail, "product_id string, user_id string, score double")
     assert_rows(graph.dense_core(reviews, min_reviews=2), [(*review, 2, 2) for review in core])
+
+
+def test_any_number_of_hot_keys_is_kept_from_pairing_up(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 5)
+    rows = spark.range(40_000).selectExpr("IF(id < 30000, id % 1500, id DIV 2) AS key")
+    ordinary = rows.join(joins.busy_keys(rows, "key"), "key", "left_anti")
+    assert joins.salted_join(ordinary, ordinary, "key").count() == 2 * 10_000
+
+
+def test_steps_side_by_side_keep_their_own_local_properties(spark):
+    both_have_set = Barrier(2, timeout=60)
+
+    def step(value: str) -> str:
+        spark.sparkContext.setLocalProperty("step", value)
+        both_have_set.wait()
+        return spark.sparkContext.getLocalProperty("step")
+
+    assert side_by_side(spark, lambda: step("a"), lambda: step("b")) == ["a", "b"]
