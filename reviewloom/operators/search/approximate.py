@@ -1,41 +1,83 @@
 """Approximate search among sparse vectors, by sorted neighbourhoods (Hernández and Stolfo, 1995).
 
 Every item is listed under each of its rarest terms, and the list is sorted by that term and the two
-that follow it in the item. An item is compared with those in its run of the list, so the matches
-that can be missed are mainly those that share nothing but common terms.
+that follow it in the item. An item is compared with those in its run of the list. What it has not
+met shares only terms whose holders are not all in that run, which bounds the score. Lists that this
+bound leaves open go on to the exact search, but for an allowance of those that are nearest to it.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.functions.vectors import SCORE_DECIMALS
 from reviewloom.operators.numbering import number_rows, top_per_group
 from reviewloom.operators.search import sparse, tiles
+from reviewloom.sources.scratch import materialize, materialize_measured
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """The effort of the first pass, and the share of the full lists that must end up exact.
 
-LISTED_TERMS = 4
-RUN_LENGTH = 1_024
+    An item is listed under its ``listed_terms`` rarest terms and compared within runs of
+    ``run_length``. The best matches on a single term are its ``strongest_holders``, so these join
+    each of its runs. Lower values leave more to the exact search and do not weaken the guarantee.
+    """
 
-# The best matches on a single term are its strongest holders, so these join each of its runs.
-STRONGEST_HOLDERS = 16
+    listed_terms: int = 4
+    run_length: int = 1_024
+    strongest_holders: int = 16
+    exact_share: float = 0.9
 
 
-def neighbours(items: DataFrame, depth: int) -> DataFrame:
-    """Most of each item's best matches among all items, itself included, with true scores."""
+def neighbours(items: DataFrame, depth: int, cuts: Cuts = Cuts()) -> DataFrame:
+    """Most of each unit vector's best matches among all, itself included, with true scores."""
+    limits = {"depth": F.lit(depth), "floor": F.lit(10**-SCORE_DECIMALS / 2)}
     shared_terms = sparse.term_frequencies(items).where("frequency > 1")
+    postings = sparse.entries(items, "item").join(shared_terms, "term")
+    listed = _listed(postings, depth, cuts)
+
+    strongest = top_per_group(listed, ["term"], [F.desc("weight"), "item"], cuts.strongest_holders)
+    guests = listed.select("term", "run").distinct().join(strongest.drop("run"), "term")
+    members = listed.select("item", "run").union(guests.select("item", "run"))
+    members = members.repartition("item").distinct().join(items, "item")
+    asking = members.withColumnRenamed("item", "query").withColumns(limits)
+    first = tiles.merge_matches(tiles.search_tiles([asking, members], ["run"], tiles.SPARSE))
+    full_lists = F.count_if(F.col("rank") == depth)
+    first, counted = materialize_measured(first, "first-matches", full=full_lists)
+
+    queries = tiles.raise_floors(items.withColumnRenamed("item", "query").withColumns(limits), first)
+    allowance = int((1 - cuts.exact_share) * counted["full"])
+    unsettled = _open_lists(queries, _unseen_bounds(postings, listed), allowance)
+    further = materialize(queries.join(unsettled, "query", "left_semi"), "open-queries")
+    return tiles.merge_matches(first, sparse.best_matches(further.drop("last_item"), items))
+
+
+def _listed(postings: DataFrame, depth: int, cuts: Cuts) -> DataFrame:
+    """The postings of each item's rarest terms, with their ``run`` in the sorted list."""
     rare_first = Window.partitionBy("item").orderBy("frequency", "term")
     following = {f"next_{step}": F.lead("term", step).over(rare_first) for step in (1, 2)}
     # A term with too few holders to fill a list does not count towards the limit.
     filling = F.count_if(F.col("frequency") >= depth).over(rare_first)
-    postings = sparse.entries(items, "item").join(shared_terms, "term")
-    postings = postings.withColumns({**following, "is_listed": filling <= LISTED_TERMS})
+    postings = postings.withColumns({**following, "is_listed": filling <= cuts.listed_terms})
     listed = number_rows(postings.where("is_listed"), ["term", *following, "item"], "place")
-    run = F.floor(F.col("place") / RUN_LENGTH)
-    listed = listed.select("term", "item", "weight", run.alias("run"))
+    run = F.floor(F.col("place") / cuts.run_length)
+    return listed.select("term", "frequency", "item", "weight", run.alias("run"))
 
-    strongest = top_per_group(listed, ["term"], [F.desc("weight"), "item"], STRONGEST_HOLDERS)
-    guests = listed.select("term", "run").distinct().join(strongest.drop("run"), "term")
-    members = listed.select("item", "run").union(guests.select("item", "run"))
-    members = members.repartition("item").distinct().join(items, "item")
-    limits = {"depth": F.lit(depth), "floor": F.lit(10**-SCORE_DECIMALS / 2)}
-    queries = members.withColumnRenamed("item", "query").withColumns(limits)
-    return tiles.merge_matches(tiles.search_tiles([queries, members], ["run"], tiles.SPARSE))
+
+def _unseen_bounds(postings: DataFrame, listed: DataFrame) -> DataFrame:
+    """For each ``query`` that has not met all it shares a term with, a ``bound`` on their scores."""
+    in_one_run = listed.groupBy("term", "run", "frequency").count().where("count = frequency")
+    unmet = postings.join(in_one_run, "term", "left_anti").groupBy(F.col("item").alias("query"))
+    return unmet.agg(F.expr("sqrt(sum(weight * weight)) AS bound"))
+
+
+def _open_lists(queries: DataFrame, bounds: DataFrame, allowance: int) -> DataFrame:
+    """The queries whose list could still improve, less so many full ones that could do so least."""
+    gaps = queries.join(bounds, "query").selectExpr(
+        "query", "last_item IS NULL AS short", "bound - floor AS gap"
+    )
+    ranked = number_rows(gaps.where("gap > 0"), ["short", "gap", "query"], "place")
+    return ranked.where(F.col("short") | (F.col("place") >= allowance))

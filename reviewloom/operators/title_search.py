@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reviewloom.functions.vectors import rounded_score
 from reviewloom.operators import lists
 from reviewloom.operators.cleaning import PAIR, confidence
-from reviewloom.operators.joins import matching
+from reviewloom.operators.joins import matching, salted_join
 from reviewloom.operators.search import approximate, sparse
 from reviewloom.operators.titles import TitleIndex, title_vectors
 from reviewloom.sources.scratch import materialize
@@ -36,9 +36,11 @@ def similar_to_all(index: TitleIndex, n: int = lists.LIST_LENGTH) -> DataFrame:
     return similar_to(index, index.products.select("product_id", F.lit(n).alias("n")), n)
 
 
-def approximately_similar(index: TitleIndex, n: int = lists.LIST_LENGTH) -> DataFrame:
-    """Nearly the same lists as ``similar_to_all`` at linear cost, without the zero scores."""
-    return lists.neighbour_lists(approximate.neighbours(index.items, n + 1))
+def approximately_similar(
+    index: TitleIndex, n: int = lists.LIST_LENGTH, cuts: approximate.Cuts = approximate.Cuts()
+) -> DataFrame:
+    """The lists of ``similar_to_all`` without the zero scores, exact as far as the ``cuts`` ask."""
+    return lists.neighbour_lists(approximate.neighbours(index.items, n + 1, cuts))
 
 
 def similar_to_new(index: TitleIndex, titles: DataFrame, n: int = lists.LIST_LENGTH) -> DataFrame:
@@ -74,6 +76,7 @@ def recommend_by_profile(
     matches = sparse.best_matches(materialize(queries, "profile-queries"), index.items, seen)
 
     score = rounded_score(F.sum(F.col("liking") * F.col("weight"))).alias("recommendation_score")
-    joined = profiles.where("wide").join(postings, "term").groupBy(*PAIR).agg(score)
+    wide = profiles.where("wide").select("user_id", "term", "liking")
+    joined = salted_join(wide, postings, "term").groupBy(*PAIR).agg(score)
     unseen = lists.exclude_seen(joined.where("recommendation_score > 0"), theirs)
     return lists.user_lists(matches).union(lists.best_per_user(unseen, n).select(lists.USER_LIST))

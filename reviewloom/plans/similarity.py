@@ -49,7 +49,7 @@ def similar_products_catalogue(
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the five closest titles for every product, at a cost linear in the catalogue."""
+    """Up to five close titles for every product; the closest for at least 90% of them."""
     return title_search.approximately_similar(inputs.title_recommender(spark, data_dir).index)
 
 
