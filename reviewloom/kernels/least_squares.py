@@ -6,11 +6,19 @@ Gram matrix of all fixed vectors and ``b = sum((1 + c) y)`` (Hu, Koren and Volin
 key's share of the objective is then ``sum(1 + c + regularisation * |y|^2) - b . x``.
 """
 
+import io
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reviewloom.kernels.arrays import encode, from_matrix, lookup, to_matrix
 
+# Keys are solved in batches of about this many reviews.
+REVIEWS_PER_BATCH = 16_384
+
 
 def solve_block(
     reviews: pa.Table, fixed: pa.Table, gram: np.ndarray, regularisation: float
@@ -26,8 +34,7 @@ def solve_block(
 
     solved = np.zeros((len(keys), len(gram)))
     losses = np.bincount(owner, 1 + confidences + regularisation * (rotated**2).sum(1)[partner])
-    for count in np.unique(counts):
-        batch = np.flatnonzero(counts == count)
+    for count, batch in _equally_reviewed(counts):
         rows = by_key[starts[batch, None] + np.arange(count)]
         vectors, confidence = rotated[partner[rows]], confidences[rows, None]
         solution = _solve_diagonal(vectors, confidence, eigenvalues + regularisation * count)
@@ -46,6 +53,34 @@ def solve_block(
     )
 
 
+def post(vectors: pa.Table, blocks: int) -> pa.Table:
+    """A parcel for each block: the vectors that it needs, and the Gram matrix of them all."""
+    if not vectors.num_rows:
+        return pa.table({})
+    matrix, routes = to_matrix(vectors["factors"]), vectors["needed_by"].combine_chunks()
+    rows, targets = pc.list_parent_indices(routes).to_numpy(), pc.list_flatten(routes).to_numpy()
+
+    def packed(block: int) -> bytes:
+        needed, sink = vectors.select(["key", "factors"]).take(rows[targets == block]), io.BytesIO()
+        with pa.ipc.new_stream(sink, needed.schema) as writer:
+            writer.write_table(needed)
+        return sink.getvalue()
+
+    numbers = np.arange(blocks, dtype=np.int32)
+    grams = [(matrix.T @ matrix).tobytes()] * blocks
+    return pa.table({"block": numbers, "vectors": list(map(packed, numbers)), "gram": grams})
+
+
+def solve_posted(reviews: pa.Table, parcels: pa.Table, regularisation: float) -> pa.Table:
+    """``solve_block`` with the fixed vectors and their Gram matrix taken from parcels."""
+    if not reviews.num_rows:
+        return pa.table({})
+    unpacked = (pa.ipc.open_stream(own).read_all() for own in parcels["vectors"].to_pylist())
+    gram = sum(map(np.frombuffer, parcels["gram"].to_pylist()))
+    gram = gram.reshape(math.isqrt(len(gram)), -1)
+    return solve_block(reviews, pa.concat_tables(unpacked), gram, regularisation)
+
+
 def equation_sums(piece: pa.Table, regularisation: float) -> pa.Table:
     """What some of one key's reviews, each with its partner's vector, add to its equations."""
     vectors, confidence = to_matrix(piece["factors"]), piece["confidence"].to_numpy()
@@ -71,6 +106,13 @@ def solve_sums(summed: pa.RecordBatch, gram: np.ndarray, regularisation: float)
     )
 
 
+def _equally_reviewed(counts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Batches of the keys that have the same number of reviews, with that number."""
+    for count in np.unique(counts):
+        keys, step = np.flatnonzero(counts == count), max(1, REVIEWS_PER_BATCH // count)
+        yield from ((count, keys[start : start + step]) for start in range(0, len(keys), step))
+
+
 def _solve_diagonal(vectors: np.ndarray, confidence: np.ndarray, ridge: np.ndarray) -> np.ndarray:
     """Solve for keys with equally many reviews, in a basis where ``G`` is diagonal.
 

@@ -4,7 +4,6 @@ Every user and product has a vector, and ``s`` is the dot product of a pair's tw
 minimises the sum of ``(1 + score / 5) * (1 - s)^2`` over reviewed pairs and of ``s^2`` over all
 others, plus ``regularisation * review count * squared length`` for every vector.
 
-That is the objective of MLlib's implicit ALS, which trains from scratch wherever it can. It cannot
-start from given vectors, as resuming, retraining and folding in have to, nor split the reviews of
-a hot key, nor number more keys than fit in 32 bits. ``blocks`` covers those cases.
+One solver, ``blocks``, trains, resumes, retrains and folds in at every size. It starts from a hash
+of the seed and each user's key, so neither the partitioning nor the cluster has a say in the model.
 """

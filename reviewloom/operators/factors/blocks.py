@@ -3,6 +3,10 @@
 Keys are hashed into blocks of bounded size. A refit sends each fixed vector once to every block
 that needs it, and each block solves for its own keys. A hot key belongs to no block: its reviews
 are cut into pieces, whose shares of its equations are added up and then solved.
+
+Where blocks are few and no key is hot, starting jobs would take longer than solving. The blocks then
+post their vectors and their shares of the Gram matrix straight to each other, which lets one job run
+several iterations. The arithmetic, and so the model, is the same.
 """
 
 import math
@@ -22,12 +26,17 @@ from reviewloom.operators.matrices import gram_matrix, sum_arrays
 from reviewloom.operators.statistics import entity_activity
 from reviewloom.sources.scratch import materialize
 
-MAX_REVIEWS_PER_BLOCK = 250_000
-MIN_REVIEWS_PER_BLOCK = 10_000
+MAX_REVIEWS_PER_BLOCK = 1_000_000
+MIN_REVIEWS_PER_BLOCK = 30_000
 
 # A key with more reviews than this is hot.
-MAX_REVIEWS_PER_KEY = 125_000
+MAX_REVIEWS_PER_KEY = 500_000
+
+# Posting takes a parcel for every pair of blocks.
+MAX_POSTING_BLOCKS = 128
+POSTED_ITERATIONS = 8
 
+_PARCELS = "block int, vectors binary, gram binary"
 _SOLVED = "key string, review_count bigint, factors array<float>, loss double"
 
 
@@ -52,6 +61,8 @@ class ReviewBlocks:
         self._blocked = {
             kind: self._by_block(self._side(kind).where("block IS NOT NULL")) for kind in KINDS
         }
+        self._posts = not hot and self._count <= MAX_POSTING_BLOCKS
+        self.iterations_per_job = POSTED_ITERATIONS if self._posts else 1
 
     def __enter__(self) -> "ReviewBlocks":
         for reviews in (*self._blocked.values(), *self._split.values()):
@@ -69,12 +80,46 @@ class ReviewBlocks:
 
     def refit(self, kind: str, fixed: DataFrame, settings: FactorSettings) -> DataFrame:
         """The best vectors of one side, given all the stored vectors of the other."""
+        if self._posts:
+            return self._refit_by_post([kind], fixed, settings.regularisation)
         gram = gram_matrix(fixed, "factors", settings.factors)
         solved = self._refit_blocks(kind, fixed, gram, settings.regularisation)
         if kind in self._split:
             return solved.union(self._refit_hot_keys(kind, fixed, gram, settings.regularisation))
         return solved
 
+    def iterate(self, users: DataFrame, iterations: int, settings: FactorSettings) -> DataFrame:
+        """The product vectors in the last of up to ``iterations_per_job``, from stored ``users``."""
+        if iterations == 1:
+            return self.refit("product", users, settings)
+        kinds = ["product", *["user", "product"] * (iterations - 1)]
+        return self._refit_by_post(kinds, users, settings.regularisation)
+
+    def _refit_by_post(self, kinds: list[str], fixed: DataFrame, regularisation: float) -> DataFrame:
+        """Refit the ``kinds`` in turn, and return the vectors of the last."""
+        blocks = self._count
+
+        def relay(reviews: pa.Table, parcels: pa.Table) -> pa.Table:
+            solved = least_squares.solve_posted(reviews, parcels, regularisation)
+            return least_squares.post(solved, blocks)
+
+        def solve(reviews: pa.Table, parcels: pa.Table) -> pa.Table:
+            return least_squares.solve_posted(reviews, parcels, regularisation)
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from least_squares.post(pa.table(batch), blocks).to_batches()
+
+        def delivered(kind: str, parcels: DataFrame):
+            return self._blocked[kind].groupBy("block").cogroup(
+                self._by_block(parcels).groupBy("block")
+            )
+
+        parcels = fixed.select("key", "factors", "needed_by").mapInArrow(send, _PARCELS)
+        for kind in kinds[:-1]:
+            parcels = delivered(kind, parcels).applyInArrow(relay, _PARCELS)
+        return delivered(kinds[-1], parcels).applyInArrow(solve, f"{_SOLVED}, needed_by array<int>")
+
     def _place(self, kind: str, hot: DataFrame | None) -> None:
         """Give each review the ``block`` of its key, or else a ``piece`` of its hot key."""
         key = f"{kind}_id"

@@ -14,6 +14,9 @@ from reviewloom.sources.scratch import materialize
 
 AUDIENCE_SIZE = 10
 
+APPROXIMATE_SHORTLIST = 256
+EXACT_SHARE = 0.95
+
 
 def for_users(model: FactorModel, reviews: DataFrame, users: DataFrame) -> DataFrame:
     """The best ``n`` unreviewed products for each ``user_id`` of ``users`` that the model knows."""
@@ -23,16 +26,25 @@ def for_users(model: FactorModel, reviews: DataFrame, users: DataFrame) -> DataF
     return lists.user_lists(inner_product.best_matches(queries, _items(model), seen))
 
 
-def for_everyone(
-    model: FactorModel, reviews: DataFrame, n: int = lists.LIST_LENGTH, exact_share: float = 1.0
+def for_everyone(model: FactorModel, reviews: DataFrame, n: int = lists.LIST_LENGTH) -> DataFrame:
+    """The best ``n`` unreviewed products for every user of the model."""
+    queries, seen = _all_users(model, n), lists.seen_pairs(reviews)
+    return lists.user_lists(inner_product.best_matches(queries, _items(model), seen))
+
+
+def approximately_for_everyone(
+    model: FactorModel,
+    reviews: DataFrame,
+    n: int = lists.LIST_LENGTH,
+    shortlist_size: int = APPROXIMATE_SHORTLIST,
+    exact_share: float = EXACT_SHARE,
 ) -> DataFrame:
-    """The best ``n`` unreviewed products for every user of the model.
+    """``n`` unreviewed products for every user; the best ``n`` for an ``exact_share`` of them.
 
-    An ``exact_share`` below 1 saves work by guaranteeing only that share of the lists.
+    The other users get the best among the ``shortlist_size`` products that can score highest.
     """
-    queries = model.side("user").toDF("query", "weights").withColumn("depth", F.lit(n))
-    seen = lists.seen_pairs(reviews)
-    return lists.user_lists(inner_product.best_matches(queries, _items(model), seen, exact_share))
+    searched = _all_users(model, n), _items(model), lists.seen_pairs(reviews)
+    return lists.user_lists(inner_product.pruned_matches(*searched, shortlist_size, exact_share))
 
 
 def audiences(
@@ -81,6 +93,10 @@ def similar_products(model: FactorModel, n: int = lists.LIST_LENGTH) -> DataFram
     )
 
 
+def _all_users(model: FactorModel, n: int) -> DataFrame:
+    return model.side("user").toDF("query", "weights").withColumn("depth", F.lit(n))
+
+
 def _items(model: FactorModel) -> DataFrame:
     return model.side("product").toDF("item", "weights")
 

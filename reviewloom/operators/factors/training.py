@@ -5,12 +5,10 @@ import math
 from collections.abc import Iterator
 from dataclasses import asdict
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.operators.cleaning import PAIR, confidence
-from reviewloom.operators.factors import blocks
+from reviewloom.operators.cleaning import PAIR
 from reviewloom.operators.factors.blocks import ReviewBlocks
 from reviewloom.operators.factors.model import (
     DEFAULT_SETTINGS,
@@ -19,75 +17,30 @@ from reviewloom.operators.factors.model import (
     FactorModel,
     FactorSettings,
 )
-from reviewloom.operators.ids import ENTITY, KINDS, OTHER_KIND, encode_ids, of_kind
-from reviewloom.operators.numbering import number_rows
-from reviewloom.operators.statistics import entity_activity
-from reviewloom.sources.scratch import LoopState, enable_checkpoints, materialize
+from reviewloom.operators.ids import OTHER_KIND
+from reviewloom.sources.scratch import LoopState, materialize
 from reviewloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# Each of MLlib's tasks keeps a buffer for every pair of blocks, so there cannot be very many.
-MLLIB_REVIEWS_PER_BLOCK = 500_000
-MAX_MLLIB_BLOCKS = 1_000
-
-ITERATIONS_PER_CHECKPOINT = 5
-
-
-class Trainer:
-    """Trains models from scratch on stored, prepared reviews, which it numbers only once."""
-
-    def __init__(self, reviews: DataFrame):
-        self._reviews = reviews
-        self._keys = number_rows(entity_activity(reviews), ENTITY, "idx")
-        sizes = self._keys.agg(F.sum("review_count") / 2, F.max("review_count")).first()
-        total, self._busiest = (size or 0 for size in sizes)
-        self._blocks = _mllib_blocks(total)
-
-    def fit(self, settings: FactorSettings) -> FactorModel:
-        """A model with a vector for every user and product; none of either without reviews."""
-        if not self._busiest:
-            vectors = self._keys.withColumn("factors", F.array().cast("array<float>"))
-            return FactorModel(vectors.select(VECTOR_COLUMNS), settings)
-        if self._busiest > blocks.MAX_REVIEWS_PER_KEY or self._blocks > MAX_MLLIB_BLOCKS:
-            log.info("Training in blocks; the busiest key has %d reviews", self._busiest)
-            return _fit_in_blocks(self._reviews, settings, start=None)
-        return self._fit_with_mllib(settings)
-
-    def _fit_with_mllib(self, settings: FactorSettings) -> FactorModel:
-        enable_checkpoints(self._reviews.sparkSession)
-        als = ALS(
-            implicitPrefs=True,
-            alpha=1.0,
-            rank=settings.factors,
-            regParam=settings.regularisation,
-            maxIter=settings.iterations,
-            seed=settings.seed,
-            numUserBlocks=self._blocks,
-            numItemBlocks=self._blocks,
-            checkpointInterval=ITERATIONS_PER_CHECKPOINT,
-            userCol="user_idx",
-            itemCol="product_idx",
-            ratingCol="confidence",
-        )
-        mappings = [
-            of_kind(self._keys, kind).withColumn(f"{kind}_idx", F.col("idx").cast("int"))
-            for kind in KINDS
-        ]
-        fitted = als.fit(encode_ids(self._reviews.select(*PAIR, confidence()), *mappings))
-        factors = fitted.userFactors.union(fitted.itemFactors).toDF("idx", "factors")
-        vectors = factors.join(self._keys, "idx").select(VECTOR_COLUMNS)
-        return FactorModel(materialize(vectors, "vectors"), settings)
-
-
-def fit(reviews: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
-    """Train from scratch on stored, prepared reviews."""
-    return Trainer(reviews).fit(settings)
-
-
-def fit_onwards(start: FactorModel, reviews: DataFrame, settings: FactorSettings) -> FactorModel:
-    """Continue training ``start`` on stored reviews, whose new users and products join in."""
-    return fit(reviews, settings) if reviews.isEmpty() else _fit_in_blocks(reviews, settings, start)
+
+def fit(
+    reviews: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS, start: FactorModel | None = None
+) -> FactorModel:
+    """A vector for every user and product of stored, prepared reviews; none without reviews.
+
+    Given a model to ``start`` from, training continues it, and new users and products join in.
+    """
+    latest_products, latest_users = LoopState("products"), LoopState("users")
+    with ReviewBlocks(reviews) as grouped:
+        users, left = _starting_users(grouped, settings, start), settings.iterations
+        while left:
+            span = min(left, grouped.iterations_per_job)
+            products = latest_products.advance(grouped.iterate(users, span, settings))
+            users = latest_users.advance(grouped.refit("user", products, settings))
+            left = left - span if latest_users.count else 0
+    vectors = _named(users, "user").union(_named(products, "product"))
+    return FactorModel(vectors.select(VECTOR_COLUMNS), settings)
 
 
 def fit_stepwise(
@@ -136,27 +89,6 @@ def fold_in(model: FactorModel, reviews: DataFrame, kind: str = "user") -> DataF
         return materialize(refitted.select(VECTOR_COLUMNS), "folded-in")
 
 
-def _mllib_blocks(reviews: float) -> int:
-    """MLlib's result depends on its number of blocks, so that follows from the data, not the cores.
-
-    Small inputs are spread over up to eight blocks of a few thousand reviews.
-    """
-    return max(math.ceil(reviews / MLLIB_REVIEWS_PER_BLOCK), min(math.ceil(reviews / 5_000), 8))
-
-
-def _fit_in_blocks(
-    reviews: DataFrame, settings: FactorSettings, start: FactorModel | None
-) -> FactorModel:
-    latest_products, latest_users = LoopState("products"), LoopState("users")
-    with ReviewBlocks(reviews) as grouped:
-        users = _starting_users(grouped, settings, start)
-        for _ in range(settings.iterations):
-            products = latest_products.advance(grouped.refit("product", users, settings))
-            users = latest_users.advance(grouped.refit("user", products, settings))
-    vectors = _named(users, "user").union(_named(products, "product"))
-    return FactorModel(vectors.select(VECTOR_COLUMNS), settings)
-
-
 def _starting_users(
     grouped: ReviewBlocks, settings: FactorSettings, start: FactorModel | None
 ) -> DataFrame:

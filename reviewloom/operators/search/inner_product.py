@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.functions.buckets import element_of, every_bucket, hash_bucket
+from reviewloom.functions.buckets import element_of, hash_bucket
 from reviewloom.functions.vectors import BOUND_SLACK, SCORE_DECIMALS
 from reviewloom.kernels.geometry import transformed_norms
 from reviewloom.operators.matrices import gram_matrix
 from reviewloom.operators.search import tiles
+from reviewloom.session import side_by_side
 from reviewloom.sources.scratch import materialize
 
 # Up to these sizes, scoring every pair is cheaper than working out which pairs to skip.
@@ -33,24 +34,37 @@ BANDS = 256
 BAND_RATIO = 0.95
 
 
-def best_matches(
-    queries: DataFrame, items: DataFrame, excluded: DataFrame, exact_share: float = 1.0
+def best_matches(queries: DataFrame, items: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Each query's best items, leaving out the ``excluded`` pairs."""
+    query_count, item_count = side_by_side(queries.sparkSession, queries.count, items.count)
+    small = item_count <= MAX_UNSHARDED_ITEMS and query_count * item_count <= MAX_UNPRUNED_PAIRS
+    if item_count <= SHORTLIST_SIZE or small:
+        queries = queries.withColumn("floor", F.lit(-math.inf))
+        return tiles.search_one_shard(queries, query_count, items, tiles.DENSE, excluded)
+    return pruned_matches(queries, items, excluded, SHORTLIST_SIZE)
+
+
+def pruned_matches(
+    queries: DataFrame,
+    items: DataFrame,
+    excluded: DataFrame,
+    shortlist_size: int,
+    exact_share: float = 1.0,
 ) -> DataFrame:
-    """Each query's best items, leaving out the ``excluded`` pairs.
+    """Match each query with a shortlist of far-reaching items, and then with those it still needs.
 
     With an ``exact_share`` below 1, only that share of the lists is guaranteed to be exact. The
     queries that would have to search furthest then keep their best matches from the shortlist.
     """
     queries = queries.withColumn("floor", F.lit(-math.inf))
-    query_count, item_count = queries.count(), items.count()
-    small = item_count <= MAX_UNSHARDED_ITEMS and query_count * item_count <= MAX_UNPRUNED_PAIRS
-    if item_count <= SHORTLIST_SIZE or (small and exact_share == 1):
+    query_count = queries.count()
+    if items.isEmpty():
         return tiles.search_one_shard(queries, query_count, items, tiles.DENSE, excluded)
 
     stretch, shrink = _gram_roots(items)
     places, band_ends = _rank_by_reach(items, shrink)
     (last_low_key,) = places.orderBy("item").limit(LOWEST_KEYS).agg(F.max("item")).first()
-    shortlisted = (F.col("place") < SHORTLIST_SIZE) | (F.col("item") <= last_low_key)
+    shortlisted = (F.col("place") < shortlist_size) | (F.col("item") <= last_low_key)
     shortlist = places.where(shortlisted)
     first = tiles.search_one_shard(
         queries,
@@ -68,14 +82,19 @@ def best_matches(
         (furthest,) = needs.agg(F.zeroifnull(F.percentile("places", exact_share))).first()
         needs = needs.where(F.col("short") | (F.col("places") <= furthest))
 
-    shards = F.ceil(F.col("places") / tiles.ITEMS_PER_SHARD)
-    visits = needs.where(F.col("places") > SHORTLIST_SIZE).withColumn("shard", every_bucket(shards))
-    shard = F.floor(F.col("place") / tiles.ITEMS_PER_SHARD).cast("int")
-    homes = places.where(~shortlisted).withColumn("shard", shard)
+    shards = F.explode(F.sequence(_shard(F.lit(shortlist_size)), _shard(F.col("places") - 1)))
+    visits = needs.where(F.col("places") > shortlist_size).withColumn("shard", shards)
+    homes = places.where(~shortlisted).withColumn("shard", _shard(F.col("place")))
     further = tiles.search_shards(queries, visits, items, homes, tiles.DENSE, excluded)
     return tiles.merge_matches(first, further)
 
 
+def _shard(place: Column) -> Column:
+    """Shards double in size up to the full one, since most queries need only the first places."""
+    filled = (place + 1) / tiles.ITEMS_PER_SHARD
+    return F.floor(F.when(filled < 1, F.log2(filled)).otherwise(filled - 1)).cast("int")
+
+
 def _gram_roots(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """``G^(1/2)`` and ``G^(-1/2)``, up to a rotation, for a slightly regularised ``G``."""
     gram = gram_matrix(items, "weights", len(items.first()["weights"]))

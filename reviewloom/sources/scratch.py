@@ -31,13 +31,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib use the shared folder too, even if it was named after the session had started."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that lasts until the end of the enclosing scope, or else of the application."""
     return f"{_current_folder(spark).location}/{label}-{uuid.uuid4().hex[:12]}"

@@ -31,9 +31,11 @@ def publish_batches(
     """Start a stream that calls ``apply_batch`` to write the next version of a store.
 
     A version records the batch that made it. Spark repeats the last batch after a stop, and if that
-    one had been published already it is skipped, so ``apply_batch`` need not be idempotent.
+    one had been published already it is skipped, so ``apply_batch`` need not be idempotent. A store
+    that has been loaded anew has lost what the stream gave it, so the stream then starts over.
     """
     spark, progress = rows.sparkSession, f"{name}_batch"
+    load = Store(spark, location).properties.get("loaded_version", 0)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
@@ -47,7 +49,7 @@ def publish_batches(
                     apply_batch(draft, spark.read.schema(batch.schema).parquet(copy))
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(publish)
-    writer = writer.option("checkpointLocation", f"{location}/streams/{name}")
+    writer = writer.option("checkpointLocation", f"{location}/streams/{name}-{load}")
     with _state_on_disk(spark):
         return paced(writer, interval).start()
 

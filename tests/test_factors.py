@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from reviewloom import FactorSettings, Store
-from reviewloom.operators.factors import loss, recommend, training
+from reviewloom.operators.factors import blocks, loss, recommend, training
 from reviewloom.operators.factors.model import DEFAULT_SETTINGS, FactorModel
 from reviewloom.plans import inputs
 from tests.comparing import assert_rows, rows_of
@@ -55,18 +55,35 @@ def test_an_iteration_solves_both_sides_exactly(model, reviews, dense):
     settings = replace(model.settings, iterations=1, regularisation=0.05)
     products = best_vectors(dense.confidence.T, dense.matrices(model.vectors)[0], 0.05)
     users = best_vectors(dense.confidence, products, 0.05)
-    refitted = training.fit_onwards(model, reviews, settings).vectors
+    refitted = training.fit(reviews, settings, start=model).vectors
     for actual, expected in zip(dense.matrices(refitted), (users, products), strict=True):
         np.testing.assert_allclose(actual, expected, atol=1e-5)
     assert rows_of(refitted.drop("factors")) == rows_of(model.vectors.drop("factors"))
 
 
-@pytest.mark.usefixtures("tight_limits")
-def test_hot_keys_are_kept_from_mllib(reviews, dense, store, monkeypatch):
-    monkeypatch.setattr(training, "ALS", None)
-    settings = replace(BRIEF, iterations=1)
-    reached = dense.loss(*dense.matrices(training.fit(reviews, settings).vectors), 0.01)
-    assert list(training.fit_stepwise(reviews, store, settings)) == [pytest.approx(reached)]
+@pytest.mark.parametrize(
+    "limits",
+    [
+        {"MAX_REVIEWS_PER_BLOCK": 150},
+        {"MAX_REVIEWS_PER_BLOCK": 250, "MAX_POSTING_BLOCKS": 0},
+        {"MAX_REVIEWS_PER_BLOCK": 400, "MAX_REVIEWS_PER_KEY": 20},
+    ],
+    ids=["more blocks", "too many blocks to post", "hot keys"],
+)
+def test_size_limits_do_not_change_the_model(reviews, dense, monkeypatch, limits):
+    users, products = dense.matrices(training.fit(reviews, BRIEF).vectors)
+    for name, value in limits.items():
+        monkeypatch.setattr(blocks, name, value)
+    users_again, products_again = dense.matrices(training.fit(reviews, BRIEF).vectors)
+    np.testing.assert_allclose(users_again @ products_again.T, users @ products.T, atol=1e-5)
+
+
+def test_training_step_by_step_ends_in_the_same_model(spark, model, reviews, dense, store):
+    losses = list(training.fit_stepwise(reviews, store))
+    users, products = dense.matrices(model.vectors)
+    users_again, products_again = dense.matrices(FactorModel.load(store).vectors)
+    np.testing.assert_allclose(users_again @ products_again.T, users @ products.T, atol=1e-4)
+    assert losses[-1] == pytest.approx(dense.loss(users, products, 0.01))
 
 
 def test_a_stopped_run_resumes_with_the_same_losses(spark, reviews, dense, store, tmp_path):
@@ -93,7 +110,7 @@ def test_no_reviews_give_an_empty_model(reviews, store):
     model = training.fit(none)
     assert model.vectors.isEmpty()
     assert loss.training_loss(model, none).isEmpty()
-    assert recommend.for_everyone(model, none, exact_share=0.9).isEmpty()
+    assert recommend.approximately_for_everyone(model, none).isEmpty()
     assert recommend.similar_products(model).isEmpty()
     assert not list(training.fit_stepwise(none, store))
 
@@ -109,7 +126,9 @@ def test_approximate_lists_are_full_and_mostly_exact(model, reviews, dense):
     users, products = dense.matrices(model.vectors)
     scores = users @ products.T
     exact = best_lists(scores, dense.reviewed, dense.users, dense.products, 5)
-    found = rows_of(recommend.for_everyone(model, reviews, exact_share=0.8))
+    found = rows_of(
+        recommend.approximately_for_everyone(model, reviews, shortlist_size=8, exact_share=0.8)
+    )
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert np.mean([got[:3] == best[:3] for got, best in zip(found, exact, strict=True)]) >= 0.8
     for user, _, product, score in found:

@@ -8,9 +8,10 @@ import pytest
 
 from reviewloom import Store
 from reviewloom.operators import titles
-from reviewloom.plans import review_store, updates, updates_sql
+from reviewloom.plans import inputs, review_store, updates, updates_sql
 from reviewloom.sources import scratch
 from reviewloom.sources.tables import read_table
+from reviewloom.streaming import reviews, reviews_sql
 from tests.comparing import assert_matches_sql, rows_of
 from tests.samples import frame
 
@@ -100,11 +101,29 @@ def test_a_feed_that_is_stopped_and_repeated_counts_once(spark, odd_dir, tmp_pat
     assert len({tuple(rows_of(vocabulary)) for vocabulary in vocabularies}) == 1
 
 
-def test_refreshed_lists_are_stored_and_a_rerun_changes_none(spark, odd_dir, store):
+def test_refreshed_lists_are_stored_and_a_rerun_reports_them_again(spark, odd_dir, store):
     changed = updates.refresh_similar_products(spark, odd_dir, store.location)
-    assert updates.refresh_similar_products(spark, odd_dir, store.location).isEmpty()
-    old, new = (
+    again = updates.refresh_similar_products(spark, odd_dir, store.location)
+    assert_matches_sql(again, updates_sql.CHANGED_LISTS_SQL, odd_dir)
+    old, new, rerun = (
         dict(Store(spark, store.location, version).read("similar_lists").collect())
-        for version in (1, 3)
+        for version in (1, 2, 3)
     )
-    assert new == old | dict(changed.select("product_id", "new_list").collect()) != old
+    assert rerun == new == old | dict(changed.select("product_id", "new_list").collect()) != old
+
+
+def test_jobs_add_the_parts_that_a_fed_store_lacks(spark, odd_dir, store):
+    for job, sql in {
+        updates.merge_new_reviews: updates_sql.MERGED_REVIEWS_SQL,
+        updates.upsert_product_stats: updates_sql.UPSERTED_PRODUCT_STATS_SQL,
+        updates.extend_id_mappings: updates_sql.EXTENDED_IDS_SQL,
+        updates.refresh_title_vocabulary: updates_sql.REFRESHED_VOCABULARY_SQL,
+    }.items():
+        assert_matches_sql(job(spark, odd_dir, store.location), sql, odd_dir)
+
+
+def test_a_stream_starts_over_after_its_store_is_loaded_anew(spark, odd_dir, store):
+    reviews.stream_product_stats(spark, odd_dir, store.location)
+    review_store.build(Store(spark, store.location), inputs.prepared_reviews(spark, odd_dir))
+    streamed = reviews.stream_product_stats(spark, odd_dir, store.location)
+    assert_matches_sql(streamed, reviews_sql.LIVE_PRODUCTS_SQL, odd_dir)
