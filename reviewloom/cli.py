@@ -13,6 +13,7 @@ from reviewloom.plans import (
     ingest,
     modelling,
     preparation,
+    ready_answers,
     reporting,
     review_store,
     serving,
@@ -26,8 +27,8 @@ from reviewloom.streaming import answering, monitoring, reviews
 from reviewloom.streaming.runner import await_all
 
 JOB_MODULES = (
-    ingest, preparation, reporting, serving, similarity, collaborative, modelling, updates,
-    reviews, monitoring, answering,
+    ingest, preparation, reporting, serving, ready_answers, similarity, collaborative, modelling,
+    updates, reviews, monitoring, answering,
 )
 
 _INTERVAL = {"help": 'look for input this often, e.g. "1 minute"; without it, stop once it is read'}
@@ -51,11 +52,16 @@ def export(spark: SparkSession, csv_path: str, output_path: str) -> None:
 
 
 def load(
-    spark: SparkSession, csv_path: str, store: str, parts: list[str], stop_words: str | None
+    spark: SparkSession,
+    csv_path: str,
+    store: str,
+    parts: list[str],
+    stop_words: str | None,
+    multi_line: bool,
 ) -> None:
     """Load review CSV files into a store, with the catalogue, the title index and the model."""
     words = spark.read.text(stop_words).toDF("word").distinct() if stop_words else None
-    ingest.load_store(Store(spark, store), csv_path, parts, stop_words=words)
+    ingest.load_store(Store(spark, store), csv_path, parts, multi_line, stop_words=words)
 
 
 def update(spark: SparkSession, store: str, data_dir: str, retrain_iterations: int) -> None:
@@ -76,6 +82,19 @@ def similar(spark: SparkSession, store: str, product_id: str, length: int) -> No
     answer.drop("request_id", "query_product_id").show(length, truncate=60)
 
 
+def publish(spark: SparkSession, store: str, answers: str, length: int) -> None:
+    """Write the lists of all users and products of a store to another store, for lookups."""
+    recommender = review_store.open_recommender(Store(spark, store))
+    ready_answers.publish_answers(Store(spark, answers), recommender, length)
+
+
+def lookup(spark: SparkSession, answers: str, key: str, product: bool) -> None:
+    """Show the published list of one user or product, without any search."""
+    look_up = ready_answers.similar_to if product else ready_answers.for_user
+    answer = look_up(Store(spark, answers), key).drop("kind", "request_key")
+    print(answer.toPandas().to_string(index=False, max_colwidth=60))
+
+
 def report(spark: SparkSession, store: str, output: str) -> None:
     """Write the statistics of a store's reviews to another store, and show their first rows."""
     published = Store(spark, output)
@@ -139,10 +158,13 @@ def build_parser() -> argparse.ArgumentParser:
         load,
         parts={"nargs": "*", "choices": review_store.PARTS, "default": review_store.SERVING_PARTS},
         stop_words={"help": "text file with one word per line; Spark's English list without it"},
+        multi_line={"action": "store_true", "help": "quoted fields may hold line breaks"},
     )
     add(update, retrain_iterations={"type": int, "default": 0, "help": "0 refits only the users"})
     add(recommend, length=_LENGTH)
     add(similar, length=_LENGTH)
+    add(publish, length=_LENGTH)
+    add(lookup, product={"action": "store_true", "help": "the key is a product's, not a user's"})
     add(report)
     add(watch, interval=_INTERVAL)
     add(serve, interval=_INTERVAL)

@@ -2,9 +2,10 @@
 
 import pytest
 
-from reviewloom import FactorSettings, Recommender
+from reviewloom import FactorSettings, Recommender, Store
 from reviewloom.operators import hybrid
 from reviewloom.operators.factors import training
+from reviewloom.plans import ready_answers, reporting
 from reviewloom.sources.tables import SCHEMAS
 from tests.comparing import assert_rows, rows_of
 from tests.samples import KITCHEN, frame, raw_reviews
@@ -95,6 +96,41 @@ def test_one_perfect_review_tops_the_rating(kitchen):
     ]
 
 
+def test_a_report_reads_each_raw_review_once(spark, store):
+    raw = frame(spark, raw_reviews(KITCHEN), SCHEMAS["reviews"])
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    reporting.write_report(store, Recommender.from_raw(raw.mapInArrow(counted, raw.schema)))
+    assert rows_read.value == len(KITCHEN)
+
+
+def test_one_key_is_looked_up_among_the_published_answers(spark, kitchen, store, capsys):
+    published = ready_answers.publish_answers(store, kitchen, n=3)
+    assert published.select("kind", "request_key").distinct().count() == 4 + 7 + 2
+
+    reopened, listed = Store(spark, store.location), ["rank", "product_id", "score", "source"]
+    for_user = ready_answers.for_user(reopened, "u1").select(listed)
+    assert for_user.collect() == kitchen.for_user("u1", 3).select(USER_ANSWER).collect()
+    similar = ready_answers.similar_to(reopened, "p1")
+    assert [row.product_id for row in similar.collect()] == ["p2", "p3", "p4"]
+    top_rated = [(rank, key, None, "top_rated") for rank, key in enumerate(["p3", "p7", "p5"], 1)]
+    for stranger in (None, "", "U1", "p1"):
+        assert ready_answers.for_user(reopened, stranger).select(listed).collect() == top_rated
+
+    for_user.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "In(request_key, [,u1])" in plan and "Join" not in plan and "Arrow" not in plan
+
+
+def test_no_reviews_publish_no_answers(spark, empty_dir):
+    assert ready_answers.serve_single_keys(spark, empty_dir).isEmpty()
+
+
 def test_a_blend_favours_agreement_and_good_ratings(spark, kitchen):
     schema = "user_id string, rank int, product_id string"
     by_model = frame(spark, [("u", 1, "p1"), ("u", 2, "p5"), ("u", 3, "p4")], schema)
