@@ -4,10 +4,12 @@ Dynamic programming over an automaton of legal turns chooses where to merge a tu
 before it, to change its role, or to put in an empty message. No text is ever dropped.
 
 A very long conversation is cut into parts. Each part is reduced to its least cost between any two
-states, these small matrices are chained, and the parts are then rendered apart from each other. The
-repair is still the cheapest for the whole conversation, yet no task holds all of its text.
+states, these small matrices are chained in a tree, and the parts are then rendered apart from each
+other. The repair is still the cheapest for the whole conversation, yet no task holds all of its
+text.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,7 +23,11 @@ from reviewloom.session import task_count
 from reviewloom.sources.scratch import materialize
 
 TURNS_PER_PART = 1_000
+PARTS_PER_RUN = 10_000
 
+_PART = "conversation struct<conv_id: bigint>, part bigint"
+_COSTS = f"{_PART}, costs array<array<double>>"
+_STATES = f"{_PART}, entry string, exit string"
 _RENDERED = (
     "conv_id bigint, part bigint, rendered struct<text: string, "
     "messages: array<struct<name: string, start: bigint, end: bigint, n_turns: bigint>>, "
@@ -38,10 +44,11 @@ def format_chats(
     """Repair and render the conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     A conversation gives one row, with ``part`` 0. One of more than ``turns_per_part`` turns gives
-    several, whose texts in order of ``part`` make up the whole. Rows have the rendered ``text``, the
-    counts ``n_turns``, ``n_merged``, ``n_relabelled`` and ``n_inserted``, their ``cost``, and
+    several, whose texts in order of ``part`` make up the whole. Rows have the rendered ``text``,
+    the counts ``n_turns``, ``n_merged``, ``n_relabelled`` and ``n_inserted``, their ``cost``, and
     ``messages``: the role as ``name``, the span of the content in code points, and its ``n_turns``,
-    which is 0 for an inserted one. Those spans serve as loss masks or as sections to count tokens by.
+    which is 0 for an inserted one. Those spans serve as loss masks or as sections to count tokens
+    by.
 
     Turns are ordered by number, null last, then by role and text. Roles are read without regard to
     case or padding, and a null or unknown one is chosen by the repair. A null text is empty. Turns
@@ -65,10 +72,10 @@ def format_chats(
     long = Groups.store(lengths.where(F.col("n_rows") > turns_per_part), "conversation")
 
     short = long.attach(turns, "left").where("n_rows IS NULL")
-    parts = _gather(short.withColumn("part", F.lit(0).cast("bigint")))
-    parts = parts.withColumns({"entry": F.lit(START), "exit": F.lit(None).cast("string")})
+    parts = _as_whole(_gather(short.withColumn("part", F.lit(0).cast("bigint"))))
     if long.count:
-        parts = parts.unionByName(_chained_parts(long.attach(turns), repairer, turns_per_part))
+        chained = _chained_parts(long.attach(turns), long.n_rows, repairer, turns_per_part)
+        parts = parts.unionByName(chained)
     return (
         parts.select("conversation.conv_id", "part", "turns", "entry", "exit")
         .mapInArrow(partial(roles.render_parts, repairer=repairer, template=template), _RENDERED)
@@ -83,20 +90,31 @@ def _gather(turns: DataFrame) -> DataFrame:
     return dealt.groupBy("conversation", "part").agg(ordered)
 
 
-def _chained_parts(turns: DataFrame, repairer: Repairer, turns_per_part: int) -> DataFrame:
-    """The parts of long conversations, with the ``entry`` and ``exit`` state of each."""
+def _chained_parts(turns: DataFrame, count: int, repairer: Repairer, per_part: int) -> DataFrame:
+    """``count`` turns of long conversations as parts, with their ``entry`` and ``exit`` states."""
     numbered = number_within(turns, ["conversation"], ["turn"], "place")
-    part = F.expr(f"(place - 1) DIV {turns_per_part:d}")
+    part = F.expr(f"(place - 1) DIV {per_part:d}")
     parts = materialize(_gather(numbered.withColumn("part", part)), "chat-parts")
-    keys = parts.select("conversation", "part").schema.toDDL()
-    states = (
-        parts.select("conversation", "part", F.col("turns.role").alias("roles"))
-        .mapInArrow(
-            partial(roles.part_costs, repairer=repairer), f"{keys}, costs array<array<double>>"
-        )
-        .groupBy("conversation")
-        .applyInArrow(
-            lambda own: roles.chain_parts(own, repairer), f"{keys}, entry string, exit string"
-        )
+    costs = parts.select("conversation", "part", F.col("turns.role").alias("roles")).mapInArrow(
+        partial(roles.part_costs, repairer=repairer), _COSTS
     )
+    states = _states(costs, math.ceil(count / per_part), repairer)
     return parts.join(states, ["conversation", "part"])
+
+
+def _states(costs: DataFrame, most_parts: int, repairer: Repairer) -> DataFrame:
+    """The states between parts, from those between runs of parts, which are found likewise."""
+    key = ["conversation", "run"]
+    runs = materialize(costs.withColumn("run", F.expr(f"part DIV {PARTS_PER_RUN:d}")), "part-costs")
+    if most_parts <= PARTS_PER_RUN:
+        runs = _as_whole(runs)
+    else:
+        joined = runs.groupBy(*key).applyInArrow(roles.join_parts, _COSTS)
+        outer = _states(joined, math.ceil(most_parts / PARTS_PER_RUN), repairer)
+        runs = runs.join(outer.withColumnRenamed("part", "run"), key)
+    return runs.groupBy(*key).applyInArrow(lambda run: roles.chain_parts(run, repairer), _STATES)
+
+
+def _as_whole(rows: DataFrame) -> DataFrame:
+    """Add the ``entry`` and ``exit`` state of a whole conversation."""
+    return rows.withColumns({"entry": F.lit(START), "exit": F.lit(None).cast("string")})

@@ -3,8 +3,9 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, reduce
 
+import numpy as np
 import pyarrow as pa
 
 # The automaton's state before the first turn. Every other state is the role that spoke last.
@@ -12,11 +13,16 @@ START = ""
 
 ROWS_PER_SLICE = 256
 
+# For each state that some turns can lead to: the least cost, and the states on the way.
+Paths = dict[str, tuple[float, list[str]]]
+
 MESSAGES = pa.list_(
     pa.struct({"name": pa.string(), "start": pa.int64(), "end": pa.int64(), "n_turns": pa.int64()})
 )
 COUNTS = ("n_turns", "n_merged", "n_relabelled", "n_inserted", "cost")
-RENDERED = pa.struct({"text": pa.string(), "messages": MESSAGES} | dict.fromkeys(COUNTS, pa.int64()))
+RENDERED = pa.struct(
+    {"text": pa.string(), "messages": MESSAGES} | dict.fromkeys(COUNTS, pa.int64())
+)
 
 
 @dataclass(frozen=True)
@@ -55,14 +61,31 @@ class ChatTemplate:
     joiner: str = "\n\n"
 
 
+def shortest_paths(entry: str, steps: Sequence[Mapping[str, Mapping[str, float]]]) -> Paths:
+    """The cheapest way to each state through ``steps``, which give costs from state to state."""
+    costs, trail = {entry: 0}, []
+    for step in steps:
+        before = {to: min(costs, key=lambda at: costs[at] + step[at][to]) for to in step[entry]}
+        costs = {to: costs[at] + step[at][to] for to, at in before.items()}
+        trail.append(before)
+
+    def path_to(state: str) -> list[str]:
+        path = [state]
+        for before in reversed(trail[1:]):
+            path.append(before[path[-1]])
+        return path[::-1]
+
+    return {state: (cost, path_to(state)) for state, cost in costs.items()}
+
+
 class Repairer:
-    """Shortest paths through the turns of a conversation and the states of the automaton."""
+    """The automaton of legal turns, with the cost of every way for a turn to move it on."""
 
     def __init__(self, rules: TurnRules):
-        self.rules, self.states = rules, list(rules.follows)
-        self._roles = [state for state in self.states if state != START]
+        self.rules, self.roles = rules, [role for role in rules.follows if role != START]
+        self.states = [START, *self.roles]
         named = {*rules.final, *(role for roles in rules.follows.values() for role in roles)}
-        if START not in self.states or not named <= set(self._roles):
+        if START not in rules.follows or not named <= set(self.roles):
             raise ValueError("The rules must say what follows the start and each role.")
         self._ways = {state: self._ways_from(state) for state in self.states}
         self._endings = {
@@ -71,6 +94,14 @@ class Repairer:
         }
         if self._endings[START] is None:
             raise ValueError("The rules allow no conversation.")
+        self._turn_costs = {own: self._costs_of_turn(own) for own in (None, *self.roles)}
+
+    def _costs_of_turn(self, own: str | None) -> dict[str, dict[str, float]]:
+        change = self.rules.relabel if own else self.rules.naming
+        return {
+            state: {to: self._step(state, to)[0] + change * (to != own) for to in self.roles}
+            for state in self.states
+        }
 
     def _ways_from(self, origin: str) -> dict[str, tuple[str, ...]]:
         """The fewest turns that lead to each state."""
@@ -94,41 +125,25 @@ class Repairer:
     def known_role(self, name: str | None) -> str | None:
         name = (name or "").strip().lower()
         name = self.rules.aliases.get(name, name)
-        return name if name in self._roles else None
-
-    def cheapest(self, given: tuple[str | None, ...], entry: str) -> dict[str, tuple[int, list]]:
-        """For each state that the turns can lead to, the least cost and the roles that attain it."""
-        steps = {(a, b): self._step(a, b)[0] for a in self.states for b in self._roles}
-        costs, trail = {entry: 0}, []
-        for own in given:
-            change = self.rules.relabel if own else self.rules.naming
-            before = {
-                role: min(costs, key=lambda state: costs[state] + steps[state, role])
-                for role in self._roles
-            }
-            costs = {
-                role: costs[state] + steps[state, role] + change * (role != own)
-                for role, state in before.items()
-            }
-            trail.append(before)
-
-        def roles_ending_in(role: str) -> list[str]:
-            roles = [role]
-            for before in reversed(trail[1:]):
-                roles.append(before[roles[-1]])
-            return roles[::-1]
-
-        return {role: (cost, roles_ending_in(role)) for role, cost in costs.items()}
-
-    def best_ending(self, costs: Mapping[str, float]) -> str:
-        """The state that is cheapest once the empty turns that complete it are paid for."""
-        complete = [state for state in costs if self._endings[state] is not None]
-        return min(complete, key=lambda s: costs[s] + self.rules.insert * len(self._endings[s]))
+        return name if name in self.roles else None
+
+    def cheapest(self, given: tuple[str | None, ...], entry: str) -> Paths:
+        """The cheapest roles for turns with the ``given`` ones, for each role they can end in."""
+        return shortest_paths(entry, [self._turn_costs[own] for own in given])
+
+    def best_path(self, paths: Paths, exit_state: str | None) -> list[str]:
+        """The path to ``exit_state``, or else the cheapest with the empty turns that end it."""
+        totals = {
+            state: cost + self.rules.insert * len(self._endings[state])
+            for state, (cost, _) in paths.items()
+            if self._endings[state] is not None
+        }
+        return paths[exit_state or min(totals, key=totals.get)][1]
 
     def render(
         self, texts: list[str], roles: list[str], entry: str, last: bool, template: ChatTemplate
     ) -> dict:
-        """The text of one part of a conversation. Its last message stays open unless it is ``last``."""
+        """The text of one part of a conversation. Only the ``last`` closes its final message."""
         pieces, messages, state, length, merged = [], [], entry, 0, 0
 
         def write(piece: str) -> int:
@@ -181,34 +196,39 @@ def part_costs(batches: Iterable[pa.RecordBatch], repairer: Repairer) -> Iterato
         yield batch.drop_columns("roles").append_column("costs", costs)
 
 
-def chain_parts(parts: pa.Table, repairer: Repairer) -> pa.Table:
-    """The states in which the cheapest repair of a conversation enters and leaves each part."""
-    parts, roles = parts.sort_by("part"), [state for state in repairer.states if state != START]
-    costs, trail = {START: 0}, []
-    for matrix in parts["costs"]:
-        across = dict(zip(repairer.states, matrix.as_py()))
-        before = [min(costs, key=lambda s: costs[s] + across[s][i]) for i in range(len(roles))]
-        costs = {roles[i]: costs[state] + across[state][i] for i, state in enumerate(before)}
-        trail.append(before)
-    states = [repairer.best_ending(costs)]
-    for before in reversed(trail):
-        states.append(before[roles.index(states[-1])])
-    states.reverse()
-    exits = pa.array([*states[1:-1], None], pa.string())
-    return parts.drop_columns("costs").append_column("entry", [states[:-1]]).append_column("exit", exits)
+def join_parts(run: pa.Table) -> pa.Table:
+    """One part, numbered as the ``run``, with the least ``costs`` across all the parts of a run."""
+    matrices = np.array(run.sort_by("part")["costs"].to_pylist())
+    across = reduce(lambda a, b: (a[:, :, None] + b[1:]).min(axis=1), matrices)
+    first = run[:1]
+    return pa.table(
+        {"conversation": first["conversation"], "part": first["run"], "costs": [across.tolist()]}
+    )
+
+
+def chain_parts(run: pa.Table, repairer: Repairer) -> pa.Table:
+    """Each part's ``entry`` and ``exit`` state on the cheapest way between those of its run."""
+    run = run.sort_by("part")
+    entry, exit_state = (run[name][0].as_py() for name in ("entry", "exit"))
+    steps = [
+        {state: dict(zip(repairer.roles, costs)) for state, costs in zip(repairer.states, matrix)}
+        for matrix in run["costs"].to_pylist()
+    ]
+    *between, _ = repairer.best_path(shortest_paths(entry, steps), exit_state)
+    states = run.select(["conversation", "part"]).append_column("entry", [[entry, *between]])
+    return states.append_column("exit", pa.array([*between, exit_state], pa.string()))
 
 
 def render_parts(
     batches: Iterable[pa.RecordBatch], repairer: Repairer, template: ChatTemplate
 ) -> Iterator[pa.RecordBatch]:
-    """Repair and render each part. The last part of a conversation is the one without an ``exit``."""
+    """Repair and render each part. A conversation's last part is the one without an ``exit``."""
     cheapest, rules = lru_cache(maxsize=256)(repairer.cheapest), repairer.rules
 
     def repaired(turns: list[dict], entry: str, exit_state: str | None) -> dict:
         given = tuple(repairer.known_role(turn["role"]) for turn in turns)
-        paths = cheapest(given, entry)
-        ending = exit_state or repairer.best_ending({role: own[0] for role, own in paths.items()})
-        roles, texts = paths[ending][1], [turn["text"] for turn in turns]
+        roles = repairer.best_path(cheapest(given, entry), exit_state)
+        texts = [turn["text"] for turn in turns]
         part = repairer.render(texts, roles, entry, exit_state is None, template)
         changed = [own for own, role in zip(given, roles) if own != role]
         cost = sum(rules.relabel if own else rules.naming for own in changed)

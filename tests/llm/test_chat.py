@@ -7,6 +7,7 @@ from itertools import pairwise, product
 
 import pytest
 
+from reviewloom.llm import chat
 from reviewloom.llm.chat import ChatTemplate, TurnRules, format_chats
 from tests.comparing import rows_of
 from tests.llm.samples import table, with_clashing_columns
@@ -56,7 +57,8 @@ def test_every_short_conversation_is_repaired_at_the_least_cost(spark):
         assert re.findall(r"t\d", row.text) == [f"t{i}" for i in range(len(given))]
 
 
-def test_parts_of_long_conversations_cost_what_the_whole_does(spark):
+def test_parts_of_long_conversations_cost_what_the_whole_does(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PARTS_PER_RUN", 4)
     draw = random.Random(9)
     sequences = ["".join(draw.choices("suuuaaat?", k=length)) for length in (3, 7, 8, 15, 200)]
     rows = conversations(spark, sequences)
