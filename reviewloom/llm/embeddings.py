@@ -39,10 +39,10 @@ def embedding_groups(
     ones more surely. Rows have ``n_links``, the other rows linked directly; ``component_id``, the
     smallest ``vec_id`` that links lead to; and ``kept``, whether that is the row's own.
 
-    A row links with nothing if its label is null, or its vector is null, empty or zero or has a null
-    or infinite part. Repeated rows are returned, and are linked to each other. Rows without an id
-    take part, and name a component null only if it has no other rows. Other columns are ignored, and
-    no rows give none.
+    A row links with nothing if its label is null, or its vector is null, empty or zero or has a
+    null or infinite part. Repeated rows are returned, and are linked to each other. Rows without an
+    id take part, and name a component null only if it has no other rows. Other columns are ignored,
+    and no rows give none.
     """
     if not 0 < min_cosine <= 1 or not 0 < recall < 1:
         raise ValueError("Need 0 < min_cosine <= 1 and 0 < recall < 1.")
@@ -67,7 +67,8 @@ def embedding_groups(
         .repartition(task_count(vectors.sparkSession), *tile)
         .groupBy(*tile)
         .applyInArrow(
-            lambda own: link_tile(own, lattice, min_cosine), "node bigint, links bigint, root bigint"
+            lambda own: link_tile(own, lattice, min_cosine),
+            "node bigint, links bigint, root bigint",
         )
     )
     linked = _linked_nodes(nodes, materialize(found, "vector-links"))
@@ -81,7 +82,7 @@ def embedding_groups(
 
 
 def _identified(vectors: DataFrame) -> DataFrame:
-    """The rows with a digest of label and vector as ``content``, which is null if they cannot link."""
+    """The rows with a digest of label and vector as ``content``; null if they cannot link."""
     stored = dict(vectors.select("embedding").dtypes)["embedding"]
     embedding = F.col("embedding").cast(stored if stored == "array<float>" else "array<double>")
     rows = vectors.select(

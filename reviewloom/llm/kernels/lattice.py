@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reviewloom.kernels.arrays import encode, from_matrix, ranges, to_matrix
+from reviewloom.kernels.arrays import encode, from_matrix, lookup, ranges, to_matrix
 from reviewloom.kernels.components import join_components
 
 ROWS_PER_SLICE = 2_048
@@ -51,8 +51,9 @@ class LatticeHash:
 
     The lattice points of the ``routed_blocks`` name the vector's region, which decides its task.
     Those of the ``probed_blocks`` name its cell within the region, and it also looks into the
-    ``probes`` neighbouring cells whose faces are nearest. ``width`` scales the lattice. Each further
-    routed block makes regions about seventy times smaller and needs about three times the tables.
+    ``probes`` neighbouring cells whose faces are nearest. ``width`` scales the lattice. Each
+    further routed block makes regions about seventy times smaller and needs about three times the
+    tables.
     """
 
     routed_blocks: int = 1
@@ -72,7 +73,7 @@ class LatticeHash:
         return np.random.RandomState(self.seed).randint(2**63, size=shape, dtype=np.int64) | 1
 
     def project(self, units: np.ndarray, table: int) -> np.ndarray:
-        """The blocks of each unit vector. Rounding both factors makes the sums exact in any order."""
+        """The blocks of each unit vector. Rounded factors make the sums exact in any order."""
         normal = np.random.RandomState([self.seed, table]).randn(units.shape[1], self._factors.size)
         products = np.rint(units * 2**20) @ np.rint(normal * 2**10)
         return (products / (2**30 * self.width)).reshape(len(units), -1, 8)
@@ -97,7 +98,8 @@ class LatticeHash:
     def tables_for(self, cosine: float, recall: float) -> int:
         """The number of tables in which a share ``recall`` of the pairs at this cosine meet.
 
-        Projections of two unit vectors are normal with their cosine as correlation, in any dimension.
+        Projections of two unit vectors are normal with their cosine as correlation, in any
+        dimension.
         """
         a, noise = np.random.RandomState(self.seed).randn(2, RECALL_TRIALS, *self._factors.shape)
         b = cosine * a + math.sqrt(1 - cosine**2) * noise
@@ -123,19 +125,21 @@ def region_batches(
 def link_tile(tile: pa.Table, lattice: LatticeHash, min_cosine: float) -> pa.Table:
     """For each ``node``, the ``links`` that this tile is the first to find, and a linked ``root``.
 
-    A vector that ``asks`` is compared with each of a higher ``rank`` that ``answers`` in a cell that
-    it probes. A link counts once for each of the other vector's ``copies``.
+    A vector that ``asks`` is compared with each of a higher ``rank`` that ``answers`` in a cell
+    that it probes. A link counts once for each of the other vector's ``copies``.
     """
-    table, units = tile["table"][0].as_py(), _unit(to_matrix(tile["embedding"]))
+    table, vectors = tile["table"][0].as_py(), _HashedVectors(tile["embedding"], lattice)
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     ranks = np.argsort(np.lexsort((nodes, tile["rank"].to_numpy())))
     blocks = encode(tile["block"])[0]
+    cells = vectors.cells(np.arange(len(nodes)), table) + blocks[:, None]
+
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for a, b in _candidates(tile, units, blocks, lattice, table):
+    for a, b in _candidates(tile, cells, NUMBERS_PER_SLICE // vectors.length + 1):
         comparable = (ranks[a] < ranks[b]) & (blocks[a] == blocks[b])
         a, b = a[comparable], b[comparable]
-        close = np.einsum("ij,ij->i", units[a], units[b]) >= min_cosine
-        a, b = _not_met_before(a[close], b[close], units, lattice, table)
+        close = vectors.cosines(a, b) >= min_cosine
+        a, b = vectors.not_met_before(a[close], b[close], table)
         np.add.at(links, a, copies[b])
         np.add.at(links, b, copies[a])
         roots = join_components(roots, a, b)
@@ -143,39 +147,58 @@ def link_tile(tile: pa.Table, lattice: LatticeHash, min_cosine: float) -> pa.Tab
     return pa.table({"node": nodes[linked], "links": links[linked], "root": nodes[roots[linked]]})
 
 
-def _candidates(tile: pa.Table, units, blocks, lattice: LatticeHash, table: int) -> Iterator[tuple]:
+def _candidates(tile: pa.Table, cells: np.ndarray, pairs_per_slice: int) -> Iterator[tuple]:
     """The positions of askers and of the answerers in their cells, a bounded number at a time."""
-    cells = _cells(units, lattice, table) + blocks[:, None]
     askers, answerers = (np.flatnonzero(tile[role].to_numpy()) for role in ("asks", "answers"))
     answerers = answerers[np.argsort(cells[answerers, 0])]
     homes, firsts, sizes = np.unique(cells[answerers, 0], return_index=True, return_counts=True)
-    found = pc.index_in(pa.array(cells[askers].ravel()), value_set=pa.array(homes))
-    found = found.fill_null(-1).to_numpy()
+    found = lookup(pa.array(cells[askers].ravel()), pa.array(homes))
     askers, found = np.repeat(askers, cells.shape[1])[found >= 0], found[found >= 0]
 
-    slice_of = np.cumsum(sizes[found]) * units.shape[1] // NUMBERS_PER_SLICE
-    for own in np.split(np.arange(len(found)), np.flatnonzero(np.diff(slice_of)) + 1):
+    by_cell = np.argsort(found)
+    slice_of = np.cumsum(sizes[found[by_cell]]) // pairs_per_slice
+    for own in np.split(by_cell, np.flatnonzero(np.diff(slice_of)) + 1):
         counts = sizes[found[own]]
         yield np.repeat(askers[own], counts), answerers[ranges(firsts[found[own]], counts)]
 
 
-def _not_met_before(a, b, units, lattice: LatticeHash, table: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that no earlier table finds, so that each link is counted in just one task."""
-    for earlier in range(table):
-        if not len(a):
-            break
-        involved = np.flatnonzero(np.bincount(np.concatenate([a, b])))
-        cells = _cells(units[involved], lattice, earlier)
-        probed, home = cells[np.searchsorted(involved, a)], cells[np.searchsorted(involved, b), :1]
-        is_new = (probed != home).all(axis=1)
-        a, b = a[is_new], b[is_new]
-    return a, b
-
-
-def _cells(units: np.ndarray, lattice: LatticeHash, table: int) -> np.ndarray:
-    blocks = lattice.project(units, table)
-    starts = range(0, len(blocks), ROWS_PER_SLICE)
-    return np.vstack([lattice.cells(blocks[start : start + ROWS_PER_SLICE]) for start in starts])
+class _HashedVectors:
+    """The vectors of a tile, each hashed into a table when that is first asked for."""
+
+    def __init__(self, embeddings: pa.ChunkedArray, lattice: LatticeHash):
+        self._units, self._lattice, self._tables = _unit(to_matrix(embeddings)), lattice, {}
+        self._count, self.length = self._units.shape
+
+    def cells(self, rows: np.ndarray, table: int) -> np.ndarray:
+        """The cells of all vectors in a table, of which at least these ``rows`` are filled in."""
+        if table not in self._tables:
+            empty = np.zeros((self._count, 1 + self._lattice.probes), np.int64)
+            self._tables[table] = empty, np.zeros(self._count, bool)
+        cells, is_known = self._tables[table]
+        missing = np.unique(rows[~is_known[rows]])
+        for start in range(0, len(missing), ROWS_PER_SLICE):
+            own = missing[start : start + ROWS_PER_SLICE]
+            cells[own] = self._lattice.cells(self._lattice.project(self._units[own], table))
+        is_known[missing] = True
+        return cells
+
+    def cosines(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The cosine of each pair; from one matrix product if few vectors make up many pairs."""
+        in_a, in_b = (np.bincount(side, minlength=self._count) > 0 for side in (a, b))
+        if in_a.sum() * in_b.sum() > 16 * len(a):
+            return np.einsum("ij,ij->i", self._units[a], self._units[b])
+        products = self._units[in_a] @ self._units[in_b].T
+        return products[np.cumsum(in_a)[a] - 1, np.cumsum(in_b)[b] - 1]
+
+    def not_met_before(self, a: np.ndarray, b: np.ndarray, table: int) -> tuple:
+        """The pairs that no earlier table finds, so that each link is counted in just one task."""
+        for earlier in range(table):
+            if not len(a):
+                break
+            cells = self.cells(np.concatenate([a, b]), earlier)
+            is_new = (cells[a] != cells[b, :1]).all(axis=1)
+            a, b = a[is_new], b[is_new]
+        return a, b
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
