@@ -29,7 +29,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share; ``epoch`` numbers the copies."""
+    """Repeat or leave out documents until each source has its share; ``epoch`` numbers copies."""
     return mixing.mix_sources(docs, MIXTURE)
 
 

@@ -60,7 +60,8 @@ def find_contamination(
     for block in range(blocks):
         own = items.where(hash_bucket(blocks, "item_id", "text") == block).toArrow()
         index = ItemIndex(own, shingle_words, min_containment, miss_rate)
-        found.append(materialize(texts.mapInArrow(partial(ItemIndex.search, index), schema), "leaks"))
+        search = partial(ItemIndex.search, index)
+        found.append(materialize(texts.mapInArrow(search, schema), "leaks"))
     return reduce(DataFrame.union, found).select(
         "key.doc_id",
         "item_id",
@@ -72,5 +73,5 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_contamination`` finds nothing."""
+    """The whole rows of ``docs`` in which ``find_contamination`` finds nothing."""
     return drop_documents(docs, find_contamination(docs, items, **settings))

@@ -1,10 +1,10 @@
 """Extract the articles of web pages through wrappers inferred from the pages of each host.
 
-As in RoadRunner (Crescenzi, Mecca and Merialdo, 2001), a wrapper is a union-free regular expression.
-It starts as one page's stream of tags and texts, and is aligned with each further page: texts that
-mismatch become slots, and tags that do become optional or repeated groups. The article is the block
-whose slots hold the most prose across the host, leaving aside what the markup declares to be a
-menu, advert, comment or the like.
+As in RoadRunner (Crescenzi, Mecca and Merialdo, 2001), a wrapper is a union-free regular
+expression. It starts as one page's stream of tags and texts, and is aligned with each further page:
+texts that mismatch become slots, and tags that do become optional or repeated groups. The article
+is the block whose slots hold the most prose across the host, leaving aside what the markup declares
+to be a menu, advert, comment or the like.
 
 Every page takes part. Pages of one shape are added up before the shuffle, and the shapes of a host
 are merged in a tree of buckets, so a large host is spread over many tasks.
@@ -28,7 +28,7 @@ _HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """For each ``host`` in ``pages`` (``url``, ``html``), its ``wrapper`` and pages as ``n_rows``."""
+    """Each ``host`` of ``pages`` (``url``, ``html``) with its ``wrapper`` and ``n_rows``."""
     schema = from_arrow_schema(articles.PATTERNS)
     known = pages.select(_host(), text_or_empty("html")).where("host != '' AND html != ''")
     patterns = known.mapInArrow(articles.shape_patterns, schema)
@@ -50,8 +50,9 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     from an earlier ``infer_wrappers``, and are otherwise inferred from these pages.
 
     A null or empty ``html`` gives an empty text. A page whose URL is null or names no known host is
-    judged by its own markup. Of equally good blocks, the innermost and first is the article. Null ids
-    are passed on, and each repeated row is returned. Other columns are ignored; no rows give none.
+    judged by its own markup. Of equally good blocks, the innermost and first is the article. Null
+    ids are passed on, and each repeated row is returned. Other columns are ignored; no rows give
+    none.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     rows = pages.select(

@@ -1,4 +1,4 @@
-"""The steps that tasks run on one bounded batch of rows. Like all kernels, they travel with them."""
+"""The steps that tasks run on one bounded batch of rows, and that are sent along with them."""
 
 import sys
 

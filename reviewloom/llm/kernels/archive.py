@@ -19,7 +19,9 @@ from reviewloom.llm.kernels.text import SLICE_BYTES, slices
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_TARGET = "about:blank"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 # Characters that cannot stand in a URI on a header line.
 UNSAFE = re.compile(r"[\s\x00-\x1f\x7f]")
@@ -74,7 +76,7 @@ class CorruptArchiveError(ValueError):
 def write_shards(
     batches: Iterable[pa.RecordBatch], location: str, settings: WarcSettings
 ) -> Iterator[pa.RecordBatch]:
-    """Write pages that are sorted by ``shard`` and ``place``; return a manifest row for each file."""
+    """Write sorted pages, ``shard`` by shard, and return a manifest row for each file."""
     pages = (page for rows in slices(batches, "payload") for page in rows.to_pylist())
     for shard, own in groupby(pages, itemgetter("shard")):
         file_system, folder = _resolve(location)

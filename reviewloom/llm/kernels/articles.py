@@ -30,7 +30,7 @@ MARKED_FACTOR = 4
 # A headline leads into a block if no more characters than this lie between them.
 MAX_LEAD_IN = 300
 
-# The block around the headline and the article's core is the article if the core is this much of it.
+# The block around the headline and the strongest container is the article if that has this share.
 MIN_CORE_SHARE = 0.6
 
 
@@ -118,7 +118,7 @@ class _Survey:
         return [headline[-1], path[-1]]
 
     def _visit(self, path: tuple[Pattern, ...]) -> float:
-        """The prose directly in a block, with part of that in its sections and repeated containers."""
+        """The prose directly in a block, and part of that in its sections and repeated parts."""
         block, prose = path[-1], 0.0
         headline = self._headline if self._since_headline <= MAX_LEAD_IN else ()
         for child in block.children:
@@ -140,7 +140,7 @@ class _Survey:
         return prose
 
     def _frames_article(self, block: Pattern) -> bool:
-        """Whether a block that is marked as furniture, such as a form, in fact wraps the article."""
+        """Whether a block marked as furniture, such as a form, in fact wraps the article."""
         if block.tag not in ("form", "div", "section", "article", "main"):
             return False
         tags = {part.tag for part in _own_parts(block)}

@@ -82,7 +82,8 @@ class Split:
 def best_split(points: np.ndarray, reach: int) -> Split:
     """Among a few of the points as vantage, the split that leaves the fewest pairs to compare."""
     vantages = points[:: -(-len(points) // VANTAGE_TRIALS)]
-    rings = [np.bincount(np.bitwise_count(points ^ v), minlength=BITS + 1 + reach) for v in vantages]
+    distances = np.bitwise_count(vantages[:, None] ^ points)
+    rings = [np.bincount(own, minlength=BITS + 1 + reach) for own in distances]
     within = np.cumsum(rings, axis=1, dtype=float)
     pairs = within[:, reach:] ** 2 + (len(points) - within[:, : BITS + 1]) ** 2
     trial, radius = divmod(int(pairs.argmin()), BITS + 1)

@@ -50,9 +50,9 @@ FURNITURE_ROLES = frozenset(
 FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar topbar "
     "header masthead footer copyright sidebar side aside widget related recommended share sharing "
-    "social notice cookie cookies consent gdpr popup modal banner ad ads advert adverts advertising "
-    "advertisement sponsor sponsored promo newsletter subscribe signup login comment comments "
-    "reply replies".split()
+    "social notice cookie cookies consent gdpr popup modal banner ad ads advert adverts "
+    "advertising advertisement sponsor sponsored promo newsletter subscribe signup login comment "
+    "comments reply replies".split()
 )
 # Class names that begin with these words describe a block's surroundings or topic, not the block.
 MODIFIERS = frozenset("has with without no tag category".split())
@@ -153,7 +153,7 @@ class _Builder:
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's first class or its id, less any digits, and whether it is marked as furniture."""
+    """An element's first class or id, less any digits, and whether it is marked as furniture."""
     if not attributes:
         return "", tag in FURNITURE_TAGS
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}

@@ -64,7 +64,8 @@ class ShingleHasher:
 class Partition:
     """The signatures of the items that have more than ``window / 2`` and at most so many shingles.
 
-    ``minima`` is sorted, and ``owners`` names the item of each. ``occupied`` is set at their low bits.
+    ``minima`` is sorted, and ``owners`` names the item of each. ``occupied`` is set at their low
+    bits.
     """
 
     window: int

@@ -39,7 +39,8 @@ class Encoder:
         return self._lengths.take(self._encoding.encode_to_numpy(text, disallowed_special=()))
 
     def _splitting_at(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        ranks = self._ranks
+        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def attribute_batches(
@@ -72,7 +73,7 @@ def attribute_batches(
                 "doc_id": rows["doc_id"],
                 "n_tokens": n_tokens,
                 "n_crossing": np.diff(np.searchsorted(crossing, np.cumsum(n_tokens)), prepend=0),
-                "unattributed": np.round(n_tokens - np.bincount(owners, counts, len(texts)), 9) + 0.0,
+                "unattributed": np.abs(n_tokens - np.bincount(owners, counts, len(texts))).round(9),
                 "sections": to_lists(counted, n_sections),
             }
         )
@@ -97,7 +98,7 @@ def _character_spans(text: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.n
     return characters[ends - lengths] - 1, characters[ends - 1]
 
 
-def _allocate(starts, ends, section_starts, section_ends, rule: str) -> tuple[np.ndarray, np.ndarray]:
+def _allocate(starts, ends, section_starts, section_ends, rule: str) -> tuple[np.ndarray, ...]:
     """The tokens of each section, and the places of the tokens that lie partly in a section."""
     first = np.searchsorted(ends, section_starts, "right")
     touched = (np.searchsorted(starts, section_ends) - first) * (section_starts < section_ends)

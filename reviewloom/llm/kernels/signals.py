@@ -57,7 +57,8 @@ def text_signals(texts: list[str]) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(kinds == 1 << kind), bounds)) / n_chars
 
     def share_of_words(chosen: np.ndarray) -> np.ndarray:
-        return np.diff(np.searchsorted(np.flatnonzero(chosen), word_bounds)) / np.maximum(n_words, 1)
+        counts = np.diff(np.searchsorted(np.flatnonzero(chosen), word_bounds))
+        return counts / np.maximum(n_words, 1)
 
     held, lengths = np.bitwise_or.reduceat(kinds, starts), ends - starts
     letters = held & (1 << CAPITAL | 1 << LETTER)

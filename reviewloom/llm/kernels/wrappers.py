@@ -1,13 +1,14 @@
-"""Wrappers: union-free regular expressions over the tags and texts of pages, and their alignment."""
+"""Wrappers, union-free regular expressions over the tags and texts of pages, and how they align."""
 
 import json
 import zlib
 from collections.abc import Iterator
 from functools import reduce
+from operator import attrgetter
 
 from reviewloom.llm.kernels.markup import CONTAINERS, Block
 
-# A wrapper keeps the parts that most pages have, up to so many. A page brings its rarer ones itself.
+# A wrapper keeps up to so many of the parts that most pages have. A page brings rarer ones itself.
 MAX_PARTS = 1_000
 
 
@@ -15,8 +16,9 @@ class Pattern:
     """The expression for one element or run of text, with counts from the pages that it matches.
 
     ``children`` match in order; each may be ``optional`` or ``repeated``, and ``groups`` are the
-    ranges of them that repeat together. A run of text is a ``literal``, known by its checksum, until
-    two pages disagree, and from then on a slot. ``runs`` holds the text of the page being read.
+    ranges of them that repeat together. A run of text is a ``literal``, known by its checksum,
+    until two pages disagree, and from then on a slot. ``runs`` holds the text of the page being
+    read.
     """
 
     STORED = "key tag is_furniture optional repeated groups pages count chars link_chars literal"
@@ -46,7 +48,7 @@ class Pattern:
         return twin
 
     def __str__(self) -> str:
-        """The expression, such as ``<ul>(<li>#link</li>)+</ul>``. A literal text reads ``#same``."""
+        """The expression, such as ``<ul>(<li>#link</li>)+</ul>``. A literal reads ``#same``."""
         parts = list(map(str, self.children))
         for first, last in self.groups:
             parts[first], parts[last] = f"({parts[first]}", f"{parts[last]})+"
@@ -86,7 +88,8 @@ def generalise(a: Pattern, b: Pattern, same_page: bool = False) -> Pattern:
     Where texts mismatch it has a slot, and where tags do, an optional or repeated part.
     """
     merged = Pattern(a.key, a.tag, a.is_furniture)
-    merged.optional, merged.repeated = a.optional or b.optional, same_page or a.repeated or b.repeated
+    merged.optional = a.optional or b.optional
+    merged.repeated = same_page or a.repeated or b.repeated
     merged.pages = max(a.pages, b.pages) if same_page else a.pages + b.pages
     merged.count, merged.chars = a.count + b.count, a.chars + b.chars
     merged.link_chars = a.link_chars + b.link_chars
@@ -161,7 +164,8 @@ def _fold(children: list[Pattern], groups: list) -> tuple[list[Pattern], list]:
 
 def shape_of(pattern: Pattern) -> bytes:
     """What two patterns share if they differ only in their texts and counts."""
-    parts = [(own.key, own.optional, own.repeated, own.groups, len(own.children)) for own in pattern.walk()]
+    form = attrgetter("key", "optional", "repeated", "groups")
+    parts = [(*form(own), len(own.children)) for own in pattern.walk()]
     return repr(parts).encode()
 
 
@@ -172,7 +176,7 @@ def pruned(pattern: Pattern) -> Pattern:
         kept = set(sorted(parts, key=lambda part: -part.pages)[:MAX_PARTS])
         for part in kept:
             places = [place for place, child in enumerate(part.children) if child in kept]
-            spans = ([i for i, place in enumerate(places) if a <= place <= b] for a, b in part.groups)
+            spans = ([i for i, old in enumerate(places) if a <= old <= b] for a, b in part.groups)
             part.groups = [(span[0], span[-1]) for span in spans if span]
             part.children = [part.children[place] for place in places]
     return pattern

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice that marks a license. The notices of one ``family`` resemble and exclude each other."""
+    """A notice that marks a license. Those of one ``family`` resemble and exclude each other."""
 
     label: str
     family: str

@@ -154,7 +154,7 @@ def _join(scanned: DataFrame, templates: Sequence[Template], min_containment: fl
     order = sorted(set().union(*template_words), key=lambda word: (counts.get(word, 0), word))
     rank = {word: place for place, word in enumerate(order, start=1)}
     entries = [
-        {"template": place, **template._asdict(), "required": n, "wanted": sorted(map(rank.get, own))}
+        dict(template._asdict(), template=place, required=n, wanted=sorted(map(rank.get, own)))
         for place, (template, own, n) in enumerate(zip(templates, template_words, required))
     ]
     prefixes = _prefix_index(scanned.sparkSession, entries)

@@ -2,8 +2,9 @@
 
 Each document draws a lot, a hash of its id and text. A source's target is some whole passes over it
 and a remainder, which the documents with the lowest lots make up. The threshold for those is found
-from a histogram of sizes by the leading bits of the lot, refining only the bucket that the remainder
-ends in. As the lots are fixed, a smaller target always takes a subset of what a larger one takes.
+from a histogram of sizes by the leading bits of the lot, refining only the bucket that the
+remainder ends in. As the lots are fixed, a smaller target always takes a subset of what a larger
+one takes.
 """
 
 from collections.abc import Mapping, Sequence
@@ -29,9 +30,9 @@ class Mixture:
     """How much of a corpus to take, and from where.
 
     ``weights`` maps sources to weights, and those that it leaves out get nothing. A sequence is
-    instead dealt out, repeating, to the sources in order of their code points, null last. The sources
-    share ``volume`` times the size of the corpus by weight. None gives more than ``max_passes`` times
-    its own size, and what it cannot give is shared among the others.
+    instead dealt out, repeating, to the sources in order of their code points, null last. The
+    sources share ``volume`` times the size of the corpus by weight. None gives more than
+    ``max_passes`` times its own size, and what it cannot give is shared among the others.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -42,11 +43,11 @@ class Mixture:
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(weights) < 0 or self.volume < 0 or self.max_passes < 1:
-            raise ValueError("Need weights and a volume that are not negative, and one pass at least.")
+            raise ValueError("Need weights and a volume of at least 0, and at least one pass.")
 
 
 def word_count() -> Column:
-    """The number of runs of characters other than ASCII white space in ``text``; 0 if it is null."""
+    """The number of runs of characters other than ASCII white space in ``text``; 0 for null."""
     return F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN))
 
 
@@ -57,9 +58,9 @@ def plan_mixture(docs: DataFrame, mixture: Mixture, size: Column | None = None)
     ``source_size`` and ``target``, ``taken`` (size times copies) and ``source``. What is taken of a
     source misses its target by at most half of one document.
 
-    Null is a source like any other. Null and negative sizes count as 0, and a source of size 0 gives
-    nothing. Rows with the same id, null included, and the same text draw the same lot and count as
-    one document. Other columns are ignored, and no rows give none. Reruns agree.
+    Null is a source like any other. Null and negative sizes count as 0, and a source of size 0
+    gives nothing. Rows with the same id, null included, and the same text draw the same lot and
+    count as one document. Other columns are ignored, and no rows give none. Reruns agree.
     """
     lots = _store_lots(docs, mixture, size)
     return (
@@ -151,7 +152,7 @@ def _boundary_buckets(lots: DataFrame, shift: int) -> DataFrame:
 
 
 def _targets(lots: DataFrame, mixture: Mixture) -> Groups:
-    """Each source's ``source_size`` and ``target``, by raising a common level per unit of weight."""
+    """Each source's ``source_size`` and ``target``, by raising a common level per unit weight."""
     sizes = lots.groupBy("origin").agg(
         F.count("*").alias("n_rows"), F.sum("size").alias("source_size")
     )
@@ -184,4 +185,5 @@ def _weigh(sources: DataFrame, weights: Mapping | Sequence) -> DataFrame:
         return sources.withColumn("weight", F.zeroifnull(weight))
     numbered = number_rows(sources, [source.asc_nulls_last()], "place")
     turn = (F.col("place") % len(weights)).cast("int")
-    return numbered.withColumn("weight", F.get(F.lit(list(map(float, weights))), turn)).drop("place")
+    weight = F.get(F.lit(list(map(float, weights))), turn)
+    return numbered.withColumn("weight", weight).drop("place")

@@ -1,4 +1,4 @@
-"""Name documents, look up their groups and drop some, without a hot key or an unchecked broadcast."""
+"""Name documents, look up their groups and drop some, with no hot key or unchecked broadcast."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -30,7 +30,7 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """``docs``, with all their columns, less those whose ``document_key`` is an unwanted ``key``."""
+    """The whole rows of ``docs``, less those whose ``document_key`` is an unwanted ``key``."""
     keys, count = materialize_counted(unwanted.select("key"), "unwanted")
     return filter_by_key(docs, keys, count, "left_anti")
 

@@ -1,8 +1,8 @@
 """Count the tokens of documents and attribute them to fields or sections.
 
 Counting each section on its own gives other tokens than a model will see, since tokens reach across
-boundaries. So each document is encoded once, whole, and the character spans of its tokens are joined
-to those of its sections. Both are sorted and in the same row, so the join needs no shuffle.
+boundaries. So each document is encoded once, whole, and the character spans of its tokens are
+joined to those of its sections. Both are sorted and in the same row, so the join needs no shuffle.
 """
 
 import os
@@ -45,10 +45,10 @@ class Vocabulary:
 def count_tokens(
     docs: DataFrame, vocabulary: Vocabulary, sections: Column | None = None, rule: str = "majority"
 ) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, ``n_tokens``, and its ``sections`` with their ``tokens``.
+    """For each row of ``docs``: ``doc_id``, ``n_tokens`` and ``sections`` with their ``tokens``.
 
-    ``sections`` lists a ``name``, ``start`` and ``end`` for each, in code points from 0 with the end
-    left out. By default each line is one, with its line break, named by its number from 1. The
+    ``sections`` lists a ``name``, ``start`` and ``end`` for each, in code points from 0 with the
+    end left out. By default each line is one, with its line break, named by its number from 1. The
     ``n_crossing`` tokens that lie only partly in a section are allocated by the ``rule``:
 
     - ``first``: to the section, if any, that holds the token's first character;
@@ -58,8 +58,9 @@ def count_tokens(
     What no section gets is ``unattributed``, so the parts always add up to ``n_tokens``.
 
     A null text is empty and has no tokens or lines. Sections are sorted and cut to the text, and
-    where two overlap, the earlier keeps the overlap. One with a null bound is left out. Null ids are
-    passed on and each repeated row is returned. Other columns are ignored, and no rows give none.
+    where two overlap, the earlier keeps the overlap. One with a null bound is left out. Null ids
+    are passed on and each repeated row is returned. Other columns are ignored, and no rows give
+    none.
     """
     if rule not in RULES:
         raise ValueError(f"The rule must be one of {', '.join(RULES)}.")
@@ -85,7 +86,7 @@ def count_field_tokens(
     separator: str = "\n",
     rule: str = "majority",
 ) -> DataFrame:
-    """``count_tokens`` for the text that joins the ``fields`` of each record, with those as sections.
+    """``count_tokens`` for the text that joins each record's ``fields``, with those as sections.
 
     A null field is empty. The separators belong to no field.
     """

@@ -2,8 +2,8 @@
 
 Pages are sorted into ranges of their ids, one shard to a task, and each shard is rolled into files
 by compressed size. The bounds come from a hash sample, and headers and digests from the content, so
-neither the cluster nor a retried task changes a byte. A file gets its name only once it is whole, and
-the archive exists only once its manifest does, which lists the files that belong to it.
+neither the cluster nor a retried task changes a byte. A file gets its name only once it is whole,
+and the archive exists only once its manifest does, which lists the files that belong to it.
 """
 
 import json
@@ -28,8 +28,10 @@ SAMPLE_PER_SHARD = 20
 HEADER_BYTES = 500
 
 
-def write_warc(pages: DataFrame, location: str, settings: WarcSettings = WarcSettings()) -> DataFrame:
-    """Write a record for each row of ``pages`` (``page_id``, ``url``, ``html``); return the manifest.
+def write_warc(
+    pages: DataFrame, location: str, settings: WarcSettings = WarcSettings()
+) -> DataFrame:
+    """Write a record for each of the ``pages`` (``page_id, url, html``); return the manifest.
 
     The payload is the HTML in UTF-8. Of pages with equal payloads of ``min_revisit_bytes`` or more,
     the one with the largest id is a response, and the others are revisits that refer to it.

@@ -39,9 +39,9 @@ def test_decoding_gives_the_nearest_lattice_point():
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     draw = np.random.default_rng(12)
     originals = unit(draw.normal(size=(1_000, 64)))
-    partners = at_cosine(draw, originals[:700], 0.930001), at_cosine(draw, originals[700:], 0.929999)
+    partners = map(at_cosine, [draw] * 2, np.split(originals, [700]), [0.930001, 0.929999])
     rows = [(n, vector, 0) for n, vector in enumerate(np.vstack([originals, *partners]).tolist())]
-    links = [count for _, count in rows_of(embedding_groups(vectors(spark, rows)), "vec_id", "n_links")]
+    _, links = zip(*rows_of(embedding_groups(vectors(spark, rows)), "vec_id", "n_links"))
     assert np.mean(links[:700]) >= 0.98 and max(links) == 1 and not any(links[700:1_000])
 
 

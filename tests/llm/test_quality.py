@@ -15,7 +15,9 @@ LABELS = "doc_id bigint, quality int"
 
 # Made up so that the verdict is known: odds of e^6 without symbols, and even at half the words.
 BY_SYMBOLS = quality.QualityModel(
-    tuple(-12.0 * (name == "words_with_symbols") for name in SIGNALS) + (0.0,) * len(SIGNALS), 6, 0.5
+    weights=(*(-12.0 * (name == "words_with_symbols") for name in SIGNALS), *[0.0] * len(SIGNALS)),
+    intercept=6.0,
+    base_rate=0.5,
 )
 GOOD, UNSURE, JUNK = "plain words", "plain w#rds", "pl#in w#rds"
 
@@ -75,7 +77,7 @@ def test_an_unsure_text_follows_its_site_as_far_as_the_site_is_known(spark):
 def test_sites_that_differ_only_by_chance_are_shrunk_to_the_corpus(spark):
     rows = [(n, JUNK if n % 5 == 0 else GOOD, "en", f"s{n % 7}") for n in range(140)]
     scored = quality.score_quality(documents(spark, rows), BY_SYMBOLS, **jobs.DOCUMENT_SITE)
-    assert all(prior == pytest.approx(0.8, abs=0.01) for (prior,) in rows_of(scored, "path_quality"))
+    assert all(abs(prior - 0.8) <= 0.01 for (prior,) in rows_of(scored, "path_quality"))
 
 
 def test_odd_rows_and_labels(spark):

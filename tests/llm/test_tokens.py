@@ -23,7 +23,9 @@ def vocabulary() -> Vocabulary:
 def encoding(vocabulary) -> tiktoken.Encoding:
     fields = map(bytes.split, vocabulary.rank_file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in fields}
-    return tiktoken.Encoding("", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def token_characters(encoding: tiktoken.Encoding, text: str) -> list[set[int]]:
@@ -87,7 +89,8 @@ def test_odd_sections_are_sorted_and_cut(spark, vocabulary):
 
 
 def test_fields_are_encoded_together(spark, vocabulary):
-    records = table(spark, [(1, "inform", None, "ation")], "doc_id int, a string, b string, c string")
+    schema = "doc_id int, a string, b string, c string"
+    records = table(spark, [(1, "inform", None, "ation")], schema)
     counted = count_field_tokens(records, vocabulary, ["a", "b", "c"], separator="").first()
     assert counted.n_tokens == 1
     assert counted.sections == [("a", 0, 6, 1), ("b", 6, 6, 0), ("c", 6, 11, 0)]

@@ -45,7 +45,8 @@ def test_odd_pages_survive_a_round_trip(spark, tmp_path):
     ]
     location = str(tmp_path / "an archive")
     warc.write_warc(pages(spark, rows), location, SMALL_FILES)
-    assert_rows(warc.restore_pages(spark, location), [(n, url, html or "") for n, url, html in rows])
+    expected = [(page_id, url, html or "") for page_id, url, html in rows]
+    assert_rows(warc.restore_pages(spark, location), expected)
     records = warc.read_warc(spark, location, with_payload=False)
     assert len(set(rows_of(records, "record_id"))) == len(rows)
     assert rows_of(records.where("page_id = 104"), "record_type") == [("response",), ("revisit",)]
