@@ -13,8 +13,8 @@ PRODUCT_DETAILS = ["title", "price", "review_count", "avg_score"]
 def product_titles(reviews: DataFrame, order: str = "seq") -> DataFrame:
     """Each product's first title, even if it is empty.
 
-    A product's first valid row is never a repeat, so valid rows need no de-duplication first. Choosing
-    among texts takes a sort, so a hash aggregation first leaves one row for each spelling.
+    A product's first valid row is never a repeat, so valid rows need no de-duplication first.
+    Choosing among texts takes a sort, so a hash aggregation first leaves one row for each spelling.
     """
     spellings = reviews.groupBy("product_id", "title").agg(F.min(order).alias(order))
     title = normalize_title(F.min_by("title", order))

@@ -4,9 +4,9 @@ Keys are hashed into blocks of bounded size. A refit sends each fixed vector onc
 that needs it, and each block solves for its own keys. A hot key belongs to no block: its reviews
 are cut into pieces, whose shares of its equations are added up and then solved.
 
-Where blocks are few and no key is hot, starting jobs would take longer than solving. The blocks then
-post their vectors and their shares of the Gram matrix straight to each other, which lets one job run
-several iterations. The arithmetic, and so the model, is the same.
+Where blocks are few and no key is hot, starting jobs would take longer than solving. The blocks
+then post their vectors and their shares of the Gram matrix straight to each other, which lets one
+job run several iterations. The arithmetic, and so the model, is the same.
 """
 
 import math
@@ -89,13 +89,15 @@ class ReviewBlocks:
         return solved
 
     def iterate(self, users: DataFrame, iterations: int, settings: FactorSettings) -> DataFrame:
-        """The product vectors in the last of up to ``iterations_per_job``, from stored ``users``."""
+        """The products' vectors in the last of some ``iterations`` from stored ``users``."""
         if iterations == 1:
             return self.refit("product", users, settings)
         kinds = ["product", *["user", "product"] * (iterations - 1)]
         return self._refit_by_post(kinds, users, settings.regularisation)
 
-    def _refit_by_post(self, kinds: list[str], fixed: DataFrame, regularisation: float) -> DataFrame:
+    def _refit_by_post(
+        self, kinds: list[str], fixed: DataFrame, regularisation: float
+    ) -> DataFrame:
         """Refit the ``kinds`` in turn, and return the vectors of the last."""
         blocks = self._count
 

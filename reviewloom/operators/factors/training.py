@@ -25,7 +25,9 @@ log = logging.getLogger(__name__)
 
 
 def fit(
-    reviews: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS, start: FactorModel | None = None
+    reviews: DataFrame,
+    settings: FactorSettings = DEFAULT_SETTINGS,
+    start: FactorModel | None = None,
 ) -> FactorModel:
     """A vector for every user and product of stored, prepared reviews; none without reviews.
 

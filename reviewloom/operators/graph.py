@@ -11,7 +11,7 @@ from reviewloom.sources.scratch import LoopState, materialize
 
 CORE_MIN_REVIEWS = 5
 
-# The reviews of a dense core in the making are rewritten once only this share of their keys is left.
+# A dense core's reviews are rewritten once only this share of their keys is left.
 REWRITE_SHARE = 0.75
 
 # Contraction goes on until no more edges than this are left; one task then joins those up.

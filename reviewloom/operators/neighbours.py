@@ -142,11 +142,12 @@ def _bestseller_twins(popular: DataFrame, met: DataFrame, n: int, min_shared: in
     twins = popular.groupBy("user_id").agg(F.concat_ws(" ", *halves).alias("pattern"))
     twins = number_within(twins, ["pattern"], ["user_id"], "position")
     askers = twins.join(popular.where("asks"), "user_id", "left_semi")
-    alike = _alike_patterns(popular.join(twins.where("position = 1"), "user_id"), askers, min_shared)
+    firsts = popular.join(twins.where("position = 1"), "user_id")
+    alike = _alike_patterns(firsts, askers, min_shared).toDF("own", "pattern")
     twins = twins.withColumnRenamed("user_id", "neighbour_id")
 
     elsewhere = met.join(twins, "neighbour_id").groupBy("user_id", "pattern").count()
-    wanted = askers.selectExpr("user_id", "pattern AS own").join(alike.toDF("own", "pattern"), "own")
+    wanted = askers.selectExpr("user_id", "pattern AS own").join(alike, "own")
     wanted = wanted.join(elsewhere, ["user_id", "pattern"], "left")
     # One more, since the user may be among the twins.
     pairs = join_first(wanted, n + 1 + F.zeroifnull("count"), twins, ["pattern"])
@@ -166,7 +167,8 @@ def _alike_patterns(firsts: DataFrame, askers: DataFrame, min_shared: int) -> Da
     rarer = materialize(patterns.join(most_reviewed, PAIR, "left_anti"), "rarer-bestsellers")
     pairs = _meetings(rarer.join(askers, "pattern", "left_semi"), rarer).select(_USERS).distinct()
     alike = _combine(_looked_up(pairs, patterns))
-    return alike.where((F.col("shared_products") >= min_shared) & (_correlation() > 0)).select(_USERS)
+    correlates = (F.col("shared_products") >= min_shared) & (_correlation() > 0)
+    return alike.where(correlates).select(_USERS)
 
 
 def _looked_up(pairs: DataFrame, reviews: DataFrame) -> DataFrame:

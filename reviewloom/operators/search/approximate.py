@@ -48,7 +48,8 @@ def neighbours(items: DataFrame, depth: int, cuts: Cuts = Cuts()) -> DataFrame:
     full_lists = F.count_if(F.col("rank") == depth)
     first, counted = materialize_measured(first, "first-matches", full=full_lists)
 
-    queries = tiles.raise_floors(items.withColumnRenamed("item", "query").withColumns(limits), first)
+    queries = items.withColumnRenamed("item", "query").withColumns(limits)
+    queries = tiles.raise_floors(queries, first)
     allowance = int((1 - cuts.exact_share) * counted["full"])
     unsettled = _open_lists(queries, _unseen_bounds(postings, listed), allowance)
     further = materialize(queries.join(unsettled, "query", "left_semi"), "open-queries")
@@ -68,7 +69,7 @@ def _listed(postings: DataFrame, depth: int, cuts: Cuts) -> DataFrame:
 
 
 def _unseen_bounds(postings: DataFrame, listed: DataFrame) -> DataFrame:
-    """For each ``query`` that has not met all it shares a term with, a ``bound`` on their scores."""
+    """For each ``query`` that has not met all it shares a term with, a ``bound`` on the rest."""
     in_one_run = listed.groupBy("term", "run", "frequency").count().where("count = frequency")
     unmet = postings.join(in_one_run, "term", "left_anti").groupBy(F.col("item").alias("query"))
     return unmet.agg(F.expr("sqrt(sum(weight * weight)) AS bound"))

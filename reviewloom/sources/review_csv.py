@@ -133,8 +133,9 @@ def read_lenient(
     """Every record, however damaged, with a ``seq`` that orders them by file path and line.
 
     Each file's columns are bound by its own header, and a ``HeaderError`` is raised if one lacks a
-    needed column. With ``multi_line``, a line break between quotes belongs to its field. A quote that
-    is never closed then takes in the following lines, and a large file is not split among tasks.
+    needed column. With ``multi_line``, a line break between quotes belongs to its field. A quote
+    that is never closed then takes in the following lines, and a large file is not split among
+    tasks.
     """
     lines = read_lines(spark, path)
     plain_path = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))

@@ -98,7 +98,8 @@ def test_only_the_first_line_that_is_not_blank_is_a_header(spark, tmp_path):
     reordered = "userId,title,price,productId,helpfulness,score,timestamp"
     lines = [HEADER, *["p,t,1,u,,1,1"] * 40, reordered, *["p,t,1,u,,1,1"] * 40]
     records = review_csv.read_lenient(spark, write_csv(tmp_path / "a.csv", lines, header=" "))
-    assert rows_of(records, "product_id", "user_id") == [("p", "u")] * 80 + [("userId", "productId")]
+    expected = [("p", "u")] * 80 + [("userId", "productId")]
+    assert rows_of(records, "product_id", "user_id") == expected
 
 
 @pytest.mark.parametrize("multi_line", [False, True])
@@ -120,7 +121,8 @@ def test_further_columns_with_clashing_names_are_renamed(spark, tmp_path):
 def test_a_quoted_line_break_belongs_to_its_field_if_asked(spark, tmp_path):
     lines = ['p1,"Blue\n\n""Mug""",2,u1,,5,1', "", "  ", HEADER, "p2,Pan", ",,,,,,"]
     write_csv(tmp_path / "a.csv", lines, header=f"\ufeff{HEADER}")
-    write_csv(tmp_path / "b.csv", ['4,u2,3," A,\nB ",p3,surplus'], "score,userId,price,title,productId")
+    reordered = "score,userId,price,title,productId"
+    write_csv(tmp_path / "b.csv", ['4,u2,3," A,\nB ",p3,surplus'], reordered)
     records = review_csv.read_lenient(spark, str(tmp_path), multi_line=True).orderBy("seq")
     assert records.select("product_id", "title", "user_id", "score").collect() == [
         ("p1", 'Blue\n\n"Mug"', "u1", 5),

@@ -133,7 +133,7 @@ def test_fallbacks_are_judged_by_the_rank_of_a_later_review(spark, tmp_path):
 
 def test_votes_and_a_prior_temper_ratings(spark, tmp_path):
     votes = [("a", "u", "2/2", 5), ("a", "v", "0/2", 1), ("b", "u", "nonsense", 1)]
-    rows = [(n, p, "Mug", "1", u, cast, str(score), 1) for n, (p, u, cast, score) in enumerate(votes)]
+    rows = [(n, p, "Mug", "1", u, cast, str(s), 1) for n, (p, u, cast, s) in enumerate(votes)]
     # The weights are 1.5, 0.5 and 1, so the overall mean is 3.
     assert_rows(
         reporting.trusted_ratings(spark, write_tables(tmp_path, {"reviews": rows})),
@@ -142,7 +142,7 @@ def test_votes_and_a_prior_temper_ratings(spark, tmp_path):
 
 
 def test_rating_shifts(spark, tmp_path):
-    reviews = [(key, "Mug", 1, f"u{n}", s) for key, s in zip("abcd", (1, 5, 1, 5)) for n in range(8)]
+    reviews = [(p, "Mug", 1, f"u{n}", s) for p, s in zip("abcd", (1, 5, 1, 5)) for n in range(8)]
     later = feed(*((key, f"v{n}", s) for key, s in zip("abcx", (5, 2, 3, 3)) for n in range(8)))
     # The scores have a spread of 2, so with eight reviews on each side the standard error is 1.
     assert_rows(
