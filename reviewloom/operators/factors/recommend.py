@@ -10,7 +10,7 @@ from reviewloom.operators.cleaning import PAIR
 from reviewloom.operators.factors.model import FactorModel
 from reviewloom.operators.joins import matching, salted_join
 from reviewloom.operators.search import cosine, inner_product
-from reviewloom.sources.scratch import materialize
+from reviewloom.sources.scratch import Kept, materialize
 
 AUDIENCE_SIZE = 10
 
@@ -18,12 +18,14 @@ APPROXIMATE_SHORTLIST = 256
 EXACT_SHARE = 0.95
 
 
-def for_users(model: FactorModel, reviews: DataFrame, users: DataFrame) -> DataFrame:
+def for_users(
+    model: FactorModel, reviews: DataFrame, users: DataFrame, layouts: Kept | None = None
+) -> DataFrame:
     """The best ``n`` unreviewed products for each ``user_id`` of ``users`` that the model knows."""
     asking = users.join(model.side("user"), "user_id").select("user_id", "n", "user_factors")
     queries = materialize(asking.toDF("query", "depth", "weights"), "user-vectors")
     seen = lists.seen_pairs(matching(reviews, users, ["user_id"]))
-    return lists.user_lists(inner_product.best_matches(queries, _items(model), seen))
+    return lists.user_lists(inner_product.best_matches(queries, _items(model), seen, layouts))
 
 
 def for_everyone(model: FactorModel, reviews: DataFrame, n: int = lists.LIST_LENGTH) -> DataFrame:

@@ -51,7 +51,7 @@ def blend_lists(
     rated = products.select("product_id", rating.alias("smoothed_rating"), "review_count")
     order = [rounded_score(F.col("smoothed_rating")).desc(), "product_id"]
     unserved = users.select("user_id").dropna().distinct().join(model_lists, "user_id", "left_anti")
-    rating_lists = join_leading(unserved, F.lit(n), leading_rows(rated, order, n))
+    rating_lists = join_leading(unserved, F.lit(n), leading_rows(rated, order, n), n)
 
     signals = {
         "model_rank": (model_lists, blend.model_weight),

@@ -58,7 +58,7 @@ def product_lists(matches: DataFrame) -> DataFrame:
 def zero_matches(queries: DataFrame, items: DataFrame, deepest: int) -> DataFrame:
     """Match each query at score 0 with the ``depth`` lowest item keys, which win any tie."""
     lowest = leading_rows(items.select("item"), ["item"], deepest)
-    matched = join_leading(queries.select("query", "depth"), F.col("depth"), lowest)
+    matched = join_leading(queries.select("query", "depth"), F.col("depth"), lowest, deepest)
     return matched.withColumn("score", F.lit(0.0))
 
 

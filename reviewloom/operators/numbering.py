@@ -66,10 +66,17 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, n: int | C
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
-def join_leading(rows: DataFrame, n: Column, ranked: DataFrame) -> DataFrame:
-    """Pair each row with the first ``n`` rows of ``ranked``, by an equi-join on ``rank``."""
+def join_leading(rows: DataFrame, n: Column, ranked: DataFrame, length: int) -> DataFrame:
+    """Pair each row with the first ``n`` of the up to ``length`` rows of ``ranked``, by ``rank``.
+
+    Every row wants the first ranks, so those are broadcast.
+    """
     wanted = rows.where(n >= 1).withColumn("rank", F.explode(F.sequence(F.lit(1), n.cast("int"))))
-    return wanted.join(ranked, "rank")
+    if length <= MAX_MERGED_ROWS:
+        return wanted.join(F.broadcast(ranked), "rank")
+    leads = F.col("rank") <= MAX_MERGED_ROWS
+    first = wanted.join(F.broadcast(ranked.where(leads)), "rank")
+    return first.union(wanted.join(ranked.where(~leads), "rank"))
 
 
 def join_first(rows: DataFrame, n: Column, numbered: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.parsing import fold_key, is_missing_key
@@ -68,7 +68,7 @@ class Requests:
         lengths = lists.groupBy(F.col(self.key).alias("key")).count()
         asking = self.questions.join(self._keys(known), "key", "left_semi")
         missing = F.col("n") - F.zeroifnull("count")
-        added = join_leading(asking.join(lengths, "key", "left"), missing, self._top_rated)
+        added = self._with_top_rated(asking.join(lengths, "key", "left"), missing)
         own = self.from_lists(lists, source).join(asking, ["key", "n"], "left_semi")
         merged = (
             own.unionByName(added.select("key", "n", "product_id"), allowMissingColumns=True)
@@ -86,7 +86,7 @@ class Requests:
         """Answer all but the ``known`` keys with the top-rated products, without a score."""
         strangers = self.questions.join(self._keys(known), "key", "left_anti")
         unscored = {"score": F.lit(None).cast("double"), "source": F.lit("top_rated")}
-        listed = join_leading(strangers, F.col("n"), self._top_rated)
+        listed = self._with_top_rated(strangers, F.col("n"))
         return listed.withColumns(unscored).select(_ANSWER)
 
     def deliver(self, *answers: DataFrame) -> DataFrame:
@@ -106,6 +106,9 @@ class Requests:
             "source",
         )
 
+    def _with_top_rated(self, rows: DataFrame, n: Column) -> DataFrame:
+        return join_leading(rows, n, self._top_rated, self.longest)
+
     @cached_property
     def _top_rated(self) -> DataFrame:
         return top_rated(self.products, self.longest).select("rank", "product_id")

@@ -19,7 +19,7 @@ from reviewloom.kernels.geometry import transformed_norms
 from reviewloom.operators.matrices import gram_matrix
 from reviewloom.operators.search import tiles
 from reviewloom.session import side_by_side
-from reviewloom.sources.scratch import materialize
+from reviewloom.sources.scratch import Kept, materialize, reuse
 
 # Up to these sizes, scoring every pair is cheaper than working out which pairs to skip.
 MAX_UNSHARDED_ITEMS = 50_000
@@ -34,14 +34,21 @@ BANDS = 256
 BAND_RATIO = 0.95
 
 
-def best_matches(queries: DataFrame, items: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Each query's best items, leaving out the ``excluded`` pairs."""
-    query_count, item_count = side_by_side(queries.sparkSession, queries.count, items.count)
+def best_matches(
+    queries: DataFrame, items: DataFrame, excluded: DataFrame, layouts: Kept | None = None
+) -> DataFrame:
+    """Each query's best items, leaving out the ``excluded`` pairs.
+
+    Calls with the same items can share ``layouts``, so that those are ranked only once.
+    """
+    query_count, item_count = side_by_side(
+        queries.sparkSession, queries.count, lambda: reuse(layouts, "vectors", items.count)
+    )
     small = item_count <= MAX_UNSHARDED_ITEMS and query_count * item_count <= MAX_UNPRUNED_PAIRS
     if item_count <= SHORTLIST_SIZE or small:
         queries = queries.withColumn("floor", F.lit(-math.inf))
         return tiles.search_one_shard(queries, query_count, items, tiles.DENSE, excluded)
-    return pruned_matches(queries, items, excluded, SHORTLIST_SIZE)
+    return pruned_matches(queries, items, excluded, SHORTLIST_SIZE, layouts=layouts)
 
 
 def pruned_matches(
@@ -50,6 +57,7 @@ def pruned_matches(
     excluded: DataFrame,
     shortlist_size: int,
     exact_share: float = 1.0,
+    layouts: Kept | None = None,
 ) -> DataFrame:
     """Match each query with a shortlist of far-reaching items, and then with those it still needs.
 
@@ -61,9 +69,7 @@ def pruned_matches(
     if items.isEmpty():
         return tiles.search_one_shard(queries, query_count, items, tiles.DENSE, excluded)
 
-    stretch, shrink = _gram_roots(items)
-    places, band_ends = _rank_by_reach(items, shrink)
-    (last_low_key,) = places.orderBy("item").limit(LOWEST_KEYS).agg(F.max("item")).first()
+    stretch, places, band_ends, last_low_key = reuse(layouts, "reach", lambda: _lay_out(items))
     shortlisted = (F.col("place") < shortlist_size) | (F.col("item") <= last_low_key)
     shortlist = places.where(shortlisted)
     first = tiles.search_one_shard(
@@ -89,6 +95,14 @@ def pruned_matches(
     return tiles.merge_matches(first, further)
 
 
+def _lay_out(items: DataFrame) -> tuple[np.ndarray, DataFrame, list[int], str]:
+    """``G^(1/2)``, the items' places, the ends of their bands and the last of the lowest keys."""
+    stretch, shrink = _gram_roots(items)
+    places, band_ends = _rank_by_reach(items, shrink)
+    (last_low_key,) = places.orderBy("item").limit(LOWEST_KEYS).agg(F.max("item")).first()
+    return stretch, places, band_ends, last_low_key
+
+
 def _shard(place: Column) -> Column:
     """Shards double in size up to the full one, since most queries need only the first places."""
     filled = (place + 1) / tiles.ITEMS_PER_SHARD

@@ -17,7 +17,7 @@ from reviewloom.functions.vectors import SCORE_DECIMALS, fingerprint
 from reviewloom.operators.numbering import number_within, top_per_group
 from reviewloom.operators.search import tiles
 from reviewloom.session import side_by_side
-from reviewloom.sources.scratch import materialize
+from reviewloom.sources.scratch import Kept, materialize, reuse
 
 # Items with no more terms than this in total are searched as a single shard.
 MAX_UNSHARDED_TERMS = 1_500_000
@@ -38,11 +38,13 @@ def best_matches(
     excluded: DataFrame | None = None,
     min_shared: int | None = None,
     decimals: int = SCORE_DECIMALS,
+    layouts: Kept | None = None,
 ) -> DataFrame:
     """Each query's best items, leaving out the ``excluded`` pairs.
 
     A match needs a rounded score above 0, or, if that is given, ``min_shared`` terms in common.
-    Queries may bring a higher ``floor`` of their own.
+    Queries may bring a higher ``floor`` of their own. Calls with the same items can share
+    ``layouts``, so that those are counted and cut into pieces only once.
     """
     scorer, step = partial(tiles.SPARSE, min_shared=min_shared, decimals=decimals), 10**-decimals
     if "floor" not in queries.columns:
@@ -50,7 +52,7 @@ def best_matches(
     (query_count, deepest), (term_count,) = side_by_side(
         queries.sparkSession,
         queries.agg(F.count("*"), F.zeroifnull(F.max("depth"))).first,
-        items.agg(F.zeroifnull(F.sum(F.size("terms")))).first,
+        lambda: reuse(layouts, "terms", items.agg(F.zeroifnull(F.sum(F.size("terms")))).first),
     )
     if term_count <= MAX_UNSHARDED_TERMS:
         return tiles.search_one_shard(queries, query_count, items, scorer, excluded)
@@ -62,12 +64,10 @@ def best_matches(
         visits, homes = visits.select("query", shard), homes.select("item", shard)
         return tiles.search_shards(asking, visits, items, homes, scorer, excluded)
 
-    # Of many items with the same vector, only the first few can reach a list.
-    copies = items.withColumn("vector_id", fingerprint("terms", "weights"))
-    copies = number_within(copies, ["vector_id"], ["item"], "copy")
-    leading = copies.where(F.col("copy") <= deepest)
-    frequencies = term_frequencies(leading)
-    homes, bands = _cut_into_pieces(ordered_terms(leading, "item", frequencies))
+    # A shared layout serves a wide range of depths.
+    kept = 8 ** math.ceil(deepest.bit_length() / 3) if layouts else deepest
+    layout = reuse(layouts, ("pieces", kept), lambda: _lay_out(items, kept))
+    copies, frequencies, homes, bands = layout
     probes = materialize(ordered_terms(queries, "query", frequencies), "probes")
 
     opening = _opening_visits(probes, queries, frequencies)
@@ -79,7 +79,7 @@ def best_matches(
     floors = queries.select("query", (F.col("floor") - step).alias("floor"))
     visits = _pieces_in_reach(probes, floors, bands).join(opening, opening.columns, "left_anti")
     if excluded is not None:
-        spare_visits, spare_homes = _spare_copies(copies, deepest, excluded)
+        spare_visits, spare_homes = _spare_copies(copies, kept, excluded)
         visits, homes = visits.unionByName(spare_visits), homes.unionByName(spare_homes)
     return tiles.merge_matches(first, search(queries, visits, homes))
 
@@ -125,6 +125,18 @@ def ordered_terms(vectors: DataFrame, key: str, frequencies: DataFrame) -> DataF
     )
 
 
+def _lay_out(items: DataFrame, kept: int) -> tuple[DataFrame, ...]:
+    """The items' numbered copies, and the term frequencies, pieces and bands of the first ``kept``.
+
+    Of many items with the same vector, only the first few can reach a list.
+    """
+    copies = items.withColumn("vector_id", fingerprint("terms", "weights"))
+    copies = number_within(copies, ["vector_id"], ["item"], "copy")
+    leading = copies.where(F.col("copy") <= kept)
+    frequencies = term_frequencies(leading)
+    return copies, frequencies, *_cut_into_pieces(ordered_terms(leading, "item", frequencies))
+
+
 def _piece(place: Column) -> Column:
     return F.floor(place / ITEMS_PER_PIECE)
 
@@ -138,7 +150,7 @@ def _cut_into_pieces(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     bands = materialize(bands.withColumn("start", end - F.col("holders")), "bands")
     piece = _piece(F.col("start") + hash_bucket(F.col("holders"), "item"))
     homes = postings.join(bands, ["term", "band"]).select("item", "term", piece.alias("piece"))
-    return homes, bands
+    return materialize(homes, "homes"), bands
 
 
 def _opening_visits(probes: DataFrame, queries: DataFrame, frequencies: DataFrame) -> DataFrame:

@@ -9,13 +9,15 @@ from reviewloom.operators.cleaning import PAIR, confidence
 from reviewloom.operators.joins import matching, salted_join
 from reviewloom.operators.search import approximate, sparse
 from reviewloom.operators.titles import TitleIndex, title_vectors
-from reviewloom.sources.scratch import materialize
+from reviewloom.sources.scratch import Kept, materialize
 
 # A profile with more terms is never gathered into one row; it is joined to the index instead.
 MAX_PROFILE_TERMS = 2_048
 
 
-def similar_to(index: TitleIndex, wanted: DataFrame, longest: int) -> DataFrame:
+def similar_to(
+    index: TitleIndex, wanted: DataFrame, longest: int, layouts: Kept | None = None
+) -> DataFrame:
     """For each known ``product_id`` of ``wanted``, the ``n <= longest`` others closest in title.
 
     Products that share no term score 0 and fill short lists.
@@ -26,7 +28,7 @@ def similar_to(index: TitleIndex, wanted: DataFrame, longest: int) -> DataFrame:
     queries = known.join(index.items.withColumnRenamed("item", "query"), "query", "left")
     queries = materialize(queries, "title-queries")
     return lists.neighbour_lists(
-        sparse.best_matches(queries.where("terms IS NOT NULL"), index.items),
+        sparse.best_matches(queries.where("terms IS NOT NULL"), index.items, layouts=layouts),
         lists.zero_matches(queries, catalogue, longest + 1),
     )
 

@@ -55,7 +55,7 @@ def evaluate_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = evaluation.later_targets(reviews, read_table(spark, data_dir, "review_feed"))
     users = evaluation.users_with_targets(targets)
     methods = {
-        "top_rated": lambda: join_leading(users, F.col("n"), top_rated),
+        "top_rated": lambda: join_leading(users, F.col("n"), top_rated, LIST_LENGTH),
         "correlation": lambda: correlation.recommend(reviews, users, LIST_LENGTH),
         "title": lambda: title_search.recommend_by_profile(history.index, reviews, users),
     }

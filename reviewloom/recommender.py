@@ -14,7 +14,7 @@ from reviewloom.operators.requests import Requests
 from reviewloom.operators.titles import TitleIndex, english_stop_words
 from reviewloom.session import logged_failure, shared_property, side_by_side
 from reviewloom.sources.review_csv import read_lenient
-from reviewloom.sources.scratch import materialize
+from reviewloom.sources.scratch import Kept, materialize
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +25,8 @@ class Recommender:
     """Recommendations from prepared ``reviews`` and one title per product.
 
     The catalogue, the title index and the model are each computed on first use and then shared by
-    all calls. Assigning to one of them supplies a stored copy instead.
+    all calls, as are the ``layouts`` in which they are searched. Assigning to one of the three,
+    before any call, supplies a stored copy instead.
     """
 
     def __init__(
@@ -37,6 +38,7 @@ class Recommender:
     ):
         self.spark = reviews.sparkSession
         self.settings = settings
+        self.layouts = Kept(self.spark)
         self._reviews, self._titles, self._stop_words = reviews, titles, stop_words
 
     @classmethod
@@ -101,8 +103,8 @@ class Recommender:
         )
         if model is None:
             return self._answer_by_correlation(asked)
-        lists = materialize(recommend.for_users(model, self.ratings, asked.wanted), "lists")
-        known = model.side("user")
+        lists = recommend.for_users(model, self.ratings, asked.wanted, self.layouts)
+        lists, known = materialize(lists, "lists"), model.side("user")
         return asked.deliver(asked.backfilled(lists, "als", known), asked.fallbacks(known))
 
     def answer_users_without_model(self, requests: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ class Recommender:
         )
         if index.vocabulary.isEmpty():
             return asked.deliver(asked.fallbacks(self.products.limit(0)))
-        lists = title_search.similar_to(index, asked.wanted, asked.longest)
+        lists = title_search.similar_to(index, asked.wanted, asked.longest, self.layouts)
         return asked.deliver(asked.from_lists(lists, "title"), asked.fallbacks(self.products))
 
     def shortlists(self, users: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:

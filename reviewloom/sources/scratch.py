@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -39,12 +39,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends, as a stream must per batch."""
-    with TemporaryFolder(spark, checkpoint_root(spark), "reviewloom") as folder:
-        outer = _scoped_folder.set(folder)
-        try:
-            yield
-        finally:
-            _scoped_folder.reset(outer)
+    with TemporaryFolder(spark, checkpoint_root(spark), "reviewloom") as folder, _within(folder):
+        yield
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -95,6 +91,43 @@ class LoopState:
         return stored
 
 
+class Kept:
+    """Results that are computed on first use, and whose tables then outlast any scope."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._results = spark, {}
+        self._folder: TemporaryFolder | None = None
+
+    def get(self, name: Hashable, compute: Callable):
+        """The result kept under ``name``, from ``compute`` if there is none yet."""
+        if name not in self._results:
+            root = checkpoint_root(self._spark)
+            self._folder = self._folder or TemporaryFolder(self._spark, root, "reviewloom")
+            with _within(self._folder):
+                self._results[name] = compute()
+        return self._results[name]
+
+    def discard(self) -> None:
+        """Forget all results and remove their tables."""
+        if self._folder:
+            self._folder.remove()
+        self._folder, self._results = None, {}
+
+
+def reuse(kept: Kept | None, name: Hashable, compute: Callable):
+    """The result of ``compute``, through ``kept`` if there is one."""
+    return kept.get(name, compute) if kept else compute()
+
+
+@contextmanager
+def _within(folder: TemporaryFolder) -> Iterator[None]:
+    outer = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+
+
 def _current_folder(spark: SparkSession) -> TemporaryFolder:
     if scoped := _scoped_folder.get():
         return scoped

@@ -2,10 +2,12 @@
 
 import time
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from reviewloom import FactorSettings, Store
+from reviewloom.operators.search import inner_product, sparse
 from reviewloom.plans import inputs, review_store
 from reviewloom.sources.review_csv import HEADER
 from reviewloom.sources.tables import stream_table
@@ -96,3 +98,28 @@ def test_live_requests_switch_to_the_retrained_model(spark, store, tmp_path):
             stream.stop()
     expected = [(1, "p3", "top_rated", 1), (2, "p2", "als", 2)]
     assert rows_of(served, "request_id", "product_id", "source", "store_version") == expected
+
+
+@pytest.mark.usefixtures("tight_limits")
+@pytest.mark.parametrize(
+    ("serve", "kind", "keys", "search"),
+    [
+        (answering.serve_products, "product", ["p1", "p4"], sparse),
+        (answering.serve_users, "user", ["u1", "u2"], inner_product),
+    ],
+    ids=["products", "users"],
+)
+def test_batches_share_a_layout(spark, store, tmp_path, monkeypatch, serve, kind, keys, search):
+    monkeypatch.setattr(inner_product, "SHORTLIST_SIZE", 1)
+    monkeypatch.setattr(search, "_lay_out", lay_out := Mock(wraps=search._lay_out))
+    data_dir = samples.write_tables(tmp_path, {"reviews": samples.raw_reviews(samples.KITCHEN)})
+    prepared, settings = inputs.prepared_reviews(spark, data_dir), FactorSettings(2, iterations=1)
+    review_store.build(store, prepared, ["title_vectors", "model"], settings=settings)
+    for number, key in enumerate(keys):
+        samples.write_tables(tmp_path, {f"{kind}_requests": [(number, samples.START, key, 1)]})
+
+    requests = stream_table(spark, data_dir, f"{kind}_requests", batch_bytes=1)
+    serve(requests, store.location, str(tmp_path / "answers")).awaitTermination()
+    served = Store(spark, str(tmp_path / "answers"))
+    assert rows_of(served.read(f"{kind}_answers"), "request_id", "rank") == [(0, 1), (1, 1)]
+    assert served.version == 2 and lay_out.call_count == 1
