@@ -19,8 +19,9 @@ WORD = re.compile(r"[^\W_]+")
 # An odd 64-bit number with well-mixed bits, the base of the polynomial hashes.
 BASE = 0x9E3779B97F4A7C15
 
-# The table that rules out most lookups has about this many cells for each entry.
+# The table that rules out most lookups has about so many cells per entry, up to 2 ** FILTER_BITS.
 FILTER_CELLS = 64
+FILTER_BITS = 24
 
 
 def shingles(text: str, width: int) -> set[tuple[str, ...]]:
@@ -52,7 +53,7 @@ class ShingleHasher:
     def _hash_runs(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         if len(values) > len(self._powers):
             self._powers, self._inverse_powers = (
-                np.cumprod(np.full(2 * len(values), base, np.uint64))
+                np.cumprod(np.full(len(values) * 5 // 4, base, np.uint64))
                 for base in (BASE, pow(BASE, -1, 2**64))
             )
         sums = np.zeros(len(values) + 1, np.uint64)
@@ -69,6 +70,7 @@ class Partition:
     """
 
     window: int
+    least_shared: int
     permutations: np.ndarray
     minima: np.ndarray
     owners: np.ndarray
@@ -86,15 +88,17 @@ class Partition:
         count = math.ceil(math.log(miss_rate) / math.log1p(-chance))
         permutations = mix(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | 1
         minima = np.concatenate([np.outer(permutations, own).min(axis=1) for own in items.values()])
-        occupied = np.zeros(1 << (FILTER_CELLS * len(minima)).bit_length(), bool)[: 2**24]
+        occupied = np.zeros(1 << min((FILTER_CELLS * len(minima)).bit_length(), FILTER_BITS), bool)
         occupied[minima & (len(occupied) - 1)] = True
         order = np.argsort(minima)
         owners = np.repeat(np.fromiter(items, np.int32), count)
-        return cls(window, permutations, minima[order], owners[order], occupied)
+        least_shared = int(threshold * size)
+        return cls(window, least_shared, permutations, minima[order], owners[order], occupied)
 
     def candidates(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Each text and item, packed into one number, that agree on the minimum of some window."""
-        windows = -(-counts // self.window)
+        # A text that is too short to hold any of the items has no windows.
+        windows = -(-counts // self.window) * (counts >= self.least_shared)
         texts = np.repeat(np.arange(len(counts)), windows)
         ends = np.cumsum(counts)
         starts = (ends - counts)[texts] + ranges(np.zeros_like(windows), windows) * self.window

@@ -63,3 +63,10 @@ def test_empty_and_wordless_tables_give_no_matches(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, item)).isEmpty()
     assert find_contamination(documents(spark, [(1, None)]), benchmark(spark, item)).isEmpty()
     assert drop_contaminated(documents(spark, item), benchmark(spark, [])).count() == 1
+
+
+def test_a_very_long_item_among_many_short_documents(spark):
+    long = prose(random.Random(17), 300_000)
+    docs = documents(spark, [(0, long), *((n, "a short text") for n in range(1, 5_000))])
+    found = find_contamination(docs, benchmark(spark, [(7, long)]))
+    assert rows_of(found, "doc_id", "item_id", "containment") == [(0, 7, 1.0)]
