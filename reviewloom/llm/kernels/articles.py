@@ -1,5 +1,6 @@
 """Learn wrappers from batches of pages, and read each page's article through its wrapper."""
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import batched, groupby
@@ -21,7 +22,7 @@ PATTERNS = pa.schema(
 # A task holds the patterns of so many shapes of page before it passes them on.
 MAX_HELD_SHAPES = 512
 
-# A text inside the article belongs to the site's template if so many pages all have it there.
+# A text in the article is the template's if half of the pages, and at least so many, have it there.
 MIN_TEMPLATE_PAGES = 3
 
 # A block's claim to be the article grows by this factor if it is marked as one or has the headline.
@@ -85,9 +86,11 @@ def read_article(page: str, wrapper: Pattern | None) -> str:
     pattern = pattern_of(parse(page), reading=True)
     if wrapper is not None:
         pattern = generalise(wrapper, pattern)
-    blocks = _Survey(pattern).article()
+    blocks = _Candidates(pattern).article()
+    # If hardly anything varies, the pages are copies and what they share is no template.
     varies = 2 * _prose(blocks[-1]) > sum(map(_mean_chars, _own_parts(blocks[-1])))
-    runs = (run for block in blocks for run in _article_runs(block, varies))
+    template_pages = max(MIN_TEMPLATE_PAGES, blocks[-1].pages / 2) if varies else math.inf
+    runs = (run for block in blocks for run in _article_runs(block, template_pages))
     return "\n".join(text for _, text in sorted(runs))
 
 
@@ -97,7 +100,7 @@ class _Claim(NamedTuple):
     headline: tuple[Pattern, ...]
 
 
-class _Survey:
+class _Candidates:
     """Weighs each container of a page by the prose that it holds on an average page of the site."""
 
     def __init__(self, page: Pattern):
@@ -147,7 +150,7 @@ class _Survey:
         return "main" in tags or {"h1", "p"} <= tags and 2 * _prose(block) > _prose(self._page)
 
 
-def _article_runs(block: Pattern, varies: bool) -> Iterator[tuple[int, str]]:
+def _article_runs(block: Pattern, template_pages: float) -> Iterator[tuple[int, str]]:
     """The page's texts in a block, less furniture, lists of links and the template's own words."""
     texts = [child for child in block.children if child.chars]
     is_prose = block.tag in PARAGRAPHS or block.tag == "td"
@@ -156,16 +159,16 @@ def _article_runs(block: Pattern, varies: bool) -> Iterator[tuple[int, str]]:
         if child.runs is None:
             continue
         if child.chars:
-            is_template = child.literal is not None and child.pages >= MIN_TEMPLATE_PAGES
+            is_template = child.literal is not None and child.pages >= template_pages
             is_label = block.tag in HEADINGS or block.tag == "th"
-            if not (is_menu and child.tag == LINK or varies and is_template and not is_label):
+            if not (is_menu and child.tag == LINK or is_template and not is_label):
                 yield from child.runs
         elif not child.is_furniture:
-            yield from _article_runs(child, varies)
+            yield from _article_runs(child, template_pages)
         elif child.tag == "header" and block.tag in ("article", "section", "main"):
             for heading in child.children:
                 if heading.tag in HEADINGS and not heading.is_furniture:
-                    yield from _article_runs(heading, varies)
+                    yield from _article_runs(heading, template_pages)
 
 
 def _weight(text: Pattern) -> float:

@@ -15,6 +15,7 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+SERIAL_NUMBER = re.compile(r"[-_]\d{3,}$")
 OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 # Blocks that hold running text, blocks that arrange such blocks, and blocks that lay a page out.
@@ -57,8 +58,16 @@ FURNITURE_WORDS = frozenset(
 # Class names that begin with these words describe a block's surroundings or topic, not the block.
 MODIFIERS = frozenset("has with without no tag category".split())
 
+# A container that begins with such a heading is furniture too.
+FURNITURE_HEADING = re.compile(
+    r"(\d+ |reader |user )?(comments?|replies|responses)( ?\(\d+\))?:?|leave a (comment|reply)"
+    r"|related (articles|posts|stories)|advertisement",
+    re.IGNORECASE,
+)
+
 # Blocks nested deeper than this only break the text.
 MAX_DEPTH = 120
+MAX_NAME = 60
 
 TEXT, LINK = "#text", "#link"
 
@@ -113,6 +122,10 @@ class _Builder:
                 run = Block(LINK if self._link_chars > 0.7 * len(text) else TEXT)
                 run.text, run.place, run.link_chars = text, self._runs, self._link_chars
                 self.open_blocks[-1].children.append(run)
+                if self.open_blocks[-1].tag in HEADINGS and FURNITURE_HEADING.fullmatch(text):
+                    around = self.open_blocks[-2]
+                    is_first = len(around.children) == 1
+                    around.is_furniture |= is_first and around.tag in ("div", "section")
             self._pieces, self._link_chars, self._runs = [], 0, self._runs + 1
 
     def open(self, tag: str, attributes: str) -> None:
@@ -153,18 +166,18 @@ class _Builder:
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's first class or id, less any digits, and whether it is marked as furniture."""
+    """An element's classes and id as one name, and whether it is marked as furniture."""
     if not attributes:
         return "", tag in FURNITURE_TAGS
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')}".split()
-    names = [[word.lower() for word in NAME_WORD.findall(name)] for name in names]
+    words = [[word.lower() for word in NAME_WORD.findall(name)] for name in names]
     is_furniture = (
         tag in FURNITURE_TAGS
         or values.get("role") in FURNITURE_ROLES
         or "hidden" in values
         or values.get("aria-hidden") == "true"
         or HIDDEN_STYLE.search(values.get("style", "")) is not None
-        or any(FURNITURE_WORDS.intersection(own) and own[0] not in MODIFIERS for own in names)
+        or any(FURNITURE_WORDS.intersection(own) and own[0] not in MODIFIERS for own in words)
     )
-    return "-".join(names[0])[:40] if names else "", is_furniture
+    return ".".join(SERIAL_NUMBER.sub("", name) for name in names)[:MAX_NAME], is_furniture

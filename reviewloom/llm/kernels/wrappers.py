@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from functools import reduce
 from operator import attrgetter
 
-from reviewloom.llm.kernels.markup import CONTAINERS, Block
+from reviewloom.llm.kernels.markup import CONTAINERS, MAX_NAME, Block
 
 # A wrapper keeps up to so many of the parts that most pages have. A page brings rarer ones itself.
 MAX_PARTS = 1_000
@@ -68,7 +68,7 @@ def pattern_of(block: Block, reading: bool = False) -> Pattern:
         key += "/furniture"
     elif children and not block.name and block.tag in CONTAINERS - {"article", "main"}:
         # Blocks without a name are told apart by how they begin.
-        key += "/" + children[0].key[:60]
+        key += "/" + children[0].key[:MAX_NAME]
     pattern = Pattern(key, block.tag, block.is_furniture)
     if block.text:
         pattern.literal = zlib.crc32(block.text.encode())

@@ -35,6 +35,9 @@ LAYOUTS = {
         <div class="qf">{comments}</div><div class="qg"><p>{other}</p></div></div>""",
     "unnamed": """<div><ul>{menu}</ul></div><div>{notice}</div><div><h1>{title}</h1>{body}</div>
         <div>{comments}</div><div><h3>More</h3><p>{other}</p></div>""",
+    "grid": """<div class="row"><div class="col c12"><ul>{menu}</ul></div></div><div class="row">
+        <div class="col c8"><h1>{title}</h1>{body}<div class="c1"><h3>2 Comments</h3>{comments}
+        </div></div><div class="col c4"><p>{other}</p></div></div>""",
     "table": """<table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{body}<td>{other}</table>
         <center>{notice}</center>""",
 }
@@ -109,6 +112,13 @@ def test_only_the_wrapper_tells_a_long_notice_from_a_short_article():
     assert read_article(texts[0], wrapper_of(*texts)) == "Item 1 is here."
 
 
+def test_what_only_a_few_copies_share_is_no_template():
+    draw = random.Random(18)
+    texts = [f"<article><p>{prose(draw, 50)}" for _ in range(8)]
+    copy = f"{texts[0]}<blockquote>Quoted"
+    assert read_article(copy, wrapper_of(*texts, *[copy] * 4)).endswith("\nQuoted")
+
+
 def test_copies_of_one_page_keep_their_article():
     page, article = page_and_article(random.Random(15), "semantic")
     assert read_article(page, wrapper_of(*[page] * 5)) == article
