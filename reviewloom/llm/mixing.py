@@ -8,7 +8,7 @@ one takes.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,14 +117,18 @@ def _thresholds(lots: DataFrame, mixture: Mixture) -> Groups:
     passes = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     owed = F.col("target") - passes * F.col("source_size")
     start = {"passes": passes, "owed": owed, "threshold": F.lit(0).cast("bigint"), "open": owed > 0}
-    sources = _targets(lots, mixture).derive(lambda table: table.withColumns(start))
+    sizes = lots.groupBy("origin").agg(
+        F.count("*").alias("n_rows"), F.sum("size").alias("source_size")
+    )
+    sources = Groups.store(sizes, "origin")
+    sources = replace(sources, table=_with_targets(sources.table, mixture).withColumns(start))
 
     for shift in range(LOT_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
         found = _boundary_buckets(sources.attach(lots), shift)
         updates = {name: F.coalesce(f"next.{name}", name) for name in ("owed", "threshold", "open")}
         refined = sources.table.join(found, "origin", "left").withColumns(updates).drop("next")
         refined, left = materialize_measured(refined, "thresholds", open=F.count_if("open"))
-        sources = sources.derive(lambda _: refined)
+        sources = replace(sources, table=refined)
         if not left["open"]:
             break
     return sources
@@ -151,17 +155,14 @@ def _boundary_buckets(lots: DataFrame, shift: int) -> DataFrame:
     return boundary.select("origin", state.alias("next"))
 
 
-def _targets(lots: DataFrame, mixture: Mixture) -> Groups:
-    """Each source's ``source_size`` and ``target``, by raising a common level per unit weight."""
-    sizes = lots.groupBy("origin").agg(
-        F.count("*").alias("n_rows"), F.sum("size").alias("source_size")
-    )
-    sources = Groups.store(sizes, "origin").derive(lambda table: _weigh(table, mixture.weights))
+def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add each stored source's ``target``, by raising a common level per unit of weight."""
+    sources = _weigh(sources, mixture.weights)
     most = F.col("source_size").cast("double") * mixture.max_passes
     level, exhausted = 0.0, -1
     while True:
         is_exhausted = most <= F.col("weight") * level
-        totals = sources.table.agg(
+        totals = sources.agg(
             F.count_if(is_exhausted).alias("exhausted"),
             F.sum("source_size").alias("size"),
             F.sum(F.when(is_exhausted, most).otherwise(0.0)).alias("given"),
@@ -171,8 +172,7 @@ def _targets(lots: DataFrame, mixture: Mixture) -> Groups:
             break
         exhausted = totals.exhausted
         level = (mixture.volume * totals.size - totals.given) / totals.weight
-    target = F.least(most, F.col("weight") * level)
-    return sources.derive(lambda table: table.withColumn("target", target).drop("weight"))
+    return sources.withColumn("target", F.least(most, F.col("weight") * level)).drop("weight")
 
 
 def _weigh(sources: DataFrame, weights: Mapping | Sequence) -> DataFrame:

@@ -1,6 +1,5 @@
 """Name documents, look up their groups and drop some, with no hot key or unchecked broadcast."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +24,8 @@ def document_key() -> Column:
 
 
 def text_or_empty(name: str = "text") -> Column:
-    """A text column in which null reads as the empty text."""
-    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+    """A text column in which null reads as empty, and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -64,10 +63,6 @@ class Groups:
         )
         return cls(table, key, limit=limit or MAX_BROADCAST_GROUPS, **figures)
 
-    def derive(self, columns: Callable[[DataFrame], DataFrame]) -> "Groups":
-        """The same groups with other columns beside the key and ``n_rows``."""
-        return Groups(columns(self.table), self.key, self.count, self.n_rows, self.limit)
-
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join of ``rows`` with the columns of their groups."""
         if self.count <= self.limit:

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reviewloom.llm.kernels import archive
 from reviewloom.llm.kernels.archive import WarcSettings
-from reviewloom.llm.rows import Groups, text_or_empty
+from reviewloom.llm.rows import Groups
 from reviewloom.sources import filesystem
 from reviewloom.sources.scratch import materialize, materialize_measured
 
@@ -86,7 +86,7 @@ def _sorted_shards(pages: DataFrame, settings: WarcSettings) -> DataFrame:
     pages = pages.select(
         F.col("page_id").cast("bigint"),
         F.col("url").cast("string"),
-        text_or_empty("html").cast("binary").alias("payload"),
+        F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"),
     ).withColumns(
         {
             "size": F.length("payload"),

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reviewloom.llm.rows import Groups, document_key, drop_documents
+from reviewloom.llm.rows import Groups, document_key, drop_documents, text_or_empty
 from tests.comparing import assert_rows, rows_of
 from tests.llm.samples import documents
 
@@ -23,3 +23,9 @@ def test_documents_with_the_same_or_no_id_are_dropped_by_their_text(spark):
     kept = drop_documents(docs, unwanted)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == [(None, "b"), (1, "b"), (3, None)]
+
+
+def test_broken_bytes_are_replaced(spark):
+    # The second byte is corrupted on purpose.
+    texts = spark.range(2).selectExpr("IF(id = 0, NULL, CAST(X'61FF62' AS STRING)) AS text")
+    assert rows_of(texts.select(F.hex(text_or_empty()))) == [("",), ("61EFBFBD62",)]
