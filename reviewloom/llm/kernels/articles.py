@@ -28,6 +28,9 @@ MIN_TEMPLATE_PAGES = 3
 # A block's claim to be the article grows by this factor if it is marked as one or has the headline.
 MARKED_FACTOR = 4
 
+# Of the prose in a repeated container, its parent may claim a little more than it may itself.
+PART_SHARE, REPEAT_SHARE = 0.6, 0.5
+
 # A headline leads into a block if no more characters than this lie between them.
 MAX_LEAD_IN = 300
 
@@ -132,13 +135,13 @@ class _Candidates:
                 prose += 0 if child.is_furniture else self._visit((*path, child))
             elif child.runs is not None and (not child.is_furniture or self._frames_article(child)):
                 own = self._visit((*path, child))
-                prose += 0.6 * own if child.repeated or child.tag == "section" else 0
+                prose += PART_SHARE * own if child.repeated or child.tag == "section" else 0
         if block.tag == "h1" and _prose(block) >= 1:
             self._headline, self._since_headline = path, 0.0
         if block.tag in CONTAINERS or block is self._page:
             headline = self._headline if block in self._headline else headline
             marks = bool(headline) + any(own.tag in ("article", "main") for own in path)
-            strength = prose * MARKED_FACTOR**marks * (0.5 if block.repeated else 1)
+            strength = prose * MARKED_FACTOR**marks * (REPEAT_SHARE if block.repeated else 1)
             self._claims.append(_Claim(strength, path, headline))
         return prose
 
