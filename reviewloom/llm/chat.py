@@ -72,7 +72,7 @@ def format_chats(
     long = Groups.store(lengths.where(F.col("n_rows") > turns_per_part), "conversation")
 
     short = long.attach(turns, "left").where("n_rows IS NULL")
-    parts = _as_whole(_gather(short.withColumn("part", F.lit(0).cast("bigint"))))
+    parts = _as_whole(_gather(short, "conversation").withColumn("part", F.lit(0).cast("bigint")))
     if long.count:
         chained = _chained_parts(long.attach(turns), long.n_rows, repairer, turns_per_part)
         parts = parts.unionByName(chained)
@@ -83,18 +83,18 @@ def format_chats(
     )
 
 
-def _gather(turns: DataFrame) -> DataFrame:
-    """The ``turns`` of each part, in order."""
-    dealt = turns.repartition(task_count(turns.sparkSession), "conversation", "part")
-    ordered = F.sort_array(F.collect_list("turn")).alias("turns")
-    return dealt.groupBy("conversation", "part").agg(ordered)
+def _gather(turns: DataFrame, *keys: str) -> DataFrame:
+    """The ``turns`` that agree in ``keys``, in order."""
+    dealt = turns.repartition(task_count(turns.sparkSession), *keys)
+    return dealt.groupBy(*keys).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
 
 def _chained_parts(turns: DataFrame, count: int, repairer: Repairer, per_part: int) -> DataFrame:
     """``count`` turns of long conversations as parts, with their ``entry`` and ``exit`` states."""
     numbered = number_within(turns, ["conversation"], ["turn"], "place")
     part = F.expr(f"(place - 1) DIV {per_part:d}")
-    parts = materialize(_gather(numbered.withColumn("part", part)), "chat-parts")
+    parts = _gather(numbered.withColumn("part", part), "conversation", "part")
+    parts = materialize(parts, "chat-parts")
     costs = parts.select("conversation", "part", F.col("turns.role").alias("roles")).mapInArrow(
         partial(roles.part_costs, repairer=repairer), _COSTS
     )
