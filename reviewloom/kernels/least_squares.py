@@ -20,35 +20,46 @@ from reviewloom.kernels.arrays import encode, from_matrix, lookup, to_matrix
 REVIEWS_PER_BATCH = 16_384
 
 
+def pack_block(reviews: pa.Table) -> pa.Table:
+    """A block's reviews as one row, sorted and numbered once for all iterations."""
+    reviews = reviews.sort_by([("key", "ascending"), ("partner", "ascending")])
+    figures = [("partner", "count"), ("partner_block", "distinct")]
+    owners = reviews.group_by("key", use_threads=False).aggregate(figures).sort_by("key")
+    partner, partners = encode(reviews["partner"])
+    entries = pa.table({"partner": partner.astype(np.int32), "confidence": reviews["confidence"]})
+    tables = {"owners": owners, "partners": pa.table({"key": partners}), "entries": entries}
+    return pa.table({"block": reviews["block"][:1]} | {k: [_packed(v)] for k, v in tables.items()})
+
+
 def solve_block(
-    reviews: pa.Table, fixed: pa.Table, gram: np.ndarray, regularisation: float
+    block: pa.Table, fixed: pa.Table, gram: np.ndarray, regularisation: float
 ) -> pa.Table:
-    """The vector of every key of ``reviews``, given the ``fixed`` vectors of their partners."""
-    owner, keys = encode(reviews["key"])
-    counts, by_key = np.bincount(owner), np.argsort(owner, kind="stable")
+    """The vector of every key of a packed block, given the ``fixed`` vectors of their partners."""
+    owners, partners, entries = (_unpacked(block[n]) for n in ("owners", "partners", "entries"))
+    keys, counts = owners["key"], owners["partner_count"].to_numpy()
     starts = np.cumsum(counts) - counts
-    partner = lookup(reviews["partner"], fixed["key"])
-    confidences = reviews["confidence"].to_numpy()
+    partner = lookup(partners["key"], fixed["key"])[entries["partner"].to_numpy()]
+    confidences = entries["confidence"].to_numpy()
     eigenvalues, basis = np.linalg.eigh(gram)
     rotated = to_matrix(fixed["factors"]) @ basis
 
     solved = np.zeros((len(keys), len(gram)))
-    losses = np.bincount(owner, 1 + confidences + regularisation * (rotated**2).sum(1)[partner])
+    constants = 1 + confidences + regularisation * (rotated**2).sum(1)[partner]
+    losses = np.add.reduceat(constants, starts)
     for count, batch in _equally_reviewed(counts):
-        rows = by_key[starts[batch, None] + np.arange(count)]
+        rows = starts[batch, None] + np.arange(count)
         vectors, confidence = rotated[partner[rows]], confidences[rows, None]
         solution = _solve_diagonal(vectors, confidence, eigenvalues + regularisation * count)
         solved[batch] = solution[:, :, 0]
         losses[batch] -= ((1 + confidence) * (vectors @ solution)).sum(axis=(1, 2))
 
-    blocks = reviews.group_by("key", use_threads=False).aggregate([("partner_block", "distinct")])
     return pa.table(
         {
             "key": keys,
             "review_count": counts,
             "factors": from_matrix((solved @ basis.T).astype(np.float32)),
             "loss": losses,
-            "needed_by": blocks["partner_block_distinct"].take(lookup(keys, blocks["key"])),
+            "needed_by": owners["partner_block_distinct"],
         }
     )
 
@@ -59,26 +70,19 @@ def post(vectors: pa.Table, blocks: int) -> pa.Table:
         return pa.table({})
     matrix, routes = to_matrix(vectors["factors"]), vectors["needed_by"].combine_chunks()
     rows, targets = pc.list_parent_indices(routes).to_numpy(), pc.list_flatten(routes).to_numpy()
-
-    def packed(block: int) -> bytes:
-        needed, sink = vectors.select(["key", "factors"]).take(rows[targets == block]), io.BytesIO()
-        with pa.ipc.new_stream(sink, needed.schema) as writer:
-            writer.write_table(needed)
-        return sink.getvalue()
-
-    numbers = np.arange(blocks, dtype=np.int32)
+    numbers, content = np.arange(blocks, dtype=np.int32), vectors.select(["key", "factors"])
+    needed = [_packed(content.take(rows[targets == block])) for block in numbers]
     grams = [(matrix.T @ matrix).tobytes()] * blocks
-    return pa.table({"block": numbers, "vectors": list(map(packed, numbers)), "gram": grams})
+    return pa.table({"block": numbers, "vectors": needed, "gram": grams})
 
 
-def solve_posted(reviews: pa.Table, parcels: pa.Table, regularisation: float) -> pa.Table:
+def solve_posted(block: pa.Table, parcels: pa.Table, regularisation: float) -> pa.Table:
     """``solve_block`` with the fixed vectors and their Gram matrix taken from parcels."""
-    if not reviews.num_rows:
+    if not block.num_rows:
         return pa.table({})
-    unpacked = (pa.ipc.open_stream(own).read_all() for own in parcels["vectors"].to_pylist())
     gram = sum(map(np.frombuffer, parcels["gram"].to_pylist()))
     gram = gram.reshape(math.isqrt(len(gram)), -1)
-    return solve_block(reviews, pa.concat_tables(unpacked), gram, regularisation)
+    return solve_block(block, _unpacked(parcels["vectors"]), gram, regularisation)
 
 
 def equation_sums(piece: pa.Table, regularisation: float) -> pa.Table:
@@ -106,6 +110,17 @@ def solve_sums(summed: pa.RecordBatch, gram: np.ndarray, regularisation: float)
     )
 
 
+def _packed(table: pa.Table) -> bytes:
+    sink = io.BytesIO()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue()
+
+
+def _unpacked(column: pa.ChunkedArray) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(own).read_all() for own in column.to_pylist())
+
+
 def _equally_reviewed(counts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Batches of the keys that have the same number of reviews, with that number."""
     for count in np.unique(counts):

@@ -27,15 +27,16 @@ from reviewloom.operators.statistics import entity_activity
 from reviewloom.sources.scratch import materialize
 
 MAX_REVIEWS_PER_BLOCK = 1_000_000
-MIN_REVIEWS_PER_BLOCK = 30_000
+MIN_REVIEWS_PER_BLOCK = 20_000
 
 # A key with more reviews than this is hot.
 MAX_REVIEWS_PER_KEY = 500_000
 
 # Posting takes a parcel for every pair of blocks.
 MAX_POSTING_BLOCKS = 128
-POSTED_ITERATIONS = 8
+POSTED_ITERATIONS = 5
 
+_BLOCKS = "block int, owners binary, partners binary, entries binary"
 _PARCELS = "block int, vectors binary, gram binary"
 _SOLVED = "key string, review_count bigint, factors array<float>, loss double"
 
@@ -58,9 +59,7 @@ class ReviewBlocks:
         for kind in KINDS:
             self._place(kind, hot.get(kind))
         self._split = {kind: self._side(kind).where("block IS NULL") for kind in hot}
-        self._blocked = {
-            kind: self._by_block(self._side(kind).where("block IS NOT NULL")) for kind in KINDS
-        }
+        self._blocked = {kind: self._packed(kind) for kind in KINDS}
         self._posts = not hot and self._count <= MAX_POSTING_BLOCKS
         self.iterations_per_job = POSTED_ITERATIONS if self._posts else 1
 
@@ -145,6 +144,13 @@ class ReviewBlocks:
             "confidence",
         )
 
+    def _packed(self, kind: str) -> DataFrame:
+        def pack(reviews: pa.Table) -> pa.Table:
+            return least_squares.pack_block(reviews)
+
+        reviews = self._by_block(self._side(kind).where("block IS NOT NULL").drop("piece"))
+        return self._by_block(reviews.groupBy("block").applyInArrow(pack, _BLOCKS))
+
     def _refit_blocks(
         self, kind: str, fixed: DataFrame, gram: np.ndarray, regularisation: float
     ) -> DataFrame:
