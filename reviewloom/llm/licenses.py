@@ -146,51 +146,62 @@ def _join(scanned: DataFrame, templates: Sequence[Template], min_containment: fl
     """The blocks of the scanned rows with each template that they meet, and the ``containment``."""
     if not 0 < min_containment <= 1:
         raise ValueError("The containment must be above 0 and at most 1.")
-    template_words = [set(words_of(template.text)) for template in templates]
-    required = [math.ceil(round(min_containment * len(words), 9)) for words in template_words]
     blocks = scanned.select("row", "doc_id", F.posexplode("blocks").alias("block", "words"))
-
-    counts = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
-    order = sorted(set().union(*template_words), key=lambda word: (counts.get(word, 0), word))
-    rank = {word: place for place, word in enumerate(order, start=1)}
-    entries = [
-        dict(template._asdict(), template=place, required=n, wanted=sorted(map(rank.get, own)))
-        for place, (template, own, n) in enumerate(zip(templates, template_words, required))
-    ]
-    prefixes = _prefix_index(scanned.sparkSession, entries)
-    prefix_words = {
-        order[token - 1]
-        for entry in entries
-        for token in entry["wanted"][: len(entry["wanted"]) - entry["required"] + 1]
-    }
+    order = _rarest_first(blocks, templates)
+    entries = _ranked_templates(templates, order, min_containment)
+    prefix_words = {order[token - 1] for entry in entries for token in entry["prefix"]}
 
     ordered = F.from_json(F.lit(json.dumps(order)), "array<string>")
     tokens = F.sort_array(F.transform("words", lambda word: F.array_position(ordered, word)))
     probes = (
-        blocks.where(F.size("words") >= min(required))
+        blocks.where(F.size("words") >= min(entry["required"] for entry in entries))
         .where(F.exists("words", lambda word: word.isin(sorted(prefix_words))))
         .select("row", "doc_id", "block", tokens.alias("held"))
         .select("*", F.posexplode("held").alias("position", "token"))
     )
+    is_long_enough = F.size("held") >= F.col("required")
+    has_enough_left = F.size("held") - F.col("position") >= F.col("required")
+    is_first_meeting = ~F.arrays_overlap("rarer", "held")
     overlap = F.size(F.array_intersect("wanted", "held"))
     return (
-        probes.join(F.broadcast(prefixes), "token")
-        .where(F.size("held") - F.col("position") >= F.col("required"))
-        .where(~F.arrays_overlap("rarer", "held"))
-        .where(overlap >= F.col("required"))
+        probes.join(F.broadcast(_prefix_index(scanned.sparkSession, entries)), "token")
+        .where(is_long_enough & has_enough_left & is_first_meeting & (overlap >= F.col("required")))
         .withColumn("containment", overlap / F.size("wanted"))
     )
 
 
+def _rarest_first(blocks: DataFrame, templates: Sequence[Template]) -> list[str]:
+    """The templates' words by the number of blocks that hold them. Blocks have kept no others."""
+    counts = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
+    words = {word for template in templates for word in words_of(template.text)}
+    return sorted(words, key=lambda word: (counts.get(word, 0), word))
+
+
+def _ranked_templates(templates: Sequence[Template], order: list[str], share: float) -> list[dict]:
+    """Each template's ``wanted`` tokens, the overlap ``required`` and the ``prefix`` that follows.
+
+    A token is a word's place in the ``order``, from 1.
+    """
+    rank, entries = {word: place for place, word in enumerate(order, start=1)}, []
+    for place, (label, family, text) in enumerate(templates):
+        wanted = sorted({rank[word] for word in words_of(text)})
+        required = math.ceil(round(share * len(wanted), 9))
+        sets = {"wanted": wanted, "prefix": wanted[: len(wanted) - required + 1]}
+        entries.append(dict(sets, template=place, label=label, family=family, required=required))
+    return entries
+
+
 def _prefix_index(spark: SparkSession, entries: list[dict]) -> DataFrame:
     """One row for each ``token`` in a template's prefix, with the template's ``rarer`` tokens."""
-    fields = "template: int, label: string, family: string, required: int, wanted: array<bigint>"
+    fields = (
+        "template: int, label: string, family: string, required: int, "
+        "wanted: array<bigint>, prefix: array<bigint>"
+    )
     listed = F.from_json(F.lit(json.dumps(entries)), f"array<struct<{fields}>>")
-    prefix = F.slice("wanted", 1, F.size("wanted") - F.col("required") + 1)
     return (
         spark.range(1, numPartitions=1)
         .select(F.inline(listed))
-        .select("*", F.posexplode(prefix).alias("depth", "token"))
+        .select("*", F.posexplode("prefix").alias("depth", "token"))
         .withColumn("rarer", F.slice("wanted", 1, F.col("depth")))
     )
 
