@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from reviewloom.llm.kernels import archive
 from reviewloom.llm.kernels.archive import WarcSettings
 from reviewloom.llm.rows import Groups
+from reviewloom.operators.joins import salted_join
 from reviewloom.sources import filesystem
 from reviewloom.sources.scratch import materialize, materialize_measured
 
@@ -77,7 +78,7 @@ def restore_pages(spark: SparkSession, location: str) -> DataFrame:
     responses = records.where("record_type = 'response'")
     revisits = records.where("record_type = 'revisit'").drop("payload")
     payloads = responses.select(F.col("record_id").alias("refers_to_record"), "payload")
-    pages = responses.unionByName(revisits.join(payloads, "refers_to_record"))
+    pages = responses.unionByName(salted_join(revisits, payloads, "refers_to_record"))
     return pages.select("page_id", "url", F.col("payload").cast("string").alias("html"))
 
 
