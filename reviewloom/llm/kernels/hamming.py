@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import batched, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,9 @@ LEAF_POINTS = 256
 VANTAGE_TRIALS = 4
 TILE_CELLS = 2**20
 
+# So many batches go down the tree together, which keeps the arrays at its nodes long.
+BATCHES_PER_DESCENT = 20
+
 
 def fingerprint_batches(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Turn each ``text`` into its ``bits``, a signed 64-bit fingerprint."""
@@ -106,8 +109,9 @@ def grow_tree(sample: np.ndarray, reach: int, leaf_size: int) -> dict[int, tuple
 
 def route(batches: Iterable[pa.RecordBatch], tree: dict) -> Iterator[pa.RecordBatch]:
     """Send each fingerprint to every leaf of ``tree`` that holds it: its ``shard``."""
-    for batch in batches:
-        pending, shards, members = [(0, batch["bits"].to_numpy().view(np.uint64))], [], []
+    for several in batched(batches, BATCHES_PER_DESCENT):
+        points = pa.Table.from_batches(several)["bits"].to_numpy().view(np.uint64)
+        pending, shards, members = [(0, points)], [], []
         while pending:
             node, points = pending.pop()
             if node in tree and len(points):
