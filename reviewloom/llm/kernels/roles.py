@@ -54,7 +54,10 @@ class TurnRules:
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """What stands before and after each message, and between the turns merged into one."""
+    """What stands before and after each message, and between the turns merged into one.
+
+    Turns are not escaped. If they may hold these markers, go by the spans of the messages.
+    """
 
     opening: str = "<|im_start|>{role}\n"
     closing: str = "<|im_end|>\n"
