@@ -7,20 +7,19 @@ for. Candidates are then verified on the words themselves. The documents are nev
 """
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.buckets import hash_bucket
 from reviewloom.llm.kernels.minhash import ItemIndex
-from reviewloom.llm.rows import document_key, drop_documents, text_or_empty
+from reviewloom.llm.rows import text_or_empty
 from reviewloom.sources.scratch import materialize, materialize_measured
 
-SHINGLE_WORDS = 5
-MIN_CONTAINMENT = 0.8
-MISS_RATE = 1e-6
-
 # Items are indexed and sent out in blocks of about this size, each for one pass over the corpus.
 BLOCK_BYTES = 48 * 2**20
 
@@ -28,50 +27,69 @@ BLOCK_BYTES = 48 * 2**20
 SIGNATURE_BYTES = 400
 
 
+@dataclass(frozen=True)
+class Matching:
+    """When a document contains an item, and how surely that is to be noticed.
+
+    It has to hold ``min_containment`` of the item's distinct shingles of ``shingle_words`` words.
+    Such a pair is missed with a chance of at most ``miss_rate``, and no other pair is ever found.
+    """
+
+    shingle_words: int = 5
+    min_containment: float = 0.8
+    miss_rate: float = 1e-6
+
+    def __post_init__(self):
+        if self.shingle_words < 1 or not (0 < self.min_containment <= 1 and 0 < self.miss_rate < 1):
+            raise ValueError(f"Need at least one word, and shares between 0 and 1: {self}")
+
+
 def find_contamination(
-    docs: DataFrame,
-    items: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    min_containment: float = MIN_CONTAINMENT,
-    miss_rate: float = MISS_RATE,
+    docs: DataFrame, items: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """One row for each document and benchmark item (``item_id``, ``text``) that it contains.
+    """One row for each ``doc_id`` and benchmark item (``item_id``, ``text``) that it contains.
 
     Words are runs of letters and digits, in lower case. ``containment`` is the exact share of the
-    item's distinct shingles that occur anywhere in the document: ``shared_shingles`` over
-    ``item_shingles``. No pair below ``min_containment`` is returned, and one at or above it is
-    missed with a chance of at most ``miss_rate``. Rows carry ``doc_id`` and the ``document_key``.
+    item's shingles that occur anywhere in the document: ``shared_shingles`` over ``item_shingles``.
 
     A text shorter than a shingle is one shingle, so such an item matches only a document of just
     those words. Null texts and those without words match nothing. Null ids are passed on. Repeated
     items count once, and a repeated document repeats its rows. Other columns are ignored, and if
     either table is empty, so is the result.
     """
-    if shingle_words < 1 or not 0 < min_containment <= 1 or not 0 < miss_rate < 1:
-        raise ValueError("Need shingle_words >= 1, 0 < min_containment <= 1 and 0 < miss_rate < 1.")
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
+    schema = "doc_id bigint, item_id bigint, item_shingles bigint, shared_shingles bigint"
+    found = [
+        materialize(texts.mapInArrow(partial(ItemIndex.search, index), schema), "leaks")
+        for index in _indexes(items, matching)
+    ]
+    containment = F.col("shared_shingles") / F.col("item_shingles")
+    return reduce(DataFrame.union, found).withColumn("containment", containment)
+
+
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
+    """The whole rows of ``docs`` in which ``find_contamination`` would find nothing."""
+    for block, index in enumerate(_indexes(items, matching)):
+        docs = _without(materialize(docs, "partly-clean") if block else docs, index)
+    return docs
+
+
+def _without(docs: DataFrame, index: ItemIndex) -> DataFrame:
+    @F.arrow_udf("boolean")
+    def contains_item(texts: pa.Array) -> pa.Array:
+        return index.flags(texts)
+
+    return docs.where(~contains_item(text_or_empty()))
+
+
+def _indexes(items: DataFrame, matching: Matching) -> Iterator[ItemIndex]:
+    """The index of each block of items, one at a time."""
     items = items.select(F.col("item_id").cast("bigint"), text_or_empty()).distinct()
     size = F.zeroifnull(F.sum(F.octet_length("text") + SIGNATURE_BYTES))
     items, figures = materialize_measured(items, "benchmark", bytes=size)
     blocks = max(1, math.ceil(figures["bytes"] / BLOCK_BYTES))
-
-    texts = docs.select(document_key(), text_or_empty())
-    columns = "item_id bigint, item_shingles bigint, shared_shingles bigint"
-    schema, found = f"{texts.select('key').schema.toDDL()}, {columns}", []
     for block in range(blocks):
         own = items.where(hash_bucket(blocks, "item_id", "text") == block).toArrow()
-        index = ItemIndex(own, shingle_words, min_containment, miss_rate)
-        search = partial(ItemIndex.search, index)
-        found.append(materialize(texts.mapInArrow(search, schema), "leaks"))
-    return reduce(DataFrame.union, found).select(
-        "key.doc_id",
-        "item_id",
-        "item_shingles",
-        "shared_shingles",
-        (F.col("shared_shingles") / F.col("item_shingles")).alias("containment"),
-        "key",
-    )
-
-
-def drop_contaminated(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
-    """The whole rows of ``docs`` in which ``find_contamination`` finds nothing."""
-    return drop_documents(docs, find_contamination(docs, items, **settings))
+        yield ItemIndex(own, matching.shingle_words, matching.min_containment, matching.miss_rate)

@@ -35,7 +35,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document that contains a benchmark item, with the item."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.find_contamination(docs, items).drop("key")
+    return decontamination.find_contamination(docs, items)
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,23 +131,35 @@ class ItemIndex:
         ]
 
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each ``key`` and contained item, with the exact counts of shingles."""
+        """One row for each ``doc_id`` and contained item, with the exact counts of shingles."""
         hasher = ShingleHasher(self._width)
         for rows in slices(batches):
-            texts = rows["text"].to_pylist()
-            hashed = hasher(texts)
-            packed = [pair for own in self._partitions for pair in own.candidates(*hashed).tolist()]
-            if found := list(self._verify(texts, [divmod(pair, 2**32) for pair in sorted(packed)])):
-                docs, items, sizes, shared = np.array(found).T
+            docs, items, sizes, shared = self._matches(rows["text"].to_pylist(), hasher)
+            if len(docs):
                 yield pa.record_batch(
                     {
-                        "key": rows["key"].take(docs),
+                        "doc_id": rows["doc_id"].take(docs),
                         "item_id": self._items["item_id"].take(items).combine_chunks(),
                         "item_shingles": sizes,
                         "shared_shingles": shared,
                     }
                 )
 
+    def flags(self, texts: pa.Array) -> pa.Array:
+        """Whether each text contains any item."""
+        hasher, found = ShingleHasher(self._width), [np.zeros(0, bool)]
+        for rows in slices([pa.record_batch({"text": texts})]):
+            docs = self._matches(rows["text"].to_pylist(), hasher)[0]
+            found.append(np.bincount(docs, minlength=len(rows)) > 0)
+        return pa.array(np.concatenate(found))
+
+    def _matches(self, texts: list[str], hasher: ShingleHasher) -> np.ndarray:
+        """The text, the item, the item's shingles and the shared ones, as one column per match."""
+        hashed = hasher(texts)
+        packed = [pair for own in self._partitions for pair in own.candidates(*hashed).tolist()]
+        found = self._verify(texts, [divmod(pair, 2**32) for pair in sorted(packed)])
+        return np.array(list(found), np.int64).reshape(-1, 4).T
+
     def _verify(self, texts: list[str], pairs: list[tuple[int, int]]) -> Iterator[tuple]:
         for doc, own_pairs in groupby(pairs, itemgetter(0)):
             held = shingles(texts[doc], self._width)

@@ -47,13 +47,14 @@ def test_whole_cut_scattered_and_respelled_items_are_found_exactly(spark):
     ]
     assert any(0.8 <= row[-1] < 1 for row in expected)
     found = find_contamination(documents(spark, rows), benchmark(spark, items + items[:3]))
-    assert_rows(found.drop("key"), expected)
+    assert_rows(found, expected)
 
 
+@pytest.mark.usefixtures("any_limits")
 def test_only_contaminated_documents_are_dropped(spark):
     rows = odd_documents()
-    docs = documents(spark, rows)
-    kept = drop_contaminated(docs, benchmark(spark, [(1, rows[4][1]), (2, rows[8][1])]))
+    docs, absent = documents(spark, rows), [(n, "in none of these texts") for n in range(3, 30)]
+    kept = drop_contaminated(docs, benchmark(spark, [(1, rows[4][1]), (2, rows[8][1]), *absent]))
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(n,) for n in (None, 900, 901, 902, 903, 905, 905)]
 
