@@ -65,6 +65,7 @@ def attribute_batches(
             *(flat.field(name).to_numpy().clip(0, limits) + shifts for name in ("start", "end"))
         )
         counts, crossing = _allocate(*token_spans, starts, ends, rule)
+        attributed = np.bincount(owners, counts, len(texts)).astype(float)
 
         fields = [flat.field("name"), starts - shifts, ends - shifts, counts]
         counted = pa.StructArray.from_arrays(fields, ["name", "start", "end", "tokens"])
@@ -73,7 +74,7 @@ def attribute_batches(
                 "doc_id": rows["doc_id"],
                 "n_tokens": n_tokens,
                 "n_crossing": np.diff(np.searchsorted(crossing, np.cumsum(n_tokens)), prepend=0),
-                "unattributed": np.abs(n_tokens - np.bincount(owners, counts, len(texts))).round(9),
+                "unattributed": np.abs(n_tokens - attributed).round(9),
                 "sections": to_lists(counted, n_sections),
             }
         )

@@ -72,6 +72,11 @@ def test_lines_share_all_tokens_of_odd_rows(spark, vocabulary, encoding):
     assert count_tokens(documents(spark, []), vocabulary).isEmpty()
 
 
+def test_a_table_without_any_text(spark, vocabulary):
+    counted = count_tokens(documents(spark, [(1, None), (2, "")]), vocabulary)
+    assert_rows(counted, [(1, 0, 0, 0.0, []), (2, 0, 0, 0.0, [])])
+
+
 def test_a_million_spaces_are_counted(spark, vocabulary):
     docs = documents(spark, [(1, " " * 1_200_000 + "x")])
     assert count_tokens(docs, vocabulary).first().n_tokens == 1_200_000
