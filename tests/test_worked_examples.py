@@ -1,6 +1,6 @@
 """Jobs on a few made-up reviews, against results that were worked out by hand."""
 
-from math import log, log2, sqrt
+from math import log2, sqrt
 from pathlib import Path
 
 import pytest
