@@ -4,7 +4,8 @@ As in RoadRunner (Crescenzi, Mecca and Merialdo, 2001), a wrapper is a union-fre
 expression. It starts as one page's stream of tags and texts, and is aligned with each further page:
 texts that mismatch become slots, and tags that do become optional or repeated groups. The article
 is the block whose slots hold the most prose across the host, leaving aside what the markup declares
-to be a menu, advert, comment or the like.
+to be a menu, advert, comment or the like. Comments that it does not declare show in the wrapper as
+a repeated record of a byline and a text, after the last paragraph.
 
 Every page takes part. Pages of one shape are added up before the shuffle, and the shapes of a host
 are merged in a tree of buckets, so a large host is spread over many tasks.

@@ -1,6 +1,7 @@
 """Learn wrappers from batches of pages, and read each page's article through its wrapper."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import batched, groupby
@@ -11,7 +12,7 @@ import pyarrow as pa
 import xxhash
 
 from reviewloom.llm.kernels import wrappers
-from reviewloom.llm.kernels.markup import CONTAINERS, HEADINGS, LINK, PARAGRAPHS, parse
+from reviewloom.llm.kernels.markup import CONTAINERS, HEADINGS, LINK, PARAGRAPHS, TEXT, parse
 from reviewloom.llm.kernels.text import slices
 from reviewloom.llm.kernels.wrappers import Pattern, deserialise, generalise, pattern_of, pruned
 
@@ -37,6 +38,14 @@ MAX_LEAD_IN = 300
 # The block around the headline and the strongest container is the article if that has this share.
 MIN_CORE_SHARE = 0.6
 
+# A reader's comment begins with a name or date of at most so many characters, on average.
+MAX_BYLINE = 40
+
+SUBHEADINGS = HEADINGS - {"h1"}
+
+# The names by which a header declares itself to be that of an article.
+ARTICLE_HEADER = re.compile(r"(article|entry|post|story)[-_]*header", re.IGNORECASE)
+
 
 def shape_patterns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce pages to one pattern for each ``host`` and ``shape``."""
@@ -89,9 +98,11 @@ def read_article(page: str, wrapper: Pattern | None) -> str:
     pattern = pattern_of(parse(page), reading=True)
     if wrapper is not None:
         pattern = generalise(wrapper, pattern)
+    _mark_threads(pattern)
     blocks = _Candidates(pattern).article()
     # If hardly anything varies, the pages are copies and what they share is no template.
     varies = 2 * _prose(blocks[-1]) > sum(map(_mean_chars, _own_parts(blocks[-1])))
+    varies = varies or any(map(_is_changing_headline, blocks[-1].children))
     template_pages = max(MIN_TEMPLATE_PAGES, blocks[-1].pages / 2) if varies else math.inf
     runs = (run for block in blocks for run in _article_runs(block, template_pages))
     return "\n".join(text for _, text in sorted(runs))
@@ -116,7 +127,9 @@ class _Candidates:
         _, path, headline = max(self._claims, key=attrgetter("strength"))
         if marked := [block for block in path if block.tag == "article"]:
             return marked[-1:]
-        if not headline or path[-1] in headline:
+        if not headline:
+            return [*_heading_before(path), path[-1]]
+        if path[-1] in headline:
             return [path[-1]]
         around = [block for block in path if block in headline][-1]
         if around is not self._page and _prose(path[-1]) >= MIN_CORE_SHARE * _prose(around):
@@ -128,7 +141,9 @@ class _Candidates:
         block, prose = path[-1], 0.0
         headline = self._headline if self._since_headline <= MAX_LEAD_IN else ()
         for child in block.children:
-            if child.chars:
+            if titles := _titles_in_header(block, child):
+                prose += sum(self._visit((*path, child, title)) for title in titles)
+            elif child.chars and not child.is_furniture:
                 own = _weight(child) / max(child.pages, 1)
                 prose, self._since_headline = prose + own, self._since_headline + own
             elif child.tag not in CONTAINERS:
@@ -161,17 +176,72 @@ def _article_runs(block: Pattern, template_pages: float) -> Iterator[tuple[int,
     for child in block.children:
         if child.runs is None:
             continue
-        if child.chars:
+        if child.is_furniture:
+            for title in _titles_in_header(block, child):
+                yield from _article_runs(title, template_pages)
+        elif child.chars:
             is_template = child.literal is not None and child.pages >= template_pages
             is_label = block.tag in HEADINGS or block.tag == "th"
             if not (is_menu and child.tag == LINK or is_template and not is_label):
                 yield from child.runs
-        elif not child.is_furniture:
+        else:
             yield from _article_runs(child, template_pages)
-        elif child.tag == "header" and block.tag in ("article", "section", "main"):
-            for heading in child.children:
-                if heading.tag in HEADINGS and not heading.is_furniture:
-                    yield from _article_runs(heading, template_pages)
+
+
+def _titles_in_header(block: Pattern, child: Pattern) -> list[Pattern]:
+    """The headings in a block's child, if that is the header of an article and not of the site."""
+    if not child.is_furniture or "header" not in child.key.lower():
+        return []
+    titles = [own for own in _own_parts(child) if own.tag in HEADINGS and not own.is_furniture]
+    is_declared = block.tag in ("article", "section", "main") or ARTICLE_HEADER.search(child.key)
+    changes = block.tag != "body" and any(map(_is_changing_headline, titles))
+    return titles if is_declared or changes else []
+
+
+def _is_changing_headline(part: Pattern) -> bool:
+    return part.tag == "h1" and any(own.tag == TEXT and not own.literal for own in part.children)
+
+
+def _heading_before(path: tuple[Pattern, ...]) -> list[Pattern]:
+    """The heading right before the last block of a path, unless it is the same on all pages."""
+    if len(path) < 2:
+        return []
+    siblings = [own for own in path[-2].children if own.runs is not None]
+    before = [own for own in siblings[: siblings.index(path[-1])] if not own.is_furniture]
+    return [own for own in before[-1:] if own.tag in HEADINGS and _prose(own) >= 1]
+
+
+def _mark_threads(block: Pattern, after_body: bool = False) -> bool:
+    """Mark as furniture the comments that only their form gives away; tell if a body has passed.
+
+    They follow a body of several paragraphs, and on no page does another paragraph follow them.
+    """
+    paragraphs = [place for place, child in enumerate(block.children) if child.tag == "p"]
+    last_text = max([-1, *paragraphs, *(last for _, last in block.groups if paragraphs)])
+    for place, child in enumerate(block.children):
+        if child.runs is None or child.is_furniture:
+            continue
+        trails = after_body and place > last_text
+        if child.tag in ("p", TEXT):
+            after_body = after_body or child.repeated and _prose(child) > MAX_BYLINE
+        elif trails and _is_thread(child):
+            child.is_furniture = True
+        elif child.tag not in PARAGRAPHS:
+            after_body |= _mark_threads(child, trails)
+    return after_body
+
+
+def _is_thread(block: Pattern) -> bool:
+    """Whether a block is a repeated record of a byline and a text, or holds only such records."""
+    if block.tag not in ("div", "section", "article", "ul", "ol", "li"):
+        return False
+    if block.repeated and block.children and block.children[0].tag not in HEADINGS:
+        texts = [part for part in block.walk() if part.chars]
+        lengths = [text.chars / (text.count + len(text.runs or ())) for text in texts]
+        if lengths and lengths[0] <= MAX_BYLINE < max(lengths):
+            return True
+    parts = [own for own in block.children if not own.is_furniture and own.tag not in SUBHEADINGS]
+    return bool(parts) and all(map(_is_thread, parts))
 
 
 def _weight(text: Pattern) -> float:

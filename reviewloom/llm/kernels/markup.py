@@ -2,12 +2,13 @@
 
 import html
 import re
+from functools import lru_cache
 
 # Comments, elements whose content is not text, tags, and declarations. Each may be cut off.
 TOKEN = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|title|textarea|noscript|template|iframe|svg)(?=[\s>])(?![^<>]*/>)"
-    r".*?(?:</\1\s*>|\Z)"
+    r"|(script|style|title|textarea|noscript|template|iframe|svg|video|audio|canvas)"
+    r"(?=[\s>])(?![^<>]*/>).*?(?:</\1\s*>|\Z)"
     r"""|(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
     r"|[!?/][^>]*+>?)",
     re.DOTALL | re.IGNORECASE,
@@ -53,17 +54,24 @@ FURNITURE_WORDS = frozenset(
     "header masthead footer copyright sidebar side aside widget related recommended share sharing "
     "social notice cookie cookies consent gdpr popup modal banner ad ads advert adverts "
     "advertising advertisement sponsor sponsored promo newsletter subscribe signup login comment "
-    "comments reply replies".split()
+    "comments reply replies adsbygoogle disqus".split()
+)
+# Names also run such a word together with its place or shape, as in "mainmenu" and "adbox".
+FURNITURE_NAME = re.compile(
+    "(?:main|site|page|global|top|bottom|left|right|sub|user|reader)?"
+    f"({'|'.join(sorted(FURNITURE_WORDS))})"
+    "(?:area|bar|block|box|container|form|links|list|section|slot|unit|wrap|wrapper)?"
 )
 # Class names that begin with these words describe a block's surroundings or topic, not the block.
 MODIFIERS = frozenset("has with without no tag category".split())
 
-# A container that begins with such a heading is furniture too.
-FURNITURE_HEADING = re.compile(
+# The headings of what is appended to an article, and the labels with which adverts begin.
+APPENDIX_HEADING = re.compile(
     r"(\d+ |reader |user )?(comments?|replies|responses)( ?\(\d+\))?:?|leave a (comment|reply)"
-    r"|related (articles|posts|stories)|advertisement",
+    r"|related (articles|posts|stories)",
     re.IGNORECASE,
 )
+ADVERT_LABEL = re.compile(r"(advertisement|sponsored( content)?):?", re.IGNORECASE)
 
 # Blocks nested deeper than this only break the text.
 MAX_DEPTH = 120
@@ -73,7 +81,7 @@ TEXT, LINK = "#text", "#link"
 
 
 class Block:
-    """A block element with its children, or a run of text with its ``place`` in the page."""
+    """A block element with its children, or a run of text. ``place`` counts the runs before it."""
 
     __slots__ = ("tag", "name", "is_furniture", "children", "text", "place", "link_chars")
 
@@ -97,12 +105,15 @@ def parse(page: str) -> Block:
             builder.open(tag.lower(), attributes)
     builder.add_text(page[position:])
     builder.end_run()
+    for block in builder.with_appendix:
+        _mark_appendix(block)
     return builder.open_blocks[0]
 
 
 class _Builder:
     def __init__(self):
         self.open_blocks = [Block("body")]
+        self.with_appendix: set[Block] = set()
         self._pieces, self._link_chars, self._in_link, self._runs = [], 0, False, 0
         # The open tags of an inline element whose text is left out, such as a button.
         self._muted: list[str] = []
@@ -122,11 +133,23 @@ class _Builder:
                 run = Block(LINK if self._link_chars > 0.7 * len(text) else TEXT)
                 run.text, run.place, run.link_chars = text, self._runs, self._link_chars
                 self.open_blocks[-1].children.append(run)
-                if self.open_blocks[-1].tag in HEADINGS and FURNITURE_HEADING.fullmatch(text):
-                    around = self.open_blocks[-2]
-                    is_first = len(around.children) == 1
-                    around.is_furniture |= is_first and around.tag in ("div", "section")
-            self._pieces, self._link_chars, self._runs = [], 0, self._runs + 1
+                self._read_label(text)
+                self._runs += 1
+            self._pieces, self._link_chars = [], 0
+
+    def _read_label(self, text: str) -> None:
+        """Take note if the latest run of text announces comments, further reading or an advert."""
+        block = self.open_blocks[-1]
+        if block.tag in HEADINGS and APPENDIX_HEADING.fullmatch(text):
+            self.with_appendix.add(self.open_blocks[-2])
+        elif len(block.children) == 1 and ADVERT_LABEL.fullmatch(text):
+            if block.tag in PARAGRAPHS:
+                block.is_furniture, block = True, self.open_blocks[-2]
+            block.is_furniture |= len(block.children) == 1 and block.tag in ("div", "section")
+
+    def _is_past_headline(self) -> bool:
+        """Whether an open article has more text than a headline, so one within it is a reply."""
+        return any(own.tag == "article" and self._runs > own.place + 1 for own in self.open_blocks)
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
@@ -137,6 +160,8 @@ class _Builder:
                 blocks.pop()
             if len(blocks) < MAX_DEPTH:
                 block = Block(tag, *_describe(tag, attributes))
+                block.place = self._runs
+                block.is_furniture |= tag == "article" and self._is_past_headline()
                 blocks[-1].children.append(block)
                 blocks.append(block)
         elif tag in BREAKS:
@@ -165,19 +190,46 @@ class _Builder:
             self._muted.pop()
 
 
+def _mark_appendix(block: Block) -> None:
+    """Mark the end of a block from an appendix's heading on, unless the article resumes later."""
+    start, resumes_at = len(block.children), "h7"
+    for place, child in reversed(list(enumerate(block.children))):
+        if child.tag in HEADINGS and child.children:
+            if not APPENDIX_HEADING.fullmatch(child.children[0].text):
+                resumes_at = min(resumes_at, child.tag)
+            elif child.tag < resumes_at:
+                start = place
+    if start == 0:
+        block.is_furniture |= block.tag in ("div", "section")
+    else:
+        for child in block.children[start:]:
+            child.is_furniture = True
+
+
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's classes and id as one name, and whether it is marked as furniture."""
     if not attributes:
         return "", tag in FURNITURE_TAGS
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')}".split()
-    words = [[word.lower() for word in NAME_WORD.findall(name)] for name in names]
+    marks = {mark for name in names for mark in _furniture_words(name)}
+    if tag in HEADINGS:
+        marks.discard("header")
     is_furniture = (
         tag in FURNITURE_TAGS
         or values.get("role") in FURNITURE_ROLES
         or "hidden" in values
         or values.get("aria-hidden") == "true"
         or HIDDEN_STYLE.search(values.get("style", "")) is not None
-        or any(FURNITURE_WORDS.intersection(own) and own[0] not in MODIFIERS for own in words)
+        or bool(marks)
     )
     return ".".join(SERIAL_NUMBER.sub("", name) for name in names)[:MAX_NAME], is_furniture
+
+
+@lru_cache(maxsize=4_096)
+def _furniture_words(name: str) -> tuple[str, ...]:
+    """The ``FURNITURE_WORDS`` by which a class name or id describes its element."""
+    words = [word.lower() for word in NAME_WORD.findall(name)]
+    if not words or words[0] in MODIFIERS:
+        return ()
+    return tuple(found[1] for found in map(FURNITURE_NAME.fullmatch, words) if found)

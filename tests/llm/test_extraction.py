@@ -42,6 +42,38 @@ LAYOUTS = {
         <center>{notice}</center>""",
 }
 
+# Layouts in which the headline is set apart, or comments and adverts stand close to the article.
+CLOSE_LAYOUTS = {
+    "nested replies": """<nav>{menu}</nav><article><h1>{title}</h1>{body}<section>
+        <article><p>{other}</p></article><article><p>{other}</p></article></section></article>""",
+    "named header": """<div id="masthead"><h1>Site</h1></div><div class="post">
+        <div class="entry-header"><h1>{title}</h1></div><div class="entry-content">{body}</div>
+        </div><div id="respond">{comments}</div>""",
+    "plain header": """<div class="post"><header><h1>{title}</h1></header>{body}</div>
+        <div id="disqus_thread">{comments}</div>""",
+    "site header": """<div id="page"><header><h1>Site</h1></header><div><h2>{title}</h2>{body}
+        </div></div>""",
+    "thread in article": """<article><div class="article-header"><h1>{title}</h1></div>{body}
+        <div class="discussion">{comments}</div></article>""",
+    "player": """<article><h1 class="page-header">{title}</h1>{body}
+        <video src="a"><p>{other}</p></video></article>""",
+    "flat comments": """<div><ul>{menu}</ul></div><div><h1>{title}</h1>{body}<h3>Comments</h3>
+        {other}<p>{other}</p>{comments}</div>""",
+    "no container": "<div><ul>{menu}</ul></div><h1>{title}</h1>{body}<div>{notice}</div>",
+    "joined names": """<div><div class="mainmenu">{other}</div><h1>{title}</h1>{body}
+        <div class="adbox">{other}</div><div id="commentlist">{comments}</div>
+        <div class="cookiebar">{other}</div><div class="sitefooter">{other}</div></div>""",
+    "second-rank headline": """<div class="a"><h1>Site</h1><ul>{menu}</ul></div><div class="b">
+        <div class="c"><h2>{title}</h2><div class="e">{body}</div></div>
+        <div class="d">{comments}</div></div>""",
+    "unnamed thread": """<div class="a"><h1>{title}</h1>{body}
+        <div class="b"><h3>What readers say</h3>{comments}</div></div>""",
+    "sections": """<section class="a"><h1>{title}</h1>{body}</section>
+        <section class="b">{comments}</section><section class="c"><p>{other}</p></section>""",
+    "labelled advert": """<div class="a"><h1>{title}</h1>{body}
+        <div class="b"><span>Advertisement</span><p>{other}</p></div></div>""",
+}
+
 
 def pages(spark, rows: list[tuple]):
     return with_clashing_columns(table(spark, rows, "page_id bigint, url string, html string"))
@@ -52,7 +84,7 @@ def page_and_article(draw: random.Random, layout: str) -> tuple[str, str]:
     blocks = [(draw.choice(["p", "p", "h2", "blockquote"]), prose(draw, 30)) for _ in range(5)]
     blocks = [("p", "Fish & <chips>"), *blocks[: draw.randint(2, 5)]]
     comments = (f"<div><b>Ann</b><p>{prose(draw, 40)}</p></div>" for _ in range(draw.randrange(9)))
-    page = LAYOUTS[layout].format(
+    page = (LAYOUTS | CLOSE_LAYOUTS)[layout].format(
         menu=MENU,
         notice=NOTICE,
         title=title,
@@ -78,6 +110,31 @@ def test_articles_of_several_layouts(spark):
     assert_rows(extract_articles(pages(spark, rows)), expected)
 
 
+@pytest.mark.parametrize("layout", CLOSE_LAYOUTS)
+def test_articles_are_parted_from_what_stands_close_to_them(layout):
+    draw = random.Random(19)
+    texts, articles = zip(*(page_and_article(draw, layout) for _ in range(20)))
+    wrapper = wrapper_of(*texts)
+    assert tuple(read_article(text, wrapper) for text in texts) == articles
+
+
+@pytest.mark.parametrize(
+    "inner",
+    [
+        "<h2>Comments</h2><p>{0}</p><h2>Loops</h2><p>{0}</p>",
+        "<ul><li>Term<p>{0}</p></li><li>Word<p>{0}</p></li></ul><p>{0}</p>",
+        "<div><h2>One</h2><p>{0}</p></div><div><h2>Two</h2><p>{0}</p></div>",
+        "<ul><li>One</li><li>{0}</li></ul>",
+        '<div class="address">{0}</div>',
+    ],
+)
+def test_parts_of_an_article_that_resemble_furniture_stay(inner):
+    page = f"<article><h1>Title</h1><p>{{0}}</p><p>{{0}}</p>{inner}</article>"
+    page = page.format(prose(random.Random(20), 30))
+    article = "\n".join(filter(None, re.split("<[^>]*>", page)))
+    assert read_article(page, None) == read_article(page, wrapper_of(page)) == article
+
+
 def test_mismatches_become_slots_and_optional_and_repeated_groups():
     wrapper = wrapper_of(
         "<h1>Books</h1><p>Ann</p><dl><dt>a<dd>1</dl>",
