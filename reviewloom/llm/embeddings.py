@@ -4,16 +4,19 @@ In each of several tables, a random projection of the vector is decoded to point
 Vectors of a region meet in one task, where each probes its own cell and the nearest neighbouring
 ones, and verifies the cosine of what it finds. A link is counted only in the first table that finds
 it, so tasks return counts and a spanning forest instead of pairs. Equal vectors are searched once.
+
+A region too large for a task is cut along its cells. A vector then goes only where it probes, so
+its number of copies stops growing with the region.
 """
 
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.functions.buckets import every_bucket, hash_bucket
-from reviewloom.llm.kernels.lattice import LatticeHash, link_tile, region_batches
+from reviewloom.functions.buckets import hash_bucket
+from reviewloom.llm.kernels.lattice import LatticeHash, cell_batches, link_tile, region_batches
 from reviewloom.llm.rows import Groups
 from reviewloom.operators.graph import connected_components
 from reviewloom.session import task_count
@@ -22,9 +25,11 @@ from reviewloom.sources.scratch import materialize, materialize_counted
 MIN_COSINE = 0.93
 RECALL = 0.995
 
-# Small regions are packed into tiles of about so many vectors, and larger ones are cut into pieces.
+# Small regions are packed into tiles of about so many vectors, and larger ones are cut up.
 VECTORS_PER_TILE = 8_192
 
+_TILED = ["node", "rank", "block", "embedding", "copies", "table", "length"]
+
 
 def embedding_groups(
     vectors: DataFrame,
@@ -63,7 +68,7 @@ def embedding_groups(
 
     tile = ["table", "length", "bundle", "asking_piece", "answering_piece"]
     found = (
-        _tiles(nodes, count)
+        _tiles(nodes, count, lattice)
         .repartition(task_count(vectors.sparkSession), *tile)
         .groupBy(*tile)
         .applyInArrow(
@@ -94,40 +99,71 @@ def _identified(vectors: DataFrame) -> DataFrame:
     return rows.withColumn("content", F.when(usable, F.struct(*halves)))
 
 
-def _tiles(nodes: DataFrame, count: int) -> DataFrame:
-    """A copy of each vector for each tile that it takes part in.
-
-    A crowded region is cut into pieces, and has a tile for each asking and answering piece.
-    """
-    placed = nodes.select("*", F.posexplode("regions").alias("table", "point")).select(
-        "node",
-        F.col("content.high").alias("rank"),
-        "block",
-        "embedding",
-        "copies",
-        "table",
-        F.xxhash64("block", "table", "point").alias("region"),
+def _tiles(nodes: DataFrame, count: int, lattice: LatticeHash) -> DataFrame:
+    """A copy of each vector for each tile in which it ``asks``, ``answers`` or does both."""
+    placed = nodes.select("*", F.posexplode("regions").alias("table", "point")).withColumns(
+        {
+            "rank": F.col("content.high"),
+            "length": F.size("embedding"),
+            "region": F.xxhash64("block", "table", "point"),
+        }
     )
+    placed = placed.select(*_TILED, "region")
     sizes = placed.groupBy("region").agg(F.count("*").alias("n_rows"))
     crowded = Groups.store(sizes.where(F.col("n_rows") > VECTORS_PER_TILE), "region")
 
-    pieces = F.coalesce(F.ceil(F.col("n_rows") / VECTORS_PER_TILE), F.lit(1))
-    packed = hash_bucket(count // VECTORS_PER_TILE + 1, "region")
-    own, other = F.col("own_piece"), F.col("other_piece")
-    asking, answering = (
-        F.struct(a.alias("asking_piece"), b.alias("answering_piece"))
-        for a, b in ((own, other), (other, own))
+    quiet = crowded.attach(placed, "left").where("n_rows IS NULL") if crowded.count else placed
+    packed = quiet.select(
+        *_TILED,
+        hash_bucket(count // VECTORS_PER_TILE + 1, "region").cast("bigint").alias("bundle"),
+        *(F.lit(0).alias(piece) for piece in ("asking_piece", "answering_piece")),
+        *(F.lit(True).alias(role) for role in ("asks", "answers")),
+    )
+    if not crowded.count:
+        return packed
+    return packed.unionByName(_in_pieces(_visits(crowded.attach(placed), lattice)))
+
+
+def _visits(crowded: DataFrame, lattice: LatticeHash) -> DataFrame:
+    """Hash the cells of each region into bundles, and send its vectors to those that they probe.
+
+    A vector is ``at_home`` in the bundle of its own cell.
+    """
+    probing = crowded.mapInArrow(
+        partial(cell_batches, lattice=lattice), crowded.schema.toDDL() + ", cells array<bigint>"
+    )
+    # Bundles are half full on average, so that few overflow a tile.
+    n_bundles = F.ceil(2 * F.col("n_rows") / VECTORS_PER_TILE)
+    bundles = F.transform("cells", lambda cell: F.xxhash64("region", hash_bucket(n_bundles, cell)))
+    visited = F.posexplode(F.array_distinct(bundles)).alias("probe", "bundle")
+    return probing.select(*_TILED, visited).withColumn("at_home", F.col("probe") == 0)
+
+
+def _in_pieces(visits: DataFrame) -> DataFrame:
+    """Give a busy bundle a tile for each piece of its visitors and each piece of its residents."""
+    loads = visits.groupBy("bundle").agg(
+        F.count("*").alias("n_rows"), F.count_if("at_home").alias("residents")
     )
-    return (
-        crowded.attach(placed, "left")
-        .withColumn("bundle", F.when(pieces > 1, F.col("region")).otherwise(packed))
-        .withColumn("own_piece", hash_bucket(pieces, "rank"))
-        .withColumn("other_piece", every_bucket(pieces))
-        .select("*", F.inline(F.array_distinct(F.array(asking, answering))))
-        .withColumn("length", F.size("embedding"))
-        .withColumn("asks", own == F.col("asking_piece"))
-        .withColumn("answers", own == F.col("answering_piece"))
-        .drop("region", "n_rows", "own_piece", "other_piece")
+    visits = Groups.store(loads.where("residents > 0"), "bundle").attach(visits)
+    n_asking, n_answering = (F.ceil(F.col(n) / VECTORS_PER_TILE) for n in ("n_rows", "residents"))
+    asking, answering = hash_bucket(n_asking, "rank"), hash_bucket(n_answering, "rank")
+
+    def tile(askers: Column, answerers: Column) -> Column:
+        return F.struct(askers.alias("asking_piece"), answerers.alias("answering_piece"))
+
+    def below(count: Column) -> Column:
+        return F.sequence(F.lit(0), count.cast("int") - 1)
+
+    asks_in = F.transform(below(n_answering), lambda piece: tile(asking, piece))
+    answers_in = F.transform(below(n_asking), lambda piece: tile(piece, answering))
+    tiles = F.when(F.col("at_home"), F.array_union(asks_in, answers_in)).otherwise(asks_in)
+    return visits.select("*", F.inline(tiles)).select(
+        *_TILED,
+        "bundle",
+        "asking_piece",
+        "answering_piece",
+        (F.col("asking_piece") == asking).alias("asks"),
+        (F.col("at_home") & (F.col("answering_piece") == answering)).alias("answers"),
     )
 
 

@@ -122,6 +122,18 @@ def region_batches(
             yield rows.append_column("regions", from_matrix(np.column_stack(regions)))
 
 
+def cell_batches(
+    batches: Iterable[pa.RecordBatch], lattice: LatticeHash
+) -> Iterator[pa.RecordBatch]:
+    """Add the ``cells`` that each vector probes in its ``table``, its own first."""
+    for batch in batches:
+        kinds = np.column_stack([batch[name].to_numpy() for name in ("table", "length")])
+        for table, length in np.unique(kinds, axis=0):
+            rows = batch.filter((kinds == (table, length)).all(axis=1))
+            blocks = lattice.project(_unit(to_matrix(rows["embedding"])), table)
+            yield rows.append_column("cells", from_matrix(lattice.cells(blocks)))
+
+
 def link_tile(tile: pa.Table, lattice: LatticeHash, min_cosine: float) -> pa.Table:
     """For each ``node``, the ``links`` that this tile is the first to find, and a linked ``root``.
 

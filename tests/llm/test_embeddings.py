@@ -4,10 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reviewloom.llm import embeddings
 from reviewloom.llm.embeddings import embedding_groups
-from reviewloom.llm.kernels.lattice import e8_roots, nearest_e8
+from reviewloom.llm.kernels.lattice import LatticeHash, e8_roots, nearest_e8
 from tests.comparing import assert_rows, rows_of
 from tests.llm.graphs import component_of_each
 from tests.llm.samples import table, with_clashing_columns
@@ -63,6 +64,20 @@ def test_a_hot_cluster_gives_the_same_links_however_it_is_cut(spark, monkeypatch
     assert_rows(embedding_groups(rows, recall=0.9999), expected)
 
 
+def test_vectors_of_a_crowded_region_go_only_where_they_probe(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "VECTORS_PER_TILE", 10)
+    matrix, lattice = np.random.default_rng(14).normal(size=(2_000, 32)), LatticeHash()
+    region = vectors(spark, [(n, vector, 0) for n, vector in enumerate(matrix.tolist())])
+    same = {"block": "0", "copies": 1, "table": 0, "length": 32, "region": 0, "n_rows": 2_000}
+    region = region.selectExpr("vec_id AS node", "vec_id AS rank", "embedding")
+    region = region.withColumns({name: F.lit(value) for name, value in same.items()})
+    tiled = embeddings._in_pieces(embeddings._visits(region, lattice))
+    tiles = tiled.groupBy("bundle", "asking_piece", "answering_piece").count()
+    sizes = [size for (size,) in rows_of(tiles, "count")]
+    # Pairing each of the region's 200 pieces with every other would take 399 copies.
+    assert sum(sizes) / len(matrix) <= 2 * (1 + lattice.probes) + 5 and max(sizes) <= 40
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(10 + n, vector, 0) for n, vector in enumerate(unusable * 2)]
