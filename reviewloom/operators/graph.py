@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reviewloom.kernels.components import label_nodes
 from reviewloom.operators.cleaning import PAIR
 from reviewloom.operators.ids import ENTITY, KINDS, OTHER_KIND, of_kind
+from reviewloom.operators.joins import look_up
 from reviewloom.operators.statistics import entity_activity
 from reviewloom.sources.scratch import LoopState, materialize
 
@@ -46,7 +47,8 @@ def review_components(reviews: DataFrame) -> DataFrame:
     # A user joins all their products to the lowest of them, which leaves a graph of products.
     anchors = reviews.groupBy("user_id").agg(F.min("product_id").alias("node"))
     anchors = materialize(anchors, "anchors")
-    links = reviews.join(anchors, "user_id").select("product_id", "node").toDF("a", "b")
+    anchored = look_up(reviews.select(PAIR), {"user_id": anchors})
+    links = anchored.select("product_id", "node").toDF("a", "b")
     products = reviews.select("product_id").distinct()
     nodes = (
         anchors.select(F.lit("user").alias("kind"), F.col("user_id").alias("entity_id"), "node")
@@ -61,7 +63,7 @@ def review_components(reviews: DataFrame) -> DataFrame:
         F.count_if(~is_product).alias("user_count"),
         F.count_if(is_product).alias("product_count"),
     )
-    return nodes.join(materialize(components, "components"), "label").drop("label")
+    return look_up(nodes, {"label": materialize(components, "components")}).drop("label")
 
 
 def dense_core(reviews: DataFrame, min_reviews: int = CORE_MIN_REVIEWS) -> DataFrame:
@@ -94,10 +96,12 @@ def dense_core(reviews: DataFrame, min_reviews: int = CORE_MIN_REVIEWS) -> DataF
 
 def _among(reviews: DataFrame, counts: DataFrame) -> DataFrame:
     """The reviews whose user and product are both counted, with those counts."""
-    for kind in KINDS:
-        survivors = of_kind(counts, kind).withColumnRenamed("review_count", f"{kind}_reviews")
-        reviews = reviews.join(survivors, f"{kind}_id")
-    return reviews.select(*PAIR, "score", "user_reviews", "product_reviews")
+    survivors = {
+        f"{kind}_id": of_kind(counts, kind).withColumnRenamed("review_count", f"{kind}_reviews")
+        for kind in KINDS
+    }
+    counted = look_up(reviews.select(*PAIR, "score"), survivors)
+    return counted.select(*PAIR, "score", "user_reviews", "product_reviews")
 
 
 def _merge_targets(edges: DataFrame) -> DataFrame:

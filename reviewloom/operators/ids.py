@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.operators.cleaning import confidence
-from reviewloom.operators.joins import matching
+from reviewloom.operators.joins import look_up, matching
 from reviewloom.operators.numbering import number_rows
 from reviewloom.session import side_by_side
 
@@ -49,10 +49,12 @@ def additional_ids(mapping: DataFrame, arrivals: DataFrame, kind: str) -> DataFr
 
 
 def encode_ids(reviews: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Attach ``user_idx`` and ``product_idx`` to each review."""
-    return reviews.join(users.select("user_id", "user_idx"), "user_id").join(
-        products.select("product_id", "product_idx"), "product_id"
-    )
+    """Attach ``user_idx`` and ``product_idx`` to each stored review."""
+    mappings = {
+        "user_id": users.select("user_id", "user_idx"),
+        "product_id": products.select("product_id", "product_idx"),
+    }
+    return look_up(reviews, mappings)
 
 
 def decode_ids(encoded: DataFrame, mapping: DataFrame, kind: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Joins that stay cheap and even when keys are hot or one side dwarfs the other."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,10 @@ from reviewloom.sources.scratch import materialize
 
 ROWS_PER_PIECE = 500
 
+# A lookup splits a key that has more rows than this, and more than one in so many of all rows.
+ROWS_PER_LOOKUP = 2_000_000
+HOT_KEY_RARITY = 100_000
+
 
 def busy_keys(rows: DataFrame, key: str) -> DataFrame:
     """Every value of ``key`` that has more rows than fit in a piece, with that ``degree``.
@@ -53,6 +57,32 @@ def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return joined.drop("left_salt", "right_salt")
 
 
+def look_up(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Inner or left joins of stored ``rows`` with ``tables``, each by a key that is unique there.
+
+    The rows of a hot key are salted and its table row is copied, whatever the session's settings.
+    There cannot be more than ``HOT_KEY_RARITY`` hot keys, so their list is broadcast.
+    """
+    total, joined = rows.count(), rows
+    piece_size = max(ROWS_PER_LOOKUP, total // HOT_KEY_RARITY + 1)
+    for key, table in tables.items():
+        if total <= piece_size:
+            joined = joined.join(table, key, how)
+            continue
+        sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / piece_size).alias("_pieces"))
+        hot = F.broadcast(materialize(sizes.where("_pieces > 1"), "hot-keys"))
+        pieces = F.coalesce("_pieces", F.lit(1))
+        left, right = (
+            side.join(hot, key, "left").withColumn("_salt", salt).drop("_pieces")
+            for side, salt in (
+                (joined, hash_bucket(pieces, *rows.columns)),
+                (table, every_bucket(pieces)),
+            )
+        )
+        joined = left.join(right, [key, "_salt"], how).drop("_salt")
+    return joined
+
+
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``keys`` occur in ``wanted``. Either side may have a hot key.
 

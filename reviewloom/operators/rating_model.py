@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.operators.cleaning import MAX_SCORE, MIN_SCORE
+from reviewloom.operators.cleaning import MAX_SCORE, MIN_SCORE, PAIR
+from reviewloom.operators.joins import look_up
 from reviewloom.sources.scratch import materialize
 
 # An offset is estimated as if its key had this many further reviews that were exactly average.
@@ -30,10 +31,10 @@ class RatingModel:
         mean = reviews.agg(F.avg("score")).first()[0] or (MIN_SCORE + MAX_SCORE) / 2
 
         def offsets(kind: str, other: DataFrame | None) -> DataFrame:
-            rows, residual = reviews, F.col("score") - mean
+            rows, residual = reviews.select(*PAIR, "score"), F.col("score") - mean
             if other is not None:
                 key, offset = other.columns
-                rows, residual = reviews.join(other, key), residual - F.col(offset)
+                rows, residual = look_up(rows, {key: other}), residual - F.col(offset)
             estimate = (F.sum(residual) / (F.count("*") + shrinkage)).alias(f"{kind}_offset")
             return materialize(rows.groupBy(f"{kind}_id").agg(estimate), f"{kind}-offsets")
 
@@ -47,7 +48,7 @@ class RatingModel:
         """Add ``user_known``, ``product_known`` and a ``predicted_score`` on the rating scale."""
         estimate = self.mean + F.zeroifnull("user_offset") + F.zeroifnull("product_offset")
         on_scale = F.least(F.greatest(estimate, F.lit(MIN_SCORE)), F.lit(MAX_SCORE))
-        joined = pairs.join(self.users, "user_id", "left").join(self.products, "product_id", "left")
+        joined = look_up(pairs, {"user_id": self.users, "product_id": self.products}, "left")
         return joined.select(
             *pairs.columns,
             F.col("user_offset").isNotNull().alias("user_known"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.parsing import parse_integer
 from reviewloom.operators import cleaning, ids
+from reviewloom.operators.joins import look_up
 from reviewloom.operators.numbering import number_rows
 from reviewloom.plans import inputs, review_store
 from reviewloom.recommender import Recommender
@@ -44,7 +45,7 @@ def export_reviews(spark: SparkSession, input_path: str, output_path: str) -> Ex
 
 def decoded_reviews(export: Export) -> DataFrame:
     """The exported reviews with their original keys beside the integer ids."""
-    decoded = export.reviews.join(export.users, "user_idx").join(export.products, "product_idx")
+    decoded = look_up(export.reviews, {"user_idx": export.users, "product_idx": export.products})
     numbers = [F.col(f"{kind}_idx").alias(f"{kind}_num") for kind in ("product", "user")]
     return decoded.select(*cleaning.PAIR, *numbers, "score", "title", "price", "review_time")
 
@@ -89,8 +90,8 @@ def loaded_reviews(store: Store) -> DataFrame:
     figures = ["review_count", "avg_score"]
     products = store.read("products").join(store.read("product_ids"), "product_id")
     products = materialize(products.select("product_id", "product_idx", *figures), "products")
-    encoded = store.read("reviews").join(store.read("user_ids"), "user_id")
-    return encoded.join(products, "product_id").select(
+    tables = {"user_id": store.read("user_ids"), "product_id": products}
+    return look_up(store.read("reviews"), tables).select(
         *cleaning.PAIR, "product_idx", "user_idx", "title", "price", "score", *figures
     )
 

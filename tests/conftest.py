@@ -66,7 +66,7 @@ def tight_limits(monkeypatch):
         cosine: {"MAX_UNSHARDED_WEIGHTS": 0, "ITEMS_PER_PIVOT": 6},
         graph: {"MAX_RESIDUAL_EDGES": 2},
         inner_product: {"MAX_UNSHARDED_ITEMS": 0, "SHORTLIST_SIZE": 8, "LOWEST_KEYS": 4},
-        joins: {"ROWS_PER_PIECE": 7},
+        joins: {"ROWS_PER_PIECE": 7, "ROWS_PER_LOOKUP": 9},
         numbering: {"MAX_MERGED_ROWS": 6, "ROWS_PER_RUN": 3},
         sparse: {"MAX_UNSHARDED_TERMS": 0, "ITEMS_PER_PIECE": 3},
         tiles: {"ITEMS_PER_SHARD": 8, "MAX_QUERIES_PER_TILE": 30},
