@@ -20,6 +20,9 @@ from reviewloom.sources.scratch import write_and_reopen
 # Upserts are written beside a table and merged on reading; after this many it is rewritten.
 MAX_PENDING_UPSERTS = 16
 
+# So many appended folders are rewritten as one, and so many of those as one again.
+MERGED_APPENDS = 16
+
 _UPSERT_NUMBER = "upsert_number"
 
 
@@ -63,6 +66,14 @@ class Store:
         )
         return changes.unionByName(rows.join(changes, table["keys"], "left_anti"))
 
+    def stream(self, name: str) -> DataFrame:
+        """A table that has no upserts, as a stream that delivers all of it in its first batch."""
+        reader = self.spark.readStream.schema(self.read(name).schema)
+        if self.tables[name]["upserts"]:
+            raise ValueError(f"The table {name!r} has upserts, which a stream cannot merge.")
+        folders = ",".join(self.tables[name]["folders"])
+        return reader.parquet(f"{self.location}/{{{folders}}}")
+
     @contextmanager
     def next_version(self, **properties) -> Iterator["Draft"]:
         """Write tables inside the block; they and ``properties`` take effect when it ends.
@@ -113,7 +124,13 @@ class Draft(Store):
             return self.replace(name, rows)
         table = self.tables[name]
         folder, written = self._write(name, rows.select(_schema(table).names))
-        self.tables[name] = {**table, "folders": [*table["folders"], folder]}
+        folders = [*table["folders"], folder]
+        appends = level = table.get("appends", 0) + 1
+        while level % MERGED_APPENDS == 0:
+            latest = self._paths(folders[-MERGED_APPENDS:])
+            merged, _ = self._write(name, self.spark.read.schema(_schema(table)).parquet(*latest))
+            folders[-MERGED_APPENDS:], level = [merged], level // MERGED_APPENDS
+        self.tables[name] = {**table, "folders": folders, "appends": appends}
         return written
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

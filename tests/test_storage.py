@@ -127,3 +127,15 @@ def test_a_stream_starts_over_after_its_store_is_loaded_anew(spark, odd_dir, sto
     review_store.build(Store(spark, store.location), inputs.prepared_reviews(spark, odd_dir))
     streamed = reviews.stream_product_stats(spark, odd_dir, store.location)
     assert_matches_sql(streamed, reviews_sql.LIVE_PRODUCTS_SQL, odd_dir)
+
+
+def test_appended_folders_are_merged_without_touching_the_first_load(spark, store, monkeypatch):
+    monkeypatch.setattr("reviewloom.sources.store.MERGED_APPENDS", 2)
+    folders = []
+    for number in range(6):
+        with store.next_version() as draft:
+            assert rows_of(draft.append("numbers", spark.range(number, number + 1))) == [(number,)]
+        folders.append(store.tables["numbers"]["folders"])
+    assert list(map(len, folders)) == [1, 2, 2, 3, 2, 3] and folders[-1][0] == folders[0][0]
+    assert rows_of(store.read("numbers")) == [(number,) for number in range(6)]
+    assert Store(spark, store.location, version=4).read("numbers").count() == 4
