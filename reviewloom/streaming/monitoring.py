@@ -15,7 +15,7 @@ from reviewloom.plans import inputs
 from reviewloom.sources.scratch import materialize
 from reviewloom.sources.store import Draft, Store
 from reviewloom.sources.tables import stream_table
-from reviewloom.streaming.reviews import earlier_than_counted
+from reviewloom.streaming import pairs
 from reviewloom.streaming.runner import finished, publish_batches
 
 # A message is late if it arrives more than this many seconds after its review was written.
@@ -27,7 +27,8 @@ _HOUR = ["kind", "request_day", "request_hour"]
 def keep_statistics(raw: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
     """Keep the totals, rating counts and most active users of a stream of raw reviews."""
     valid = cleaning.valid_reviews(raw).select(*PAIR, "seq", "score")
-    return publish_batches(valid, location, "statistics", _update_statistics, interval)
+    changes = pairs.changed_firsts(valid, "seq")
+    return publish_batches(changes, location, "statistics", _update_statistics, interval, "update")
 
 
 def live_statistics(store: Store) -> DataFrame:
@@ -136,16 +137,13 @@ def stream_fallback_rate(
     return finished(query, store).read("fallback_rates")
 
 
-def _update_statistics(draft: Draft, valid: DataFrame) -> None:
-    changes = earlier_than_counted(draft, "pairs", cleaning.first_per_pair(valid), "seq")
-    changes = draft.upsert("pairs", changes, PAIR)
-
-    moves = changes.selectExpr("stack(2, score, 1L, replaced_score, -1L) AS (score, review_count)")
-    ratings = _with_stored(draft, "ratings", moves.where("score IS NOT NULL"))
+def _update_statistics(draft: Draft, changes: DataFrame) -> None:
+    signed = pairs.log_changes(draft, "pairs", changes, "seq")
+    ratings = _with_stored(draft, "ratings", signed.selectExpr("score", "sign AS review_count"))
     ratings = ratings.groupBy("score").agg(F.sum("review_count").alias("review_count"))
     draft.replace("ratings", ratings.where("review_count > 0"))
 
-    new_pairs = changes.where("replaced_score IS NULL")
+    new_pairs = changes.where("known_since IS NULL")
     added = materialize(statistics.entity_activity(new_pairs), "added-activity")
     grown = draft.upsert("activity", _plus_stored(draft, "activity", added, ENTITY), ENTITY)
     # A key is new if this batch has brought all of its reviews.

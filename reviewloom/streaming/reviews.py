@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewloom.functions.parsing import normalize_title
 from reviewloom.operators import catalogue, cleaning
 from reviewloom.operators.cleaning import PAIR
 from reviewloom.operators.joins import matching
@@ -15,14 +16,18 @@ from reviewloom.operators.statistics import LEADERBOARD_ROWS
 from reviewloom.plans import inputs
 from reviewloom.plans.updates import history_store
 from reviewloom.sources import review_csv
+from reviewloom.sources.scratch import materialize
 from reviewloom.sources.store import Draft, Store
 from reviewloom.sources.tables import MAX_BATCH_BYTES, stream_table
+from reviewloom.streaming import pairs
 from reviewloom.streaming.runner import finished, paced, publish_batches
 
 CLEANED_SCHEMA = (
     "product_id string, user_id string, score float, title string, price float, review_time bigint"
 )
 
+_HISTORY_VERSION = "product_stats_history"
+
 
 def clean_files(
     spark: SparkSession,
@@ -59,9 +64,20 @@ def keep_first_reviews(
 def keep_product_stats(
     feed: DataFrame, location: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Count a feed on top of a store's ``reviews`` and ``products``; see ``live_products``."""
+    """Count a feed on top of a store's ``reviews`` and ``products``; see ``live_products``.
+
+    Those count as they are when the stream first starts. Only its first batch reads the reviews.
+    """
+    store = Store(feed.sparkSession, location)
+    if _HISTORY_VERSION not in store.properties:
+        with store.next_version(**{_HISTORY_VERSION: store.version}) as draft:
+            draft.replace("live_products", draft.read("products"))
     valid = cleaning.valid_reviews(feed).select(*PAIR, "feed_seq", "title", "price", "score")
-    return publish_batches(valid, location, "product_stats", _update_product_stats, interval)
+    # The pairs of the history have no message number, which puts them before every message.
+    history = _history(store).stream("reviews").select(PAIR)
+    changes = pairs.changed_firsts(valid.unionByName(history, allowMissingColumns=True), "feed_seq")
+    fed = changes.where("feed_seq IS NOT NULL")
+    return publish_batches(fed, location, "product_stats", _update_products, interval, "update")
 
 
 def live_products(store: Store) -> DataFrame:
@@ -70,17 +86,6 @@ def live_products(store: Store) -> DataFrame:
     return store.read("live_products").join(leaders, "product_id", "left")
 
 
-def earlier_than_counted(store: Store, table: str, firsts: DataFrame, order: str) -> DataFrame:
-    """The ``firsts`` that precede their pair's row in a table, with its ``replaced_score``.
-
-    That score is null for a pair that the table lacks.
-    """
-    counted = matching(store.read(table), firsts, PAIR) if table in store else firsts.limit(0)
-    counted = counted.select(*PAIR, order, "score").toDF(*PAIR, "replaced", "replaced_score")
-    is_earlier = F.col("replaced").isNull() | (F.col(order) < F.col("replaced"))
-    return firsts.join(counted, PAIR, "left").where(is_earlier).drop("replaced")
-
-
 def stream_prepare_reviews(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -99,19 +104,46 @@ def stream_product_stats(
     return live_products(finished(query, store))
 
 
-def _update_product_stats(draft: Draft, valid: DataFrame) -> None:
-    firsts = cleaning.first_per_pair(valid, "feed_seq")
-    firsts = firsts.join(matching(draft.read("reviews"), valid, PAIR), PAIR, "left_anti")
-    changes = earlier_than_counted(draft, "feed_reviews", firsts, "feed_seq")
-    changes = draft.upsert("feed_reviews", changes.drop("replaced_score"), PAIR)
-
-    # The products concerned are recounted, as subtracting a replaced price would lose precision.
-    counted = matching(draft.read("feed_reviews"), changes, ["product_id"])
-    from_feed = catalogue.product_stats(counted, catalogue.product_titles(counted, "feed_seq"))
-    history = draft.read("products")
-    if "live_products" not in draft:
-        draft.replace("live_products", history)
-    recounted = catalogue.add_to_stats(matching(history, changes, ["product_id"]), from_feed)
-    draft.upsert("live_products", recounted, ["product_id"])
+def _history(store: Store) -> Store:
+    return Store(store.spark, store.location, store.properties[_HISTORY_VERSION])
+
+
+def _update_products(draft: Draft, changes: DataFrame) -> None:
+    _add_to_sums(draft, pairs.log_changes(draft, "feed_reviews", changes, "feed_seq"))
+    sums = matching(draft.read("feed_sums"), changes, ["product_id"]).where("reviews > 0")
+    from_feed = sums.groupBy("product_id").agg(
+        normalize_title(F.min_by("title", "feed_seq")).alias("title"),
+        (F.sum("prices") / F.sum("reviews")).alias("price"),
+        F.sum("reviews").alias("review_count"),
+        (F.sum("scores") / F.sum("reviews")).alias("avg_score"),
+    )
+    known = matching(_history(draft).read("products"), changes, ["product_id"])
+    draft.upsert("live_products", catalogue.add_to_stats(known, from_feed), ["product_id"])
     leaders = catalogue.top_rated(draft.read("live_products"), LEADERBOARD_ROWS)
     draft.replace("top_products", leaders)
+
+
+def _add_to_sums(draft: Draft, signed: DataFrame) -> None:
+    """Keep ``feed_sums``: the totals of the feed's reviews by product and magnitude of price.
+
+    Taking an outlying price back out of a common sum would leave no digit of the others.
+    """
+    keys, totals = ["product_id", "magnitude"], ["reviews", "prices", "scores"]
+    moves = signed.selectExpr(
+        "product_id",
+        "floor(log10(price)) AS magnitude",
+        "feed_seq",
+        "title",
+        "sign AS reviews",
+        "sign * price AS prices",
+        "sign * score AS scores",
+    )
+    if "feed_sums" in draft:
+        moves = materialize(moves, "moves")
+        moves = moves.unionByName(matching(draft.read("feed_sums"), moves, keys))
+    sums = moves.groupBy(*keys).agg(
+        F.min("feed_seq").alias("feed_seq"),
+        F.min_by("title", "feed_seq").alias("title"),
+        *(F.sum(name).alias(name) for name in totals),
+    )
+    draft.upsert("feed_sums", sums, keys)

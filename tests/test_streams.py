@@ -16,6 +16,7 @@ from reviewloom.streaming import (
     answering_sql,
     monitoring,
     monitoring_sql,
+    pairs,
     reviews,
     reviews_sql,
 )
@@ -58,6 +59,37 @@ def test_batches_and_restarts_do_not_change_the_result(spark, job, sql, streamed
     assert_matches_sql(job(spark, data_dir, str(output)), sql, data_dir)
 
 
+def test_overtaken_reviews_leave_no_trace_in_the_product_statistics(spark, tmp_path):
+    def message(number: int, user: str, title: str, price: str, score: str) -> tuple:
+        return number, samples.START, "new", title, price, user, "0/0", score, 1
+
+    # The first price is absurd on purpose. Its review is overtaken twice, and then comes again.
+    absurd, last = message(9, "a", "Late", "9" * 40, "1"), message(2, "a", " Jug ", "3", "5")
+    batches = [[absurd, message(8, "b", "Pot", "1", "4")], [message(5, "a", "Can", "70", "2")]]
+    history, output = samples.raw_reviews(samples.KITCHEN), str(tmp_path / "output")
+    data_dir = samples.write_tables(tmp_path, {"reviews": history})
+    for batch in [*batches, [last], [absurd, last]]:
+        samples.write_tables(tmp_path, {"review_feed": batch})
+        live = reviews.stream_product_stats(spark, data_dir, output).where("product_id = 'new'")
+    assert rows_of(live, "title", "price", "review_count", "avg_score") == [("Jug", 2, 2, 4.5)]
+    logged = Store(spark, output).read("feed_reviews")
+    assert rows_of(logged, "feed_seq") == [(2,), (5,), (8,), (9,)]
+
+
+def test_the_log_of_pairs_is_read_only_back_to_an_overtaken_review(spark, store, capsys):
+    def changes(*rows: tuple):
+        schema = "product_id string, user_id string, seq long, counted_at long, known_since long"
+        return spark.createDataFrame(rows, schema)
+
+    store.publish("log", changes(("p", "a", 7, 100, None), ("p", "b", 8, 200, None)))
+    unseen, overtaking = changes(("p", "c", 9, 300, None)), changes(("p", "b", 1, 300, 200))
+    assert not pairs.replaced_firsts(store, "log", unseen, "seq").inputFiles()
+    replaced = pairs.replaced_firsts(store, "log", overtaking, "seq")
+    replaced.explain("formatted")
+    assert "GreaterThanOrEqual(counted_at,200)" in capsys.readouterr().out
+    assert rows_of(replaced, "user_id", "seq") == [("b", 8)]
+
+
 def test_files_are_cleaned_once_each_across_a_restart(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()
