@@ -27,28 +27,48 @@ def transformed_norms(vectors: pa.Array, transform: np.ndarray) -> pa.Array:
     return pa.array(np.linalg.norm(to_matrix(vectors) @ transform, axis=1))
 
 
-def cells_in_reach(vectors: pa.Array, floors: pa.Array, pivots: dict[int, np.ndarray]) -> pa.Array:
+def nearest_cells(vectors: pa.Array, pivots: dict[int, np.ndarray]) -> pa.StructArray:
+    """Each unit vector's ``cell``, the nearest of the ``pivots`` of its size, and its ``angle``."""
+    cells, angles = np.zeros(len(vectors), np.int32), np.zeros(len(vectors))
+    for rows, _, closeness in _against_pivots(vectors, pivots):
+        cells[rows], angles[rows] = closeness.argmax(axis=1), _angle(closeness.max(axis=1))
+    return pa.StructArray.from_arrays([cells, angles], ["cell", "angle"])
+
+
+def cells_in_reach(
+    vectors: pa.Array, floors: pa.Array, pivots: dict[int, np.ndarray], radii: dict[int, np.ndarray]
+) -> pa.Array:
     """For each unit vector, the cells that may hold one with a cosine of at least its floor.
 
-    A cell consists of the vectors closest to one of the ``pivots`` of their size. A vector's own
-    cell is listed first. Another is ruled out if the plane between the two pivots is too far away
-    (Lu, Shen, Chen and Ooi, 2012).
+    A cell is ruled out if the plane between its pivot and the vector's own is too far away (Lu,
+    Shen, Chen and Ooi, 2012), or if the cap that holds its members is. ``radii`` are the angles of
+    those caps.
     """
+    reach = _angle(floors.to_numpy()) + DISTANCE_SLACK
+    chords = 2 * np.sin(np.minimum(reach, np.pi) / 2)
+    owners, cells = [], []
+    for rows, centres, closeness in _against_pivots(vectors, pivots):
+        own = closeness.argmax(axis=1)
+        apart = np.sqrt(np.maximum(2 - 2 * centres[own] @ centres.T, 0)) + DISTANCE_SLACK
+        lead = closeness.max(axis=1, keepdims=True) - closeness
+        to_cap = _angle(closeness) - radii.get(centres.shape[1], np.pi)
+        row, cell = np.nonzero((lead <= chords[rows, None] * apart) & (to_cap <= reach[rows, None]))
+        owners.append(rows[row])
+        cells.append(cell)
+    owners, cells = np.concatenate(owners), np.concatenate(cells).astype(np.int32)
+    return to_lists(cells[np.argsort(owners)], np.bincount(owners, minlength=len(vectors)))
+
+
+def _against_pivots(vectors: pa.Array, pivots: dict[int, np.ndarray]) -> Iterator[tuple]:
+    """Batches of equally long vectors: their positions, their pivots and the cosines with those."""
     sizes = pc.list_value_length(vectors).to_numpy()
-    radii = np.sqrt(2 - 2 * np.clip(floors.to_numpy(), -1, 1)) + DISTANCE_SLACK
-    owners, cells, foreign = [], [], []
     batches = sizes.astype(np.int64) * len(sizes) + np.arange(len(sizes)) // VECTORS_PER_BATCH
     for batch in np.unique(batches):
         rows = np.flatnonzero(batches == batch)
         size = sizes[rows[0]]
         centres = pivots.get(size, np.zeros((1, size)))
-        closeness = to_matrix(vectors.take(rows)) @ centres.T
-        own = closeness.argmax(axis=1)
-        apart = np.sqrt(np.maximum(2 - 2 * centres[own] @ centres.T, 0)) + DISTANCE_SLACK
-        lead = closeness.max(axis=1, keepdims=True) - closeness
-        row, cell = np.nonzero(lead <= radii[rows, None] * apart)
-        owners.append(rows[row])
-        cells.append(cell)
-        foreign.append(cell != own[row])
-    owners, cells, foreign = map(np.concatenate, (owners, cells, foreign))
-    return to_lists(cells[np.lexsort([foreign, owners])].astype(np.int32), np.bincount(owners))
+        yield rows, centres, to_matrix(vectors.take(rows)) @ centres.T
+
+
+def _angle(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))

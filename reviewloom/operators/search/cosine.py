@@ -1,12 +1,12 @@
 """Search among dense vectors of length 1, held as ``weights``.
 
-Items are grouped in cells around pivots drawn from them. A query searches its own cell first and
-then only the cells that lie close enough. Vectors with different numbers of weights never match.
+Items are grouped in cells around pivots. A query searches its own cell first and then only those
+that lie close enough, so the pivots decide the cost and never the result. Vectors with different
+numbers of weights never match.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.buckets import every_bucket, hash_bucket
-from reviewloom.kernels.geometry import cells_in_reach
+from reviewloom.kernels import geometry
+from reviewloom.operators.matrices import sum_arrays
 from reviewloom.operators.numbering import top_per_group
 from reviewloom.operators.search import tiles
 from reviewloom.session import side_by_side
@@ -27,6 +28,11 @@ ITEMS_PER_PIVOT = 2_048
 # All pivots together hold about this many weights at most.
 MAX_PIVOT_WEIGHTS = 500_000
 
+# Pivots move to the centres of their cells so many times, which makes the cells tighter.
+CENTRING_STEPS = 2
+
+Pivots = dict[int, np.ndarray]
+
 _CELL = ["size", "cell"]
 
 
@@ -44,13 +50,18 @@ def best_matches(queries: DataFrame, items: DataFrame) -> DataFrame:
 
     # Of many items with the same vector, only the first few can reach a list.
     items = materialize(top_per_group(items, ["weights"], ["item"], deepest).drop("rank"), "items")
-    in_reach = _cell_finder(items, max(ITEMS_PER_PIVOT, weight_count // MAX_PIVOT_WEIGHTS))
-    own_cell = in_reach("weights", F.lit(1.0))[0].alias("cell")
+    pivots = _drawn_pivots(items, max(ITEMS_PER_PIVOT, weight_count // MAX_PIVOT_WEIGHTS))
+    for _ in range(CENTRING_STEPS):
+        pivots = _centred(items, pivots)
+    own_cell = _nearest(pivots)["cell"].alias("cell")
 
-    members = materialize(items.select("item", size, own_cell), "cell-members")
+    members = items.select("item", size, _nearest(pivots).alias("home"))
+    members = materialize(members.select("item", "size", "home.*"), "cell-members")
     load = tiles.load(F.col("size"))
-    piece_count = F.ceil(F.sum(load) / tiles.ITEMS_PER_SHARD).alias("pieces")
-    cells, pieces = materialize(members.groupBy(*_CELL).agg(piece_count), "cells"), F.col("pieces")
+    cells = members.groupBy(*_CELL).agg(
+        F.ceil(F.sum(load) / tiles.ITEMS_PER_SHARD).alias("pieces"), F.max("angle").alias("radius")
+    )
+    cells, pieces = materialize(cells, "cells"), F.col("pieces")
 
     def sharded(rows: DataFrame, piece: Column) -> DataFrame:
         placed = rows.join(cells, _CELL).withColumn("piece", piece)
@@ -63,25 +74,50 @@ def best_matches(queries: DataFrame, items: DataFrame) -> DataFrame:
     first = materialize(first, "first-matches")
 
     queries = tiles.raise_floors(queries, first)
-    nearby = queries.select("query", size, in_reach("weights", "floor").alias("cells"))
+    nearby = queries.select("query", size, _in_reach(pivots, cells).alias("cells"))
     visits = sharded(nearby.withColumn("cell", F.explode("cells")), every_bucket(pieces))
     visits = visits.join(visited, ["query", "shard"], "left_anti")
     further = tiles.search_shards(queries, visits, items, homes, tiles.DENSE, query_load=load)
     return tiles.merge_matches(first, further)
 
 
-def _cell_finder(items: DataFrame, items_per_pivot: int) -> Callable[..., Column]:
-    """A function of ``weights`` and a floor that lists the cells in reach, the own one first.
-
-    Vectors of every size give pivots at the same rate, so cells are equally large for all sizes.
-    """
+def _drawn_pivots(items: DataFrame, items_per_pivot: int) -> Pivots:
+    """Some of the items' vectors. Every size gives them at the same rate, so cells are alike."""
     by_size = defaultdict(list)
     for pivot in sorted(items.where(hash_bucket(items_per_pivot, "item") == 0).collect()):
         by_size[len(pivot.weights)].append(pivot.weights)
-    pivots = {size: np.array(vectors) for size, vectors in by_size.items()}
+    return {size: np.array(vectors) for size, vectors in by_size.items()}
+
+
+def _centred(items: DataFrame, pivots: Pivots) -> Pivots:
+    """Each pivot moved to the mean direction of its cell, if that has one."""
+    members = items.withColumn("size", F.size("weights")).where(F.col("size").isin(list(pivots)))
+    sums = sum_arrays(members.withColumn("cell", _nearest(pivots)["cell"]), _CELL, "weights")
+    moved = {size: centres.copy() for size, centres in pivots.items()}
+    for size, cell, total in sums.collect():
+        if (length := np.linalg.norm(total)) > geometry.DISTANCE_SLACK:
+            moved[size][cell] = np.divide(total, length)
+    return moved
+
+
+def _nearest(pivots: Pivots) -> Column:
+    """The ``cell`` of the ``weights``, and their ``angle`` with its pivot."""
+
+    @F.arrow_udf("struct<cell: int, angle: double>")
+    def nearest(weights: pa.Array) -> pa.Array:
+        return geometry.nearest_cells(weights, pivots)
+
+    return nearest("weights")
+
+
+def _in_reach(pivots: Pivots, cells: DataFrame) -> Column:
+    """The ``cells`` in which an item could still reach a query's ``floor``."""
+    radii = {size: np.zeros(len(centres)) for size, centres in pivots.items()}
+    for cell in cells.where(F.col("size").isin(list(pivots))).collect():
+        radii[cell.size][cell.cell] = cell.radius
 
     @F.arrow_udf("array<int>")
     def in_reach(weights: pa.Array, floors: pa.Array) -> pa.Array:
-        return cells_in_reach(weights, floors, pivots)
+        return geometry.cells_in_reach(weights, floors, pivots, radii)
 
-    return in_reach
+    return in_reach("weights", "floor")

@@ -1,8 +1,10 @@
 """Each search finds what comparing every query with every item finds."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from reviewloom.kernels.geometry import cells_in_reach
 from reviewloom.operators.search import cosine, inner_product, sparse
 from reviewloom.sources.scratch import materialize
 from tests.comparing import assert_rows
@@ -78,6 +80,13 @@ def test_cosines_where_a_third_of_the_items_are_copies(spark):
     assert_rows(ranked(matches), brute_force(queries @ items.T, np.ones((QUERIES, ITEMS), bool)))
 
 
+def test_a_tight_cell_is_out_of_reach_although_its_boundary_is_near():
+    pivots, query, floor = {2: np.eye(2)}, pa.array([[0.8, 0.6]]), pa.array([0.95])
+    for radius, cells in ((np.pi / 4, [0, 1]), (0.1, [0])):
+        radii = {2: np.array([np.pi / 4, radius])}
+        assert sorted(cells_in_reach(query, floor, pivots, radii)[0].as_py()) == cells
+
+
 @pytest.mark.parametrize("min_shared", [None, 2])
 def test_sparse_vectors_with_copies_a_common_term_and_exclusions(spark, min_shared):
     draw = np.random.default_rng(3)
