@@ -10,7 +10,7 @@ from reviewloom import FactorSettings, Store
 from reviewloom.operators.search import inner_product, sparse
 from reviewloom.plans import inputs, review_store
 from reviewloom.sources.review_csv import HEADER
-from reviewloom.sources.tables import stream_table
+from reviewloom.sources.tables import read_table, stream_table
 from reviewloom.streaming import (
     answering,
     answering_sql,
@@ -155,3 +155,29 @@ def test_batches_share_a_layout(spark, store, tmp_path, monkeypatch, serve, kind
     served = Store(spark, str(tmp_path / "answers"))
     assert rows_of(served.read(f"{kind}_answers"), "request_id", "rank") == [(0, 1), (1, 1)]
     assert served.version == 2 and lay_out.call_count == 1
+
+
+def test_a_layout_outlasts_the_folding_in_of_users(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(inner_product, "SHORTLIST_SIZE", 1)
+    monkeypatch.setattr(inner_product, "MAX_UNSHARDED_ITEMS", 0)
+    monkeypatch.setattr(inner_product, "_lay_out", lay_out := Mock(wraps=inner_product._lay_out))
+    tables = {
+        "reviews": samples.raw_reviews(samples.KITCHEN),
+        "review_feed": [(1, samples.START, "p1", "Mug", "1", "newcomer", "0/0", "5", 1)],
+        "user_requests": [(1, samples.START, "u1", 1)],
+    }
+    data_dir, answers = samples.write_tables(tmp_path, tables), str(tmp_path / "answers")
+    prepared, settings = inputs.prepared_reviews(spark, data_dir), FactorSettings(2, iterations=1)
+    review_store.build(store, prepared, ["products", "model"], settings=settings)
+
+    requests = stream_table(spark, data_dir, "user_requests")
+    stream = answering.serve_users(requests, store.location, answers, "1 second")
+    try:
+        wait_for_version(spark, answers, 1, [stream])
+        review_store.apply_feed(store, read_table(spark, data_dir, "review_feed"))
+        samples.write_tables(tmp_path, {"user_requests": [(2, samples.START, "newcomer", 1)]})
+        served = wait_for_version(spark, answers, 2, [stream]).read("user_answers")
+    finally:
+        stream.stop()
+    assert rows_of(served, "source", "store_version") == [("als", 1), ("als", 2)]
+    assert lay_out.call_count == 1
