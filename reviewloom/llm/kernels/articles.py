@@ -26,7 +26,8 @@ MAX_HELD_SHAPES = 512
 # A text in the article is the template's if half of the pages, and at least so many, have it there.
 MIN_TEMPLATE_PAGES = 3
 
-# A block's claim to be the article grows by this factor if it is marked as one or has the headline.
+# A block's claim to be the article grows by this factor if it is marked as one, if the headline is
+# in or before it, and if the headline stands right among its paragraphs.
 MARKED_FACTOR = 4
 
 # Of the prose in a repeated container, its parent may claim a little more than it may itself.
@@ -156,6 +157,7 @@ class _Candidates:
         if block.tag in CONTAINERS or block is self._page:
             headline = self._headline if block in self._headline else headline
             marks = bool(headline) + any(own.tag in ("article", "main") for own in path)
+            marks += headline[-2:-1] == (block,) and _has_body(block)
             strength = prose * MARKED_FACTOR**marks * (REPEAT_SHARE if block.repeated else 1)
             self._claims.append(_Claim(strength, path, headline))
         return prose
@@ -194,8 +196,15 @@ def _titles_in_header(block: Pattern, child: Pattern) -> list[Pattern]:
         return []
     titles = [own for own in _own_parts(child) if own.tag in HEADINGS and not own.is_furniture]
     is_declared = block.tag in ("article", "section", "main") or ARTICLE_HEADER.search(child.key)
-    changes = block.tag != "body" and any(map(_is_changing_headline, titles))
-    return titles if is_declared or changes else []
+    leads_body = _has_body(block) and any(_prose(title) >= 1 for title in titles)
+    is_implied = leads_body or any(map(_is_changing_headline, titles))
+    return titles if is_declared or is_implied and block.tag != "body" else []
+
+
+def _has_body(block: Pattern) -> bool:
+    """Whether the paragraphs directly in a block hold more than a headline and a byline."""
+    paragraphs = (own for own in block.children if own.tag in PARAGRAPHS and own.tag != "h1")
+    return any(_prose(own) > MAX_BYLINE for own in paragraphs)
 
 
 def _is_changing_headline(part: Pattern) -> bool:
@@ -232,16 +241,25 @@ def _mark_threads(block: Pattern, after_body: bool = False) -> bool:
 
 
 def _is_thread(block: Pattern) -> bool:
-    """Whether a block is a repeated record of a byline and a text, or holds only such records."""
+    """Whether a block is a repeated comment, or holds only those and their heading."""
     if block.tag not in ("div", "section", "article", "ul", "ol", "li"):
         return False
-    if block.repeated and block.children and block.children[0].tag not in HEADINGS:
-        texts = [part for part in block.walk() if part.chars]
-        lengths = [text.chars / (text.count + len(text.runs or ())) for text in texts]
-        if lengths and lengths[0] <= MAX_BYLINE < max(lengths):
-            return True
     parts = [own for own in block.children if not own.is_furniture and own.tag not in SUBHEADINGS]
-    return bool(parts) and all(map(_is_thread, parts))
+    # Other layouts of the site may use the block otherwise, so they count only if it is empty here.
+    parts = [own for own in parts if own.runs is not None] or parts
+    return bool(parts) and (_is_comment(block) or all(map(_is_thread, parts)))
+
+
+def _is_comment(record: Pattern) -> bool:
+    """Whether a block repeats, each time with a short byline and then a longer text."""
+    if not record.repeated or record.children[0].tag in HEADINGS:
+        return False
+    slots = [(own, own.count + len(own.runs or ())) for own in record.walk() if own.chars]
+    if len(slots) < 2:
+        return False
+    (byline, bylines), *texts = slots
+    is_signed = byline.count == record.count and byline.chars <= MAX_BYLINE * bylines
+    return is_signed and any(n >= bylines > 1 and own.chars > MAX_BYLINE * n for own, n in texts)
 
 
 def _weight(text: Pattern) -> float:

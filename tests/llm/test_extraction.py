@@ -118,6 +118,13 @@ def test_articles_are_parted_from_what_stands_close_to_them(layout):
     assert tuple(read_article(text, wrapper) for text in texts) == articles
 
 
+@pytest.mark.parametrize("layout", ["meaningless", "unnamed", "table", "plain header"])
+def test_the_only_page_of_a_host_is_read_by_its_headline(layout):
+    draw = random.Random(21)
+    for page, article in (page_and_article(draw, layout) for _ in range(20)):
+        assert read_article(page, wrapper_of(page)) == article
+
+
 @pytest.mark.parametrize(
     "inner",
     [
@@ -125,6 +132,7 @@ def test_articles_are_parted_from_what_stands_close_to_them(layout):
         "<ul><li>Term<p>{0}</p></li><li>Word<p>{0}</p></li></ul><p>{0}</p>",
         "<div><h2>One</h2><p>{0}</p></div><div><h2>Two</h2><p>{0}</p></div>",
         "<ul><li>One</li><li>{0}</li></ul>",
+        "<ol><li>One<ul><li>{0}</li></ul></li><li>Two</li></ol>",
         '<div class="address">{0}</div>',
     ],
 )
