@@ -1,10 +1,10 @@
 """Top-k search by dot product, without comparing every query with every item.
 
 ``tiles`` scores bounded groups of queries against bounded shards of items. ``sparse``, ``cosine``
-and ``inner_product`` decide which shards a query has to visit. Each first visits a few promising
-shards to learn a score that the query's list is sure to reach, its *floor*, and then only those
-whose upper bound can still match it, so the results are exact. ``approximate`` settles what it
-can in one linear pass, and keeps that guarantee for a given share of the lists.
+and ``inner_product`` first send a query to a few promising shards, to learn a score that its list
+is sure to reach, its *floor*. It then meets only the items whose upper bound can still match that,
+so the results are exact. ``approximate`` settles what it can in one linear pass, and keeps that
+guarantee for a given share of the lists.
 
 Queries have the columns ``query``, ``depth`` (the length of the list wanted) and a vector; items
 have ``item`` and a vector. Matches have ``query``, ``depth``, ``rank``, ``item`` and ``score``.

@@ -1,35 +1,50 @@
 """Search among sparse vectors with positive weights, held as ``terms`` and ``weights`` arrays.
 
-Put every vector's terms in one order, from rare to common. If a term is the first that two vectors
-share, their score comes from that term and the *rest* after it alone (Bayardo, Ma and Srikant,
-2007; Anastasiu and Karypis, 2014). Little is left by the time a common term comes up, so a term
-that a third of all items hold brings few of them together.
+Items are cut into a few large shards. A task indexes one shard by term and streams a slice of the
+queries past it, skipping the holders that cannot reach a list (see ``kernels.holders``). A query
+thus travels once per shard, however many terms it has and however common they are.
 """
 
 import math
 from functools import partial
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewloom.functions.buckets import hash_bucket
+from reviewloom.functions.buckets import element_of, every_bucket, hash_bucket
 from reviewloom.functions.vectors import SCORE_DECIMALS, fingerprint
-from reviewloom.operators.numbering import number_within, top_per_group
+from reviewloom.kernels import holders
+from reviewloom.operators.numbering import number_within
 from reviewloom.operators.search import tiles
 from reviewloom.session import side_by_side
-from reviewloom.sources.scratch import Kept, materialize, reuse
+from reviewloom.sources.scratch import Kept, materialize, materialize_counted, reuse
 
-# Items with no more terms than this in total are searched as a single shard.
+# Up to these sizes, scoring every pair is cheaper than working out which pairs to skip.
 MAX_UNSHARDED_TERMS = 1_500_000
+MAX_UNPRUNED_PAIRS = 1_000_000_000
 
-# The holders of a term are ranked in this many bands and cut into pieces of about this size.
-BANDS = 16
+# A task indexes items with about so many terms in total, and is sent queries with about so many.
+TERMS_PER_SHARD = 3_000_000
+TERMS_PER_SLICE = 4_000_000
+
+# Wide queries meet every item, in tiles with about so many terms on either side.
+TERMS_PER_WIDE_TILE = 500_000
+
+# Spare copies of a vector are handed out in pieces of this size.
 ITEMS_PER_PIECE = 256
 
-# A query learns its floor from the first pieces of so many of its strongest terms.
-FLOOR_TERMS = 3
 
-_BOUNDED = ("weight", "rest_norm", "rest_sum", "tail")
+class _Layout(NamedTuple):
+    """Searched ``items`` with their ``shard``, and the numbered ``copies`` of crowded vectors.
+
+    Vectors are hashed into groups by their strongest term; ``shards`` counts those of each group.
+    """
+
+    items: DataFrame
+    shards: list[int]
+    copies: DataFrame | None
 
 
 def best_matches(
@@ -44,44 +59,69 @@ def best_matches(
 
     A match needs a rounded score above 0, or, if that is given, ``min_shared`` terms in common.
     Queries may bring a higher ``floor`` of their own. Calls with the same items can share
-    ``layouts``, so that those are counted and cut into pieces only once.
+    ``layouts``, so that those are counted and cut into shards only once.
     """
     scorer, step = partial(tiles.SPARSE, min_shared=min_shared, decimals=decimals), 10**-decimals
     if "floor" not in queries.columns:
         queries = queries.withColumn("floor", F.lit(0.0 if min_shared else step / 2))
-    (query_count, deepest), (term_count,) = side_by_side(
+    sizes = F.count("*"), F.zeroifnull(F.sum(F.size("terms")))
+    (query_count, asked_terms, deepest), (item_count, term_count) = side_by_side(
         queries.sparkSession,
-        queries.agg(F.count("*"), F.zeroifnull(F.max("depth"))).first,
-        lambda: reuse(layouts, "terms", items.agg(F.zeroifnull(F.sum(F.size("terms")))).first),
+        queries.agg(*sizes, F.zeroifnull(F.max("depth"))).first,
+        lambda: reuse(layouts, "terms", items.agg(*sizes).first),
     )
-    if term_count <= MAX_UNSHARDED_TERMS:
+    if term_count <= MAX_UNSHARDED_TERMS and query_count * item_count <= MAX_UNPRUNED_PAIRS:
         return tiles.search_one_shard(queries, query_count, items, scorer, excluded)
 
-    shards = math.ceil(term_count / ITEMS_PER_PIECE)
-    shard = F.pmod(F.xxhash64("term", F.col("piece").cast("bigint")), F.lit(shards)).alias("shard")
-
-    def search(asking: DataFrame, visits: DataFrame, homes: DataFrame) -> DataFrame:
-        visits, homes = visits.select("query", shard), homes.select("item", shard)
-        return tiles.search_shards(asking, visits, items, homes, scorer, excluded)
-
     # A shared layout serves a wide range of depths.
     kept = 8 ** math.ceil(deepest.bit_length() / 3) if layouts else deepest
-    layout = reuse(layouts, ("pieces", kept), lambda: _lay_out(items, kept))
-    copies, frequencies, homes, bands = layout
-    probes = materialize(ordered_terms(queries, "query", frequencies), "probes")
-
-    opening = _opening_visits(probes, queries, frequencies)
-    first = search(queries, opening, homes.where("piece = 0"))
-    first = materialize(tiles.merge_matches(first), "first-matches")
-    queries = tiles.raise_floors(queries, first)
+    layout = reuse(layouts, ("shards", kept), lambda: _lay_out(items, term_count, kept))
+    shards = sum(layout.shards)
+
+    def search(visits: DataFrame, share: float) -> DataFrame:
+        needed = math.ceil(share * asked_terms / TERMS_PER_SLICE)
+        slices = tiles.slice_count(queries, needed, math.ceil(share * query_count), shards)
+        streamed = partial(holders.best_sparse, min_shared=min_shared, decimals=decimals)
+        return tiles.stream_past_shards(visits, slices, layout.items, shards, streamed, excluded)
+
+    # A query learns its floor in the shard where a vector like its own would be.
+    home = _home(layout.shards, "query")
+    found = [search(queries.withColumn("shard", home), 1 / shards)]
+    if shards > 1:
+        first = materialize(found[0], "first-matches")
+        visits = tiles.raise_floors(queries, first).drop("last_item").withColumn("home", home)
+        visits = visits.withColumn("shard", every_bucket(shards)).where("shard != home")
+        found = [first, search(visits.drop("home"), 1 - 1 / shards)]
+    if excluded is not None and layout.copies is not None:
+        visits, homes = _spare_copies(layout.copies, kept, excluded)
+        found.append(tiles.search_shards(queries, visits, items, homes, scorer, excluded))
+    return tiles.merge_matches(*found)
+
+
+def best_for_wide(
+    weighted_terms: DataFrame, depth: int, items: DataFrame, excluded: DataFrame
+) -> DataFrame:
+    """``best_matches`` for queries too long for one row, given as a key, a term and a weight each.
 
-    # A score just below a floor may round up to it and win the tie.
-    floors = queries.select("query", (F.col("floor") - step).alias("floor"))
-    visits = _pieces_in_reach(probes, floors, bands).join(opening, opening.columns, "left_anti")
-    if excluded is not None:
-        spare_visits, spare_homes = _spare_copies(copies, kept, excluded)
-        visits, homes = visits.unionByName(spare_visits), homes.unionByName(spare_homes)
-    return tiles.merge_matches(first, search(queries, visits, homes))
+    A shard is sent only the terms that it holds, so no part of a query is larger than a shard.
+    """
+    asked, asked_terms = materialize_counted(weighted_terms.toDF("query", "term", "weight"), "wide")
+    if not asked_terms:
+        return tiles.no_matches(items)
+    (term_count,) = items.agg(F.zeroifnull(F.sum(F.size("terms")))).first()
+    shards = max(1, math.ceil(term_count / TERMS_PER_WIDE_TILE))
+    slices = math.ceil(asked_terms / TERMS_PER_WIDE_TILE)
+    shard, own = hash_bucket(shards, "item"), hash_bucket(slices, "query")
+
+    held = entries(items, "item").select("term", shard.alias("shard")).distinct()
+    parts = asked.join(held, "term").select(F.struct("query", "shard"), "term", "weight")
+    limits = {"depth": F.lit(depth), "floor": F.lit(10**-SCORE_DECIMALS / 2), "slice": own}
+    rows = [
+        gather(parts, "part").select("part.*", "terms", "weights").withColumns(limits),
+        items.withColumn("shard", shard).withColumn("slice", every_bucket(slices)),
+        excluded.withColumns({"shard": shard, "slice": own}),
+    ]
+    return tiles.merge_matches(tiles.search_tiles(rows, ["shard", "slice"], tiles.SPARSE))
 
 
 def gather(weighted_terms: DataFrame, key: str) -> DataFrame:
@@ -118,72 +158,50 @@ def ordered_terms(vectors: DataFrame, key: str, frequencies: DataFrame) -> DataF
             "term",
             "weight",
             F.zeroifnull(F.sqrt(F.sum(weight * weight).over(rest))).alias("rest_norm"),
-            F.zeroifnull(F.sum(weight).over(rest)).alias("rest_sum"),
-            F.zeroifnull(F.max(weight).over(rest)).alias("rest_peak"),
         )
         .withColumn("tail", F.hypot("weight", "rest_norm"))
     )
 
 
-def _lay_out(items: DataFrame, kept: int) -> tuple[DataFrame, ...]:
-    """The items' numbered copies, and the term frequencies, pieces and bands of the first ``kept``.
+def _lay_out(items: DataFrame, term_count: int, kept: int) -> _Layout:
+    """Shard the items. Of many with the same vector, only the first ``kept`` can reach a list."""
+    keyed = items.select("item", fingerprint("terms", "weights").alias("vector_id"))
+    crowded = keyed.groupBy("vector_id").count().where(F.col("count") > kept)
+    crowded, crowded_count = materialize_counted(crowded, "crowded-vectors")
+    copies = None
+    if crowded_count:
+        copies = materialize(keyed.join(crowded, "vector_id", "left_semi"), "copies")
+        copies = number_within(copies, ["vector_id"], ["item"], "copy")
+        leading = items.join(copies.where(F.col("copy") > kept), "item", "left_anti")
+        items = materialize(leading, "leading-items")
+        (term_count,) = items.agg(F.zeroifnull(F.sum(F.size("terms")))).first()
 
-    Of many items with the same vector, only the first few can reach a list.
-    """
-    copies = items.withColumn("vector_id", fingerprint("terms", "weights"))
-    copies = number_within(copies, ["vector_id"], ["item"], "copy")
-    leading = copies.where(F.col("copy") <= kept)
-    frequencies = term_frequencies(leading)
-    return copies, frequencies, *_cut_into_pieces(ordered_terms(leading, "item", frequencies))
-
-
-def _piece(place: Column) -> Column:
-    return F.floor(place / ITEMS_PER_PIECE)
-
-
-def _cut_into_pieces(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Line up each term's holders by falling ``tail``; return their pieces and the bands."""
-    postings = materialize(postings.withColumn("band", F.floor(F.col("tail") * BANDS)), "postings")
-    maxima = [F.max(name).alias(f"max_{name}") for name in _BOUNDED]
-    bands = postings.groupBy("term", "band").agg(F.count("*").alias("holders"), *maxima)
-    end = F.sum("holders").over(Window.partitionBy("term").orderBy(F.desc("band")))
-    bands = materialize(bands.withColumn("start", end - F.col("holders")), "bands")
-    piece = _piece(F.col("start") + hash_bucket(F.col("holders"), "item"))
-    homes = postings.join(bands, ["term", "band"]).select("item", "term", piece.alias("piece"))
-    return materialize(homes, "homes"), bands
-
-
-def _opening_visits(probes: DataFrame, queries: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """The first pieces of each query's strongest terms, preferring those that can fill its list."""
-    terms = probes.join(frequencies, "term").join(queries.select("query", "depth"), "query")
-    order = [F.col("frequency") <= F.col("depth"), F.desc("weight"), "term"]
-    strongest = top_per_group(terms, ["query"], order, FLOOR_TERMS)
-    return materialize(strongest.select("query", "term", F.lit(0).alias("piece")), "first-visits")
-
-
-def _pieces_in_reach(probes: DataFrame, floors: DataFrame, bands: DataFrame) -> DataFrame:
-    """The pieces in which an item could still reach a query's floor."""
-    from_rest = F.expr("least(rest_norm * max_rest_norm, rest_peak * max_rest_sum)")
-    bound = F.least(F.expr("weight * max_weight") + from_rest, F.expr("tail * max_tail"))
-    first, last = _piece(F.col("start")), _piece(F.col("start") + F.col("holders") - 1)
-    return (
-        probes.join(floors, "query")
-        .join(bands, "term")
-        .where(bound >= F.col("floor"))
-        .select("query", "term", F.explode(F.sequence(first, last)).alias("piece"))
-    )
+    shards = [1] * max(1, math.ceil(term_count / TERMS_PER_SHARD))
+    for group, size in items.groupBy(_group(len(shards))).agg(F.sum(F.size("terms"))).collect():
+        shards[group] = max(1, math.ceil(size / TERMS_PER_SHARD))
+    return _Layout(items.withColumn("shard", _home(shards, "item")), shards, copies)
+
+
+def _group(groups: int) -> Column:
+    strongest = F.expr("get(terms, int(array_position(weights, array_max(weights))) - 1)")
+    return hash_bucket(groups, strongest)
+
+
+def _home(shards: list[int], key: str) -> Column:
+    """One of the shards of a vector's group."""
+    group, ends = _group(len(shards)), list(accumulate(shards))
+    return (element_of(ends, group) - 1 - hash_bucket(element_of(shards, group), key)).cast("int")
 
 
 def _spare_copies(copies: DataFrame, kept: int, excluded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Visits and homes that give a query one further copy of a vector for each that it excludes."""
     spare = copies.where(F.col("copy") > kept)
-    as_term = F.col("vector_id").alias("term")
-    homes = spare.select("item", as_term, _piece(F.col("copy") - kept - 1).alias("piece"))
+    piece = F.floor((F.col("copy") - kept - 1) / ITEMS_PER_PIECE).cast("int")
     lost = (
         excluded.join(copies.select("item", "vector_id"), "item")
-        .join(spare.where(F.col("copy") == kept + 1), "vector_id", "left_semi")
         .groupBy("query", "vector_id")
         .count()
+        .withColumn("piece", every_bucket(F.ceil(F.col("count") / ITEMS_PER_PIECE)))
     )
-    pieces = F.explode(F.sequence(F.lit(0), _piece(F.col("count") - 1)))
-    return lost.select("query", as_term, pieces.alias("piece")), homes
+    shard = F.xxhash64("vector_id", "piece").alias("shard")
+    return lost.select("query", shard), spare.withColumn("piece", piece).select("item", shard)

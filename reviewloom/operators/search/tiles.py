@@ -1,7 +1,7 @@
 """Bring queries and items together in tiles of bounded size, and merge the results."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from reviewloom.session import task_count
 from reviewloom.sources.scratch import materialize
 
 Scorer = Callable[[pa.Table], pa.Table]
+StreamScorer = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 DENSE: Scorer = partial(scoring.best_dense, decimals=SCORE_DECIMALS)
 SPARSE: Scorer = partial(scoring.best_sparse, decimals=SCORE_DECIMALS)
@@ -34,6 +35,12 @@ def load(weights: Column) -> Column:
     return F.ceil(weights / USUAL_WEIGHTS)
 
 
+def slice_count(queries: DataFrame, needed: int, query_count: int, shards: int = 1) -> int:
+    """The ``needed`` slices for the queries of each shard, or more if cores would be idle."""
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    return max(needed, min(query_count // MIN_QUERIES_PER_TILE + 1, math.ceil(cores / shards)))
+
+
 def search_one_shard(
     queries: DataFrame,
     query_count: int,
@@ -42,11 +49,7 @@ def search_one_shard(
     excluded: DataFrame | None = None,
 ) -> DataFrame:
     """Search ``items``, whose size the caller has checked, by copying them to each query slice."""
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    slices = max(
-        math.ceil(query_count / MAX_QUERIES_PER_TILE),
-        min(query_count // MIN_QUERIES_PER_TILE + 1, cores),
-    )
+    slices = slice_count(queries, math.ceil(query_count / MAX_QUERIES_PER_TILE), query_count)
     own, every = hash_bucket(slices, "query"), every_bucket(slices)
     parts = [queries.withColumn("slice", own), items.withColumn("slice", every)]
     if excluded is not None:
@@ -83,6 +86,37 @@ def search_shards(
     return search_tiles([part.drop("slices", "load") for part in parts], ["shard", "slice"], scorer)
 
 
+def stream_past_shards(
+    visits: DataFrame,
+    slices: int,
+    items: DataFrame,
+    shards: int,
+    scorer: StreamScorer,
+    excluded: DataFrame | None = None,
+) -> DataFrame:
+    """Match queries and items that both carry a ``shard`` below ``shards``; see ``merge_matches``.
+
+    A task gets a shard's items and then a slice of its ``visits``, each with its excluded pairs, so
+    it never has to hold the slice.
+    """
+
+    def best_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return scorer(batches)
+
+    own = hash_bucket(slices, "query")
+    parts = [visits.withColumn("slice", own), items.withColumn("slice", every_bucket(slices))]
+    if excluded is not None:
+        parts.append(excluded.join(items.select("item", "shard"), "item").withColumn("slice", own))
+    rows = _stack(parts).repartitionById(shards * slices, F.col("shard") * slices + F.col("slice"))
+    rows = rows.sortWithinPartitions("query")
+    return rows.mapInArrow(best_matches, from_arrow_schema(scoring.MATCH_SCHEMA))
+
+
+def no_matches(items: DataFrame) -> DataFrame:
+    """The result of a search without queries."""
+    return items.sparkSession.createDataFrame(scoring.MATCH_SCHEMA.empty_table())
+
+
 def search_tiles(parts: Sequence[DataFrame], keys: Sequence[str], scorer: Scorer) -> DataFrame:
     """Match the queries and items among ``parts`` that agree in ``keys``, a bounded number each."""
     rows = _stack(parts)

@@ -68,7 +68,12 @@ def tight_limits(monkeypatch):
         inner_product: {"MAX_UNSHARDED_ITEMS": 0, "SHORTLIST_SIZE": 8, "LOWEST_KEYS": 4},
         joins: {"ROWS_PER_PIECE": 7, "ROWS_PER_LOOKUP": 9},
         numbering: {"MAX_MERGED_ROWS": 6, "ROWS_PER_RUN": 3},
-        sparse: {"MAX_UNSHARDED_TERMS": 0, "ITEMS_PER_PIECE": 3},
+        sparse: {
+            "MAX_UNSHARDED_TERMS": 0,
+            "ITEMS_PER_PIECE": 3,
+            "TERMS_PER_SHARD": 300,
+            "TERMS_PER_WIDE_TILE": 500,
+        },
         tiles: {"ITEMS_PER_SHARD": 8, "MAX_QUERIES_PER_TILE": 30},
         title_search: {"MAX_PROFILE_TERMS": 20},
         variants: {"CROWD_SIZE": 2},
