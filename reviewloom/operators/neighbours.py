@@ -1,5 +1,7 @@
 """Users who rate the same products alike, and what such neighbours have liked."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +11,22 @@ from reviewloom.operators.cleaning import MAX_SCORE, PAIR, confidence
 from reviewloom.operators.joins import busy_keys, salted_join
 from reviewloom.operators.numbering import join_first, number_within, top_per_group
 from reviewloom.operators.search import sparse
-from reviewloom.session import side_by_side
+from reviewloom.session import side_by_side, task_count
 from reviewloom.sources.scratch import materialize
 
 NEIGHBOURS_PER_USER = 10
 MIN_SHARED_PRODUCTS = 3
 SUPPORT_DECIMALS = 6
 
+# A task combines about so many meetings of two users, which it can do in memory.
+MEETINGS_PER_TASK = 500_000
+
 _USERS = ["user_id", "neighbour_id"]
 
+# Two users, and whether the first has ``fewer`` bestsellers.
+_SIDED = [*_USERS, "fewer"]
+_FEWER = "bestsellers < neighbour_bestsellers AS fewer"
+
 # What a correlation needs to know of two users' shared products: how each figure is combined over
 # them, and its value for a single one.
 _MOMENTS = {
@@ -50,15 +59,19 @@ def similar_users(
     popular, ordinary = reviews.where("degree IS NOT NULL"), reviews.where("degree IS NULL")
 
     met = _meetings(ordinary.where("asks"), ordinary).where("user_id != neighbour_id")
-    possible = F.least("bestsellers", "neighbour_bestsellers").alias("possible")
-    met = _combine(_moments(met, possible), "possible")
+    possible = "least(bestsellers, neighbour_bestsellers) AS possible"
+    met = met.selectExpr(*_USERS, "score", "neighbour_score", possible, _FEWER)
+    # Few pairs meet twice in one task, so combining them before the shuffle would only widen rows.
+    tasks = _tasks_for_meetings(ordinary)
+    met = _moments(met.repartition(tasks, *_USERS), "possible", "fewer")
+    met = _combine(met, "possible", "fewer")
     met = met.where(F.col("shared_products") + F.col("possible") >= min_shared).drop("possible")
     met = materialize(met, "met-users")
 
     twins = _bestseller_twins(popular.where(F.col("bestsellers") >= min_shared), met, n, min_shared)
-    pairs = met.select(_USERS).union(twins).distinct()
+    pairs = met.select(_SIDED).union(twins).distinct()
     scored = (
-        _combine(met.union(_looked_up(pairs, popular)))
+        _combine(met.drop("fewer").union(_looked_up(pairs, popular)))
         .where(F.col("shared_products") >= min_shared)
         .withColumn("correlation", _correlation())
         .where("correlation > 0")
@@ -143,7 +156,7 @@ def _bestseller_twins(popular: DataFrame, met: DataFrame, n: int, min_shared: in
     twins = number_within(twins, ["pattern"], ["user_id"], "position")
     askers = twins.join(popular.where("asks"), "user_id", "left_semi")
     firsts = popular.join(twins.where("position = 1"), "user_id")
-    alike = _alike_patterns(firsts, askers, min_shared).toDF("own", "pattern")
+    alike = _alike_patterns(firsts, askers, min_shared).toDF("own", "pattern", "fewer")
     twins = twins.withColumnRenamed("user_id", "neighbour_id")
 
     elsewhere = met.join(twins, "neighbour_id").groupBy("user_id", "pattern").count()
@@ -151,7 +164,7 @@ def _bestseller_twins(popular: DataFrame, met: DataFrame, n: int, min_shared: in
     wanted = wanted.join(elsewhere, ["user_id", "pattern"], "left")
     # One more, since the user may be among the twins.
     pairs = join_first(wanted, n + 1 + F.zeroifnull("count"), twins, ["pattern"])
-    return pairs.where("user_id != neighbour_id").select(_USERS)
+    return pairs.where("user_id != neighbour_id").select(_SIDED)
 
 
 def _alike_patterns(firsts: DataFrame, askers: DataFrame, min_shared: int) -> DataFrame:
@@ -165,16 +178,44 @@ def _alike_patterns(firsts: DataFrame, askers: DataFrame, min_shared: int) -> Da
         patterns, ["user_id"], [F.desc("degree"), "product_id"], min_shared - 1
     )
     rarer = materialize(patterns.join(most_reviewed, PAIR, "left_anti"), "rarer-bestsellers")
-    pairs = _meetings(rarer.join(askers, "pattern", "left_semi"), rarer).select(_USERS).distinct()
-    alike = _combine(_looked_up(pairs, patterns))
+    pairs = _meetings(rarer.join(askers, "pattern", "left_semi"), rarer)
+    pairs = pairs.selectExpr(*_USERS, _FEWER).distinct()
+    alike = _combine(_looked_up(pairs, patterns, "fewer"), "fewer")
     correlates = (F.col("shared_products") >= min_shared) & (_correlation() > 0)
-    return alike.where(correlates).select(_USERS)
+    return alike.where(correlates).select(_SIDED)
+
+
+def _looked_up(pairs: DataFrame, reviews: DataFrame, *kept: str) -> DataFrame:
+    """The moments of each product among ``reviews`` that both users of a pair have.
+
+    The products of the user who has fewer are looked up for the other. A user with very many is in
+    very many pairs too, and would otherwise list them all for each pair, in a single task.
+    """
+
+    def sided(one: str, other: str, *names: str) -> list[str]:
+        return [
+            f"if(fewer, {one}, {other}) AS {names[0]}",
+            f"if(fewer, {other}, {one}) AS {names[1]}",
+        ]
+
+    scores = reviews.select("user_id", "product_id", "score")
+    shared = (
+        pairs.selectExpr("fewer", *sided(*_USERS, "light", "heavy"))
+        .join(scores.toDF("light", "product_id", "light_score"), "light")
+        .join(scores.toDF("heavy", "product_id", "heavy_score"), ["heavy", "product_id"])
+        .selectExpr(
+            "fewer",
+            *sided("light", "heavy", *_USERS),
+            *sided("light_score", "heavy_score", "score", "neighbour_score"),
+        )
+    )
+    return _moments(shared, *kept)
 
 
-def _looked_up(pairs: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The moments of each product among ``reviews`` that both users of a pair have."""
-    own = pairs.join(reviews, "user_id")
-    return _moments(own.join(_theirs(reviews), ["neighbour_id", "product_id"]))
+def _tasks_for_meetings(reviews: DataFrame) -> int:
+    meetings = reviews.groupBy("product_id").agg(F.expr("count_if(asks) * count(*) AS meetings"))
+    (total,) = meetings.agg(F.zeroifnull(F.sum("meetings"))).first()
+    return max(math.ceil(total / MEETINGS_PER_TASK), task_count(reviews.sparkSession))
 
 
 def _best_of_active(
@@ -206,7 +247,7 @@ def _meetings(asking: DataFrame, others: DataFrame) -> DataFrame:
     return salted_join(asking.select(*PAIR, "score", "bestsellers"), _theirs(others), "product_id")
 
 
-def _moments(meetings: DataFrame, *kept: Column) -> DataFrame:
+def _moments(meetings: DataFrame, *kept: str) -> DataFrame:
     values = [F.expr(value).alias(name) for name, (_, value) in _MOMENTS.items()]
     return meetings.select(*_USERS, *kept, *values)
 
