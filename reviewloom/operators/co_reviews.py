@@ -1,18 +1,29 @@
-"""Products that the same users review and like."""
+"""Products that the same users review and like.
 
-from pyspark.sql import DataFrame
+An ordinary user's products form a *basket*. Nearly all pairs occur in one basket only, and are
+related at most through the *hub*, the most active user, who usually stands for all anonymous ones.
+Such pairs are scored and cut inside their basket. Only the others are worth looking up.
+"""
+
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.functions.vectors import rounded_score
-from reviewloom.operators.joins import busy_keys, salted_join
+from reviewloom.functions.vectors import BOUND_SLACK, rounded_score
+from reviewloom.operators.joins import busy_keys
 from reviewloom.operators.lists import LIST_LENGTH
-from reviewloom.operators.numbering import top_per_group
+from reviewloom.operators.numbering import number_rows, top_per_group
 from reviewloom.operators.search import sparse
-from reviewloom.session import side_by_side
-from reviewloom.sources.scratch import materialize
+from reviewloom.session import side_by_side, task_count
+from reviewloom.sources.scratch import materialize, materialize_measured
 
 MIN_SHARED_USERS = 2
 
+# A task counts about so many pairs, which it can do in memory.
+PAIRS_PER_TASK = 1_000_000
+
 
 def co_reviewed(
     reviews: DataFrame, n: int = LIST_LENGTH, min_shared: int = MIN_SHARED_USERS
@@ -22,60 +33,155 @@ def co_reviewed(
     Ordinary users pair up their few products. What very active users add to a pair is looked up
     afterwards, and pairs that only they link come from a pruned top-``n`` search.
     """
-    lengths = reviews.groupBy("product_id").agg(F.expr("sqrt(sum(score * score)) AS length"))
-    lengths, active = side_by_side(
+    active = busy_keys(reviews, "user_id")
+    most_active = F.max_by("user_id", F.struct("degree", "user_id"))
+    active_count, hub = active.agg(F.count("*"), most_active).first()
+    is_hub = F.col("user_id").eqNullSafe(hub)
+    marked = reviews.select("user_id", "product_id", "score").join(active, "user_id", "left")
+    products = _products(marked, is_hub)
+    rated = marked.join(products, "product_id")
+    heavy, (baskets, tasks) = side_by_side(
         reviews.sparkSession,
-        lambda: materialize(lengths, "lengths"),
-        lambda: busy_keys(reviews, "user_id"),
+        lambda: materialize(rated.where("degree IS NOT NULL"), "active-reviews"),
+        lambda: _baskets(rated.where("degree IS NULL")),
     )
-    weighted = reviews.join(lengths, "product_id").select(
-        "user_id", "product_id", "length", F.expr("score / length AS weight")
+
+    doubtful = _pairs(baskets.selectExpr("filter(basket, x -> x.has_others) AS basket"))
+    if active_count >= min_shared:
+        doubtful = doubtful.union(_best_through(heavy, products, n, min_shared))
+    doubtful = materialize(_summed(doubtful), "doubtful-pairs")
+    parts = [
+        _summed(_pairs(baskets, tasks)).where("users > 1"),
+        _best_of_one_basket(baskets, tasks, n, min_shared),
+        doubtful,
+        _looked_up(doubtful, heavy.where(~is_hub)),
+    ]
+    met = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    met = met.repartition("a").groupBy("a", "b").agg(
+        (F.max("users") + F.count("added")).alias("users"),
+        (F.max("overlap") + F.zeroifnull(F.sum("added"))).alias("overlap"),
     )
-    heavy = materialize(weighted.join(active, "user_id", "left_semi"), "active-reviews")
-    ordinary = weighted.join(active, "user_id", "left_anti")
-
-    # A pair is held once, the product with the shorter vector first, which keeps lookups few.
-    met = salted_join(_side(ordinary, "a"), _side(ordinary, "b"), "user_id")
-    met = met.where("length_a < length_b OR (length_a = length_b AND a < b)")
-    met = met.selectExpr("a", "b", "1 AS users", "weight_a * weight_b AS overlap")
-    if active.count() >= min_shared:
-        linked = _best_through(heavy, lengths, n, min_shared)
-        met = met.union(linked.select("a", "b", F.lit(0), F.lit(0.0)))
-
-    added = F.col("weight_a") * F.col("weight_b")
+    for end in ("a", "b"):
+        details = products.select("id", "product_id", "length", "hub")
+        met = met.join(details.toDF(end, f"key_{end}", f"length_{end}", f"hub_{end}"), end)
+    cosine = F.expr("(overlap + zeroifnull(hub_a * hub_b)) / (length_a * length_b)")
     related = (
-        met.groupBy("a", "b")
-        .agg(F.sum("users").alias("users"), F.sum("overlap").alias("overlap"))
-        .join(_side(heavy, "a"), "a", "left")
-        .join(_side(heavy, "b"), ["b", "user_id"], "left")
-        .groupBy("a", "b")
-        .agg(
-            (F.max("users") + F.count(added)).alias("shared_users"),
-            (F.max("overlap") + F.zeroifnull(F.sum(added))).alias("cosine"),
-        )
+        met.withColumn("shared_users", F.expr("users + int(hub_a * hub_b IS NOT NULL)"))
         .where(F.col("shared_users") >= min_shared)
-        .select(
-            F.expr("stack(2, a, b, b, a) AS (product_id, related_product_id)"),
+        .withColumn("cosine", rounded_score(cosine))
+        .selectExpr(
+            "stack(2, key_a, key_b, key_b, key_a) AS (product_id, related_product_id)",
             "shared_users",
-            rounded_score(F.col("cosine")).alias("cosine"),
+            "cosine",
         )
     )
     best = top_per_group(related, ["product_id"], [F.desc("cosine"), "related_product_id"], n)
     return best.select("product_id", "rank", "related_product_id", "shared_users", "cosine")
 
 
-def _side(weighted: DataFrame, name: str) -> DataFrame:
-    return weighted.toDF("user_id", name, f"length_{name}", f"weight_{name}")
+def _products(marked: DataFrame, is_hub: Column) -> DataFrame:
+    """Each product's ``id`` in key order, its ``length`` and its score from the ``hub``, if any.
+
+    It ``has_others`` if further very active users have reviewed it.
+    """
+    products = marked.groupBy("product_id").agg(
+        F.expr("sqrt(sum(score * score)) AS length"),
+        F.max(F.when(is_hub, F.col("score"))).alias("hub"),
+        F.bool_or(F.col("degree").isNotNull() & ~is_hub).alias("has_others"),
+    )
+    return materialize(number_rows(products, ["product_id"], "id"), "numbered-products")
+
+
+def _baskets(ordinary: DataFrame) -> tuple[DataFrame, int]:
+    """The baskets, sorted by ``length`` and ``id``, and the number of tasks for their pairs."""
+    entry = F.struct("length", "id", "score", "hub", "has_others")
+    baskets = ordinary.repartition("user_id").groupBy("user_id")
+    baskets = baskets.agg(F.sort_array(F.collect_list(entry)).alias("basket")).select("basket")
+    size = F.size("basket").cast("bigint")
+    pairs = F.zeroifnull(F.sum(size * (size - 1) / 2))
+    baskets, measured = materialize_measured(baskets.where(size > 1), "baskets", pairs=pairs)
+    tasks = math.ceil(measured["pairs"] / PAIRS_PER_TASK)
+    return baskets, max(tasks, task_count(ordinary.sparkSession))
+
+
+def _pairs(baskets: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Each basket's pairs ``a``, ``b``, dealt to so many ``tasks`` by ``a`` while still arrays.
+
+    A pair is held once, the product with the shorter vector first, so a bestseller is rarely ``a``.
+    """
+    lists = baskets.selectExpr("basket.id AS ids", "basket.score AS scores")
+    rows = lists.selectExpr("*", "posexplode(ids) AS (place, a)").where("place + 1 < size(ids)")
+    later = (f"slice({name}, place + 2, size({name})) AS {name}" for name in lists.columns)
+    rows = rows.selectExpr("a", "scores[place] AS score", *later)
+    rows = rows.repartition(tasks, "a") if tasks else rows
+    pairs = rows.selectExpr("*", "posexplode(ids) AS (place, b)")
+    return pairs.selectExpr("a", "b", "1 AS users", "score * scores[place] AS overlap")
+
 
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in ("users", "overlap")))
 
-def _best_through(heavy: DataFrame, lengths: DataFrame, n: int, min_shared: int) -> DataFrame:
+
+def _best_of_one_basket(baskets: DataFrame, tasks: int, n: int, min_shared: int) -> DataFrame:
+    """The pairs that are among a product's best ``n`` by a single basket and the hub.
+
+    Further users only add to a cosine, so a pair that has none cannot overtake these.
+    """
+
+    def cosine(other: Column) -> Column:
+        own = F.col("own")
+        overlap = own["score"] * other["score"] + F.zeroifnull(own["hub"] * other["hub"])
+        return overlap / (own["length"] * other["length"])
+
+    related = F.filter("basket", lambda x: 1 + x["hub"].isNotNull().cast("int") >= min_shared)
+    rows = baskets.select(related.alias("basket")).withColumn("own", F.explode("basket"))
+    # The shortest vectors tend to score best. One of them may be the product's own.
+    likely = F.sort_array(F.transform(F.slice("basket", 1, 2 * max(n, 1)), cosine), asc=False)
+    rows = rows.withColumn("floor", F.zeroifnull(F.get(likely, n)) - BOUND_SLACK)
+    pairs = (
+        rows.withColumn("other", F.explode("basket"))
+        .where(F.expr("own.id != other.id") & (cosine(F.col("other")) >= F.col("floor")))
+        .select(
+            F.col("own.id").alias("own_id"),
+            F.col("other.id").alias("other_id"),
+            F.expr("own < other AS is_first"),
+            F.expr("own.score * other.score AS overlap"),
+            rounded_score(cosine(F.col("other"))).alias("cosine"),
+        )
+        .repartition(tasks, "own_id")
+        .groupBy("own_id", "other_id", "is_first")
+        .agg(F.max("overlap").alias("overlap"), F.max("cosine").alias("cosine"))
+    )
+    return top_per_group(pairs, ["own_id"], [F.desc("cosine"), "other_id"], n).selectExpr(
+        "if(is_first, own_id, other_id) AS a",
+        "if(is_first, other_id, own_id) AS b",
+        "1 AS users",
+        "overlap",
+    )
+
+
+def _looked_up(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
+    """One row with what is ``added`` for each user of ``heavy`` who has both products of a pair."""
+    scores = heavy.select("user_id", "id", "score")
+    return (
+        pairs.join(scores.toDF("user_id", "a", "score_a"), "a")
+        .join(scores.toDF("user_id", "b", "score_b"), ["b", "user_id"])
+        .selectExpr("a", "b", "score_a * score_b AS added")
+    )
+
+
+def _best_through(heavy: DataFrame, products: DataFrame, n: int, min_shared: int) -> DataFrame:
     """The pairs ``a``, ``b`` that are among a product's best ``n`` by very active users alone."""
-    items = sparse.gather(heavy.select("product_id", "user_id", "weight"), "item")
+    items = sparse.gather(heavy.selectExpr("product_id", "user_id", "score / length"), "item")
     items = materialize(items.where(F.size("terms") >= min_shared), "active-vectors")
     queries = items.withColumnRenamed("item", "query").withColumn("depth", F.lit(n + 1))
     matches = sparse.best_matches(queries, items, min_shared=min_shared).where("query != item")
-    ends = []
+    places = products.select("product_id", F.struct("length", "id"))
     for end in ("query", "item"):
-        matches = matches.join(lengths.toDF(end, f"{end}_length"), end)
-        ends.append(F.struct(F.col(f"{end}_length").alias("length"), F.col(end).alias("key")))
-    return matches.select(F.least(*ends)["key"].alias("a"), F.greatest(*ends)["key"].alias("b"))
+        matches = matches.join(places.toDF(end, f"{end}_place"), end)
+    return matches.selectExpr(
+        "least(query_place, item_place).id AS a",
+        "greatest(query_place, item_place).id AS b",
+        "0 AS users",
+        "0D AS overlap",
+    )
