@@ -57,6 +57,19 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def shipped_queries(monkeypatch) -> list[int]:
+    """How many query vectors each step of a search has sent to its tiles."""
+    shipped, stack = [], tiles._stack
+
+    def counting(parts):
+        shipped.extend(part.count() for part in parts if {"query", "weights"} <= set(part.columns))
+        return stack(parts)
+
+    monkeypatch.setattr(tiles, "_stack", counting)
+    return shipped
+
+
 @pytest.fixture
 def tight_limits(monkeypatch):
     """Lower every size limit, so that a few hundred rows take the paths meant for large data."""
