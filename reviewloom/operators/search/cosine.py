@@ -2,7 +2,7 @@
 
 Items are grouped in cells around pivots. A query searches its own cell first and then only those
 that lie close enough, so the pivots decide the cost and never the result. Vectors with different
-numbers of weights never match.
+numbers of weights never match, so no cells are needed while each such size fits in one shard.
 """
 
 import math
@@ -23,7 +23,9 @@ from reviewloom.sources.scratch import materialize
 
 # Items with no more weights than this in total are searched as a single shard.
 MAX_UNSHARDED_WEIGHTS = 2_500_000
-ITEMS_PER_PIVOT = 2_048
+
+# A query is copied for each cell in its reach, and in many dimensions that is most of them.
+ITEMS_PER_PIVOT = 65_536
 
 # All pivots together hold about this many weights at most.
 MAX_PIVOT_WEIGHTS = 500_000
@@ -50,6 +52,13 @@ def best_matches(queries: DataFrame, items: DataFrame) -> DataFrame:
 
     # Of many items with the same vector, only the first few can reach a list.
     items = materialize(top_per_group(items, ["weights"], ["item"], deepest).drop("rank"), "items")
+    sizes = items.groupBy(size).agg(F.sum(tiles.load(size)).alias("load"))
+    if sizes.where(F.col("load") > tiles.ITEMS_PER_SHARD).isEmpty():
+        visits, homes = (rows.withColumn("shard", size) for rows in (queries, items))
+        return tiles.search_shards(
+            queries, visits, items, homes, tiles.DENSE, query_load=tiles.load(size)
+        )
+
     pivots = _drawn_pivots(items, max(ITEMS_PER_PIVOT, weight_count // MAX_PIVOT_WEIGHTS))
     for _ in range(CENTRING_STEPS):
         pivots = _centred(items, pivots)

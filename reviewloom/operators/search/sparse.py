@@ -7,7 +7,7 @@ thus travels once per shard, however many terms it has and however common they a
 
 import math
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +29,9 @@ MAX_UNPRUNED_PAIRS = 1_000_000_000
 TERMS_PER_SHARD = 3_000_000
 TERMS_PER_SLICE = 4_000_000
 
+# The copies of the queries stay on disk until their job ends, which limits the shards of one job.
+TERMS_PER_JOB = 60_000_000
+
 # Wide queries meet every item, in tiles with about so many terms on either side.
 TERMS_PER_WIDE_TILE = 500_000
 
@@ -88,10 +91,16 @@ def best_matches(
     home = _home(layout.shards, "query")
     found = [search(queries.withColumn("shard", home), 1 / shards)]
     if shards > 1:
-        first = materialize(found[0], "first-matches")
-        visits = tiles.raise_floors(queries, first).drop("last_item").withColumn("home", home)
-        visits = visits.withColumn("shard", every_bucket(shards)).where("shard != home")
-        found = [first, search(visits.drop("home"), 1 - 1 / shards)]
+        found = [materialize(found[0], "first-matches")]
+        visitors = tiles.raise_floors(queries, found[0]).drop("last_item").withColumn("home", home)
+        jobs = list(batched(range(1, shards), max(1, TERMS_PER_JOB // max(asked_terms, 1))))
+        if len(jobs) > 1:
+            visitors = materialize(visitors, "visitors")
+        for steps in jobs:
+            visits = visitors.withColumn("step", F.explode(F.lit(list(steps))))
+            visits = visits.withColumn("shard", (F.col("home") + F.col("step")) % shards)
+            further = search(visits.drop("home", "step"), len(steps) / shards)
+            found.append(materialize(further, "further-matches"))
     if excluded is not None and layout.copies is not None:
         visits, homes = _spare_copies(layout.copies, kept, excluded)
         found.append(tiles.search_shards(queries, visits, items, homes, scorer, excluded))

@@ -38,7 +38,8 @@ def load(weights: Column) -> Column:
 def slice_count(queries: DataFrame, needed: int, query_count: int, shards: int = 1) -> int:
     """The ``needed`` slices for the queries of each shard, or more if cores would be idle."""
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    return max(needed, min(query_count // MIN_QUERIES_PER_TILE + 1, math.ceil(cores / shards)))
+    full_waves = math.ceil(max(needed, 1) * shards / cores) * cores // shards
+    return max(needed, min(query_count // MIN_QUERIES_PER_TILE + 1, full_waves))
 
 
 def search_one_shard(

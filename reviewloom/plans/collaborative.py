@@ -17,6 +17,7 @@ from reviewloom.operators.lists import LIST_LENGTH
 from reviewloom.operators.numbering import join_leading
 from reviewloom.plans import inputs
 from reviewloom.session import side_by_side
+from reviewloom.sources.scratch import materialize
 from reviewloom.sources.tables import read_table
 
 
@@ -56,7 +57,9 @@ def evaluate_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     users = evaluation.users_with_targets(targets)
     methods = {
         "top_rated": lambda: join_leading(users, F.col("n"), top_rated, LIST_LENGTH),
-        "correlation": lambda: correlation.recommend(reviews, users, LIST_LENGTH),
+        "correlation": lambda: materialize(
+            correlation.recommend(reviews, users, LIST_LENGTH), "correlation-lists"
+        ),
         "title": lambda: title_search.recommend_by_profile(history.index, reviews, users),
     }
     rows = [
