@@ -3,7 +3,8 @@
 Put every vector's terms in one order, from rare to common. If a term is the first that two vectors
 share, their score comes from that term and the *rest* after it alone (Bayardo, Ma and Srikant,
 2007; Anastasiu and Karypis, 2014). Little is left by the time a common term comes up, so a query
-goes through a term's holders, strongest first, only while they can still reach its list.
+goes through a term's holders, strongest first, only while they can still reach its list. Most of
+those share no further term with it, which a signature of each rest shows without scoring the pair.
 
 Rows and results are those of ``scoring``.
 """
@@ -67,9 +68,20 @@ class _Vectors:
         figures[3] = np.sqrt(_from_here_on(np.add, self.weights**2, self.owners))
         has_rest = self.owners[1:] == self.owners[:-1]
         figures[1, :-1] = figures[3, 1:] * has_rest
-        figures[2, :-1] = _from_here_on(combine, figures[0], self.owners)[1:] * has_rest
+        figures[2] = self.of_rest(combine, figures[0])
         return figures
 
+    def signatures(self) -> np.ndarray:
+        """For each entry, a bit for every term of its rest. Terms 64 numbers apart share a bit."""
+        bits = np.uint64(1) << (self.terms % 64).astype(np.uint64)
+        return self.of_rest(np.bitwise_or, bits)
+
+    def of_rest(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """For each entry, the ``values`` of its rest combined; 0 if it has none."""
+        combined, has_rest = np.zeros_like(values), self.owners[1:] == self.owners[:-1]
+        combined[:-1] = _from_here_on(combine, values, self.owners)[1:] * has_rest
+        return combined
+
 
 class _Holders:
     """The items of a tile, and for each term those that hold it, strongest first."""
@@ -89,6 +101,9 @@ class _Holders:
         self.entries = listed.astype(np.int32)
         self.lengths = (np.cumsum(self.vectors.sizes)[self.items] - listed).astype(np.int32)
         self.ceilings = np.stack([_from_here_on(np.maximum, row, terms) for row in self.figures])
+        self.signatures = self.vectors.signatures()[listed]
+        self.peaks = self.vectors.of_rest(np.maximum, figures[0])[listed]
+        self.hidden = (self.lengths - 1 - np.bitwise_count(self.signatures)).astype(np.float32)
 
 
 class _Search:
@@ -99,7 +114,7 @@ class _Search:
         self._queries = queries = rows.filter(rows["item"].is_null()).combine_chunks()
         terms = lookup(pc.list_flatten(queries["terms"]), holders.vocabulary)
         self._asked = asked = _Vectors(queries, terms)
-        self._figures = asked.figures(np.maximum)
+        self._figures, self._signatures = asked.figures(np.maximum), asked.signatures()
         self._columns = np.zeros(len(holders.vocabulary), np.int64)
 
         excluded = rows.select(["query", "item"]).drop_null()
@@ -160,14 +175,18 @@ class _Search:
 
     def _meet(self, entries: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> None:
         """Offer each entry's query so many holders of its term."""
-        held = ranges(starts, counts)
-        products = self._holders.figures[:3].take(held, axis=1)
+        holders, held = self._holders, ranges(starts, counts)
+        bits = np.bitwise_count(holders.signatures[held] & self._signatures[entries].repeat(counts))
+        # The rests share no more terms than bits, but for those hidden behind another's bit.
+        shared = (bits + holders.hidden[held]) * (bits > 0)
+        products = holders.figures[:3].take(held, axis=1)
+        np.minimum(products[2], shared * holders.peaks[held], out=products[2])
         products *= np.repeat(self._figures[:3, entries], counts, axis=1)
         near = np.flatnonzero(_bound(products) >= np.repeat(self._needed(entries), counts))
         if not len(near):
             return
         query = np.repeat(self._asked.owners[entries], counts)[near].astype(np.int64)
-        item, floor = self._holders.items[held[near]], self._floors[query]
+        item, floor = holders.items[held[near]], self._floors[query]
         score = self._dot_products(query, held[near]).round(self._decimals)
         wins = (score > floor) | (score == floor) & (item < self._last_items[query])
         wins = np.flatnonzero(wins & np.isfinite(score))

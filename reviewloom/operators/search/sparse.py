@@ -29,6 +29,9 @@ MAX_UNPRUNED_PAIRS = 1_000_000_000
 TERMS_PER_SHARD = 3_000_000
 TERMS_PER_SLICE = 4_000_000
 
+# A group may exceed its shards by this share of one, since every further shard costs each query.
+SHARD_HEADROOM = 0.25
+
 # The copies of the queries stay on disk until their job ends, which limits the shards of one job.
 TERMS_PER_JOB = 60_000_000
 
@@ -187,7 +190,7 @@ def _lay_out(items: DataFrame, term_count: int, kept: int) -> _Layout:
 
     shards = [1] * max(1, math.ceil(term_count / TERMS_PER_SHARD))
     for group, size in items.groupBy(_group(len(shards))).agg(F.sum(F.size("terms"))).collect():
-        shards[group] = max(1, math.ceil(size / TERMS_PER_SHARD))
+        shards[group] = max(1, math.ceil(size / TERMS_PER_SHARD - SHARD_HEADROOM))
     return _Layout(items.withColumn("shard", _home(shards, "item")), shards, copies)
 
 

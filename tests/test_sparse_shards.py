@@ -56,3 +56,29 @@ def test_skipping_holders_loses_no_match(monkeypatch, min_shared):
     found = pa.Table.from_batches(holders.best_sparse(iter(batches), 9, min_shared))
     order = [("query", "ascending"), ("rank", "ascending")]
     assert found.sort_by(order) == scoring.best_sparse(tile, 9, min_shared).sort_by(order)
+
+
+def test_a_slightly_overfull_group_stays_one_shard(spark, monkeypatch):
+    vector = "array(concat('t', id)) AS terms", "array(1D) AS weights"
+    items = spark.range(3_000).selectExpr("string(id) AS item", *vector)
+    monkeypatch.setattr(sparse, "TERMS_PER_SHARD", 1_000)
+    assert sparse._lay_out(items, 3_000, 5).shards == [1, 1, 1]
+
+
+def test_holders_that_share_nothing_else_are_not_scored(monkeypatch):
+    scored, score = [], holders._Search._dot_products
+
+    def counting(search, query, held):
+        scored.append(len(held))
+        return score(search, query, held)
+
+    def vector(*terms: str) -> dict:
+        return {"terms": terms, "weights": [0.5] * len(terms)}
+
+    rows = [{"item": "a", "query": None, "depth": None, "floor": None, **vector("mug", "red")}]
+    rows += [{"item": f"b{item}", **vector("mug", "blue")} for item in range(200)]
+    rows += [{"item": f"c{item}", **vector("red", "blue")} for item in range(300)]
+    rows += [{"query": "q", "depth": 1, "floor": 0.4, **vector("mug", "red")}]
+    monkeypatch.setattr(holders._Search, "_dot_products", counting)
+    (found,) = holders.best_sparse(iter(pa.Table.from_pylist(rows).to_batches()), 9)
+    assert found["item"].to_pylist() == ["a"] and sum(scored) == 1
