@@ -19,6 +19,9 @@ from reviewloom.kernels.arrays import encode, from_matrix, lookup, to_matrix
 # Keys are solved in batches of about this many reviews, which stay in the processor's cache.
 REVIEWS_PER_BATCH = 2_048
 
+# Every parcel holds a Gram matrix, so stored vectors are posted about so many bytes at a time.
+BYTES_PER_POST = 32 << 20
+
 _SUMS = pa.schema({"key": pa.string(), "sums": pa.list_(pa.float64())})
 
 
@@ -131,6 +134,19 @@ def post(
     return pa.concat_tables(map(parcel, range(blocks)))
 
 
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches of stored vectors, joined into tables that are worth a parcel for each block."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= BYTES_PER_POST:
+            yield pa.Table.from_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def in_solved_order(vectors: pa.Table, home: pa.Table) -> pa.Table:
     """Stored vectors in the order of their packed ``home`` block, with any others at the end."""
     if not home.num_rows or not vectors.num_rows:

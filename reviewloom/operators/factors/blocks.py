@@ -124,8 +124,8 @@ class ReviewBlocks:
             return least_squares.post(vectors, blocks, regularisation, reviews, as_solved=True)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from least_squares.post(pa.table(batch), blocks, regularisation).to_batches()
+            for vectors in least_squares.gathered(batches):
+                yield from least_squares.post(vectors, blocks, regularisation).to_batches()
 
         fixed = fixed.select("key", "factors", "needed_by")
         if kind not in self._hot_kinds:

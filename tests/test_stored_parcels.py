@@ -25,3 +25,9 @@ def test_stored_vectors_leave_their_home_block_without_keys(reviews, monkeypatch
     monkeypatch.setattr(blocks, "MAX_REVIEWS_PER_KEY", 20)
     (parcel,) = parcels_for_users(reviews)
     assert b"product-" not in parcel.vectors and len(parcel.unnamed) == 60 * 2 * 4
+
+
+def test_small_batches_of_stored_vectors_share_a_parcel(spark, reviews):
+    own = spark.newSession()
+    own.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    assert len(parcels_for_users(own.createDataFrame(reviews.toArrow()))) == 1
