@@ -12,6 +12,11 @@ def hash_bucket(buckets: Column | int, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
+def signature_bit(key: Column | str) -> Column:
+    """One of 64 bits. Two sets share no key if the unions of their keys' bits share none."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), hash_bucket(64, key))
+
+
 def every_bucket(buckets: Column | int) -> Column:
     """Generator: one copy of the row for each bucket in ``0 .. buckets - 1``."""
     return F.explode(F.sequence(F.lit(0), F.lit(buckets).cast("int") - 1))

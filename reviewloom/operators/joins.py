@@ -16,13 +16,13 @@ ROWS_PER_LOOKUP = 2_000_000
 HOT_KEY_RARITY = 100_000
 
 
-def busy_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Every value of ``key`` that has more rows than fit in a piece, with that ``degree``.
+def busy_keys(rows: DataFrame, key: str, pieces: float = 1) -> DataFrame:
+    """Every value of ``key`` with more rows than fit in so many ``pieces``, with that ``degree``.
 
     Callers deal with these without pairing up their rows, and with all others by ``salted_join``.
     """
     degrees = rows.groupBy(key).agg(F.count("*").alias("degree"))
-    return materialize(degrees.where(F.col("degree") > ROWS_PER_PIECE), "busy-keys")
+    return materialize(degrees.where(F.col("degree") > pieces * ROWS_PER_PIECE), "busy-keys")
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
