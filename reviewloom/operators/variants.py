@@ -2,14 +2,16 @@
 
 Two vectors with a high cosine share a term so early, from rare to common, that their two tails
 still multiply to that cosine. That leaves about the rarest one or two terms of each title to join
-on. Titles with the same vector are compared as one.
+on. Most pairs that meet there, such as those of one brand, differ in another strong term. Their
+signatures show that before a pair is shuffled. Titles with the same vector are compared as one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewloom.functions.buckets import signature_bit
 from reviewloom.functions.parsing import computed_once
-from reviewloom.functions.vectors import BOUND_SLACK, fingerprint, rounded_score, sparse_dot
+from reviewloom.functions.vectors import BOUND_SLACK, fingerprint, rounded_score, sparse_dot, total
 from reviewloom.operators import lists
 from reviewloom.operators.graph import connected_components
 from reviewloom.operators.joins import salted_join
@@ -22,6 +24,11 @@ CLOSE_COSINE = 0.9
 # More vectors than this with one early term are a crowd, which is first compared with one of them.
 CROWD_SIZE = 500
 
+# So many of a vector's strongest terms are looked for in the signature of each one that it meets.
+SCREENED_TERMS = 8
+
+_EARLY = ["term", "vector_id", "weight", "rest_norm", "strongest", "bits"]
+
 
 def close_pairs(index: TitleIndex, threshold: float = CLOSE_COSINE) -> DataFrame:
     """All pairs of products with a title cosine of at least ``threshold``."""
@@ -114,21 +121,34 @@ def _distinct_vectors(index: TitleIndex) -> tuple[DataFrame, DataFrame]:
 def _early_terms(vectors: DataFrame, threshold: float) -> DataFrame:
     terms = sparse.ordered_terms(vectors, "vector_id", sparse.term_frequencies(vectors))
     early = terms.where(F.col("tail") + BOUND_SLACK >= threshold)
-    return materialize(early.select("term", "vector_id", "weight", "rest_norm"), "early-terms")
+    marked = vectors.withColumn("bits", F.transform("terms", signature_bit))
+    strongest = F.slice(F.sort_array(F.arrays_zip("weights", "bits"), asc=False), 1, SCREENED_TERMS)
+    signature = F.aggregate("bits", F.lit(0).cast("bigint"), lambda bits, bit: bits.bitwiseOR(bit))
+    outlines = marked.select("vector_id", strongest.alias("strongest"), signature.alias("bits"))
+    early = early.select("vector_id", "term", "weight", "rest_norm").join(outlines, "vector_id")
+    return materialize(early.select(_EARLY), "early-terms")
 
 
 def _meetings(some: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a < b`` of vectors that share an early term and might reach ``threshold``."""
     met = salted_join(
-        some.toDF("term", "a", "weight_a", "rest_a"),
-        others.toDF("term", "b", "weight_b", "rest_b"),
+        some.toDF("term", "a", "weight_a", "rest_a", "strongest_a", "bits_a"),
+        others.toDF("term", "b", "weight_b", "rest_b", "strongest_b", "bits_b"),
         "term",
     )
     bound = F.expr("weight_a * weight_b + rest_a * rest_b") + BOUND_SLACK
-    hopeful = met.where("a != b").where(bound >= threshold)
+    overlap = _shareable("strongest_a", "bits_b") * _shareable("strongest_b", "bits_a")
+    hopeful = met.where("a != b").where(F.when(bound >= threshold, overlap >= threshold))
     return hopeful.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
+def _shareable(strongest: str, signature: str) -> Column:
+    """A bound on the length of the part of a unit vector whose terms another one has too."""
+    lacking = F.filter(strongest, lambda term: term["bits"].bitwiseAND(F.col(signature)) == 0)
+    lost = total(F.transform(lacking, lambda term: term["weights"] * term["weights"]))
+    return F.sqrt(1 + BOUND_SLACK - lost)
+
+
 def _verify(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """The ``pairs`` of vectors ``a`` and ``b`` whose ``similarity_score`` reaches ``threshold``."""
     weights = vectors.select("vector_id", F.map_from_arrays("terms", "weights"))
