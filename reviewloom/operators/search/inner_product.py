@@ -3,10 +3,14 @@
 With ``G`` the Gram matrix of the items, ``q . y <= |G^(1/2) q| * |G^(-1/2) y|``. The second factor,
 an item's *reach*, is at most 1, and its squares add up to the number of dimensions however many
 items there are. So few items reach far, and a query stops once the remaining ones cannot matter.
+
+The first factor is the length of all the query's scores, which a single bestseller can dominate.
+Beyond the shortlist that every query meets, ``G`` is therefore that of the other items alone.
 """
 
 import math
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 from reviewloom.functions.buckets import element_of, hash_bucket
 from reviewloom.functions.vectors import BOUND_SLACK, SCORE_DECIMALS
 from reviewloom.kernels.geometry import gram_roots, transformed_norms
+from reviewloom.operators.joins import matching
 from reviewloom.operators.matrices import gram_matrix
 from reviewloom.operators.search import tiles
 from reviewloom.session import side_by_side
@@ -34,6 +39,23 @@ BANDS = 256
 BAND_RATIO = 0.95
 
 
+class _Ranking(NamedTuple):
+    """``G^(1/2)`` of some items, their rough ``place`` by falling reach, and the bands' ends."""
+
+    stretch: np.ndarray
+    places: DataFrame
+    band_ends: list[int]
+
+
+class _Layout(NamedTuple):
+    """The ranking of all items, the shortlist taken from it, and the ranking of the rest."""
+
+    whole: _Ranking
+    shortlist: DataFrame
+    rest: _Ranking
+    last_low_key: str
+
+
 def best_matches(
     queries: DataFrame, items: DataFrame, excluded: DataFrame, layouts: Kept | None = None
 ) -> DataFrame:
@@ -69,38 +91,42 @@ def pruned_matches(
     if items.isEmpty():
         return tiles.search_one_shard(queries, query_count, items, tiles.DENSE, excluded)
 
-    stretch, places, band_ends, last_low_key = reuse(layouts, "reach", lambda: _lay_out(items))
-    shortlisted = (F.col("place") < shortlist_size) | (F.col("item") <= last_low_key)
-    shortlist = places.where(shortlisted)
+    layout = reuse(layouts, ("reach", shortlist_size), lambda: _lay_out(items, shortlist_size))
     first = tiles.search_one_shard(
         queries,
         query_count,
-        items.join(shortlist, "item", "left_semi"),
+        items.join(layout.shortlist, "item", "left_semi"),
         tiles.DENSE,
-        excluded.join(shortlist, "item", "left_semi"),
+        excluded.join(layout.shortlist, "item", "left_semi"),
     )
     first = materialize(first, "first-matches")
 
-    queries = tiles.raise_floors(queries, first)
-    needs = _places_needed(queries, stretch, band_ends, last_low_key)
-    if exact_share < 1:
-        needs = materialize(needs, "needs")
-        (furthest,) = needs.agg(F.zeroifnull(F.percentile("places", exact_share))).first()
-        needs = needs.where(F.col("short") | (F.col("places") <= furthest))
-
-    shards = F.explode(F.sequence(_shard(F.lit(shortlist_size)), _shard(F.col("places") - 1)))
-    visits = needs.where(F.col("places") > shortlist_size).withColumn("shard", shards)
-    homes = places.where(~shortlisted).withColumn("shard", _shard(F.col("place")))
-    further = tiles.search_shards(queries, visits, items, homes, tiles.DENSE, excluded)
+    needs = _needs(queries, first, layout, exact_share)
+    needs = needs.where((F.col("distance") > shortlist_size) & (F.col("places") > 0))
+    needs = materialize(needs.select("query", "floor", "places"), "open-lists")
+    if needs.isEmpty():
+        return first
+    own_shard = _shard(F.col("place") + shortlist_size)
+    last_shard = _shard(F.col("places") + shortlist_size - 1)
+    further = tiles.search_shards(
+        queries.drop("floor").join(needs.drop("places"), "query"),
+        needs.withColumn("shard", F.explode(F.sequence(_shard(F.lit(shortlist_size)), last_shard))),
+        items,
+        layout.rest.places.withColumn("shard", own_shard),
+        tiles.DENSE,
+        matching(excluded, needs, ["query"]),
+    )
     return tiles.merge_matches(first, further)
 
 
-def _lay_out(items: DataFrame) -> tuple[np.ndarray, DataFrame, list[int], str]:
-    """``G^(1/2)``, the items' places, the ends of their bands and the last of the lowest keys."""
-    stretch, shrink = gram_roots(gram_matrix(items, "weights", len(items.first()["weights"])))
-    places, band_ends = _rank_by_reach(items, shrink)
-    (last_low_key,) = places.orderBy("item").limit(LOWEST_KEYS).agg(F.max("item")).first()
-    return stretch, places, band_ends, last_low_key
+def _lay_out(items: DataFrame, shortlist_size: int) -> _Layout:
+    size = len(items.first()["weights"])
+    whole = _rank_by_reach(items, size)
+    (last_low_key,) = whole.places.orderBy("item").limit(LOWEST_KEYS).agg(F.max("item")).first()
+    shortlisted = (F.col("place") < shortlist_size) | (F.col("item") <= last_low_key)
+    shortlist = materialize(whole.places.where(shortlisted).select("item"), "shortlist")
+    rest = _rank_by_reach(items.join(shortlist, "item", "left_anti"), size)
+    return _Layout(whole, shortlist, rest, last_low_key)
 
 
 def _shard(place: Column) -> Column:
@@ -123,27 +149,40 @@ def _band(reach: Column) -> Column:
     return F.greatest(F.least(steps, F.lit(BANDS - 1)), F.lit(0)).cast("int")
 
 
-def _rank_by_reach(items: DataFrame, shrink: np.ndarray) -> tuple[DataFrame, list[int]]:
-    """Give each item a rough ``place`` by falling reach; also return where each band ends."""
+def _rank_by_reach(items: DataFrame, size: int) -> _Ranking:
+    stretch, shrink = gram_roots(gram_matrix(items, "weights", size))
     banded = materialize(items.select("item", _band(_norms(shrink)).alias("band")), "reach")
     counts = dict(banded.groupBy("band").count().collect())
     sizes = [counts.get(band, 0) for band in range(BANDS)]
     ends = list(accumulate(sizes))
     band = F.col("band")
     place = element_of(ends, band) - 1 - hash_bucket(element_of(sizes, band), "item")
-    return banded.select("item", place.alias("place")), ends
+    return _Ranking(stretch, banded.select("item", place.alias("place")), ends)
 
 
-def _places_needed(
-    queries: DataFrame, stretch: np.ndarray, band_ends: list[int], last_low_key: str
-) -> DataFrame:
-    """How many ``places`` each query has to search, and whether its list is still ``short``."""
-    strength = F.col("strength")
-    needed_reach = F.try_divide(F.col("floor") - BOUND_SLACK, strength)
-    # All scores of a vanishing query round to 0, so the lowest keys settle its list.
-    settled = (strength < 0.4 * 10**-SCORE_DECIMALS) & (F.col("last_item") <= last_low_key)
-    return queries.withColumn("strength", _norms(stretch)).select(
+def _needs(queries: DataFrame, first: DataFrame, layout: _Layout, exact_share: float) -> DataFrame:
+    """How far each list to be made exact goes: its ``distance`` in all, ``places`` in the rest."""
+    whole, rest = _norms(layout.whole.stretch), _norms(layout.rest.stretch)
+    strengths = queries.select("query", "floor", whole.alias("whole"), rest.alias("rest"))
+    needs = tiles.raise_floors(strengths, first).select(
         "query",
+        "floor",
         F.col("last_item").isNull().alias("short"),
-        F.when(settled, 0).otherwise(element_of(band_ends, _band(needed_reach))).alias("places"),
+        _places_needed(F.col("whole"), layout.whole, layout.last_low_key).alias("distance"),
+        _places_needed(F.col("rest"), layout.rest, layout.last_low_key).alias("places"),
     )
+    if exact_share < 1:
+        needs = materialize(needs, "needs")
+        (furthest,) = needs.agg(F.zeroifnull(F.percentile("distance", exact_share))).first()
+        needs = needs.where(F.col("short") | (F.col("distance") <= furthest))
+    return needs
+
+
+def _places_needed(strength: Column, ranking: _Ranking, last_low_key: str) -> Column:
+    """How many places of a ranking could still enter a list with a ``floor`` and ``last_item``."""
+    floor = F.col("floor")
+    needed_reach = F.try_divide(floor - BOUND_SLACK, strength)
+    # All scores of a vanishing query round to 0, so the lowest keys settle its list.
+    beats_zeros = (floor > 0) | (floor == 0) & (F.col("last_item") <= last_low_key)
+    settled = (strength < 0.4 * 10**-SCORE_DECIMALS) & beats_zeros
+    return F.when(settled, 0).otherwise(element_of(ranking.band_ends, _band(needed_reach)))
