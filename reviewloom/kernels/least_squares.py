@@ -9,6 +9,7 @@ key's share of the objective is then ``sum(1 + c + regularisation * |y|^2) - b .
 import io
 import math
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,13 @@ REVIEWS_PER_BATCH = 2_048
 BYTES_PER_POST = 32 << 20
 
 _SUMS = pa.schema({"key": pa.string(), "sums": pa.list_(pa.float64())})
+_PARCELS = pa.schema(
+    dict.fromkeys(["block", "sender"], pa.int32())
+    | dict.fromkeys(["unnamed", "vectors", "gram", "sums"], pa.binary())
+)
+
+# A parcel's ``sender`` orders it by its block and then by the first of its bundles.
+_SENDERS_PER_BLOCK = 1 << 20
 
 
 def pack_block(reviews: pa.Table) -> pa.Table:
@@ -104,10 +112,8 @@ def post(
     """
     if not vectors.num_rows:
         return pa.table({})
-    content = vectors.select(["key", "factors"]).combine_chunks()
-    matrix = pc.list_flatten(content["factors"]).to_numpy().reshape(content.num_rows, -1)
-    routes = vectors["needed_by"].combine_chunks()
-    rows, targets = pc.list_parent_indices(routes).to_numpy(), pc.list_flatten(routes).to_numpy()
+    vectors = vectors.combine_chunks()
+    content, (matrix, rows, targets) = vectors.select(["key", "factors"]), _routed(vectors)
     parts = (matrix[run].astype(np.float64) for run in _runs(len(matrix)))
     gram = sum(part.T @ part for part in parts).tobytes()
     shares, sender, ordered = [[_SUMS.empty_table()] for _ in range(blocks)], None, 0
@@ -115,7 +121,7 @@ def post(
         for piece in _hot_pieces(_unpacked(home["links"]), content):
             shares[piece["home"][0].as_py()].append(equation_sums(piece, regularisation))
         if as_solved:
-            sender, ordered = home["block"][0].as_py(), _unpacked(home["owners"]).num_rows
+            sender, ordered = home["block"][0].as_py() * _SENDERS_PER_BLOCK, _owner_count(home)
 
     def parcel(block: int) -> pa.Table:
         needed = rows[targets == block]
@@ -162,11 +168,12 @@ def solve_posted(
     if not parcels.num_rows:
         return pa.table({})
     by_sender = pc.sort_indices(parcels["sender"]).to_pylist()
-    gram = sum(np.frombuffer(parcels["gram"][row].as_buffer()) for row in by_sender)
+    grams = parcels["gram"].take(by_sender).drop_null()
+    gram = sum(np.frombuffer(share.as_buffer()) for share in grams)
     gram = gram.reshape(math.isqrt(len(gram)), -1)
-    solved, shares = [], _unpacked(parcels["sums"])
+    solved, shares = [], _unpacked(parcels["sums"].drop_null())
     if block.num_rows:
-        named, raw = _unpacked(parcels["vectors"]), parcels["unnamed"]
+        named, raw = _unpacked(parcels["vectors"].drop_null()), parcels["unnamed"]
         unnamed = [np.frombuffer(raw[row].as_buffer(), np.float32) for row in by_sender]
         solved.append(solve_block(block, named, gram, regularisation, unnamed))
     if shares.num_rows:
@@ -180,16 +187,41 @@ def solve_posted(
     return pa.concat_tables(solved, promote_options="permissive") if solved else pa.table({})
 
 
-def to_bundles(solved: pa.Table, block: pa.Scalar) -> pa.Table:
-    """A block's solved vectors as a few numbered rows, which are far cheaper to store."""
-    bundles = pa.array([_packed(solved[run]) for run in _runs(solved.num_rows)], pa.binary())
-    numbers = np.arange(len(bundles), dtype=np.int32)
-    return pa.table({"block": pa.repeat(block, len(bundles)), "number": numbers, "solved": bundles})
-
+def to_bundles(
+    solved: pa.Table, blocks: int, regularisation: float, home: pa.Table, block: pa.Scalar
+) -> pa.Table:
+    """A block's solved vectors as a few numbered rows, which any task can post without its reviews.
 
-def from_bundles(bundles: pa.Table) -> pa.Table:
-    """The vectors of ``to_bundles``, in the order in which they were solved."""
-    return _unpacked(bundles.sort_by("number")["solved"]) if bundles.num_rows else pa.table({})
+    Bundle 0 holds the block's parcels but for their unnamed vectors. The others hold each of those
+    vectors once, which is far cheaper to store.
+    """
+    if not solved.num_rows:
+        return pa.table({})
+    unnamed = solved.select(["factors", "needed_by"])[: _owner_count(home)]
+    routes = solved["needed_by"][unnamed.num_rows :]
+    routes = pa.chunked_array([pa.nulls(unnamed.num_rows, routes.type), *routes.chunks])
+    others = solved.select(["key", "factors"]).append_column("needed_by", routes)
+    parts = [post(others, blocks, regularisation, home, as_solved=True)]
+    parts += [unnamed[run] for run in _runs(unnamed.num_rows)]
+    numbers, bundles = np.arange(len(parts), dtype=np.int32), list(map(_packed, parts))
+    return pa.table({"block": pa.repeat(block, len(parts)), "number": numbers, "solved": bundles})
+
+
+def post_bundles(bundles: pa.Table, blocks: int) -> Iterator[pa.Table]:
+    """The parcels of any rows of ``to_bundles``. Consecutive bundles of a block share theirs."""
+    bundles = bundles.sort_by([("block", "ascending"), ("number", "ascending")])
+    leading = pc.equal(bundles["number"], 0)
+    if pc.any(leading).as_py():
+        yield _unpacked(bundles["solved"].filter(leading))
+    bundles = bundles.filter(pc.invert(leading))
+    senders = bundles["block"].to_numpy() * _SENDERS_PER_BLOCK + bundles["number"].to_numpy()
+    starts = np.flatnonzero(np.diff(senders, prepend=-1) != 1)
+    for start, stop in pairwise([*starts, len(senders)]):
+        vectors = _unpacked(bundles["solved"][start:stop]).combine_chunks()
+        matrix, rows, targets = _routed(vectors)
+        for block in range(blocks):
+            unnamed = _as_binary(matrix.take(rows[targets == block], axis=0))
+            yield pa.table([[block], [senders[start]], unnamed, *[[None]] * 3], schema=_PARCELS)
 
 
 def equation_sums(piece: pa.Table, regularisation: float) -> pa.Table:
@@ -217,6 +249,17 @@ def solve_sums(summed: pa.RecordBatch, gram: np.ndarray, regularisation: float)
     )
 
 
+def _routed(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``factors`` as a matrix, and each pair of a row and a block that it is ``needed_by``."""
+    matrix = pc.list_flatten(vectors["factors"]).to_numpy().reshape(vectors.num_rows, -1)
+    routes = vectors["needed_by"].combine_chunks()
+    return matrix, pc.list_parent_indices(routes).to_numpy(), pc.list_flatten(routes).to_numpy()
+
+
+def _owner_count(home: pa.Table) -> int:
+    return _unpacked(home["owners"]).num_rows if home.num_rows else 0
+
+
 def _packed(table: pa.Table) -> bytes:
     sink = io.BytesIO()
     with pa.ipc.new_stream(sink, table.schema) as writer:

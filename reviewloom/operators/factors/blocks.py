@@ -178,14 +178,15 @@ class ReviewBlocks:
 
         def solve(block: tuple, reviews: pa.Table, received: pa.Table) -> pa.Table:
             solved = least_squares.solve_posted(reviews, received, blocks, regularisation)
-            return least_squares.to_bundles(solved, *block)
+            return least_squares.to_bundles(solved, blocks, regularisation, reviews, *block)
 
-        def post(reviews: pa.Table, bundles: pa.Table) -> pa.Table:
-            solved = least_squares.from_bundles(bundles)
-            return least_squares.post(solved, blocks, regularisation, reviews, as_solved=True)
+        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for bundles in least_squares.gathered(batches):
+                for posted in least_squares.post_bundles(bundles, blocks):
+                    yield from posted.to_batches()
 
         stored = latest.advance(self._delivered("product", parcels).applyInArrow(solve, _BUNDLES))
-        return self._delivered("product", stored).applyInArrow(post, _PARCELS)
+        return stored.mapInArrow(post, _PARCELS)
 
     def _delivered(self, kind: str, rows: DataFrame):
         return self._blocked[kind].groupBy("block").cogroup(self._by_block(rows).groupBy("block"))
