@@ -40,6 +40,13 @@ def best_sparse(tile: pa.Table, decimals: int, min_shared: int | None = None) ->
     return _best(queries, items, excluded, _sparse_scores(queries, items, min_shared), decimals)
 
 
+def best_among_themselves(items: pa.Table, decimals: int) -> pa.Table:
+    """``best_sparse`` for items that have a ``depth`` and a ``floor`` and are the queries too."""
+    items = items.sort_by("item")
+    queries = items.append_column("query", items["item"]).sort_by("depth")
+    return _best(queries, items, queries[:0], _sparse_scores(queries, items, None), decimals)
+
+
 def top_columns(scores: np.ndarray, depth: int, decimals: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``depth`` best columns of each row and their rounded scores; ties go to the left.
 

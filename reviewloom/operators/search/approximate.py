@@ -7,11 +7,13 @@ bound leaves open go on to the exact search, but for an allowance of those that
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.functions.vectors import SCORE_DECIMALS
+from reviewloom.kernels import scoring
 from reviewloom.operators.numbering import number_rows, top_per_group
 from reviewloom.operators.search import sparse, tiles
 from reviewloom.sources.scratch import materialize, materialize_measured
@@ -43,8 +45,8 @@ def neighbours(items: DataFrame, depth: int, cuts: Cuts = Cuts()) -> DataFrame:
     guests = listed.select("term", "run").distinct().join(strongest.drop("run"), "term")
     members = listed.select("item", "run").union(guests.select("item", "run"))
     members = members.repartition("item").distinct().join(items, "item")
-    asking = members.withColumnRenamed("item", "query").withColumns(limits)
-    first = tiles.merge_matches(tiles.search_tiles([asking, members], ["run"], tiles.SPARSE))
+    scorer = partial(scoring.best_among_themselves, decimals=SCORE_DECIMALS)
+    first = tiles.merge_matches(tiles.search_tiles([members.withColumns(limits)], ["run"], scorer))
     full_lists = F.count_if(F.col("rank") == depth)
     first, counted = materialize_measured(first, "first-matches", full=full_lists)
 
@@ -53,7 +55,7 @@ def neighbours(items: DataFrame, depth: int, cuts: Cuts = Cuts()) -> DataFrame:
     allowance = int((1 - cuts.exact_share) * counted["full"])
     unsettled = _open_lists(queries, _unseen_bounds(postings, listed), allowance)
     further = materialize(queries.join(unsettled, "query", "left_semi"), "open-queries")
-    return tiles.merge_matches(first, sparse.best_matches(further.drop("last_item"), items))
+    return tiles.merge_matches(first, *sparse.partial_matches(further.drop("last_item"), items))
 
 
 def _listed(postings: DataFrame, depth: int, cuts: Cuts) -> DataFrame:

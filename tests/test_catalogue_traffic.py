@@ -26,3 +26,10 @@ def test_all_lists_come_from_the_stored_vectors_and_one_merge(index, monkeypatch
     monkeypatch.setattr(tiles, "top_per_group", merge := Mock(wraps=tiles.top_per_group))
     assert rows_of(title_search.similar_to_all(index, 2)) == expected
     assert (len(expected), copy.call_count, merge.call_count) == (10, 0, 1)
+
+
+def test_a_title_travels_to_its_run_once(index, monkeypatch):
+    monkeypatch.setattr(tiles, "search_tiles", search := Mock(wraps=tiles.search_tiles))
+    exact = title_search.similar_to_all(index, 2).where("similarity_score > 0")
+    assert rows_of(title_search.approximately_similar(index, 2)) == rows_of(exact)
+    assert sum(part.count() for part in search.call_args.args[0]) == index.vectors.count()
