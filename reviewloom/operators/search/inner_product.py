@@ -108,11 +108,15 @@ def pruned_matches(
         return first
     own_shard = _shard(F.col("place") + shortlist_size)
     last_shard = _shard(F.col("places") + shortlist_size - 1)
+    # A shorter shortlist adds tiny shards. Each holds those before it, so a query visits only one.
+    usual_first = _shard(F.lit(SHORTLIST_SIZE))
+    holding = F.sequence(own_shard, F.greatest(own_shard, usual_first))
+    visited = F.sequence(F.least(last_shard, usual_first), last_shard)
     further = tiles.search_shards(
         queries.drop("floor").join(needs.drop("places"), "query"),
-        needs.withColumn("shard", F.explode(F.sequence(_shard(F.lit(shortlist_size)), last_shard))),
+        needs.withColumn("shard", F.explode(visited)),
         items,
-        layout.rest.places.withColumn("shard", own_shard),
+        layout.rest.places.withColumn("shard", F.explode(holding)),
         tiles.DENSE,
         matching(excluded, needs, ["query"]),
     )

@@ -30,3 +30,15 @@ def test_zero_scores_beyond_the_shortlist_replace_negative_ones(spark):
     matches = inner_product.pruned_matches(*dense_tables(spark, queries, items), excluded, 16)
     scores = queries @ items.T
     assert_rows(ranked(matches), brute_force(scores, np.isfinite(scores)))
+
+
+def test_an_open_list_travels_once_while_the_items_fit_a_shard(spark, shipped_queries):
+    draw = np.random.default_rng(3)
+    queries, items = draw.normal(size=(QUERIES, 20)), draw.normal(size=(900, 20))
+    scores = queries @ items.T
+    allowed = scores < np.sort(scores)[:, -3, None]
+    pairs = [(f"q{query}", f"i{item:03}") for query, item in np.argwhere(~allowed)]
+    excluded = frame(spark, pairs, "query string, item string")
+    matches = inner_product.pruned_matches(*dense_tables(spark, queries, items), excluded, 16)
+    assert_rows(ranked(matches), brute_force(scores, allowed))
+    assert shipped_queries == [QUERIES, QUERIES]
